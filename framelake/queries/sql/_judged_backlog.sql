@@ -1,0 +1,2 @@
+WITH staged AS (FROM staged_rows)
+FROM {{_judged_rows}}
