@@ -1,7 +1,5 @@
 """Load jobs: staging in, warehouse out."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from framelake.plans.maintain import unseen_records
 from framelake.scratch import materialize
 from framelake.sources.staging import inspect_headers, list_staging, read_records
 from framelake.sources.versioned import VersionedTable
-from framelake.sources.warehouse import open_load_checkpoint, open_warehouse, warehouse_rows
+from framelake.sources.warehouse import open_file_list, open_warehouse, warehouse_rows
 
 LOADED = "loaded"
 REFUSED = "refused"
@@ -20,8 +18,6 @@ SKIPPED = "skipped"
 FAILED = "failed"
 BLOCKED = "blocked"
 
-_RECORDED_UP_TO = "warehouse version"
-
 
 def publish_batches(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
     """Clean staged rows and publish their batches; return the manifest of what was written.
@@ -36,53 +32,48 @@ def _refusals(inspected: DataFrame) -> DataFrame:
     return inspected.where(~F.col("accepted")).select("file_path", cause)
 
 
-@dataclass(frozen=True)
 class Loader:
     """Loads staging files into a warehouse, each exactly once.
 
-    Rows are published first and their files recorded in the checkpoint second. A load that stopped
-    in between is repaired by the next one, which replaces the rows of the unrecorded files.
+    The checkpoint folder holds two lists: files whose load has *begun*, and files that are
+    *loaded*. Rows are published between the two entries. A file that was begun before may already
+    have rows in the warehouse, which are then replaced; all other loads just append, and so cost
+    the same however large the warehouse is.
 
     By default each file stands alone, so an id staged in two files is loaded twice. With
     ``new_ids_only``, ids that the warehouse already holds are left out.
     """
 
-    warehouse: VersionedTable
-    checkpoint: VersionedTable
-    new_ids_only: bool = False
-
-    @classmethod
-    def at(
-        cls, spark: SparkSession, warehouse: str, checkpoint: str, new_ids_only: bool = False
-    ) -> "Loader":
-        tables = open_warehouse(spark, warehouse), open_load_checkpoint(spark, checkpoint)
-        return cls(*tables, new_ids_only)
+    def __init__(
+        self, spark: SparkSession, warehouse: str, checkpoint: str, new_ids_only: bool = False
+    ):
+        self.warehouse = open_warehouse(spark, warehouse)
+        self.loaded = open_file_list(spark, f"{checkpoint}/loaded")
+        self._begun = open_file_list(spark, f"{checkpoint}/begun")
+        self._new_ids_only = new_ids_only
 
     def adopt(self, entries: DataFrame) -> None:
         """Take over a list of ``loaded_path`` lines that an earlier system has kept."""
-        self.checkpoint.append(self.pending(listed_paths(entries)))
+        self.loaded.append(self.pending(listed_paths(entries)))
 
     def pending(self, files: DataFrame) -> DataFrame:
-        return pending_files(files, self.checkpoint.read())
+        return pending_files(files, self.loaded.read())
 
     def publish(self, inspected: DataFrame) -> DataFrame:
         """Write the clean rows of the accepted files to the warehouse, and return them."""
         files = inspected.where("accepted").select("file_path")
-        # Unless the warehouse changed since the last recording, it holds no unrecorded file.
-        recorded_up_to = self.checkpoint.version().progress.get(_RECORDED_UP_TO, 0)
-        in_step = recorded_up_to == self.warehouse.version().number
+        resumed = self._begun.read().join(files, "file_path", "left_semi")
+        self._begun.append(files)
         rows = loadable_rows(read_records(inspected))
-        if self.new_ids_only:
-            stored = self.warehouse.read()
-            rows = unseen_records(rows, stored if in_step else pending_files(stored, files))
-        if in_step:
+        if self._new_ids_only:
+            rows = unseen_records(rows, self.warehouse.read().join(files, "file_path", "left_anti"))
+        if resumed.isEmpty():
             return self.warehouse.append(warehouse_rows(rows))
         return self.warehouse.replace(warehouse_rows(rows), ["file_path"], outdated=files)
 
     def record(self, inspected: DataFrame) -> None:
-        """Enter the accepted files in the checkpoint, also those that cleaned to nothing."""
-        progress = {_RECORDED_UP_TO: self.warehouse.version().number}
-        self.checkpoint.append(inspected.where("accepted"), progress)
+        """List the accepted files as loaded, also those that cleaned to nothing."""
+        self.loaded.append(inspected.where("accepted"))
 
     def load(self, inspected: DataFrame) -> DataFrame:
         """Publish and record files; return each one's ``status``, ``rows_loaded`` and ``cause``."""
@@ -102,7 +93,7 @@ class Loader:
         contents = self.warehouse.read().groupBy("file_path").agg(
             F.count("*").alias("table_rows"), F.count_distinct("detection_id").alias("distinct_ids")
         )
-        return self.checkpoint.read().join(contents, "file_path", "left").fillna(0)
+        return self.loaded.read().join(contents, "file_path", "left").fillna(0)
 
 
 def load_new_files(
@@ -112,7 +103,7 @@ def load_new_files(
 
     A file that lacks a required column is refused and stays pending; the others go on.
     """
-    loader = Loader.at(spark, warehouse, checkpoint, new_ids_only)
+    loader = Loader(spark, warehouse, checkpoint, new_ids_only)
     return loader.load(inspect_headers(loader.pending(list_staging(spark, staging))))
 
 
@@ -133,7 +124,7 @@ def load_until_first_bad_file(
     All pending files are validated in parallel before anything is published. The first bad file
     has ``failed``, with a ``cause``, and the pending files after it are ``blocked``.
     """
-    loader = Loader.at(spark, warehouse, checkpoint, new_ids_only)
+    loader = Loader(spark, warehouse, checkpoint, new_ids_only)
     files = materialize(list_staging(spark, staging))
     pending = inspect_headers(loader.pending(files))
     failure = _bad_files(pending).orderBy("file_path").first()

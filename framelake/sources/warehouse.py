@@ -1,4 +1,4 @@
-"""The warehouse table, and the checkpoint of staging files that have been loaded into it."""
+"""The warehouse table, and the lists of staging files that a load keeps beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ def open_warehouse(spark: SparkSession, location: str) -> VersionedTable:
     return VersionedTable(spark, location, WAREHOUSE_TYPES, ["source_type", "source_id"])
 
 
-def open_load_checkpoint(spark: SparkSession, location: str) -> VersionedTable:
-    """The table of staging files whose rows are in the warehouse."""
+def open_file_list(spark: SparkSession, location: str) -> VersionedTable:
+    """A table of ``file_path`` values."""
     return VersionedTable(spark, location, {"file_path": "string"}, ["file_path"])
 
 
