@@ -39,19 +39,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Edges are cut into slices by id range and each slice is solved in memory. Nodes that lie in
     several slices link those solutions into a much smaller graph, which is solved the same way.
     A chain of any length thus takes a few passes instead of one per link, and no component has to
-    fit into a task.
+    fit into a task. The edges are read several times, so they should be materialized.
     """
-    stored = materialize(edges.select("low", "high"))
-    tasks = max(math.ceil(stored.count() / edges_per_task), 1)
-    slices = stored.repartitionByRange(tasks, "low", "high")
+    tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+    slices = edges.repartitionByRange(tasks, "low", "high")
     local = materialize(slices.mapInArrow(_label_slice, "node bigint, component bigint"))
     if tasks == 1:
         return local
 
     nodes = local.groupBy("node").agg(F.min("component").alias("low"))
-    bridges = local.join(nodes, "node").where("low < component").selectExpr("low", "component AS high")
-    merged = connected_components(bridges.distinct(), edges_per_task).toDF("low", "component")
-    return nodes.join(merged, "low", "left").selectExpr("node", "coalesce(component, low) AS component")
+    conflicts = local.toDF("node", "high").join(nodes, "node").where("low < high")
+    bridges = materialize(conflicts.select("low", "high").distinct())
+    merged = connected_components(bridges, edges_per_task).toDF("low", "component")
+    labelled = nodes.join(merged, "low", "left")
+    return labelled.selectExpr("node", "coalesce(component, low) AS component")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Plain overlap tracking merges objects that cross and splits those that are hidden. This works in
 three steps, each a join that is local in time and space:
 
-1. Link boxes in consecutive frames into *tracklets*, but only where the match is unambiguous.
+1. Link boxes in nearby frames into *tracklets*, but only where the match is unambiguous.
 2. Bridge the end of a tracklet to the start of a later one that fits its motion, colour and size.
 3. Give boxes that were too tangled to link to the object whose bridge passes over them.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framelake.functions.geometry import midpoint
+from framelake.functions.geometry import extent, midpoint
 from framelake.functions.predicates import has_area, is_video, not_null
 from framelake.operators.components import with_component
 from framelake.operators.ranking import (
@@ -23,27 +23,32 @@ from framelake.operators.ranking import (
     with_rank_in_group,
 )
 from framelake.operators.spatial_join import iou, overlapping_pairs
-from framelake.operators.tracks import BOX_ORDER, TIMELINE
+from framelake.operators.tracks import BOX_ORDER, TIMELINE, pairs_in_nearby_frames
 from framelake.schema import CHANNELS, CORNERS
 from framelake.scratch import materialize
 
+# More than any match costs, so that a box in an earlier frame is always preferred.
+_COST_PER_FRAME = 3
+
 
 @dataclass(frozen=True)
 class TrackingRules:
     """How far an object may change and still count as the same one."""
 
-    # Least overlap with its box in the frame before, or with where it is expected.
+    # Furthest step within a tracklet, in frames.
+    max_step_frames: int = 2
+    # Least overlap with its box of a moment before, or with where it is expected.
     min_iou: float = 0.2
-    # How much cheaper a frame-to-frame match must be than the next best to be trusted.
+    # How much cheaper a step must be than the next best one to be trusted.
     min_lead: float = 0.35
     # Largest distance between two of its mean colours, in RGB levels.
     max_color_change: float = 45.0
-    # Longest absence, in frames.
-    max_hidden_frames: int = 50
-    # Largest miss of its expected position after an absence, in box sizes.
+    # Longest bridge between tracklets, in frames.
+    max_bridge_frames: int = 50
+    # Largest miss of its expected position at the end of a bridge, in box sizes.
     max_drift: float = 1.0
-    # How many frames at each end of a tracklet its speed is taken from.
-    motion_frames: int = 10
+    # How many boxes at each end of a tracklet its speed and colour are taken from.
+    motion_boxes: int = 10
 
 
 def _color_change(rules: TrackingRules) -> Column:
@@ -52,6 +57,13 @@ def _color_change(rules: TrackingRules) -> Column:
     return F.coalesce(F.sqrt(F.expr(squares)) / rules.max_color_change, F.lit(0.5))
 
 
+def _look_alikes(pairs: DataFrame, rules: TrackingRules, *carried: Column) -> DataFrame:
+    """The overlapping pairs that could be one object, with the ``cost`` of saying so."""
+    plausible = pairs.where((iou() >= rules.min_iou) & (_color_change(rules) <= 1))
+    cost = (1 - iou() + _color_change(rules)).alias("cost")
+    return plausible.select(F.expr("a.box_id AS low"), F.expr("b.box_id AS high"), cost, *carried)
+
+
 def _mutual_best(candidates: DataFrame, min_lead: float = 0.0) -> DataFrame:
     """The ``low``-``high`` pairs that have the lowest ``cost``, by ``min_lead``, for both ends."""
     ends = candidates.select("*", F.posexplode(F.array("low", "high")).alias("end", "node"))
@@ -61,84 +73,103 @@ def _mutual_best(candidates: DataFrame, min_lead: float = 0.0) -> DataFrame:
         F.min_by("high", "rank").alias("high"),
         ((F.count("*") == 1) | (F.max("cost") - F.min("cost") >= min_lead)).alias("is_clear"),
     )
-    return choices.where("is_clear").groupBy("low", "high").count().where("count = 2").drop("count")
+    votes = choices.where("is_clear").groupBy("low", "high").count()
+    return materialize(votes.where("count = 2").drop("count"))
 
 
-def _same_frame_candidates(expected: DataFrame, boxes: DataFrame, rules: TrackingRules) -> DataFrame:
-    """Boxes that could be the ``expected`` ones of their frame, with the ``cost`` of saying so."""
-    pairs = overlapping_pairs(expected, boxes, [*TIMELINE, "frame_number"])
-    plausible = pairs.where((iou() >= rules.min_iou) & (_color_change(rules) <= 1))
-    cost = 1 - iou() + _color_change(rules)
-    return plausible.select(
-        F.col("a.box_id").alias("low"), F.col("b.box_id").alias("high"), "frame_number", cost.alias("cost")
-    )
+def _tracklets(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Add each box's ``tracklet``, and whether it ``is_tangled``: matched, but never clearly."""
+    pairs = pairs_in_nearby_frames(boxes, rules.max_step_frames)
+    matches = _look_alikes(pairs, rules, F.col("a.frame_gap"))
+    cost = f"cost + {_COST_PER_FRAME} * frame_gap AS cost"
+    steps = materialize(matches.selectExpr("low", "high", cost))
+    links = _mutual_best(steps, rules.min_lead)
 
+    either_end = "explode(array(low, high)) AS box_id"
+    ends = steps.selectExpr(either_end, "true AS loose").union(links.selectExpr(either_end, "false"))
+    matched = ends.groupBy("box_id").agg(F.bool_and("loose").alias("is_tangled"))
+    linked = with_component(boxes, "box_id", links, "tracklet")
+    return materialize(linked.join(matched.where("is_tangled"), "box_id", "left").fillna(False))
 
-def _tracklet_ends(boxes: DataFrame, rules: TrackingRules, order: Column) -> DataFrame:
-    """The box at one end of each tracklet, with the speed and mean colour near that end."""
-    near_end = top_per_group(boxes, ["tracklet"], [order], rules.motion_frames)
-    return near_end.groupBy("tracklet", *TIMELINE).agg(
+
+def _tracklet_ends(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
+    """The first and the last box of each tracklet, with the speed and mean colour near that end.
+
+    ``evidence`` says how well the speed is known; it is 0 for a single box.
+    """
+    both_ways = boxes.withColumn("is_last", F.explode(F.lit([False, True])))
+    inward = F.expr("IF(is_last, -box_id, box_id)")
+    near_end = top_per_group(both_ways, ["tracklet", "is_last"], [inward], rules.motion_boxes)
+    ends = near_end.groupBy("tracklet", "is_last", *TIMELINE).agg(
         *(F.min_by(name, "rank").alias(name) for name in ("box_id", "frame_number", *CORNERS)),
         *(F.avg(name).alias(name) for name in CHANNELS),
         *(F.regr_slope(midpoint(axis), "frame_number").alias(f"speed_{axis}") for axis in "xy"),
+        F.regr_sxx("rank", "frame_number").alias("evidence"),
     )
+    pose = {"x": midpoint("x"), "y": midpoint("y"), "size": F.sqrt(extent("x") * extent("y"))}
+    return materialize(ends.withColumns(pose).fillna(0, ["speed_x", "speed_y"]))
 
 
-def _with_pose(ends: DataFrame) -> DataFrame:
-    centres = {axis: midpoint(axis) for axis in "xy"}
-    size = F.expr("sqrt((double(x_max) - x_min) * (double(y_max) - y_min))")
-    return ends.withColumns({**centres, "size": size})
-
-
-def _search_areas(ends: DataFrame, rules: TrackingRules) -> DataFrame:
-    """Where, and in which blocks of frames, each vanished object may turn up again."""
-    horizon = rules.max_hidden_frames + 1
+def _search_areas(lasts: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Widen each tracklet's last box to everywhere that the object may turn up again."""
+    slack = F.col("size") * rules.max_drift + 1
     area = {}
     for axis in "xy":
-        travel = F.zeroifnull(f"speed_{axis}") * horizon
-        slack = F.col("size") * rules.max_drift + 1
-        area[f"{axis}_min"] = F.floor(F.col(axis) + F.least(travel, F.lit(0)) - slack)
-        area[f"{axis}_max"] = F.ceil(F.col(axis) + F.greatest(travel, F.lit(0)) + slack)
-    own_block = F.floor(F.col("frame_number") / horizon)
-    return ends.withColumns(area).withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-
-
-def _bridges(lasts: DataFrame, firsts: DataFrame, rules: TrackingRules) -> DataFrame:
-    """Pair the last box of a tracklet (``low``) with the first of its continuation (``high``)."""
-    horizon = rules.max_hidden_frames + 1
-    arrivals = _with_pose(firsts).withColumn("block", F.floor(F.col("frame_number") / horizon))
-    pairs = overlapping_pairs(_search_areas(_with_pose(lasts), rules), arrivals, [*TIMELINE, "block"])
+        furthest = F.col(axis) + F.col(f"speed_{axis}") * rules.max_bridge_frames
+        area[f"{axis}_min"] = F.floor(F.least(axis, furthest) - slack)
+        area[f"{axis}_max"] = F.ceil(F.greatest(axis, furthest) + slack)
+    return lasts.withColumns(area)
+
+
+def _bridges(ends: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Pair a tracklet (``low``) with its continuation (``high``)."""
+    blocked = ends.withColumn("block", F.floor(F.col("frame_number") / rules.max_bridge_frames))
+    this_and_next = F.expr("explode(array(block, block + 1))")
+    searching = _search_areas(blocked.where("is_last"), rules).withColumn("block", this_and_next)
+    pairs = overlapping_pairs(searching, blocked.where("NOT is_last"), [*TIMELINE, "block"])
     gap = F.expr("bigint(b.frame_number) - a.frame_number")
 
     def miss(axis: str) -> Column:
         # The mean of both speeds also fits an object that has left and come back the same way.
-        before, after = F.col(f"a.speed_{axis}"), F.col(f"b.speed_{axis}")
-        speed = F.coalesce((before + after) / 2, before, after, F.lit(0))
-        return F.col(f"a.{axis}") + speed * gap - F.col(f"b.{axis}")
+        momentum = f"a.evidence * a.speed_{axis} + b.evidence * b.speed_{axis}"
+        speed = F.expr(f"({momentum}) / greatest(a.evidence + b.evidence, 0.5)")
+        return speed * gap - F.expr(f"b.{axis} - a.{axis}")
 
     changes = [
         F.hypot(miss("x"), miss("y")) / (F.col("a.size") * rules.max_drift),
         _color_change(rules),
         F.abs(F.log2(F.expr("a.size / b.size"))),
-        gap / horizon,
+        gap / rules.max_bridge_frames,
     ]
+    # Turning around is allowed, but two objects are likelier to pass each other than to bounce.
+    turn = F.expr("hypot(b.speed_x - a.speed_x, b.speed_y - a.speed_y)") / F.expr(
+        "hypot(a.speed_x, a.speed_y) + hypot(b.speed_x, b.speed_y) + 1"
+    )
+    cost = (sum(changes) + turn / 4).alias("cost")
     plausible = pairs.where((gap > 0) & (F.greatest(*changes) <= 1))
-    ids = F.col("a.box_id").alias("low"), F.col("b.box_id").alias("high")
-    return _mutual_best(plausible.select(*ids, sum(changes).alias("cost")))
+    return _mutual_best(plausible.select(F.expr("a.tracklet low"), F.expr("b.tracklet high"), cost))
 
 
-def _hidden_boxes(bridges: DataFrame, lasts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The straight path of each bridged object, as one box per frame in which it was missed."""
-    before = lasts.select(F.col("box_id").alias("low"), F.struct("*").alias("a"))
-    after = firsts.select(F.col("box_id").alias("high"), F.struct("*").alias("b"))
-    gaps = bridges.join(before, "low").join(after, "high").where("b.frame_number - a.frame_number > 1")
+def _adoptions(
+    bridges: DataFrame, ends: DataFrame, tangled: DataFrame, rules: TrackingRules
+) -> DataFrame:
+    """Pair a bridged tracklet (``low``) with the tangled boxes (``high``) on its straight path."""
+    before = ends.where("is_last").selectExpr("tracklet AS low", "struct(*) AS a")
+    after = ends.where("NOT is_last").selectExpr("tracklet AS high", "struct(*) AS b")
+    spans = bridges.join(before, "low").join(after, "high")
+    gaps = spans.where("b.frame_number - a.frame_number > 1")
     frames = F.expr("explode(sequence(a.frame_number + 1, b.frame_number - 1))")
-    progress = "(frame_number - a.frame_number) / (b.frame_number - a.frame_number)"
-    return gaps.withColumn("frame_number", frames).selectExpr(
-        *(f"a.{name}" for name in (*TIMELINE, "box_id", *CHANNELS)),
+    share = "(frame_number - a.frame_number) / (b.frame_number - a.frame_number)"
+    expected = gaps.withColumn("frame_number", frames).selectExpr(
+        "low AS box_id",
         "frame_number",
-        *(f"int(a.{name} + (double(b.{name}) - a.{name}) * {progress}) AS {name}" for name in CORNERS),
+        *(f"a.{name}" for name in (*TIMELINE, *CHANNELS)),
+        *(f"int(a.{name} + (double(b.{name}) - a.{name}) * {share}) {name}" for name in CORNERS),
     )
+    pairs = overlapping_pairs(expected, tangled, [*TIMELINE, "frame_number"])
+    offers = _look_alikes(pairs, rules, F.col("frame_number"))
+    one_per_frame = first_per_group(offers, ["low", "frame_number"], ["cost", "high"])
+    return first_per_group(one_per_frame, ["high"], ["cost", "low"]).select("low", "high")
 
 
 def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules()) -> DataFrame:
@@ -150,29 +181,16 @@ def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules
     facts = [*BOX_ORDER, *CHANNELS]
     copies = rows.select("detection_id", "loaded_at", *facts)
     earliest = first_per_group(copies, ["detection_id"], ["loaded_at", *facts]).drop("loaded_at")
-    boxes = with_ordered_id(earliest, [*BOX_ORDER, "detection_id"], "box_id")
-
-    moved_on = boxes.withColumn("frame_number", F.expr("frame_number + 1L"))
-    steps = materialize(_same_frame_candidates(moved_on, boxes, rules))
-    links = materialize(_mutual_best(steps, rules.min_lead))
-    pieces = materialize(with_component(boxes, "box_id", links, "tracklet"))
-
-    either_end = F.explode(F.array("low", "high")).alias("box_id")
-    tangled = materialize(steps.select(either_end).subtract(links.select(either_end)))
-    clear = pieces.join(tangled, "box_id", "left_anti")
-    lasts = materialize(_tracklet_ends(clear, rules, F.desc("box_id")))
-    firsts = materialize(_tracklet_ends(clear, rules, F.asc("box_id")))
-    bridges = materialize(_bridges(lasts, firsts, rules))
-
-    strays = boxes.join(tangled, "box_id", "left_semi")
-    offers = _same_frame_candidates(_hidden_boxes(bridges, lasts, firsts), strays, rules)
-    best_offers = first_per_group(offers, ["low", "frame_number"], ["cost", "high"])
-    adoptions = first_per_group(best_offers, ["high"], ["cost", "low"]).select("low", "high")
-
-    tracklet_of_last = lasts.selectExpr("box_id AS low", "tracklet")
-    joins = bridges.union(adoptions).join(tracklet_of_last, "low").selectExpr("tracklet AS low", "high")
-    identified = materialize(with_component(pieces.drop(*CHANNELS), "tracklet", joins, "object_id"))
-    objects = identified.select(*TIMELINE, "object_id").distinct()
-    numbers = with_rank_in_group(objects, TIMELINE, "object_id", "object_number").drop(*TIMELINE)
-    numbered = identified.join(materialize(numbers), "object_id")
-    return numbered.select("detection_id", *BOX_ORDER, "object_number")
+    boxes = _tracklets(with_ordered_id(earliest, [*BOX_ORDER, "detection_id"], "box_id"), rules)
+
+    ends = _tracklet_ends(boxes.where("NOT is_tangled"), rules)
+    bridges = _bridges(ends, rules)
+    joins = materialize(bridges.union(_adoptions(bridges, ends, boxes.where("is_tangled"), rules)))
+
+    # A tracklet has the id of its first box, and an object that of its first tracklet.
+    tracklets = boxes.where("box_id = tracklet").select(*TIMELINE, "tracklet")
+    owners = with_component(tracklets, "tracklet", joins, "object_id")
+    objects = owners.where("tracklet = object_id").drop("tracklet")
+    numbers = with_rank_in_group(objects, TIMELINE, "object_id", "object_number")
+    numbered = materialize(owners.join(numbers, "object_id").select("tracklet", "object_number"))
+    return boxes.join(numbered, "tracklet").select("detection_id", *BOX_ORDER, "object_number")

@@ -21,6 +21,13 @@ TIMELINE = ["source_id", "class_name"]
 BOX_ORDER = [*TIMELINE, "frame_number", *CORNERS]
 
 
+def pairs_in_nearby_frames(boxes: DataFrame, max_frame_gap: int) -> DataFrame:
+    """Overlapping boxes of one video and class, where ``b`` is ``a.frame_gap`` frames later."""
+    gaps = boxes.withColumn("frame_gap", F.expr(f"explode(sequence(1L, {max_frame_gap}L))"))
+    reaching = gaps.withColumn("frame_number", F.expr("frame_number + frame_gap"))
+    return overlapping_pairs(reaching, boxes, [*TIMELINE, "frame_number"])
+
+
 def link_tracks(
     detections: DataFrame, max_frame_gap: int = 2, min_iou: Fraction = Fraction(3, 10)
 ) -> DataFrame:
@@ -32,11 +39,9 @@ def link_tracks(
     """
     rows = detections.where(is_video() & not_null(*BOX_ORDER) & has_area())
     boxes = with_ordered_id(rows.select(*BOX_ORDER).distinct(), BOX_ORDER, "box_id")
-    following = F.expr(f"explode(sequence(frame_number + 1L, frame_number + {max_frame_gap}L))")
-    reaching = boxes.withColumn("frame_number", following)
-    pairs = overlapping_pairs(reaching, boxes, [*TIMELINE, "frame_number"])
+    pairs = pairs_in_nearby_frames(boxes, max_frame_gap)
     links = pairs.where(iou_margin(min_iou) >= 0).selectExpr("a.box_id AS low", "b.box_id AS high")
-    return with_component(boxes, "box_id", links, "track_id")
+    return with_component(boxes, "box_id", materialize(links), "track_id")
 
 
 def numbered_tracks(tracked: DataFrame) -> DataFrame:
