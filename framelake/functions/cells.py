@@ -38,6 +38,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The same for the files that this library writes and reads back.
+WRITTEN_CSV_OPTIONS = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "lineSep": "\n"}
 
 # A plain cast would also take "Infinity", "1d" and "0x1p3".
 NUMBER_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from framelake.functions.predicates import not_null
 from framelake.schema import CORNERS, RAW_CORNERS
 
 # The words for the thirds of a frame, from the top and from the left.
@@ -81,4 +82,4 @@ def clipped_corners() -> dict[str, Column]:
 def holds_pixels() -> Column:
     """At least one pixel of the frame lies in the box."""
     crop = clipped_corners()
-    return (crop["x_max"] > crop["x_min"]) & (crop["y_max"] > crop["y_min"])
+    return not_null(*CORNERS) & (crop["x_max"] > crop["x_min"]) & (crop["y_max"] > crop["y_min"])

@@ -17,7 +17,14 @@ PEAKS = "peak_persons_per_source"
 AREAS = "mean_box_area_by_class"
 COLORS = "color_distribution_by_class"
 WINDOWS = "objects_per_video_window"
-REPORT_NAMES = [OBJECTS, PERSONS, PEAKS, AREAS, COLORS, WINDOWS]
+REPORT_COLUMNS = {
+    OBJECTS: ("class_name", "total AS object_count"),
+    PERSONS: ("source_id", "total AS detection_count"),
+    PEAKS: ("source_id", "total AS peak_count"),
+    AREAS: ("class_name", "avg_area_pixels", "avg_area_ratio"),
+    COLORS: ("class_name", "dominant_color_name", "total AS object_count"),
+    WINDOWS: ("source_id", "window_start_sec", "total AS object_count"),
+}
 
 _LINE_KEYS = ("class_name", "source_id", "dominant_color_name", "window_start_sec")
 
@@ -70,6 +77,12 @@ def _class_lines(colors: DataFrame) -> DataFrame:
     )
 
 
+def _in_reading_order(lines: DataFrame) -> DataFrame:
+    measure = F.when(F.col("report") != WINDOWS, F.coalesce("avg_area_pixels", "total"))
+    report_order = F.array_position(F.lit(list(REPORT_COLUMNS)), F.col("report"))
+    return lines.orderBy(report_order, measure.desc(), *_LINE_KEYS)
+
+
 def suite_from_tallies(colors: DataFrame, sources: DataFrame, windows: DataFrame) -> DataFrame:
     """The lines of the six reports, one report after the other and each in its own order."""
     both_figures = F.stack(F.lit(2), F.lit(PERSONS), "total", F.lit(PEAKS), "peak")
@@ -83,12 +96,18 @@ def suite_from_tallies(colors: DataFrame, sources: DataFrame, windows: DataFrame
         .unionByName(window_lines, allowMissingColumns=True)
         .select("report", *_LINE_KEYS, "total", "avg_area_pixels", "avg_area_ratio")
     )
-    measure = F.when(F.col("report") != WINDOWS, F.coalesce("avg_area_pixels", "total"))
-    report_order = F.array_position(F.lit(REPORT_NAMES), F.col("report"))
-    return lines.orderBy(report_order, measure.desc(), *_LINE_KEYS)
+    return _in_reading_order(lines)
 
 
 def report_suite(detections: DataFrame) -> DataFrame:
     """The six reports over one state of the table, told apart by ``report``."""
     sources = source_tallies(frame_tallies(detections))
     return suite_from_tallies(color_tallies(detections), sources, window_tallies(detections))
+
+
+def separate_reports(suite: DataFrame) -> dict[str, DataFrame]:
+    """Each report of a suite by name, with its own columns and order."""
+    return {
+        name: _in_reading_order(suite.where(F.col("report") == name)).selectExpr(*columns)
+        for name, columns in REPORT_COLUMNS.items()
+    }

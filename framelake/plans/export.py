@@ -7,7 +7,7 @@ as source names can be too long or too odd for a path; the table ``index`` says
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.functions.cells import CSV_OPTIONS
+from framelake.functions.cells import WRITTEN_CSV_OPTIONS
 from framelake.operators.batches import batch_key, batch_manifest, split_by_source_type, with_window
 from framelake.operators.cleaning import loadable_rows
 from framelake.schema import RECORD_TYPES, ddl
@@ -28,8 +28,7 @@ def export_batches(staged: DataFrame, folder: str) -> None:
     rows = materialize(with_window(loadable_rows(staged)))
     for (kind, columns), part in zip(_LAYOUTS.items(), split_by_source_type(rows)):
         batches = part.select(*columns, _batch_name().alias("batch")).hint("rebalance", "batch")
-        writer = batches.write.partitionBy("batch").options(header=True, **CSV_OPTIONS)
-        writer.csv(f"{folder}/{kind}")
+        batches.write.partitionBy("batch").options(**WRITTEN_CSV_OPTIONS).csv(f"{folder}/{kind}")
     batch_manifest(rows).withColumn("batch", _batch_name()).write.parquet(f"{folder}/index")
 
 
@@ -37,7 +36,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported records with their ``batch``, its ``batch_rows`` and its staging ``file_path``."""
     images, videos = (
         spark.read.schema(ddl({**columns, "batch": "string"}))
-        .options(header=True, multiLine=True, lineSep="\n", **CSV_OPTIONS)
+        .options(**WRITTEN_CSV_OPTIONS)
         .csv(f"{folder}/{kind}")
         for kind, columns in _LAYOUTS.items()
     )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelake.functions.cells import (
-    CSV_OPTIONS,
     RECORD_PATTERN,
+    WRITTEN_CSV_OPTIONS,
     cell_text,
     csv_fields,
     csv_records,
@@ -188,8 +188,7 @@ class StagingDelivery:
         """
         attempt = uuid.uuid4().hex
         rows = records.select("run_id", *RECORD_COLUMNS).hint("rebalance", "run_id")
-        writer = rows.write.partitionBy("run_id").options(header=True, **CSV_OPTIONS)
-        writer.csv(str(self._drafts / attempt))
+        rows.write.partitionBy("run_id").options(**WRITTEN_CSV_OPTIONS).csv(f"{self._drafts}/{attempt}")
         self._complete.create_text(attempt)
 
     def release(self) -> None:
@@ -212,6 +211,9 @@ def write_staging(records: DataFrame, folder: str) -> None:
 
 def read_written_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records that ``write_staging`` has put into ``folder``, with their ``run_id``."""
-    reader = spark.read.schema(ddl(RECORD_TYPES)).option("pathGlobFilter", "run_*_part-*.csv")
-    records = reader.options(header=True, multiLine=True, lineSep="\n", **CSV_OPTIONS).csv(folder)
-    return records.withColumn("run_id", F.regexp_extract("_metadata.file_name", "run_(.*)_part-", 1))
+    folders = [folder] if StoragePath(spark, folder).exists() else []
+    records = spark.read.csv(
+        folders, ddl(RECORD_TYPES), pathGlobFilter="run_*_part-*.csv", **WRITTEN_CSV_OPTIONS
+    )
+    run_id = F.regexp_extract("_metadata.file_name", "run_(.*)_part-", 1)
+    return records.withColumn("run_id", run_id)
