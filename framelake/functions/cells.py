@@ -68,23 +68,30 @@ def csv_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(plain_fields)
 
 
+def _present(cell: str) -> str:
+    missing = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
+    return f"CASE WHEN {cell} NOT IN ({missing}) THEN {cell} END"
+
+
 def cell_text(name: str) -> Column:
     """The named staging cell exactly as written, or null if it is missing."""
-    missing = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
-    return F.expr(f"CASE WHEN string({name}) NOT IN ({missing}) THEN string({name}) END")
+    return F.expr(_present(f"string({name})"))
+
+
+def cell_texts(name: str) -> Column:
+    """``cell_text`` for each element of the named array."""
+    return F.expr(f"transform({name}, cell -> {_present('cell')})")
 
 
-def _narrowed(name: str, kind: str) -> str:
-    """SQL for the typed value of a cell that has been read as the double ``_<name>``."""
+def _narrowed(cell: str, number: str, kind: str) -> str:
+    """SQL for the typed value of a cell, given SQL for the same cell read as a double."""
     if kind == "double":
-        return f"CASE WHEN abs(_{name}) < double('inf') THEN _{name} END"
+        return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
     if kind == "int":
-        return f"try_cast(_{name} AS int)"
+        return f"try_cast({number} AS int)"
     # Beyond about 1e15 a double loses digits that a bigint keeps.
-    return (
-        f"CASE WHEN abs(_{name}) < 1e15 THEN bigint(_{name}) "
-        f"WHEN abs(_{name}) < 1e19 THEN try_cast(try_cast({name} AS decimal(38, 18)) AS bigint) END"
-    )
+    exact = f"try_cast(try_cast({cell} AS decimal(38, 18)) AS bigint)"
+    return f"CASE WHEN abs({number}) < 1e15 THEN bigint({number}) WHEN abs({number}) < 1e19 THEN {exact} END"
 
 
 def with_numbers(cells: DataFrame) -> DataFrame:
@@ -93,9 +100,12 @@ def with_numbers(cells: DataFrame) -> DataFrame:
     Integers are truncated toward zero, since producers often write 3 as ``3.0``.
     """
     numeric = {name: kind for name, kind in RECORD_TYPES.items() if kind != "string"}
-    doubles = {
-        f"_{name}": F.expr(f"IF(string({name}) RLIKE r'{NUMBER_PATTERN}', double({name}), NULL)")
-        for name in numeric
+    texts = ", ".join(f"string({name})" for name in numeric)
+    # One lambda for all cells: 21 inlined parsers make a generated method too large for the JIT.
+    parse = f"cell -> CASE WHEN cell RLIKE r'{NUMBER_PATTERN}' THEN double(cell) END"
+    parsed = cells.withColumn("_numbers", F.expr(f"transform(array({texts}), {parse})"))
+    typed = {
+        name: F.expr(_narrowed(name, f"get(_numbers, {index})", kind))
+        for index, (name, kind) in enumerate(numeric.items())
     }
-    typed = {name: F.expr(_narrowed(name, kind)) for name, kind in numeric.items()}
-    return cells.withColumns(doubles).withColumns(typed).drop(*doubles)
+    return parsed.withColumns(typed).drop("_numbers")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from framelake.functions.cells import (
     RECORD_PATTERN,
     WRITTEN_CSV_OPTIONS,
-    cell_text,
+    cell_texts,
     csv_fields,
     csv_records,
 )
@@ -155,9 +155,9 @@ def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
         "places",
         csv_fields(F.col("record")).alias("fields"),
     )
-    bound = (f"get(fields, places[{index}]) {name}" for index, name in enumerate(RECORD_COLUMNS))
-    cells = records.selectExpr("file_path", "record_number", *bound)
-    return cells.withColumns({name: cell_text(name) for name in RECORD_COLUMNS})
+    cells = records.withColumn("cells", cell_texts("fields"))
+    bound = (f"get(cells, get(places, {index})) {name}" for index, name in enumerate(RECORD_COLUMNS))
+    return cells.selectExpr("file_path", "record_number", *bound)
 
 
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
