@@ -1,45 +1,82 @@
 """CSV export of load batches, for systems that take detections batch by batch.
 
-Each batch gets a folder ``images/batch=<name>`` or ``videos/batch=<name>``. The name is a digest,
-as source names can be too long or too odd for a path; the table ``index`` says what it stands for.
+A batch becomes ``image/<batch>-<n>.csv`` or ``video/<batch>-<n>.csv``. Its name is a digest, as
+source names can be too long or too odd for a path. The table ``index`` says what each name stands
+for; it is written last, and so also marks the export as complete.
+
+Batches are tiny and many. Tasks write them directly, because a partitioned write would create,
+commit and later list a folder for each one, which takes several times longer than all the rest.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.functions.cells import WRITTEN_CSV_OPTIONS
-from framelake.operators.batches import batch_key, batch_manifest, split_by_source_type, with_window
+from framelake.functions.cells import CSV_OPTIONS, WRITTEN_CSV_OPTIONS
+from framelake.operators.batches import batch_key, with_window
 from framelake.operators.cleaning import loadable_rows
-from framelake.schema import RECORD_TYPES, ddl
-from framelake.scratch import materialize
+from framelake.schema import IMAGE, RECORD_COLUMNS, RECORD_TYPES, VIDEO, ddl
+from framelake.sources.folders import create_file
+from framelake.sources.storage import StoragePath
+from framelake.tasks import flat_map_rows
 
-_LAYOUTS = {"images": RECORD_TYPES, "videos": {**RECORD_TYPES, "window_10s": "bigint"}}
+_LAYOUTS = {IMAGE: RECORD_TYPES, VIDEO: {**RECORD_TYPES, "window_10s": "bigint"}}
 
 
-def _batch_name() -> Column:
-    return F.sha2(F.to_json(F.struct(*batch_key())), 256)
+def _write_batches(lines: Iterator[dict], folder: str) -> Iterator[dict]:
+    """Write each run of lines as a file. A retried task writes the same files again."""
+    task = TaskContext.get().partitionId()
+    for (batch, key), rows in groupby(lines, itemgetter("batch", "key")):
+        kind, count = key["source_type"], 0
+        with create_file(f"{folder}/{kind}/{batch}-{task}.csv") as file:
+            file.write(f"{','.join(_LAYOUTS[kind])}\n".encode())
+            for row in rows:
+                file.write(row["line"] + b"\n")
+                count += 1
+        yield {"batch": batch, **key, "rows": count}
 
 
 def export_batches(staged: DataFrame, folder: str) -> None:
-    """Clean staged rows and write each batch as CSV with a header, into a new ``folder``.
+    """Clean staged rows and write each batch as CSV with a header, into an empty ``folder``.
 
     A batch is one file, unless it is so large that Spark splits it over several tasks.
     """
-    rows = materialize(with_window(loadable_rows(staged)))
-    for (kind, columns), part in zip(_LAYOUTS.items(), split_by_source_type(rows)):
-        batches = part.select(*columns, _batch_name().alias("batch")).hint("rebalance", "batch")
-        batches.write.partitionBy("batch").options(**WRITTEN_CSV_OPTIONS).csv(f"{folder}/{kind}")
-    batch_manifest(rows).withColumn("batch", _batch_name()).write.parquet(f"{folder}/index")
+    target = StoragePath(staged.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{target} is not empty")
+    for kind in _LAYOUTS:
+        (target / kind).make_folder()
+
+    key = F.struct(*batch_key())
+    line = F.concat_ws(",", F.to_csv(F.struct(*RECORD_COLUMNS), CSV_OPTIONS), "window_10s")
+    lines = with_window(loadable_rows(staged)).select(
+        F.sha2(F.to_json(key), 256).alias("batch"),
+        key.alias("key"),
+        line.cast("binary").alias("line"),
+    )
+    files = flat_map_rows(
+        lines.hint("rebalance", "batch").sortWithinPartitions("batch"),
+        partial(_write_batches, folder=str(target)),
+        "batch string, file_path string, source_type string, source_id string, "
+        "window_10s bigint, rows bigint",
+    )
+    index = files.groupBy(*files.columns[:-1]).agg(F.sum("rows").alias("batch_rows"))
+    index.write.parquet(f"{target}/index")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported records with their ``batch``, its ``batch_rows`` and its staging ``file_path``."""
+    """The exported records with their ``batch``, its ``batch_rows`` and its ``file_path``."""
+    batch = F.substring_index("_metadata.file_name", "-", 1)
     images, videos = (
-        spark.read.schema(ddl({**columns, "batch": "string"}))
-        .options(**WRITTEN_CSV_OPTIONS)
-        .csv(f"{folder}/{kind}")
-        for kind, columns in _LAYOUTS.items()
+        spark.read.csv(f"{folder}/{kind}", ddl(types), **WRITTEN_CSV_OPTIONS).select(
+            "*", batch.alias("batch")
+        )
+        for kind, types in _LAYOUTS.items()
     )
-    index = spark.read.parquet(f"{folder}/index")
-    batches = index.select("batch", "file_path", F.col("row_count").alias("batch_rows"))
-    return images.unionByName(videos, allowMissingColumns=True).join(batches, "batch")
+    index = spark.read.parquet(f"{folder}/index").select("batch", "file_path", "batch_rows")
+    return images.unionByName(videos, allowMissingColumns=True).join(index, "batch")

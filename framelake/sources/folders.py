@@ -9,7 +9,9 @@ the bytes that it needs through PyArrow.
 import io
 import math
 import posixpath
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -47,6 +49,16 @@ def open_file(uri: str) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(path))
 
 
+@contextmanager
+def create_file(uri: str) -> Iterator[BinaryIO]:
+    """Write a file in an existing folder. It gets its name only once it is complete."""
+    filesystem, path = locate(uri)
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
+    with filesystem.open_output_stream(draft, buffer_size=1 << 16) as stream:
+        yield stream
+    filesystem.move(draft, path)
+
+
 def _entries(folders: Iterator[dict]) -> Iterator[dict]:
     for folder in folders:
         filesystem, path = locate(folder["uri"])
