@@ -116,7 +116,8 @@ def watch_media(spark: SparkSession, args: Arguments) -> None:
     """Score only the media files that have arrived since the last time."""
     site, checkpoint = _site(args), f"{args.root}/streams/media"
     folders = site.images, site.videos, site.staging
-    _follow(detect_new_media(spark, *folders, checkpoint, _model(spark, args)), args, "unreadable_files")
+    job = detect_new_media(spark, *folders, checkpoint, _model(spark, args))
+    _follow(job, args, "unreadable_files")
 
 
 def watch_staging(spark: SparkSession, args: Arguments) -> None:
@@ -141,9 +142,11 @@ def adopt_csv(spark: SparkSession, args: Arguments) -> None:
     _emit(totals, args, "control_totals")
 
 
-def unused_parts(spark: SparkSession, args: Arguments) -> None:
-    """List the warehouse's folders that its current version doesn't read."""
-    for folder in open_warehouse(spark, _site(args).warehouse).unused_parts():
+def tidy(spark: SparkSession, args: Arguments) -> None:
+    """Merge the warehouse's small parts, and list the folders that it no longer reads."""
+    table = open_warehouse(spark, _site(args).warehouse)
+    table.compact()
+    for folder in table.unused_parts():
         print(folder)
 
 
@@ -202,7 +205,7 @@ COMMANDS = {
     watch_staging: (_add_site, _add_scope, _add_interval, _add_output),
     adopt_checkpoint: (_add_site, _add_source),
     adopt_csv: (_add_site, _add_source, _add_output),
-    unused_parts: (_add_site,),
+    tidy: (_add_site,),
     query: (_add_query, _add_output),
 }
 

@@ -91,7 +91,8 @@ def _narrowed(cell: str, number: str, kind: str) -> str:
         return f"try_cast({number} AS int)"
     # Beyond about 1e15 a double loses digits that a bigint keeps.
     exact = f"try_cast(try_cast({cell} AS decimal(38, 18)) AS bigint)"
-    return f"CASE WHEN abs({number}) < 1e15 THEN bigint({number}) WHEN abs({number}) < 1e19 THEN {exact} END"
+    size = f"abs({number})"
+    return f"CASE WHEN {size} < 1e15 THEN bigint({number}) WHEN {size} < 1e19 THEN {exact} END"
 
 
 def with_numbers(cells: DataFrame) -> DataFrame:

@@ -15,13 +15,15 @@ WINDOWS_PER_MINUTE = 60 // WINDOW_SECONDS
 
 def window_counts(detections: DataFrame) -> DataFrame:
     """The ``object_count`` of each video's non-empty windows, by their number in ``window``."""
-    windows = detections.where(is_timed_video()).groupBy("source_id", window_index().alias("window"))
+    rows = detections.where(is_timed_video())
+    windows = rows.groupBy("source_id", window_index().alias("window"))
     return windows.agg(F.count("*").alias("object_count"))
 
 
 def _timeline_blocks(counts: DataFrame, block_windows: int) -> DataFrame:
     """Every block of each video's timeline, empty ones too, with the objects ``before`` it."""
-    occupied = counts.groupBy("source_id", F.floor(F.col("window") / block_windows).alias("home")).agg(
+    home = F.floor(F.col("window") / block_windows).alias("home")
+    occupied = counts.groupBy("source_id", home).agg(
         F.sum("object_count").alias("objects"),
         F.min("window").alias("first"),
         F.max("window").alias("last"),
@@ -89,7 +91,9 @@ def busiest_windows(detections: DataFrame, per_video: int = 3) -> DataFrame:
     return ranked.select("source_id", "window_rank", *windows.columns[1:])
 
 
-def unusual_windows(detections: DataFrame, deviations: float = 3, min_windows: int = 5) -> DataFrame:
+def unusual_windows(
+    detections: DataFrame, deviations: float = 3, min_windows: int = 5
+) -> DataFrame:
     """Windows far above their video's median, measured in median absolute deviations.
 
     The medians are exact, and come from a histogram of each video's counts: a video with n rows
@@ -108,6 +112,5 @@ def unusual_windows(detections: DataFrame, deviations: float = 3, min_windows: i
         .agg(F.percentile(F.abs(distance), 0.5, weight).alias("median_deviation"))
         .where("median_deviation > 0")
     )
-    # Written out, the norms are a plain input, and Spark can split a hot video in the join.
     judged = windows.join(materialize(norms), "source_id")
     return judged.where(distance > deviations * F.col("median_deviation"))

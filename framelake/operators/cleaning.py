@@ -18,6 +18,7 @@ from framelake.functions.predicates import (
 )
 from framelake.operators.ranking import first_per_group
 from framelake.schema import RECORD_COLUMNS, RECORD_TYPES, require_record_columns
+from framelake.scratch import materialize
 
 # The cells without which a row identifies no detection.
 KEY_COLUMNS = ("source_type", "source_id", "class_id", "class_name", "confidence", "detection_id")
@@ -88,7 +89,7 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     is_duplicate = valid_number > F.col("first_valid")
-    reasons = judged.join(repeated_ids, _ID_IN_FILE, "left").select(
+    reasons = judged.join(materialize(repeated_ids), _ID_IN_FILE, "left").select(
         "file_path",
         "record_number",
         "detection_id",

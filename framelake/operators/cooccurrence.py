@@ -34,7 +34,7 @@ def class_cooccurrence(detections: DataFrame) -> DataFrame:
         .join(singles, "class_a")
         .join(singles.toDF("class_b", "frames_b"), "class_b")
         .select("class_a", "class_b", "frames_a", "frames_b", "frames_both")
-        .withColumn("lift", all_frames * F.col("frames_both") / F.expr("double(frames_a) * frames_b"))
+        .withColumn("lift", all_frames * F.expr("frames_both / frames_a / frames_b"))
     )
 
 

@@ -39,15 +39,16 @@ def _swept_area(boxes: DataFrame) -> DataFrame:
         F.slice("edges", 2, F.size("edges")),
         lambda left, right: (right - left).cast("long") * _covered_height(F.col("boxes"), left),
     )
-    area = F.aggregate(F.array_compact(slabs), F.lit(0).cast("long"), lambda total, slab: total + slab)
+    area = F.aggregate(slabs, F.expr("0L"), lambda total, slab: total + F.zeroifnull(slab))
     return frames.withColumn("edges", edges).select(*_FRAME, area.alias("covered_pixels"))
 
 
 def _scanned_area(boxes: DataFrame) -> DataFrame:
     """Merge the boxes' spans in each row of pixels, which spreads one frame over many tasks."""
     rows = boxes.where(has_area()).withColumn("y", F.expr("explode(sequence(y_min, y_max - 1))"))
-    spans = rows.groupBy(*_FRAME, "y", F.expr("x_min AS first")).agg(F.expr("max(x_max) - 1 AS last"))
-    lengths = merge_spans(spans, [*_FRAME, "y"], 1, {}).selectExpr(*_FRAME, "last - first + 1 AS pixels")
+    starts = rows.groupBy(*_FRAME, "y", F.expr("x_min AS first"))
+    spans = merge_spans(starts.agg(F.expr("max(x_max) - 1 AS last")), [*_FRAME, "y"], 1, {})
+    lengths = spans.selectExpr(*_FRAME, "last - first + 1 AS pixels")
     every_frame = lengths.union(boxes.selectExpr(*_FRAME, "0 AS pixels"))
     return every_frame.groupBy(*_FRAME).agg(F.sum("pixels").alias("covered_pixels"))
 

@@ -29,7 +29,8 @@ def earliest_copies(detections: DataFrame) -> DataFrame:
 def repeated_loads_by_source(detections: DataFrame) -> DataFrame:
     """How far repeats inflate each affected source, and for how many ids the copies disagree."""
     rows = detections.where(has_class() & not_null("source_id", "detection_id"))
-    variants = rows.groupBy("source_id", "detection_id", "class_name", "confidence", *CORNERS).count()
+    values = ("class_name", "confidence", *CORNERS)
+    variants = rows.groupBy("source_id", "detection_id", *values).count()
     ids = variants.groupBy("source_id", "detection_id").agg(
         F.sum("count").alias("copies"), F.count("*").alias("variants")
     )

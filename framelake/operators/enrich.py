@@ -44,10 +44,10 @@ def with_frame_time(frames: DataFrame) -> DataFrame:
 
 
 def to_records(boxes: DataFrame, labels: DataFrame, *carried: str) -> DataFrame:
-    """Turn raw boxes that have an ``ingestion_date`` into records, after the ``carried`` columns."""
+    """The ``carried`` columns and the record of each raw box, which needs an ``ingestion_date``."""
     placed = with_frame_time(with_geometry(with_class_name(boxes, labels)))
-    described = placed.withColumns({**dominant_color(holds_pixels()), "detection_id": detection_id()})
-    return described.select(*carried, *RECORD_COLUMNS)
+    colored = placed.withColumns(dominant_color(holds_pixels()))
+    return colored.withColumn("detection_id", detection_id()).select(*carried, *RECORD_COLUMNS)
 
 
 def run_records(boxes: DataFrame, runs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ def _solve(matrix: list[list[int]], target: list[int]) -> list[float | None]:
 def _lagged_counts(counts: DataFrame) -> DataFrame:
     """The three counts for every window in which they aren't all zero."""
     shifted = counts.withColumn("lag", F.explode(F.lit(list(range(len(_LAGS))))))
-    return shifted.groupBy("source_id", F.expr("window + lag AS window")).agg(
-        *(F.expr(f"sum(IF(lag = {lag}, object_count, 0)) AS {name}") for lag, name in enumerate(_LAGS))
-    )
+    lagged = (f"sum(IF(lag = {lag}, object_count, 0)) AS {name}" for lag, name in enumerate(_LAGS))
+    return shifted.groupBy("source_id", F.expr("window + lag AS window")).agg(*map(F.expr, lagged))
 
 
 def _fit(lagged: DataFrame) -> list[float | None]:

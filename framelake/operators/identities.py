@@ -85,8 +85,8 @@ def _tracklets(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
     steps = materialize(matches.selectExpr("low", "high", cost))
     links = _mutual_best(steps, rules.min_lead)
 
-    either_end = "explode(array(low, high)) AS box_id"
-    ends = steps.selectExpr(either_end, "true AS loose").union(links.selectExpr(either_end, "false"))
+    each_end = "explode(array(low, high)) AS box_id"
+    ends = steps.selectExpr(each_end, "true AS loose").union(links.selectExpr(each_end, "false"))
     matched = ends.groupBy("box_id").agg(F.bool_and("loose").alias("is_tangled"))
     linked = with_component(boxes, "box_id", links, "tracklet")
     return materialize(linked.join(matched.where("is_tangled"), "box_id", "left").fillna(False))

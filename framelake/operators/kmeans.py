@@ -5,9 +5,8 @@ the data. So MLlib first boils the points down to many more centres than are wan
 then tried on that fixed-size summary, where they cost nothing.
 """
 
-import json
-
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -33,10 +32,12 @@ def _summary(points: DataFrame, size: int, seed: int) -> list[Row]:
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.square(points[:, None] - centres).sum(axis=2)
+    return np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres])
 
 
-def _one_attempt(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def _one_attempt(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
     """Weighted k-means++ seeding, then Lloyd's iterations."""
     centres, appeal = points[:0], weights
     while len(centres) < k and appeal.any():
@@ -50,28 +51,29 @@ def _one_attempt(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random
     return centres
 
 
-def learn_centres(points: DataFrame, k: int, seed: int = 0) -> list[list[float]]:
+def learn_centres(points: DataFrame, k: int, seed: int = 0) -> np.ndarray:
     """Up to ``k`` centres, in sorted order, for different ``features`` arrays with a ``weight``."""
     summary = _summary(points, k * SUMMARY_CENTRES_PER_CLUSTER, seed)
     if not summary:
-        return []
+        return np.empty((0, 0))
     places, weights = (np.array(column, float) for column in zip(*summary))
-    rng = np.random.default_rng(seed)
-    attempts = (_one_attempt(places, weights, k, rng) for _ in range(RESTARTS))
-    best = min(attempts, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1))
-    return sorted(best.tolist())
 
+    def error(centres: np.ndarray) -> float:
+        return weights @ _squared_distances(places, centres).min(axis=1)
 
-def centre_list(centres: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    rng = np.random.default_rng(seed)
+    best = min((_one_attempt(places, weights, k, rng) for _ in range(RESTARTS)), key=error)
+    return np.unique(best, axis=0)
 
 
-def nearest_centre(centres: list[list[float]]) -> Column:
-    """The ``squared_distance`` and ``index`` of the centre nearest to ``features``; ties go first."""
+def nearest_centre(centres: np.ndarray) -> Column:
+    """The ``index`` and ``squared_distance`` of the first centre nearest to ``features``."""
 
-    def measure(centre: Column, index: Column) -> Column:
-        squares = F.zip_with("features", centre, lambda x, c: (x - c) * (x - c))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.named_struct(F.lit("squared_distance"), distance, F.lit("index"), index)
+    @F.arrow_udf("index int, squared_distance double")
+    def nearest(features: pa.Array) -> pa.Array:
+        points = features.flatten().to_numpy().reshape(len(features), -1)
+        distances = _squared_distances(points, centres)
+        fields = distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
+        return pa.StructArray.from_arrays(fields, ["index", "squared_distance"])
 
-    return F.array_min(F.transform(centre_list(centres), measure))
+    return nearest("features")

@@ -11,16 +11,17 @@ from framelake.operators.spatial_join import iou, iou_margin, overlapping_pairs
 from framelake.schema import CORNERS, FRAME_KEY
 from framelake.scratch import materialize
 
+_COMPARISON = ("old_run", "new_run", "class_id")
+
 
 def overlaps_by_class_pair(detections: DataFrame) -> DataFrame:
     """Per source and pair of classes: how many boxes overlap, in how many frames, and how much."""
-    identity = (*FRAME_KEY, "class_name")
-    boxes = detections.where(not_null(*identity) & has_area()).select(*identity, *CORNERS).distinct()
+    rows = detections.where(not_null(*FRAME_KEY, "class_name") & has_area())
+    box = ("class_name", *CORNERS)
+    boxes = rows.select(*FRAME_KEY, *box).distinct()
     # The structs compare by class name first, so this also puts each pair's classes in order.
-    pairs = overlapping_pairs(boxes, boxes, FRAME_KEY).where(
-        F.struct(*(f"a.{name}" for name in ("class_name", *CORNERS)))
-        < F.struct(*(f"b.{name}" for name in ("class_name", *CORNERS)))
-    )
+    a, b = (F.struct(*(f"{side}.{name}" for name in box)) for side in "ab")
+    pairs = overlapping_pairs(boxes, boxes, FRAME_KEY).where(a < b)
     classes = (F.col("a.class_name").alias("class_a"), F.col("b.class_name").alias("class_b"))
     return pairs.groupBy("source_id", *classes).agg(
         F.count("*").alias("pair_count"),
@@ -37,21 +38,21 @@ def _rescored_boxes(boxes: DataFrame) -> DataFrame:
     )
     rescored = boxes.join(materialize(runs.where("old_run < new_run")), list(FRAME_KEY))
     sides = rescored.where("run_id IN (old_run, new_run)").withColumns(whole_corners())
-    return sides.selectExpr(
-        *FRAME_KEY, "old_run", "new_run", "class_id", "run_id = new_run AS is_new", "box_index", *CORNERS
-    ).distinct()
+    identity = (*FRAME_KEY, *_COMPARISON, "run_id = new_run AS is_new", "box_index")
+    return sides.selectExpr(*identity, *CORNERS).distinct()
 
 
-def compare_runs(boxes: DataFrame, runs: DataFrame, min_iou: Fraction = Fraction(1, 2)) -> DataFrame:
+def compare_runs(
+    boxes: DataFrame, runs: DataFrame, min_iou: Fraction = Fraction(1, 2)
+) -> DataFrame:
     """Per pair of models and class, how many boxes of each run the other run found as well."""
     sides = materialize(_rescored_boxes(boxes))
-    group = ["old_run", "new_run", "class_id"]
-    keys = [*FRAME_KEY, *group]
+    keys = [*FRAME_KEY, *_COMPARISON]
     pairs = overlapping_pairs(sides.where("NOT is_new"), sides.where("is_new"), keys)
     partners = pairs.where(iou_margin(min_iou) >= 0).select(*keys, F.inline(F.array("a", "b")))
     matched = partners.select(*keys, "is_new", "box_index").distinct()
-    tallied = sides.selectExpr(*group, "is_new", "false AS is_match").union(
-        matched.selectExpr(*group, "is_new", "true AS is_match")
+    tallied = sides.selectExpr(*_COMPARISON, "is_new", "false AS is_match").union(
+        matched.selectExpr(*_COMPARISON, "is_new", "true AS is_match")
     )
     models = runs.select("run_id", "model_name")
     figures = {
@@ -61,7 +62,7 @@ def compare_runs(boxes: DataFrame, runs: DataFrame, min_iou: Fraction = Fraction
         "new_matched": "is_new AND is_match",
     }
     return (
-        tallied.groupBy(*group)
+        tallied.groupBy(*_COMPARISON)
         .agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in figures.items()))
         .join(models.toDF("old_run", "old_model"), "old_run", "left")
         .join(models.toDF("new_run", "new_model"), "new_run", "left")

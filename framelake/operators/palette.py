@@ -1,10 +1,11 @@
 """A palette of typical object colours, learnt from the detections."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.color import UNKNOWN
-from framelake.operators.kmeans import centre_list, learn_centres, nearest_centre
+from framelake.operators.kmeans import learn_centres, nearest_centre
 from framelake.schema import CHANNELS
 from framelake.scratch import materialize
 
@@ -26,7 +27,7 @@ def learn_palette(detections: DataFrame, colors: int = 12) -> DataFrame:
         F.sum("weight").alias("object_count"),
         F.expr("sum(weight * nearest.squared_distance) AS squared_error"),
     )
-    palette = detections.sparkSession.tvf.posexplode(centre_list(centres)).selectExpr(
-        "pos AS color_id", "col[0] AS center_r", "col[1] AS center_g", "col[2] AS center_b"
-    )
-    return palette.join(usage, "color_id", "left").fillna(0)
+    color_ids = pa.array(range(len(centres)), pa.int32())
+    columns = ["color_id", "center_r", "center_g", "center_b"]
+    palette = pa.table([color_ids, *centres.reshape(-1, 3).T], columns)
+    return histogram.sparkSession.createDataFrame(palette).join(usage, "color_id", "left").fillna(0)

@@ -46,11 +46,15 @@ def predict_class(detections: DataFrame) -> DataFrame:
     classes = StringIndexer(inputCol="class_name", outputCol="label").fit(training)
     learner = NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="")
     model = learner.fit(classes.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_class", labels=classes.labels
+    )
     return naming.transform(model.transform(examples)).select(*known, "predicted_class")
 
 
-def implausible_boxes(detections: DataFrame, max_score: float = 9, min_boxes: int = 30) -> DataFrame:
+def implausible_boxes(
+    detections: DataFrame, max_score: float = 9, min_boxes: int = 30
+) -> DataFrame:
     """Boxes far from their class's usual size and shape, by squared Mahalanobis distance."""
     identity = ["class_name", "detection_id", *_SHAPE]
     boxes = detections.where(not_null(*identity) & (F.least(*_SHAPE) > 0)).select(*identity)
@@ -71,4 +75,4 @@ def implausible_boxes(detections: DataFrame, max_score: float = 9, min_boxes: in
     score = F.expr("var_aspect * s * s - 2 * covariance * s * a + var_size * a * a") / determinant
     scored = boxes.join(materialize(usable), "class_name").withColumns(offsets)
     # Copies are removed after the filter, when few rows are left to shuffle.
-    return scored.select(*identity, score.alias("score")).where(F.col("score") > max_score).distinct()
+    return scored.where(score > max_score).select(*identity, score.alias("score")).distinct()

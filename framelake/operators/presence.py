@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from framelake.functions.predicates import is_class, is_timed_video, is_video, not_null
 from framelake.operators.spans import merge_points, merge_spans
 from framelake.schema import FRAME_KEY, PERSON
+from framelake.scratch import materialize
 
 MAX_GAP_SECONDS = 3
 BLOCK_SECONDS = 64
@@ -117,8 +118,8 @@ def persons_around_visits(
     start, end = F.floor("start_sec"), F.floor("end_sec")
     blocks = F.sequence(_time_block(start - margin_seconds), _time_block(end + margin_seconds))
     visit = ["source_id", "start_sec", "end_sec"]
-    visits = presence_intervals(detections.where(is_class(class_name)))
-    visit_blocks = visits.select(*visit, F.explode(blocks).alias("block"))
+    visits = materialize(presence_intervals(detections.where(is_class(class_name))).select(*visit))
+    visit_blocks = visits.withColumn("block", F.explode(blocks))
 
     second = F.col("second")
     person_rows = detections.where(is_timed_video() & is_class(PERSON) & not_null("detection_id"))
@@ -135,8 +136,10 @@ def persons_around_visits(
         "persons_during": second.between(start, end),
         "persons_after": second > end,
     }
+    # An inner join, unlike an outer one, lets Spark split a block that is full of persons.
+    met = visit_blocks.join(persons.distinct(), is_near).select(*visit, "detection_id", "second")
     return (
-        visit_blocks.join(persons.distinct(), is_near, "left")
+        met.unionByName(visits, allowMissingColumns=True)
         .groupBy(*visit, "detection_id")
         .agg(*(F.bool_or(within).alias(name) for name, within in phases.items()))
         .groupBy(*visit)

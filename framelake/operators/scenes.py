@@ -1,6 +1,9 @@
 """Kinds of scene: videos grouped by the mix of classes that they show."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.predicates import is_video, not_null
@@ -14,50 +17,54 @@ MAX_AXES = 512
 def class_mixes(detections: DataFrame) -> DataFrame:
     """Each video's ``object_count`` and ``mix``: the ``share`` of each ``class_name`` it shows."""
     rows = detections.where(is_video() & not_null("source_id", "class_name"))
-    videos = rows.groupBy("source_id", "class_name").count().groupBy("source_id").agg(
+    counts = rows.groupBy("source_id", "class_name").count()
+    videos = counts.groupBy("source_id").agg(
         F.sum("count").alias("object_count"),
         F.sort_array(F.collect_list(F.struct("class_name", "count"))).alias("counts"),
     )
-    mix = "transform(counts, c -> struct(c.class_name AS class_name, c.count / object_count AS share))"
-    return videos.selectExpr("source_id", "object_count", f"{mix} AS mix")
+    entry = "struct(c.class_name AS class_name, c.count / object_count AS share)"
+    return videos.selectExpr("source_id", "object_count", f"transform(counts, c -> {entry}) AS mix")
 
 
-def _with_features(videos: DataFrame) -> DataFrame:
-    """Add each mix as a dense array, whose length is bounded however many class names there are."""
+def _dense_mix(videos: DataFrame) -> Column:
+    """Each mix as an array whose length is bounded, however many class names there are."""
     masses = videos.select(F.inline("mix")).groupBy("class_name").agg(F.sum("share").alias("mass"))
     axes = [row.class_name for row in masses.orderBy(F.desc("mass"), "class_name").take(MAX_AXES)]
-    own_axis = "nullif(array_position(axes, c.class_name), 0)"
-    shared_axis = f"pmod(hash(c.class_name), {MAX_AXES}) + 1"
-    placed = f"transform(mix, c -> struct(coalesce({own_axis}, {shared_axis}) AS axis, c.share AS share))"
-    on_axis = "aggregate(placed, 0D, (total, c) -> total + IF(c.axis = index + 1, c.share, 0D))"
-    return (
-        videos.withColumn("axes", F.lit(axes).cast("array<string>"))
-        .withColumn("placed", F.expr(f"explode(array({placed}))"))
-        .withColumn("features", F.expr(f"transform(axes, (name, index) -> {on_axis})"))
-        .drop("axes", "placed")
-    )
 
+    @F.arrow_udf("array<double>")
+    def dense(mixes: pa.Array, hashes: pa.Array) -> pa.Array:
+        names, shares = mixes.flatten().flatten()
+        axis = pc.coalesce(pc.index_in(names, pa.array(axes)), hashes.flatten()).to_numpy()
+        points = np.zeros((len(mixes), len(axes)))
+        np.add.at(points, (pc.list_parent_indices(mixes), axis % len(axes)), shares)
+        return pa.ListArray.from_arrays(range(0, points.size + 1, len(axes)), points.ravel())
 
-def cluster_videos(detections: DataFrame, kinds: int = 6) -> DataFrame:
-    """Put each video into one of ``kinds`` clusters, with its distance from the cluster's mean mix."""
-    videos = _with_features(materialize(class_mixes(detections)))
-    points = materialize(videos.groupBy("features").agg(F.count("*").alias("weight")))
-    cluster_id = nearest_centre(learn_centres(points, kinds))["index"].alias("cluster_id")
-    shares = materialize(videos.select("source_id", "object_count", cluster_id, F.inline("mix")))
+    return dense("mix", F.transform("mix.class_name", lambda name: F.hash(name)))
 
-    # A video's shares add up to 1, so a cluster's shares add up to its number of videos.
+
+def _distances_from_means(shares: DataFrame) -> DataFrame:
+    """Each video's exact distance from its cluster's mean, from its non-zero shares alone."""
     masses = shares.groupBy("cluster_id", "class_name").agg(F.sum("share").alias("mass"))
+    # A video's shares add up to 1, so a cluster's shares add up to its number of videos.
     clusters = masses.groupBy("cluster_id").agg(
         F.expr("rint(sum(mass)) AS videos"),
-        F.expr("sum(mass * mass) AS squared_mass"),
+        F.expr("sum(mass * mass) / pow(rint(sum(mass)), 2) AS norm"),
         F.expr("count(*) AS classes"),
     )
-    means = masses.join(clusters, "cluster_id").selectExpr(
-        "cluster_id", "class_name", "classes", "mass / videos AS mean", "squared_mass / videos / videos AS norm"
-    )
+    means = masses.join(clusters, "cluster_id").withColumn("mean", F.expr("mass / videos"))
     # Classes that a video lacks contribute the rest of the mean's squared norm.
     lacking = "IF(count(*) = max(classes), 0, greatest(max(norm) - sum(mean * mean), 0))"
     compared = shares.join(materialize(means), ["cluster_id", "class_name"])
     return compared.groupBy("source_id", "object_count", "cluster_id").agg(
         F.expr(f"sqrt(sum(pow(share - mean, 2)) + {lacking}) AS distance")
     )
+
+
+def cluster_videos(detections: DataFrame, kinds: int = 6) -> DataFrame:
+    """Put each video into one of ``kinds`` clusters, with its distance from the cluster's mean."""
+    mixes = materialize(class_mixes(detections))
+    videos = mixes.withColumn("features", _dense_mix(mixes))
+    points = materialize(videos.groupBy("features").agg(F.count("*").alias("weight")))
+    cluster_id = nearest_centre(learn_centres(points, kinds))["index"].alias("cluster_id")
+    assigned = materialize(videos.select("source_id", "object_count", cluster_id, "mix"))
+    return _distances_from_means(assigned.select("*", F.inline("mix")))

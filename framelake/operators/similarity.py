@@ -31,7 +31,8 @@ def _sort_key(ordering: str) -> Column:
     tend to begin with the same classes.
     """
     uniform = f"(pmod(xxhash64(c.class_name, {ordering}), 1e9) + 1) / (1e9 + 1)"
-    entry = f"struct(-ln({uniform}) / pow(c.share, 2) AS time, c.class_name AS name, c.share AS share)"
+    time = f"-ln({uniform}) / pow(c.share, 2)"
+    entry = f"struct({time} AS time, c.class_name AS name, c.share AS share)"
     finish = F.sort_array(F.expr(f"transform(mix, c -> {entry})"))
     return F.struct(finish["name"].alias("classes"), finish["share"].alias("shares"))
 
@@ -51,7 +52,7 @@ def _unit_vectors(mixes: pa.ListArray) -> np.ndarray:
 
 def _nearest_in_stretch(videos: pa.Table, neighbors: int) -> pa.RecordBatch:
     vectors = _unit_vectors(videos["mix"].combine_chunks())
-    cosines = np.einsum("ik,jk->ij", vectors, vectors)
+    cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, 0)
     wanted = min(neighbors, len(cosines))
     nearest = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
@@ -95,7 +96,7 @@ def similar_videos(
     video_count = videos.count()
     if video_count <= stretch_videos:
         orderings = 1
-    tasks = max(math.ceil(video_count * orderings / (stretch_videos * STRETCHES_PER_TASK)), orderings)
+    tasks = orderings * max(math.ceil(video_count / (stretch_videos * STRETCHES_PER_TASK)), 1)
     keyed = videos.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     order = ["ordering", "sort_key", "source_id"]
     lined_up = (

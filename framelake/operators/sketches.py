@@ -54,9 +54,11 @@ def heavy_sources(detections: DataFrame, min_share: float = 0.002) -> DataFrame:
     source. A second scan counts just those, so no step shuffles a row per source.
     """
     rows = detections.where(has_class() & not_null("source_id"))
-    candidates = rows.freqItems(["source_id"], min_share / 2).first()[0]
-    source = F.col("source_id")
-    counts = rows.groupBy(F.when(source.isin(candidates), source).alias("source_id")).count()
+    sketch = rows.freqItems(["source_id"], min_share / 2)
+    candidates = F.broadcast(sketch.select(F.explode("source_id_freqItems").alias("candidate")))
+    source, candidate = F.col("source_id"), F.col("candidate")
+    marked = rows.join(candidates, source == candidate, "left")
+    counts = marked.groupBy(candidate.alias("source_id")).count()
     summary = counts.agg(
         F.collect_list(F.struct(source, F.col("count").alias("approx_rows"))).alias("candidates"),
         F.sum("count").alias("total_rows"),
@@ -66,7 +68,7 @@ def heavy_sources(detections: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def daily_source_sketches(detections: DataFrame) -> DataFrame:
-    """One row of bounded size per class and day of loading: its rows and a sketch of its sources."""
+    """Per class and day of loading: its rows, and a sketch of bounded size of its sources."""
     rows = detections.where(has_class() & not_null("source_id"))
     return rows.groupBy("class_name", F.col("loaded_at").cast("date").alias("load_day")).agg(
         F.count("*").alias("day_rows"), _distinct_sketch("source_id").alias("sources")

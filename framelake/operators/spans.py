@@ -1,4 +1,4 @@
-"""Merging nearby spans of a timeline ("gaps and islands") without sorting a timeline in one task."""
+"""Merging nearby spans ("gaps and islands") without sorting a whole timeline in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 

@@ -33,7 +33,8 @@ def _in_cells(boxes: DataFrame, keys: Sequence[str], cell_sizes: DataFrame, side
         last = F.expr(f"coalesce(floor(({axis}_max - 1) / cell_{axis}), 0)")
         touched = F.posexplode(F.sequence(first, last)).alias(f"step_{axis}", f"grid_{axis}")
         cells = cells.select("*", touched)
-    return cells.select(*keys, "grid_x", "grid_y", F.struct(*fields, "step_x", "step_y").alias(side))
+    box = F.struct(*fields, "step_x", "step_y")
+    return cells.select(*keys, "grid_x", "grid_y", box.alias(side))
 
 
 def overlapping_pairs(
@@ -61,9 +62,9 @@ def overlapping_pairs(
     begins_here = F.expr("least(a.step_x, b.step_x) = 0 AND least(a.step_y, b.step_y) = 0")
     pairs = a.join(b, [*keys, "grid_x", "grid_y"])
     shared = overlap("x") * overlap("y")
-    return pairs.where(begins_here & (overlap("x") > 0) & (overlap("y") > 0)).select(
-        *keys, "a", "b", shared.alias("shared_area"), (area("a") + area("b") - shared).alias("union_area")
-    )
+    areas = shared.alias("shared_area"), (area("a") + area("b") - shared).alias("union_area")
+    overlapping = pairs.where(begins_here & (overlap("x") > 0) & (overlap("y") > 0))
+    return overlapping.select(*keys, "a", "b", *areas)
 
 
 def iou() -> Column:

@@ -25,9 +25,14 @@ def header_fields(text: Column) -> Column:
     return F.when(line == "", F.array().cast("array<string>")).otherwise(csv_fields(line))
 
 
+def required_names() -> Column:
+    """The names that a header must have, as an array in the record's order."""
+    return F.split(F.lit(",".join(RECORD_COLUMNS)), ",")
+
+
 def with_header_verdict(files: DataFrame) -> DataFrame:
     """Judge each file's ``header``: ``accepted``, ``missing_columns`` and ``extra_count``."""
-    required = F.lit(list(RECORD_COLUMNS))
+    required = required_names()
     missing = F.array_except(required, "header")
     extras = F.filter("header", lambda name: ~F.array_contains(required, name))
     return files.withColumns(
@@ -46,7 +51,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def listed_paths(entries: DataFrame) -> DataFrame:
-    """Each ``file_path`` in a hand-kept list of ``loaded_path`` lines, without padding or blanks."""
+    """Each ``file_path`` in a list of ``loaded_path`` lines, without padding or blank lines."""
     paths = entries.select(F.btrim("loaded_path", F.lit(" \t\r\n")).alias("file_path"))
     return paths.where(F.col("file_path") != "").distinct()
 
@@ -72,7 +77,10 @@ def renamed_copies(files: DataFrame, loaded: DataFrame) -> DataFrame:
     )
     flagged = digests.join(loaded.withColumn("listed", F.lit(True)), "file_path", "left")
     known = materialize(flagged.select("digest", F.isnull("listed").alias("pending"), "file_path"))
-    originals = known.groupBy("digest").agg(F.min(F.struct("pending", "file_path")).alias("first"))
+    groups = known.groupBy("digest").agg(
+        F.min(F.struct("pending", "file_path")).alias("first"), F.count("*").alias("files")
+    )
+    originals = materialize(groups.where("files > 1"))
     copies = known.where("pending").join(originals, "digest").where("file_path != first.file_path")
     return copies.select(
         "file_path",

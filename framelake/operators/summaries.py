@@ -97,7 +97,8 @@ def box_coverage_heatmap(detections: DataFrame, cells: int = 16) -> DataFrame:
     boxes = detections.where(has_class() & has_frame_size() & has_area())
     visible = boxes.withColumns(clipped_corners()).where(has_area())
     # Boxes are counted per rectangle of cells first; only those few rectangles are exploded.
-    across, down = _covered_cells("x", "frame_width", cells), _covered_cells("y", "frame_height", cells)
+    across = _covered_cells("x", "frame_width", cells)
+    down = _covered_cells("y", "frame_height", cells)
     rectangles = visible.groupBy("class_name", *across, *down).count()
     return (
         rectangles.withColumn("grid_x", F.explode(F.sequence("first_x", "last_x")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,8 +23,8 @@ _GROUP = ["run_id", *FRAME_KEY, "class_id"]
 def _conflicts(boxes: DataFrame, max_iou: Fraction) -> DataFrame:
     """Each ``box`` with every stronger ``rival`` that overlaps it by more than ``max_iou``."""
     pairs = overlapping_pairs(boxes, boxes, _GROUP).where(iou_margin(max_iou) > 0)
-    stronger = "a.confidence > b.confidence OR a.confidence = b.confidence AND a.box_index < b.box_index"
-    return pairs.where(stronger).select(
+    wins_tie = "a.confidence = b.confidence AND a.box_index < b.box_index"
+    return pairs.where(f"a.confidence > b.confidence OR ({wins_tie})").select(
         F.struct(*_GROUP).alias("frame"),
         F.col("b.box_index").alias("box"),
         F.col("b.confidence").alias("score"),
@@ -33,25 +33,25 @@ def _conflicts(boxes: DataFrame, max_iou: Fraction) -> DataFrame:
     )
 
 
-def _verdict(rivals: Iterable[tuple[int, bool | None]]) -> dict:
+def _verdict(conflicts: Iterable[dict], kept_in_block: dict[int, bool | None]) -> dict:
     """Judge a box by whether its rivals, strongest first, are kept. None means not known yet."""
     certain = True
-    for rival, is_kept in rivals:
-        if is_kept:
+    for conflict in conflicts:
+        rival, rival_kept = conflict["rival"], conflict["rival_kept"]
+        if rival_kept is None and conflict["rival_block"] == conflict["block"]:
+            # Boxes are judged strongest first, so one without a verdict has no rival of its own.
+            rival_kept = kept_in_block.get(rival, True)
+        if rival_kept:
             return {"kept": False, "suppressed_by": rival, "final": certain}
-        certain &= is_kept is not None
-    return {"kept": certain or None, "final": certain}
+        certain &= rival_kept is not None
+    return {"kept": True if certain else None, "final": certain}
 
 
-def _judge_blocks(conflicts: Iterator[dict], block_boxes: int) -> Iterator[dict]:
-    for (frame, block), in_block in groupby(conflicts, itemgetter("frame", "block")):
+def _judge_blocks(conflicts: Iterator[dict]) -> Iterator[dict]:
+    for (frame, _), in_block in groupby(conflicts, itemgetter("frame", "block")):
         kept = {}
-        for box, rows in groupby(in_block, itemgetter("box")):
-            # A rival in this block that hasn't been judged has no rival itself, and so is kept.
-            verdict = _verdict(
-                (rival, kept.get(rival, True) if known is None and rival // block_boxes == block else known)
-                for rival, known in map(itemgetter("rival", "rival_kept"), rows)
-            )
+        for box, its_conflicts in groupby(in_block, itemgetter("box")):
+            verdict = _verdict(its_conflicts, kept)
             kept[box] = verdict["kept"]
             yield {"frame": frame, "box": box, **verdict}
 
@@ -65,18 +65,22 @@ def _final_verdicts(conflicts: DataFrame, block_boxes: int) -> Iterator[DataFram
     schema = f"frame {frame_type}, box int, kept boolean, suppressed_by int, final boolean"
     order = ["frame", "block", F.desc("score"), "box", F.desc("rival_score"), "rival"]
     waiting = conflicts.withColumns(
-        {"block": F.floor(F.col("box") / block_boxes), "rival_kept": F.lit(None).cast("boolean")}
+        {
+            "block": F.floor(F.col("box") / block_boxes),
+            "rival_block": F.floor(F.col("rival") / block_boxes),
+            "rival_kept": F.lit(None).cast("boolean"),
+        }
     )
     while True:
         in_order = waiting.repartition("frame", "block").sortWithinPartitions(*order)
-        judge = partial(_judge_blocks, block_boxes=block_boxes)
-        verdicts = materialize(flat_map_rows(in_order, judge, schema))
+        verdicts = materialize(flat_map_rows(in_order, _judge_blocks, schema))
         yield verdicts.where("final")
         undecided = verdicts.where("NOT final")
         if undecided.isEmpty():
             return
         news = verdicts.selectExpr("frame", "box AS rival", "kept", "true AS judged")
-        informed = waiting.join(undecided, ["frame", "box"], "left_semi").join(news, ["frame", "rival"], "left")
+        still_open = waiting.join(undecided, ["frame", "box"], "left_semi")
+        informed = still_open.join(news, ["frame", "rival"], "left")
         rival_kept = F.expr("coalesce(rival_kept, IF(judged, kept, true))")
         waiting = materialize(informed.withColumn("rival_kept", rival_kept).drop("kept", "judged"))
 
@@ -89,8 +93,8 @@ def suppress_overlaps(
     Within a run, frame and class, a box gives way to the strongest kept box that overlaps it by
     more than ``max_iou``. Only boxes that have such a rival at all leave the JVM.
     """
-    pixel_boxes = boxes.withColumns(whole_corners())
-    distinct = materialize(pixel_boxes.select(*_GROUP, "box_index", "confidence", *CORNERS).distinct())
+    needed = (*_GROUP, "box_index", "confidence", *CORNERS)
+    distinct = materialize(boxes.withColumns(whole_corners()).select(*needed).distinct())
     verdicts = reduce(DataFrame.union, _final_verdicts(_conflicts(distinct, max_iou), block_boxes))
     losers = verdicts.where("NOT kept").selectExpr("frame.*", "box AS box_index", "suppressed_by")
     return distinct.join(losers, [*_GROUP, "box_index"], "left").selectExpr(

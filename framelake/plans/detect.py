@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """How media is scored: its decoder, its detector, and the ``class_name`` of each ``class_id``."""
+    """How media is scored: a decoder, a detector, and a ``class_name`` for each ``class_id``."""
 
     decoder: Decoder
     make_detector: DetectorFactory
@@ -68,5 +68,5 @@ def detect_to_staging(
     run = DetectionRun(records.count(), unreadable)
     if run.detections:
         write_staging(records, staging)
-    log.info("staged %d detections; %d files were unreadable", run.detections, unreadable.count())
+    log.info("staged %d detections in %s", run.detections, staging)
     return run

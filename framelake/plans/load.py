@@ -1,8 +1,11 @@
 """Load jobs: staging in, warehouse out."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake.notices import warn_about
 from framelake.operators.batches import batch_key, batch_manifest
 from framelake.operators.cleaning import UNREADABLE, loadable_rows, with_defect
 from framelake.operators.staging_files import listed_paths, pending_files
@@ -18,6 +21,8 @@ SKIPPED = "skipped"
 FAILED = "failed"
 BLOCKED = "blocked"
 
+log = logging.getLogger(__name__)
+
 
 def publish_batches(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
     """Clean staged rows and publish their batches; return the manifest of what was written.
@@ -32,6 +37,15 @@ def _refusals(inspected: DataFrame) -> DataFrame:
     return inspected.where(~F.col("accepted")).select("file_path", cause)
 
 
+def _fates(files: DataFrame, status: str) -> DataFrame:
+    """Report lines for files that may have ``rows_loaded`` or a ``cause``."""
+    rows = F.col("rows_loaded") if "rows_loaded" in files.columns else F.lit(0)
+    cause = F.col("cause") if "cause" in files.columns else F.lit(None)
+    return files.select(
+        "file_path", F.lit(status).alias("status"), rows.alias("rows_loaded"), cause.alias("cause")
+    )
+
+
 class Loader:
     """Loads staging files into a warehouse, each exactly once.
 
@@ -77,20 +91,20 @@ class Loader:
 
     def load(self, inspected: DataFrame) -> DataFrame:
         """Publish and record files; return each one's ``status``, ``rows_loaded`` and ``cause``."""
-        accepted = inspected.where("accepted").select("file_path", F.lit(0).alias("rows"))
-        if not accepted.isEmpty():
-            published = self.publish(inspected)
+        refusals = _refusals(inspected)
+        warn_about(refusals, "refused staging file")
+        # A line for each file as well as for each row, so that files without rows show up too.
+        lines = inspected.where("accepted").select("file_path", F.lit(0).alias("rows"))
+        if not lines.isEmpty():
+            lines = lines.union(self.publish(inspected).select("file_path", F.lit(1)))
             self.record(inspected)
-            accepted = accepted.union(published.select("file_path", F.lit(1)))
-        loaded = accepted.groupBy("file_path").agg(
-            F.lit(LOADED).alias("status"), F.sum("rows").alias("rows_loaded")
-        )
-        refused = _refusals(inspected).withColumns({"status": F.lit(REFUSED), "rows_loaded": F.lit(0)})
-        return loaded.unionByName(refused, allowMissingColumns=True)
+        loaded = lines.groupBy("file_path").agg(F.sum("rows").alias("rows_loaded"))
+        return _fates(loaded, LOADED).union(_fates(refusals, REFUSED))
 
     def recorded_files(self) -> DataFrame:
-        """Each file in the checkpoint with its rows and ids in the warehouse, which should be equal."""
-        contents = self.warehouse.read().groupBy("file_path").agg(
+        """Each loaded file with its rows and its ids in the warehouse, which should be equal."""
+        files = self.warehouse.read().groupBy("file_path")
+        contents = files.agg(
             F.count("*").alias("table_rows"), F.count_distinct("detection_id").alias("distinct_ids")
         )
         return self.loaded.read().join(contents, "file_path", "left").fillna(0)
@@ -127,17 +141,14 @@ def load_until_first_bad_file(
     loader = Loader(spark, warehouse, checkpoint, new_ids_only)
     files = materialize(list_staging(spark, staging))
     pending = inspect_headers(loader.pending(files))
+    skipped = _fates(files.join(pending, "file_path", "left_anti"), SKIPPED)
     failure = _bad_files(pending).orderBy("file_path").first()
-    failed_path, cause = failure or (None, None)
+    if failure is None:
+        return loader.load(pending).union(skipped)
 
+    log.error("the load stops at %s: %s", failure.file_path, failure.cause)
     path = F.col("file_path")
-    is_held_up = F.coalesce(path >= F.lit(failed_path), F.lit(False))
-    loaded = loader.load(pending.where(~is_held_up))
-    held_up = pending.where(is_held_up).select(
-        "file_path",
-        F.when(path == F.lit(failed_path), FAILED).otherwise(BLOCKED).alias("status"),
-        F.when(path == F.lit(failed_path), F.lit(cause)).alias("cause"),
-    )
-    skipped = pending_files(files, pending).select("file_path", F.lit(SKIPPED).alias("status"))
-    others = held_up.unionByName(skipped, allowMissingColumns=True)
-    return loaded.unionByName(others.withColumn("rows_loaded", F.lit(0)))
+    failed = pending.where(path == failure.file_path).withColumn("cause", F.lit(failure.cause))
+    blocked = pending.where(path > failure.file_path)
+    loaded = loader.load(pending.where(path < failure.file_path))
+    return loaded.union(skipped).union(_fates(failed, FAILED)).union(_fates(blocked, BLOCKED))

@@ -47,6 +47,15 @@ def _added_to(stored: DataFrame, increments: DataFrame) -> DataFrame:
     return both.agg(*(F.sum(name).alias(name) for name in _SUMS), F.max("peak").alias("peak"))
 
 
+def _with_new_peaks(changed: DataFrame) -> DataFrame:
+    """A frame with rows in several loads can set a peak that none of the loads has alone."""
+    is_source = F.col("tally") == "source"
+    frame_peaks = suite.source_tallies(changed.where("tally = 'frame'")).drop("total")
+    sources = changed.where(is_source).union(_stacked(source=frame_peaks)).groupBy("source_id")
+    raised = sources.agg(F.sum("total").alias("total"), F.max("peak").alias("peak"))
+    return changed.where(~is_source).union(_stacked(source=raised))
+
+
 class StoredReports:
     """Report state under ``location``.
 
@@ -75,12 +84,7 @@ class StoredReports:
             return
 
         changed = materialize(_added_to(self._table.read(), materialize(increments)))
-        # A frame with rows in several loads can set a peak that none of them has alone.
-        peaks = suite.source_tallies(changed.where("tally = 'frame'")).drop("total")
-        sources = changed.where("tally = 'source'").union(_stacked(source=peaks)).groupBy("source_id")
-        sources = sources.agg(F.sum("total").alias("total"), F.max("peak").alias("peak"))
-        rows = changed.where("tally != 'source'").union(_stacked(source=sources))
-        self._table.replace(rows, list(_KEYS), progress=progress)
+        self._table.replace(_with_new_peaks(changed), list(_KEYS), progress=progress)
 
     def read(self) -> DataFrame:
         """The reports, in the form of ``report_suite``."""

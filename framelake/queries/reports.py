@@ -49,5 +49,6 @@ def refresh_reports_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six reports, stored for the warehouse and then updated from the staged rows alone."""
     stored = StoredReports(spark, scratch_folder(spark, "reports"))
     stored.add_load("warehouse", read_detections(spark, data_dir))
-    stored.add_load("backlog", materialize(loadable_rows(read_table(spark, data_dir, "staged_rows"))))
+    load = materialize(loadable_rows(read_table(spark, data_dir, "staged_rows")))
+    stored.add_load("backlog", load)
     return stored.read()

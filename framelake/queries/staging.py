@@ -10,7 +10,8 @@ from framelake.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staging_files").where(staging_files.is_staging_file("staging"))
+    files = read_table(spark, data_dir, "staging_files")
+    return files.where(staging_files.is_staging_file("staging"))
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,10 @@ def check_staging_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging files that the checkpoint doesn't list, in load order."""
-    files = _files(spark, data_dir).select("file_path", F.octet_length("file_text").alias("size"))
-    pending = staging_files.with_load_order(staging_files.pending_files(files, _loaded(spark, data_dir)))
-    return pending.selectExpr("file_path", "load_order", "bigint(size) AS size_bytes")
+    size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
+    files = _files(spark, data_dir).select("file_path", size)
+    pending = staging_files.pending_files(files, _loaded(spark, data_dir))
+    return staging_files.with_load_order(pending).select("file_path", "load_order", "size_bytes")
 
 
 def find_renamed_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:

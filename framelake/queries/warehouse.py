@@ -18,10 +18,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _working_copy(detections: DataFrame) -> VersionedTable:
-    """A writable warehouse that starts out with ``detections``, so the data folder stays as it is."""
+    """A writable warehouse that starts out with ``detections``; the data folder is read-only."""
     spark = detections.sparkSession
     warehouse = open_warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.append(warehouse_rows(detections))
+    warehouse.copy_in(warehouse_rows(detections))
     return warehouse
 
 

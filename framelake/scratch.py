@@ -33,8 +33,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Write ``rows`` to shared storage and read them back, in the session ``reader`` if given.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
-    true size of the rows, so Spark broadcasts them only if they are under its threshold and
-    shuffles them otherwise.
+    true size of the rows: in a join, Spark broadcasts them only if they are under its threshold,
+    and otherwise shuffles and splits hot keys, which it can't do directly above an aggregate.
     """
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "step")

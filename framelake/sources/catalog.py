@@ -64,7 +64,7 @@ def register_csv_table(
     breaks inside fields, and ``escape`` selects another way of writing quotes.
     """
     qualified = _make_room(spark, database, name)
-    settings = {**CSV_OPTIONS, "multiLine": "true", **options}
+    settings = {**CSV_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true", **options}
     listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in settings.items())
     spark.sql(
         f"CREATE TABLE {qualified} ({ddl(dict.fromkeys(RECORD_COLUMNS, 'string'))}) USING csv "
@@ -74,6 +74,6 @@ def register_csv_table(
 
 
 def read_csv_table(spark: SparkSession, table: str) -> DataFrame:
-    """The typed records of a registered CSV table without header lines, after their ``file_path``."""
+    """The ``file_path`` and typed record of each line of a registered CSV table, but no header."""
     lines = spark.table(table).select(F.col("_metadata.file_path"), *RECORD_COLUMNS)
     return with_numbers(lines.where(has_class()))

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake.notices import warn_about
 from framelake.schema import IMAGE, VIDEO
 from framelake.scratch import materialize
 from framelake.sources.folders import list_files, open_file, spread
@@ -128,6 +129,7 @@ def map_frames(
             F.min("frame_number").alias("frames_read"),
         )
     )
+    warn_about(unreadable, "unreadable media")
     frames = results.drop("problem").join(unreadable.drop("problem"), source, "left")
     intact = frames.where("frames_read IS NULL OR frame_number < frames_read").drop("frames_read")
     return Frames(intact, unreadable)

@@ -21,7 +21,12 @@ from framelake.functions.cells import (
     csv_fields,
     csv_records,
 )
-from framelake.operators.staging_files import header_fields, is_staging_file, with_header_verdict
+from framelake.operators.staging_files import (
+    header_fields,
+    is_staging_file,
+    required_names,
+    with_header_verdict,
+)
 from framelake.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
 from framelake.scratch import materialize
 from framelake.sources.folders import FILE_SCHEMA, list_files, open_file, spread
@@ -31,12 +36,14 @@ from framelake.tasks import flat_map_rows
 BLOCK_BYTES = 4 << 20
 
 _READING = "struct<first_record: bigint, records: bigint, ends_in_quotes: int>"
+_BLOCK_SCHEMA = (
+    f"{FILE_SCHEMA}, places array<int>, start bigint, outside {_READING}, inside {_READING}"
+)
 
 
 def list_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging files in ``folder``."""
-    folder_name = str(StoragePath(spark, folder)).rpartition("/")[2]
-    return list_files(spark, folder).where(is_staging_file(folder_name))
+    return list_files(spark, folder).where(is_staging_file(StoragePath(spark, folder).name))
 
 
 def _header_lines(files: Iterator[dict]) -> Iterator[dict]:
@@ -51,7 +58,9 @@ def _header_lines(files: Iterator[dict]) -> Iterator[dict]:
 def inspect_headers(files: DataFrame) -> DataFrame:
     """Read just the header line of each listed file and judge it. The result is a fixed set."""
     schema = f"{FILE_SCHEMA}, line string, body_start bigint"
-    lines = flat_map_rows(spread(files), _header_lines, schema)
+    # By hash, a file stays in its task even if a retry lists a folder that has changed meanwhile.
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
+    lines = flat_map_rows(dealt, _header_lines, schema)
     headers = lines.withColumn("header", header_fields(F.col("line"))).drop("line")
     return materialize(with_header_verdict(headers))
 
@@ -94,8 +103,7 @@ def _record_ranges(files: DataFrame, block_bytes: int, total_bytes: int) -> Data
     """
     starts = F.explode(F.sequence("body_start", "size_bytes", F.lit(block_bytes)))
     blocks = files.withColumn("start", starts).withColumn("stop", F.col("start") + block_bytes)
-    schema = f"{FILE_SCHEMA}, places array<int>, start bigint, outside {_READING}, inside {_READING}"
-    readings = flat_map_rows(spread(blocks, total_bytes), _read_both_ways, schema)
+    readings = flat_map_rows(spread(blocks, total_bytes), _read_both_ways, _BLOCK_SCHEMA)
 
     in_file = Window.partitionBy("file_path").orderBy("start")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -126,6 +134,18 @@ def _read_ranges(ranges: Iterator[dict]) -> Iterator[dict]:
             yield {**piece, "content": stream.read(piece["stop"] - piece["start"])}
 
 
+def _cells(pieces: DataFrame) -> DataFrame:
+    """Split each piece's ``content`` into records, and pick their cells from the ``places``."""
+    numbered = F.posexplode(csv_records(F.col("content").cast("string"))).alias("index", "record")
+    records = pieces.select("file_path", "places", "records_before", numbered)
+    fields = records.withColumn("fields", csv_fields(F.col("record")))
+    return fields.withColumn("cells", cell_texts("fields")).selectExpr(
+        "file_path",
+        "records_before + index + 1 AS record_number",
+        *(f"get(cells, get(places, {n})) AS {name}" for n, name in enumerate(RECORD_COLUMNS)),
+    )
+
+
 def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of the accepted files: ``file_path``, ``record_number`` and 28 text cells.
 
@@ -133,8 +153,7 @@ def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     lacks, are null; all other text is kept exactly. Files over ``block_bytes`` are read by
     several tasks.
     """
-    header = F.col("header")
-    places = F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position(header, name) - 1)
+    places = F.transform(required_names(), lambda name: F.array_position("header", name) - 1)
     files = inspected.where("accepted").select(
         "uri", "file_path", "size_bytes", "body_start", places.cast("array<int>").alias("places")
     )
@@ -147,17 +166,7 @@ def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
         ranges = ranges.unionByName(_record_ranges(files.where(is_large), block_bytes, total))
 
     schema = "file_path string, places array<int>, records_before bigint, content binary"
-    pieces = flat_map_rows(spread(ranges, total), _read_ranges, schema)
-    numbered = F.posexplode(csv_records(F.col("content").cast("string"))).alias("index", "record")
-    records = pieces.select("file_path", "places", "records_before", numbered).select(
-        "file_path",
-        F.expr("records_before + index + 1").alias("record_number"),
-        "places",
-        csv_fields(F.col("record")).alias("fields"),
-    )
-    cells = records.withColumn("cells", cell_texts("fields"))
-    bound = (f"get(cells, get(places, {index})) {name}" for index, name in enumerate(RECORD_COLUMNS))
-    return cells.selectExpr("file_path", "record_number", *bound)
+    return _cells(flat_map_rows(spread(ranges, total), _read_ranges, schema))
 
 
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +197,8 @@ class StagingDelivery:
         """
         attempt = uuid.uuid4().hex
         rows = records.select("run_id", *RECORD_COLUMNS).hint("rebalance", "run_id")
-        rows.write.partitionBy("run_id").options(**WRITTEN_CSV_OPTIONS).csv(f"{self._drafts}/{attempt}")
+        writer = rows.write.partitionBy("run_id").options(**WRITTEN_CSV_OPTIONS)
+        writer.csv(str(self._drafts / attempt))
         self._complete.create_text(attempt)
 
     def release(self) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,34 +12,46 @@ class StoragePath:
     """A path on a Hadoop file system, for markers, renames and other metadata work."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._jvm = spark.sparkContext._jvm
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(location)
-        self._text = self._path.toString()
+        context = spark.sparkContext
+        self._jvm = context._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path_class(path)
+        self._fs = location.getFileSystem(context._jsc.hadoopConfiguration())
+        self._text = self._fs.makeQualified(location).toString()
 
     def __str__(self) -> str:
         """The absolute path with its scheme, not URL-encoded."""
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        return self._extended(f"/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._hadoop_path())
 
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, a listing costs a few calls in all instead of a few for each entry.
+        entries = self._fs.listStatus(self._hadoop_path())
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        return self._fs.getContentSummary(self._hadoop_path()).getLength()
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._hadoop_path())
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self._fs.open(self._hadoop_path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -46,8 +59,8 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Make this file appear with all of ``text`` or not at all. It must not exist yet."""
-        draft = StoragePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+        draft = self._extended(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._hadoop_path(), False)
         try:
             stream.write(text.encode())
         finally:
@@ -55,12 +68,20 @@ class StoragePath:
         draft.move_to(self)
 
     def move_to(self, target: StoragePath) -> None:
-        """Rename without ever replacing what is at ``target``."""
+        """Rename, unless something is at ``target`` already."""
         if target.exists():
             raise FileExistsError(str(target))
-        if not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._hadoop_path(), target._hadoop_path()):
             raise OSError(f"could not move {self} to {target}")
 
     def remove(self) -> None:
         """Delete recursively. Meant only for scratch tables written by the running process."""
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._hadoop_path(), True)
+
+    def _extended(self, suffix: str) -> StoragePath:
+        other = copy.copy(self)
+        other._text += suffix
+        return other
+
+    def _hadoop_path(self):
+        return self._path_class(self._text)

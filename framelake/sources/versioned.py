@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from framelake.schema import ddl
 from framelake.sources.storage import StoragePath
 
+SMALL_PART_BYTES = 8 << 20
+
 _PART_OF_FILE = r"([0-9a-f]{32}/part=\d+)/[^/]+$"
 
 
@@ -65,6 +67,10 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
+        return self.copy_in(self._clustered(rows), progress)
+
+    def copy_in(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
+        """``append`` without its shuffle, for rows that are already well laid out."""
         base = self.version()
         added = self._write(rows)
         self._commit(base, base.parts + added, progress)
@@ -83,15 +89,26 @@ class VersionedTable:
         Only parts that hold an outdated row are rewritten.
         """
         base = self.version()
-        added = self._write(rows)
+        added = self._write(self._clustered(rows))
         written = self._read(added)
         row_key = F.struct(*key).alias("_key")
         keys = (written if outdated is None else outdated).select(row_key).distinct()
         self._commit(base, self._without(base.parts, row_key, keys) + added, progress)
         return written
 
+    def compact(self, small_bytes: int = SMALL_PART_BYTES) -> None:
+        """Merge the small parts that frequent loads leave behind. Large ones stay as they are."""
+        base = self.version()
+        small = [part for part in base.parts if (self.location / part).size() < small_bytes]
+        if len(small) > 1:
+            merged = self._write(self._clustered(self._read(small)))
+            self._commit(base, sorted(set(base.parts) - set(small)) + merged, None)
+
     def unused_parts(self) -> list[str]:
-        """Folders that the current version doesn't read, for the operator's retention job."""
+        """Folders that the current version doesn't read, for the operator's retention job.
+
+        Ask while no writer runs: parts that are about to be committed look unused too.
+        """
         live = set(self.version().parts)
         writes = (name for name in self.location.names() if not name.startswith("_"))
         parts = (part for write in writes for part in self._parts_of(write))
@@ -110,7 +127,13 @@ class VersionedTable:
         survivors = self._read(sorted(touched)).select("*", row_key).join(keys, "_key", "left_anti")
         return [part for part in parts if part not in touched] + self._write(survivors)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.types).hint("rebalance", *self._cluster_by)
+
     def _read(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         folders = (f"{self.location}/{part}" for part in parts)
         return self.spark.read.schema(ddl(self.types)).parquet(*folders)
 
@@ -118,7 +141,6 @@ class VersionedTable:
         write = uuid.uuid4().hex
         (
             rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.types.items()))
-            .hint("rebalance", *self._cluster_by)
             .withColumn("part", F.spark_partition_id())
             .sortWithinPartitions("part", *self._cluster_by)
             .write.partitionBy("part")

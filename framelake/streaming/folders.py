@@ -19,9 +19,12 @@ from framelake.streaming.job import Delivery, StreamJob, read_arrivals
 
 
 def _watching(
-    listing: DataFrame, checkpoint: str, report_types: dict[str, str], handle: Callable[[Delivery], DataFrame]
+    listing: DataFrame,
+    checkpoint: str,
+    report_types: dict[str, str],
+    handle: Callable[[Delivery], DataFrame],
 ) -> StreamJob:
-    """A job that hands new rows of a lazy ``listing`` to ``handle`` and stores what that reports."""
+    """A job that gives new rows of a lazy ``listing`` to ``handle`` and stores its report."""
     spark, log = listing.sparkSession, f"{checkpoint}/arrivals"
     arrivals = read_arrivals(spark, log, {**dict(listing.dtypes), "day": "date"})
     report = VersionedTable(spark, f"{checkpoint}/report", report_types, list(report_types)[:1])
@@ -41,7 +44,7 @@ def _watching(
 def detect_new_media(
     spark: SparkSession, images: str, videos: str, staging: str, checkpoint: str, model: Model
 ) -> StreamJob:
-    """Score media as it lands and add the records to staging. The job's table lists unreadable files."""
+    """Score media as it lands and stage the records. The job's table lists unreadable files."""
 
     def handle(delivery: Delivery) -> DataFrame:
         records, unreadable = score_media(delivery.rows, model)
@@ -51,11 +54,13 @@ def detect_new_media(
         hand_over.release()
         return unreadable
 
-    types = {"source_id": "string", "source_type": "string", "problem": "string", "frames_read": "int"}
+    types = {"source_id": "string", "problem": "string", "frames_read": "int"}
     return _watching(scan_media(spark, images, videos), checkpoint, types, handle)
 
 
-def load_arriving_files(spark: SparkSession, staging: str, checkpoint: str, loader: Loader) -> StreamJob:
+def load_arriving_files(
+    spark: SparkSession, staging: str, checkpoint: str, loader: Loader
+) -> StreamJob:
     """Load staging files as they land. The job's table lists the refused files."""
 
     def handle(delivery: Delivery) -> DataFrame:

@@ -38,7 +38,8 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def distinct_detections(detections: DataFrame, location: str, checkpoint: str) -> StreamJob:
     """Append each ``detection_id`` once, with all columns of the copy that got through."""
-    rows = first_arrivals(detections.where(has_class() & not_null("detection_id")), ["detection_id"])
+    identified = detections.where(has_class() & not_null("detection_id"))
+    rows = first_arrivals(identified, ["detection_id"])
     table = VersionedTable(detections.sparkSession, location, dict(rows.dtypes), ["source_id"])
 
     def apply(delivery: Delivery) -> None:

@@ -21,8 +21,8 @@ def read_arrivals(spark: SparkSession, folder: str, types: Mapping[str, str]) ->
     A backlog is worked off in deliveries of bounded size.
     """
     StoragePath(spark, folder).make_folder()
-    reader = spark.readStream.schema(ddl(types))
-    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_DELIVERY_BYTES).parquet(folder)
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_DELIVERY_BYTES)
+    return reader.schema(ddl(types)).parquet(folder)
 
 
 class Delivery(NamedTuple):

@@ -86,7 +86,8 @@ def crowd_alerts(
     capacity_bits = max(math.ceil(math.log2(min_persons)) + 1, 4)
     ids = F.theta_sketch_agg(F.xxhash64("detection_id"), capacity_bits)
     frames = persons.groupBy("source_id", window_start(), "frame_number")
-    crowded = frames.agg(F.theta_sketch_estimate(ids).alias("persons")).where(F.col("persons") >= min_persons)
+    counted = frames.agg(F.theta_sketch_estimate(ids).alias("persons"))
+    crowded = counted.where(F.col("persons") >= min_persons)
     alerts = crowded.selectExpr(*_WINDOW, f"window_start_sec + {WINDOW_SECONDS} AS window_end_sec")
     table = VersionedTable(detections.sparkSession, location, dict(alerts.dtypes), ["source_id"])
 

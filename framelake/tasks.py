@@ -1,4 +1,4 @@
-"""Running a plain Python generator inside Spark tasks, for work that no column expression can do."""
+"""Python generators inside Spark tasks, for work that no column expression can do."""
 
 from collections.abc import Callable, Iterable, Iterator
 

@@ -29,7 +29,8 @@ class BrightRegionDetector:
     The score is the lit share of the box, and the class follows from the box's shape.
     """
 
-    TALL, WIDE, SQUARE = 0, 2, 99
+    # The class ids of boxes that are taller than wide, square, and wider than tall.
+    CLASS_BY_WIDENESS = {-1: 0, 0: 99, 1: 2}
 
     def __init__(self, strips: int = 3, lit_from: int = 32):
         self.strips = strips
@@ -45,7 +46,7 @@ class BrightRegionDetector:
             if columns.size:
                 left, top = start + columns[0], rows[0]
                 width, height = columns[-1] - columns[0] + 1, rows[-1] - top + 1
-                shape = self.TALL if height > width else self.WIDE if width > height else self.SQUARE
+                shape = self.CLASS_BY_WIDENESS[np.sign(width - height)]
                 score = np.count_nonzero(strip) / (width * height)
                 yield Box(left, top, left + width, top + height, shape, score)
 

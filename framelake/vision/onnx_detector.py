@@ -12,7 +12,8 @@ import numpy as np
 from framelake.sources.folders import open_file
 from framelake.vision.detectors import Box
 
-DEFAULT_INPUT_SIZE = 640
+# The input size for models that leave it open, and the grey that pads frames to that size.
+DEFAULT_SIDE = 640
 PADDING_LEVEL = 114
 
 
@@ -50,9 +51,8 @@ class OnnxDetector:
         self.max_iou = max_iou
         model_input = session.get_inputs()[0]
         self._input_name = model_input.name
-        self._input_size = np.array(
-            [size if isinstance(size, int) else DEFAULT_INPUT_SIZE for size in model_input.shape[2:]]
-        )
+        sides = model_input.shape[2:]
+        self._input_size = np.array([n if isinstance(n, int) else DEFAULT_SIDE for n in sides])
 
     @classmethod
     def load(cls, weights_uri: str, **thresholds: float) -> "OnnxDetector":

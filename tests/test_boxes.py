@@ -37,9 +37,8 @@ def test_every_overlapping_pair_is_found_exactly_once(spark, crowd_size):
 
 
 def test_a_frame_of_very_many_boxes_is_not_compared_pair_by_pair(spark):
-    boxes = spark.range(250_000).selectExpr(
-        "0 frame", "id % 500 * 10 x_min", "id DIV 500 * 10 y_min", "x_min + 11 x_max", "y_min + 9 y_max"
-    )
+    grid = spark.range(250_000).selectExpr("id % 500 * 10 x_min", "id DIV 500 * 10 y_min")
+    boxes = grid.selectExpr("*", "x_min + 11 x_max", "y_min + 9 y_max", "0 frame")
     assert overlapping_pairs(boxes, boxes, ["frame"]).count() == 250_000 + 2 * 499 * 500
 
 
@@ -75,7 +74,9 @@ def test_suppression_of_the_stored_boxes(spark, data_dir):
 @pytest.mark.parametrize("sweep_boxes", [0, 10, 512])
 def test_covered_area_equals_painting_the_pixels(spark, sweep_boxes):
     rng = random.Random(3)
-    frames = [[random_box(rng, sizes=(1, 8, 30)) for _ in range(size)] for size in (1, 2, 9, 11, 80)]
+    frames = [
+        [random_box(rng, sizes=(1, 8, 30)) for _ in range(size)] for size in (1, 2, 9, 11, 80)
+    ]
     frames.append([(200, 0, 210, 10)] * 12)
     rows, expected = [], []
     for number, boxes in enumerate(frames):

@@ -8,7 +8,9 @@ from tests.comparing import assert_rows
 
 
 def each_with_its_own_id(changes):
-    return [record(**{"detection_id": f"id{index}", **change}) for index, change in enumerate(changes)]
+    return [
+        record(**{"detection_id": f"id{index}", **change}) for index, change in enumerate(changes)
+    ]
 
 
 def test_a_row_that_breaks_several_rules_leaves_the_valid_copy_untouched(spark):

@@ -67,7 +67,9 @@ def test_weekly_sources_count_each_source_once(spark, data_dir, by_class):
 
 @pytest.mark.parametrize("is_heavy", ["id < 200", "id >= 99800", "id % 500 = 0"])
 def test_a_barely_heavy_source_is_found_wherever_its_rows_lie(spark, is_heavy):
-    rows = spark.range(100_000).selectExpr(f"IF({is_heavy}, 'heavy', string(id)) source_id", "'car' class_name")
+    rows = spark.range(100_000).selectExpr(
+        f"IF({is_heavy}, 'heavy', string(id)) source_id", "'car' class_name"
+    )
     assert_rows(heavy_sources(rows), [("heavy", 200, 100_000)])
 
 
@@ -85,7 +87,9 @@ def share_of_good_neighbours(neighbours, counts: pd.DataFrame) -> float:
     video, other = (counts.index.get_indexer(found[name]) for name in ("source_id", "neighbor_id"))
     assert np.allclose(found.similarity, cosines[video, other]) and (found.similarity > 0).all()
     assert (found.neighbor_rank == found.groupby("source_id").cumcount() + 1).all()
-    assert found.neighbor_rank.max() <= 5 and not found.duplicated(["source_id", "neighbor_id"]).any()
+    assert found.neighbor_rank.max() <= 5 and not found.duplicated(
+        ["source_id", "neighbor_id"]
+    ).any()
     assert not (found.groupby("source_id").similarity.diff() > 0).any()
     return (found.similarity >= ideal[video, 0] - 0.01).sum() / (ideal > 0).sum()
 
@@ -101,7 +105,9 @@ def made_up_videos(count: int, classes: int = 30) -> pd.DataFrame:
     scenes = rng.dirichlet(np.full(classes, 0.15), 6) + 1e-4
     mixes = [rng.multinomial(40, rng.dirichlet(20 * scenes[video % 6])) for video in range(count)]
     mixes[: count // 3] = [mixes[0]] * (count // 3)
-    rows = [(f"v{n}", f"c{c}") for n, mix in enumerate(mixes) for c in np.repeat(range(classes), mix)]
+    rows = [
+        (f"v{n}", f"c{c}") for n, mix in enumerate(mixes) for c in np.repeat(range(classes), mix)
+    ]
     return pd.DataFrame(rows, columns=["source_id", "class_name"]).assign(source_type="video")
 
 
@@ -159,7 +165,9 @@ def assert_good_clusters(clusters, counts: pd.DataFrame):
 
 
 def test_scene_clusters_of_the_stored_detections(spark, data_dir, stored):
-    assert_good_clusters(estimates.cluster_videos_by_class_mix(spark, data_dir), class_counts(stored))
+    assert_good_clusters(
+        estimates.cluster_videos_by_class_mix(spark, data_dir), class_counts(stored)
+    )
 
 
 def test_scene_clusters_with_more_classes_than_axes(spark):
@@ -186,7 +194,9 @@ def test_predictions_beat_guessing_and_ignore_held_out_labels(spark, data_dir):
 
 def test_predictions_with_no_or_one_training_row(spark):
     sources = {zlib.crc32(name.encode()) % 5 == 0: name for name in "abcdefghijklmnop"}
-    held_out, trained = record(source_id=sources[True]), record(source_id=sources[False], detection_id="x")
+    held_out, trained = record(source_id=sources[True]), record(
+        source_id=sources[False], detection_id="x"
+    )
     for rows, prediction in (([held_out], None), ([held_out, trained], "person")):
         predicted = predict_class(detections(spark, rows)).select("predicted_class")
         assert_rows(predicted, [(prediction,)] * len(rows))

@@ -22,7 +22,9 @@ class Installation:
         return Loader(self.spark, self.site.warehouse, self.site.checkpoint, **options)
 
     def load(self, job=load_new_files, **options):
-        fates = job(self.spark, self.site.staging, self.site.warehouse, self.site.checkpoint, **options)
+        fates = job(
+            self.spark, self.site.staging, self.site.warehouse, self.site.checkpoint, **options
+        )
         return {row.file_path.removeprefix("staging/"): tuple(row[1:]) for row in fates.collect()}
 
     def stop_before_recording(self, **options):

@@ -63,7 +63,11 @@ def test_videos_end_before_their_first_damaged_frame(spark, tmp_path, site, clip
     lengths = {"good.jpg": 1, "whole.mp4": 11, "damaged.avi": 5}
     assert_rows(
         rows.select("source_id", "frame_number", "frame_width", "frame_height", "pixels"),
-        [(name, n, 48, 36, pictures[n].tobytes()) for name in lengths for n in range(lengths[name])],
+        [
+            (name, n, 48, 36, pictures[n].tobytes())
+            for name in lengths
+            for n in range(lengths[name])
+        ],
     )
     assert_rows(
         unreadable.select("source_id", "frames_read"),
@@ -164,7 +168,12 @@ def test_odd_stored_frames(spark):
     )
     assert_rows(
         box_colors(frames).select("source_id", "box_index", "dominant_color_name"),
-        [("twice", 0, "unknown"), ("twice", 1, "red"), ("twice", 2, "unknown"), ("no size", 0, "unknown")],
+        [
+            ("twice", 0, "unknown"),
+            ("twice", 1, "red"),
+            ("twice", 2, "unknown"),
+            ("no size", 0, "unknown"),
+        ],
     )
     found = detect_boxes(frames, lambda: lambda pixels: [Box(0, 0, 1, 1, pixels[0, 0, 2], 0.5)])
     assert_rows(found.select("source_id", "class_id"), [("twice", 200), ("no boxes", 255)])

@@ -33,7 +33,9 @@ def test_cleaning_shuffles_once_and_thins_hot_ids_before_that(plan_of):
     assert not re.search(r"Condition : .*RLIKE", plan)
 
 
-@pytest.mark.parametrize("name", ["best_shots_per_class", "busiest_windows_per_video", "sample_detections_for_review"])
+@pytest.mark.parametrize(
+    "name", ["best_shots_per_class", "busiest_windows_per_video", "sample_detections_for_review"]
+)
 def test_top_k_is_cut_in_every_map_task(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 

@@ -46,11 +46,15 @@ def hostile_csv(rng: random.Random) -> str:
     fields += ['"x\ny"', '"\r\n\n,"', '"a""\n""b"', '"\n"', '"\nplain,line\n"', '"ab"cd']
     lines = [",".join(rng.choices(fields, k=rng.choice([0, 1, 5, 30, 33]))) for _ in range(40)]
     ending = rng.choice(["", "1,2", '1,"cut\noff'])
-    return "".join(line + rng.choice(["\n", "\r\n"]) for line in [",".join(header), *lines]) + ending
+    return "".join(
+        line + rng.choice(["\n", "\r\n"]) for line in [",".join(header), *lines]
+    ) + ending
 
 
 @pytest.mark.parametrize("block_bytes", [7, 100, 1500, 1 << 20])
-def test_records_equal_those_of_a_sequential_reader_wherever_files_are_cut(spark, folder, block_bytes):
+def test_records_equal_those_of_a_sequential_reader_wherever_files_are_cut(
+    spark, folder, block_bytes
+):
     rng, expected = random.Random(block_bytes), []
     for number in range(6):
         text = hostile_csv(rng)
@@ -79,7 +83,9 @@ def test_header_verdicts(spark, folder):
         "blank": ("\n\r\n", False, HEADER, 0),
         "marked": (f"\N{BYTE ORDER MARK}\r\n\n{HEADER}\r\n", True, "", 0),
         "quoted": (f'{quoted},"a,b",,dom_r', True, "", 2),
-        "misspelt": (HEADER.replace("x_min", " x_min").replace("dom_r", "Dom_R"), False, "x_min,dom_r", 2),
+        "misspelt": (
+            HEADER.replace("x_min", " x_min").replace("dom_r", "Dom_R"), False, "x_min,dom_r", 2
+        ),
     }
     for name, (text, *_) in cases.items():
         write_file(folder / f"{name}.csv", text.encode())

@@ -50,9 +50,14 @@ def feed(spark, tmp_path):
 def test_class_report_counts_a_replayed_delivery_once(feed):
     newest = datetime(2025, 3, 1)
     first = [record(area_pixels=10, loaded_at=newest), record(class_name="class_name")]
-    feed(live_reports.class_report, [*first, record(class_name="dog", area_pixels=None, loaded_at=newest)])
+    feed(
+        live_reports.class_report,
+        [*first, record(class_name="dog", area_pixels=None, loaded_at=newest)],
+    )
     report = feed(live_reports.class_report, [record(area_pixels=40)] * 2, crashing=True)
-    assert_rows(report.drop("avg_area_ratio"), [("person", 3, 30.0, newest), ("dog", 1, None, newest)])
+    assert_rows(
+        report.drop("avg_area_ratio"), [("person", 3, 30.0, newest), ("dog", 1, None, newest)]
+    )
 
 
 def test_a_late_row_raises_its_window(feed):
@@ -84,7 +89,9 @@ def test_an_alert_comes_with_the_third_person_and_only_once(feed):
 def test_a_late_row_bridges_two_intervals(feed):
     def deliver(*times, **options):
         rows = [record(timestamp_sec=time) for time in times]
-        return feed(live_reports.presence_intervals, rows, **options).drop("source_id", "class_name")
+        return feed(live_reports.presence_intervals, rows, **options).drop(
+            "source_id", "class_name"
+        )
 
     assert_rows(deliver(0.5, 2.0, 8.9, 100.0), [(0.5, 2.0, 2), (8.9, 8.9, 1), (100.0, 100.0, 1)])
     assert_rows(deliver(5.5, crashing=True), [(0.5, 8.9, 4), (100.0, 100.0, 1)])
@@ -101,9 +108,13 @@ def test_ids_stay_suppressed_after_a_restart(feed):
 
 
 def test_live_boxes_are_validated_and_loaded_once_per_run(spark, feed):
-    job = partial(ingest.boxes_to_warehouse, runs=builders.runs(spark), labels=builders.labels(spark))
+    job = partial(
+        ingest.boxes_to_warehouse, runs=builders.runs(spark), labels=builders.labels(spark)
+    )
     box = raw_box(frame_number=250)
-    feed(job, [box, box, raw_box((-1, 0, 5, 5)), raw_box(box_index=1, confidence=1.5)], RAW_BOX_TYPES)
+    feed(
+        job, [box, box, raw_box((-1, 0, 5, 5)), raw_box(box_index=1, confidence=1.5)], RAW_BOX_TYPES
+    )
     table = feed(job, [box, {**box, "run_id": 2}], RAW_BOX_TYPES, crashing=True)
     expected = [(1, "gate.mp4_250_0", 1), (2, "gate.mp4_250_0", 1)]
     assert_rows(table.select("run_id", "detection_id", "window_10s"), expected)

@@ -81,7 +81,9 @@ def test_the_last_and_next_person_are_found_at_any_distance(spark):
 
 
 def test_a_person_may_count_for_two_visits(spark):
-    rows = sightings("car", 60.9, 62.1, 70.0, 500) + sightings("person", 54.9, 55, 62.9, 66, 66, 75.9, 76)
+    rows = sightings("car", 60.9, 62.1, 70.0, 500) + sightings(
+        "person", 54.9, 55, 62.9, 66, 66, 75.9, 76
+    )
     visits = presence.persons_around_visits(detections(spark, rows)).drop("source_id", "end_sec")
     assert_rows(visits, [(60.9, 1, 1, 1), (70.0, 1, 0, 1), (500.0, 0, 0, 0)])
 
@@ -110,7 +112,9 @@ def with_counts(spark, series):
 
 def test_the_forecast_is_the_least_squares_fit(spark):
     series = {"a": [3, 0, 0, 0, 0, 5, 2, 7], "b": [1, 4, 0, 6], "pair": [2, 9], "single": [8]}
-    examples = np.array([(1, c[i - 1], c[i - 2], c[i]) for c in series.values() for i in range(2, len(c))])
+    examples = np.array(
+        [(1, c[i - 1], c[i - 2], c[i]) for c in series.values() for i in range(2, len(c))]
+    )
     weights = np.linalg.lstsq(examples[:, :3], examples[:, 3])[0]
     expected = [
         (video, 10 * len(counts), weights @ (1, counts[-1], counts[-2]), *weights)

@@ -23,7 +23,9 @@ def test_components_of_shuffled_and_ordered_chains(spark, edges_per_task):
     scattered = random.Random(4).sample(range(600), 600)
     chains = [scattered[:2], scattered[2:250], scattered[250:], list(range(1000, 3000))]
     edges = [sorted(pair) for chain in chains for pair in zip(chain, chain[1:])]
-    components = connected_components(spark.createDataFrame(edges, "low long, high long"), edges_per_task)
+    components = connected_components(
+        spark.createDataFrame(edges, "low long, high long"), edges_per_task
+    )
     assert_rows(components, [(node, min(chain)) for chain in chains for node in chain])
 
 
@@ -67,7 +69,9 @@ def test_objects_and_flickers_of_the_stored_detections(spark, data_dir, stored_t
     for timeline, tracks in stored_tracks.items():
         dwells = [track[-1][0] - track[0][0] + 1 for track in objects_among(tracks)]
         counts = sum(map(len, tracks)), len(dwells), len(tracks) - len(dwells)
-        expected.append((*timeline, *counts, fmean(dwells) if dwells else None, max(dwells, default=None)))
+        expected.append(
+            (*timeline, *counts, fmean(dwells) if dwells else None, max(dwells, default=None))
+        )
     assert_rows(timelines.distinct_objects_per_video(spark, data_dir), expected)
 
 
@@ -95,23 +99,36 @@ def path(name, frames, place, color=RED, **changes):
         x, y = map(int, place(frame))
         rgb = dict(zip(("dom_r", "dom_g", "dom_b"), color))
         box = (x, y, x + 40, y + 60)
-        rows.append(record(box, frame_number=frame, detection_id=f"{name}/{frame}", **rgb, **changes))
+        rows.append(
+            record(box, frame_number=frame, detection_id=f"{name}/{frame}", **rgb, **changes)
+        )
     return rows
 
 
 def identities(spark, rows):
     """How many detections each pair of true object and found identity shares."""
     found = track_identities(detections(spark, rows)).collect()
-    return Counter((row.detection_id.split("/")[0], (row.source_id, row.object_number)) for row in found)
+    return Counter(
+        (row.detection_id.split("/")[0], (row.source_id, row.object_number)) for row in found
+    )
 
 
 def test_identities_survive_crossing_hiding_and_returning(spark):
     seen_twice = [*range(15), *range(45, 60)]
     scenes = {
-        "alike and crossing": [(range(60), lambda t: (5 * t, 100)), (range(60), lambda t: (295 - 5 * t, 100))],
-        "crossing while hidden": [(seen_twice, lambda t: (5 * t, 100)), (seen_twice, lambda t: (295 - 5 * t, 100), BLUE)],
+        "alike and crossing": [
+            (range(60), lambda t: (5 * t, 100)),
+            (range(60), lambda t: (295 - 5 * t, 100)),
+        ],
+        "crossing while hidden": [
+            (seen_twice, lambda t: (5 * t, 100)),
+            (seen_twice, lambda t: (295 - 5 * t, 100), BLUE),
+        ],
         "leaving and returning": [(seen_twice, lambda t: (700 - 6 * abs(t - 29.5), 100))],
-        "taking the other's place": [(range(20), lambda t: (50, 50)), (range(20, 40), lambda t: (50, 50), BLUE)],
+        "taking the other's place": [
+            (range(20), lambda t: (50, 50)),
+            (range(20, 40), lambda t: (50, 50), BLUE),
+        ],
         "gone for too long": [(range(20), lambda t: (50, 50)), (range(90, 99), lambda t: (50, 50))],
         "without colour": [(seen_twice, lambda t: (3 * t, 2 * t), (None, None, None))],
     }
@@ -131,12 +148,16 @@ def test_identities_are_mostly_right_in_a_busy_noisy_scene(spark):
     for index in range(60):
         start, x, y = rng.randint(0, 400), rng.uniform(0, 600), rng.uniform(0, 400)
         speed_x, speed_y, hidden = rng.uniform(-5, 5), rng.uniform(-3, 3), rng.randint(15, 45)
-        frames = [start + t for t in range(80) if not hidden <= t < hidden + 20 and rng.random() > 0.05]
+        frames = [
+            start + t for t in range(80) if not hidden <= t < hidden + 20 and rng.random() > 0.05
+        ]
         places = {
             t: (rng.gauss(x + speed_x * (t - start), 1), rng.gauss(y + speed_y * (t - start), 1))
             for t in frames
         }
-        rows += path(str(index), frames, places.get, rng.choice([RED, BLUE, (20, 200, 20), (99, 99, 99)]))
+        rows += path(
+            str(index), frames, places.get, rng.choice([RED, BLUE, (20, 200, 20), (99, 99, 99)])
+        )
     shared = identities(spark, rows)
     assert shared.total() == len(rows)
     for side in (0, 1):

@@ -131,5 +131,9 @@ def test_opencv_clips_cover_a_video_whose_frame_count_is_off(monkeypatch, seekab
     properties = {"CAP_PROP_FPS": "fps", "CAP_PROP_FRAME_COUNT": "count", "CAP_PROP_POS_FRAMES": 1}
     scripted = SimpleNamespace(VideoCapture=ScriptedCapture, CAP_FFMPEG=0, **properties)
     monkeypatch.setitem(sys.modules, "cv2", scripted)
-    for video, expected in {b"abcdefghij": b"abcdefghij", b"abcd\0fghij": b"abcd", b"": b""}.items():
+    for video, expected in {
+        b"abcdefghij": b"abcdefghij",
+        b"abcd\0fghij": b"abcd",
+        b"": b"",
+    }.items():
         assert b"".join(frames_before_trouble(OpenCvDecoder(seekable), video, 3)) == expected

@@ -57,6 +57,16 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_compaction_merges_small_parts_and_keeps_rows_and_progress(spark, table):
+    for value in range(3):
+        table.append(pairs(spark, ("a", value)), {"writer": value})
+    table.compact(small_bytes=1)
+    assert len(table.version().parts) == 3
+    table.compact()
+    assert (len(table.version().parts), table.version().progress) == (1, {"writer": 2})
+    assert_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
+
+
 def test_a_marker_is_never_replaced(spark, tmp_path):
     marker = StoragePath(spark, str(tmp_path / "marker"))
     marker.create_text("first é")
@@ -92,7 +102,9 @@ def test_a_managed_table_is_never_dropped(spark, table):
 
 
 def test_csv_batches_bind_by_position_and_survive_recreating_the_table(spark, tmp_path):
-    rows = [record(source_id=name, class_name="NA", width="3.0", height="x") for name in AWKWARD_NAMES]
+    rows = [
+        record(source_id=name, class_name="NA", width="3.0", height="x") for name in AWKWARD_NAMES
+    ]
     write_csv(tmp_path / "images.csv", rows[:2])
     write_csv(tmp_path / "video.csv", rows[2:], [*RECORD_COLUMNS, "window_10s"])
     write_file(tmp_path / "cut.csv", b"video,cut off,1,0,NA,0.5,1,2,3,4,3\nvideo,no class,1")
@@ -103,12 +115,16 @@ def test_csv_batches_bind_by_position_and_survive_recreating_the_table(spark, tm
 
 
 def test_converting_csv_batches_again_gives_the_same_table(spark, tmp_path):
-    write_csv(tmp_path / "csv/a.csv", [record(), record(ingestion_date="2025-02-30", area_pixels="")])
+    write_csv(
+        tmp_path / "csv/a.csv", [record(), record(ingestion_date="2025-02-30", area_pixels="")]
+    )
     write_csv(tmp_path / "csv/b.csv", [record()])
     warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
     for _ in range(2):
         totals = maintain.convert_csv_warehouse(spark, f"{tmp_path}/csv", warehouse, "shelf", "new")
-        assert_rows(totals, [("video", date(2025, 1, 6), 2, 2, 1, 4800), ("video", None, 1, 1, 1, 0)])
+        assert_rows(
+            totals, [("video", date(2025, 1, 6), 2, 2, 1, 4800), ("video", None, 1, 1, 1, 0)]
+        )
 
 
 def test_merging_inserts_each_unknown_id_once_and_leaves_the_rest(spark, tmp_path):
@@ -166,7 +182,9 @@ def test_deduplication_keeps_one_whole_row_and_never_overwrites(spark, tmp_path)
 def test_each_exported_batch_is_a_csv_of_its_own(spark, tmp_path):
     names = [*AWKWARD_NAMES, "a.mp4", "a.avi", "two\nlines", "two\r\nlines", "é" * 200]
     videos = [record(source_id=name, detection_id=name, timestamp_sec=-0.5) for name in names]
-    images = [record(source_type="image", source_id=name, detection_id=f"i{name}") for name in names]
+    images = [
+        record(source_type="image", source_id=name, detection_id=f"i{name}") for name in names
+    ]
     export_batches(staged(spark, videos + images), str(tmp_path))
 
     layouts = []
