@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_CENTRES_PER_CLUSTER = 12
@@ -19,16 +19,22 @@ RESTARTS = 40
 RESTART_ITERATIONS = 15
 
 
-def _summary(points: DataFrame, size: int, seed: int) -> list[Row]:
-    """At most ``size`` weighted points that stand for all of them."""
-    few = points.select("features", "weight").take(size + 1)
-    if len(few) <= size:
-        return sorted(few)
-    vectors = points.select(array_to_vector("features").alias("features"), "weight")
+def _summary(points: DataFrame, size: int, seed: int) -> list[tuple]:
+    """At most twice ``size`` weighted points that stand for all of them.
+
+    MLlib's seeding ignores weights, so the heaviest points bypass it and stand for themselves.
+    """
+    heaviest = points.select("features", "weight").orderBy(F.desc("weight")).take(size)
+    if len(heaviest) < size:
+        return sorted(heaviest)
+    light_up_to = heaviest[-1].weight
+    light = points.where(F.col("weight") <= light_up_to)
+    vectors = light.select(array_to_vector("features").alias("features"), "weight")
     model = KMeans(k=size, maxIter=SUMMARY_ITERATIONS, weightCol="weight", seed=seed).fit(vectors)
     mean = Summarizer.mean(F.col("features"), F.col("weight"))
     cells = model.transform(vectors).groupBy("prediction").agg(mean, F.sum("weight"))
-    return [cell[1:] for cell in sorted(cells.collect())]
+    heavy = sorted(point for point in heaviest if point.weight > light_up_to)
+    return heavy + [cell[1:] for cell in sorted(cells.collect())]
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

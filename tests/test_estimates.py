@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from framelake.operators.kmeans import learn_centres
 from framelake.operators.palette import learn_palette
 from framelake.operators.plausibility import predict_class
 from framelake.operators.scenes import cluster_videos
@@ -154,6 +155,14 @@ def test_few_colours_each_get_their_own_centre(spark):
     assert_rows(learn_palette(detections(spark, rows)), expected)
 
 
+def test_heavy_points_close_together_are_not_lost_among_many_light_ones(spark):
+    heavy = [[100.0 + 2 * step, 100.0, 100.0] for step in range(6)]
+    light = np.random.default_rng(9).uniform(0, 255, (2000, 3)).tolist()
+    rows = [(place, 10**12) for place in heavy] + [(place, 1) for place in light]
+    points = spark.createDataFrame(rows, "features array<double>, weight long")
+    assert np.allclose(learn_centres(points, 6), heavy)
+
+
 def assert_good_clusters(clusters, counts: pd.DataFrame):
     result = clusters.toPandas().set_index("source_id", verify_integrity=True).sort_index()
     shares = counts.div(counts.sum(axis=1), axis=0)
