@@ -19,7 +19,7 @@ from framelake.plans.maintain import convert_csv_warehouse
 from framelake.queries import detection, estimates, footage, reports, staging, timelines, warehouse
 from framelake.scratch import materialize, scratch_scope
 from framelake.session import build_session
-from framelake.sources.catalog import register_table
+from framelake.sources.catalog import is_registered, register_table
 from framelake.sources.storage import StoragePath
 from framelake.sources.warehouse import open_warehouse
 from framelake.streaming.folders import detect_new_media, load_arriving_files
@@ -79,6 +79,13 @@ def _follow(job: StreamJob, args: Arguments, name: str) -> None:
         _emit(job.drain(), args, name)
 
 
+def _refresh_catalog(spark: SparkSession, site: Site) -> None:
+    """Let SQL users see the warehouse's newest version, if it has been registered for them."""
+    table = open_warehouse(spark, site.warehouse)
+    if is_registered(table, site.database, site.table):
+        register_table(table, site.database, site.table)
+
+
 def detect(spark: SparkSession, args: Arguments) -> None:
     """Score all images and videos, and stage one record per object."""
     site = _site(args)
@@ -92,6 +99,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
     site = _site(args)
     job = load_until_first_bad_file if args.strict else load_new_files
     fates = job(spark, site.staging, site.warehouse, site.checkpoint, args.new_ids_only)
+    _refresh_catalog(spark, site)
     _emit(fates.orderBy(F.isnull("cause"), "file_path"), args, "files")
     return 0 if fates.where(F.isnotnull("cause")).isEmpty() else 1
 
@@ -124,7 +132,9 @@ def watch_staging(spark: SparkSession, args: Arguments) -> None:
     """Load staging files as they arrive."""
     site, checkpoint = _site(args), f"{args.root}/streams/staging"
     loader = Loader(spark, site.warehouse, site.checkpoint, args.new_ids_only)
-    _follow(load_arriving_files(spark, site.staging, checkpoint, loader), args, "refused_files")
+    after_load = partial(_refresh_catalog, spark, site)
+    job = load_arriving_files(spark, site.staging, checkpoint, loader, after_load)
+    _follow(job, args, "refused_files")
 
 
 def adopt_checkpoint(spark: SparkSession, args: Arguments) -> None:
@@ -144,8 +154,10 @@ def adopt_csv(spark: SparkSession, args: Arguments) -> None:
 
 def tidy(spark: SparkSession, args: Arguments) -> None:
     """Merge the warehouse's small parts, and list the folders that it no longer reads."""
-    table = open_warehouse(spark, _site(args).warehouse)
+    site = _site(args)
+    table = open_warehouse(spark, site.warehouse)
     table.compact()
+    _refresh_catalog(spark, site)
     for folder in table.unused_parts():
         print(folder)
 

@@ -1,5 +1,8 @@
 """External catalog tables, through which SQL users read the warehouse."""
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,36 +23,65 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _make_room(spark: SparkSession, database: str, name: str) -> str:
-    """Create the database if absent, drop an external table of that name, and return the name."""
-    table = f"{_identifier(database)}.{_identifier(name)}"
+def _qualified(database: str, name: str) -> str:
+    return f"{_identifier(database)}.{_identifier(name)}"
+
+
+def _recreate(spark: SparkSession, database: str, name: str, definition: str) -> None:
+    """Create the database if absent, and the table in place of an external one of that name."""
+    table = _qualified(database, name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; dropping it would lose its data")
         spark.sql(f"DROP TABLE {table}")
-    return table
+    spark.sql(f"CREATE TABLE {table} {definition}")
+
+
+def _comment(table: VersionedTable) -> str:
+    return f"framelake table at {table.location}"
+
+
+def is_registered(table: VersionedTable, database: str, name: str) -> bool:
+    """The catalog shows some version of this very table under that name."""
+    catalog, qualified = table.spark.catalog, _qualified(database, name)
+    return catalog.tableExists(qualified) and (
+        catalog.getTable(qualified).description == _comment(table)
+    )
+
+
+def _in_chunks(clauses: list[str], separator: str) -> Iterator[str]:
+    for start in range(0, len(clauses), PARTITIONS_PER_STATEMENT):
+        yield separator.join(clauses[start : start + PARTITIONS_PER_STATEMENT])
 
 
 def register_table(table: VersionedTable, database: str, name: str) -> str:
     """Show the table's current version in the catalog, and return its qualified name.
 
-    Each part is a partition, so nothing is copied. Register again after a change.
+    Each part is a partition of an external table, so no data is copied or deleted. Registering
+    again after a change only adds and drops the partitions that differ.
     """
-    spark = table.spark
-    qualified = _make_room(spark, database, name)
-    table.location.make_folder()
-    spark.sql(
-        f"CREATE TABLE {qualified} ({ddl(table.types)}, part string) USING parquet "
-        f"PARTITIONED BY (part) LOCATION {_literal(str(table.location))}"
-    )
-    partitions = [
+    spark, qualified = table.spark, _qualified(database, name)
+    if not is_registered(table, database, name):
+        table.location.make_folder()
+        definition = (
+            f"({ddl(table.types)}, part string) USING parquet PARTITIONED BY (part) "
+            f"LOCATION {_literal(str(table.location))} COMMENT {_literal(_comment(table))}"
+        )
+        _recreate(spark, database, name, definition)
+
+    listed = spark.sql(f"SHOW PARTITIONS {qualified}").collect()
+    shown = {unquote(row.partition).removeprefix("part=") for row in listed}
+    current = set(table.version().parts)
+    new = [
         f"PARTITION (part = {_literal(part)}) LOCATION {_literal(f'{table.location}/{part}')}"
-        for part in table.version().parts
+        for part in current - shown
     ]
-    for start in range(0, len(partitions), PARTITIONS_PER_STATEMENT):
-        chunk = " ".join(partitions[start : start + PARTITIONS_PER_STATEMENT])
+    superseded = [f"PARTITION (part = {_literal(part)})" for part in shown - current]
+    for chunk in _in_chunks(new, " "):
         spark.sql(f"ALTER TABLE {qualified} ADD {chunk}")
+    for chunk in _in_chunks(superseded, ", "):
+        spark.sql(f"ALTER TABLE {qualified} DROP {chunk}")
     return qualified
 
 
@@ -63,14 +95,14 @@ def register_csv_table(
     those of the reader: ``multiLine="false"`` lets Spark split large files that have no line
     breaks inside fields, and ``escape`` selects another way of writing quotes.
     """
-    qualified = _make_room(spark, database, name)
     settings = {**CSV_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true", **options}
     listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in settings.items())
-    spark.sql(
-        f"CREATE TABLE {qualified} ({ddl(dict.fromkeys(RECORD_COLUMNS, 'string'))}) USING csv "
+    definition = (
+        f"({ddl(dict.fromkeys(RECORD_COLUMNS, 'string'))}) USING csv "
         f"OPTIONS ({listed}) LOCATION {_literal(str(StoragePath(spark, folder)))}"
     )
-    return qualified
+    _recreate(spark, database, name, definition)
+    return _qualified(database, name)
 
 
 def read_csv_table(spark: SparkSession, table: str) -> DataFrame:

@@ -59,13 +59,21 @@ def detect_new_media(
 
 
 def load_arriving_files(
-    spark: SparkSession, staging: str, checkpoint: str, loader: Loader
+    spark: SparkSession,
+    staging: str,
+    checkpoint: str,
+    loader: Loader,
+    after_load: Callable[[], None] = lambda: None,
 ) -> StreamJob:
-    """Load staging files as they land. The job's table lists the refused files."""
+    """Load staging files as they land. The job's table lists the refused files.
+
+    ``after_load`` runs after each delivery, for instance to bring the catalog up to date.
+    """
 
     def handle(delivery: Delivery) -> DataFrame:
         inspected = inspect_headers(loader.pending(delivery.rows))
         loader.load(inspected)
+        after_load()
         return inspected.where("NOT accepted")
 
     types = {"file_path": "string", "missing_columns": "string"}

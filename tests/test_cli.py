@@ -23,8 +23,9 @@ def test_the_stages_run_one_by_one(spark, tmp_path, model_options, capsys):
     for _ in range(2):
         assert main(["detect", str(tmp_path), *model_options]) == 0
     assert "staged 1 detections" in capsys.readouterr().out
-    assert main(["load", str(tmp_path), "--new-ids-only"]) == 0
     assert main(["register", str(tmp_path), "--database=stages"]) == 0
+    assert spark.table("stages.detections").isEmpty()
+    assert main(["load", str(tmp_path), "--new-ids-only", "--database=stages"]) == 0
     assert spark.table("stages.detections").count() == 1
     assert_rows(class_counts(spark, tmp_path), [("post, tall", 1)])
 
@@ -36,7 +37,9 @@ def test_one_command_runs_all_stages(tmp_path, model_options, capsys):
 
 def test_the_watchers_hand_over_to_each_other(spark, tmp_path, model_options):
     assert main(["watch-media", str(tmp_path), *model_options]) == 0
-    assert main(["watch-staging", str(tmp_path)]) == 0
+    assert main(["register", str(tmp_path), "--database=watched"]) == 0
+    assert main(["watch-staging", str(tmp_path), "--database=watched"]) == 0
+    assert spark.table("watched.detections").count() == 1
     assert_rows(class_counts(spark, tmp_path), [("post, tall", 1)])
 
 
@@ -46,7 +49,7 @@ def test_a_bad_file_is_named_and_fails_the_command(spark, tmp_path, capsys):
     assert "missing columns: source_type" in capsys.readouterr().out
 
 
-def test_a_csv_installation_can_be_taken_over(spark, tmp_path):
+def test_a_csv_installation_can_be_taken_over_and_tidied(spark, tmp_path, capsys):
     write_csv(tmp_path / "inbox/old.csv", [record()])
     write_csv(tmp_path / "inbox/new.csv", [record(class_name="car")])
     write_csv(tmp_path / "published/batch.csv", [record()])
@@ -55,7 +58,10 @@ def test_a_csv_installation_can_be_taken_over(spark, tmp_path):
     assert main(["adopt-csv", root, f"{root}/published", "--database=adopted"]) == 0
     assert main(["adopt-checkpoint", root, f"{root}/loaded.txt"]) == 0
     assert main(["load", root, f"--staging={root}/inbox"]) == 0
-    assert_rows(class_counts(spark, root), [("person", 1), ("car", 1)])
+    capsys.readouterr()
+    assert main(["tidy", root, "--database=adopted"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert_rows(spark.table("adopted.detections").select("class_name"), [("person",), ("car",)])
 
 
 def test_named_queries_run_on_a_data_folder(spark, data_dir, capsys):
