@@ -10,15 +10,18 @@ from framelake.operators.enrich import label_or_fallback
 from framelake.schema import CORNERS, RECORD_TYPES
 
 
+def _fits(name: str, expected: Column, tolerance: float) -> Column:
+    """The stored column is there and as expected. Never null."""
+    if RECORD_TYPES[name] == "string":
+        return F.col(name).eqNullSafe(expected)
+    return (F.abs(F.col(name).cast("double") - expected) <= tolerance).eqNullSafe(True)
+
+
 def audit_derived_columns(detections: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """For each derived column, count the stored values that are null or don't fit the corners."""
 
     def findings(name: str, expected: Column) -> Column:
-        stored = F.col(name)
-        if RECORD_TYPES[name] == "string":
-            is_right = stored == expected
-        else:
-            is_right = F.abs(stored.cast("double") - expected) <= tolerance
+        stored, is_right = F.col(name), _fits(name, expected, tolerance)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("checked_rows"),
@@ -53,6 +56,21 @@ def audit_class_labels(detections: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def repairs(detections: DataFrame, labels: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Corrected copies of the rows whose label or derived columns are missing or stale.
+
+    ``repaired`` names the columns that changed. Rows that lack a class id, a corner or the frame
+    size can't be recomputed and are left out.
+    """
+    usable = detections.where(not_null("class_id", *CORNERS) & has_frame_size())
+    dictionary = labels.select("class_id", F.col("class_name").alias("label"))
+    truth = {"class_name": label_or_fallback("label"), **derived_geometry()}
+    wrong = (F.when(~_fits(name, value, tolerance), name) for name, value in truth.items())
+    labelled = usable.join(dictionary, "class_id", "left")
+    repaired = labelled.withColumns({**truth, "repaired": F.concat_ws(",", *wrong)})
+    return repaired.where(F.col("repaired") != "").select(*detections.columns, "repaired")
+
+
 def reconcile(staged: DataFrame, detections: DataFrame) -> DataFrame:
     """Per source, count the ids that are only staged, only stored, alike on both sides, or not.
 

@@ -82,6 +82,12 @@ def audit_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_class_labels(read_detections(spark, data_dir), labels)
 
 
+def repair_stale_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected copies of the rows that the two audits find fault with, ready to stage again."""
+    labels = read_table(spark, data_dir, "class_labels")
+    return audits.repairs(read_detections(spark, data_dir), labels)
+
+
 def repeated_loads_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated runs and replayed loads have inflated each source."""
     return duplicates.repeated_loads_by_source(read_detections(spark, data_dir))

@@ -119,11 +119,16 @@ class LosslessDecoder:
         scale, rate = struct.unpack_from("<II", stream_header, 20)
         fps = rate / scale if scale else None
         starts = islice(enumerate(_frame_chunks(file, 0)), 0, None, clip_frames)
-        return [Clip(number, clip_frames, offset, fps) for number, (offset, _) in starts]
+        clips = [Clip(number, clip_frames, offset, fps) for number, (offset, _) in starts]
+        *closed, last = clips or [Clip(0, None, 0, fps)]
+        return [*closed, last._replace(frame_count=None)]
 
     def read_clip(self, file: BinaryIO, clip: Clip) -> Iterator[np.ndarray]:
+        declared_size = 8 + int.from_bytes(file.read(8)[4:], "little")
         file_size = file.seek(0, io.SEEK_END)
         for start, size in islice(_frame_chunks(file, clip.offset), clip.frame_count):
             if start + 8 + size > file_size:
                 raise UnreadableMedia("cut-off frame")
             yield decode_png(file.read(size))
+        if clip.frame_count is None and file_size < declared_size:
+            raise UnreadableMedia("cut-off video")

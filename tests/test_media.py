@@ -52,6 +52,7 @@ def test_videos_end_before_their_first_damaged_frame(spark, tmp_path, site, clip
         "images/cut.png": frames[0][:-1],
         "videos/whole.mp4": avi(frames),
         "videos/damaged.avi": avi([*frames[:5], b"junk", *frames[6:9], b"junk", frames[10]]),
+        "videos/cut_between_frames.avi": avi(frames)[: len(avi(frames[:4]))],
         "videos/no_frames.avi": avi([]),
         "videos/junk.mov": b"no video",
     }
@@ -60,7 +61,7 @@ def test_videos_end_before_their_first_damaged_frame(spark, tmp_path, site, clip
 
     media = scan_media(spark, site.images, site.videos)
     rows, unreadable = decode_frames(media, LosslessDecoder(), clip_frames)
-    lengths = {"good.jpg": 1, "whole.mp4": 11, "damaged.avi": 5}
+    lengths = {"good.jpg": 1, "whole.mp4": 11, "damaged.avi": 5, "cut_between_frames.avi": 4}
     assert_rows(
         rows.select("source_id", "frame_number", "frame_width", "frame_height", "pixels"),
         [
@@ -71,7 +72,7 @@ def test_videos_end_before_their_first_damaged_frame(spark, tmp_path, site, clip
     )
     assert_rows(
         unreadable.select("source_id", "frames_read"),
-        [("cut.png", 0), ("damaged.avi", 5), ("junk.mov", 0)],
+        [("cut.png", 0), ("damaged.avi", 5), ("cut_between_frames.avi", 4), ("junk.mov", 0)],
     )
     assert detect_boxes(rows, BrightRegionDetector).count() == sum(lengths.values())
 
