@@ -45,7 +45,9 @@ def _swept_area(boxes: DataFrame) -> DataFrame:
 
 def _scanned_area(boxes: DataFrame) -> DataFrame:
     """Merge the boxes' spans in each row of pixels, which spreads one frame over many tasks."""
-    rows = boxes.where(has_area()).withColumn("y", F.expr("explode(sequence(y_min, y_max - 1))"))
+    # Boxes are about to multiply, which Spark can't know when it sizes tasks.
+    dealt = boxes.where(has_area()).repartition(boxes.sparkSession.sparkContext.defaultParallelism)
+    rows = dealt.withColumn("y", F.expr("explode(sequence(y_min, y_max - 1))"))
     starts = rows.groupBy(*_FRAME, "y", F.expr("x_min AS first"))
     spans = merge_spans(starts.agg(F.expr("max(x_max) - 1 AS last")), [*_FRAME, "y"], 1, {})
     lengths = spans.selectExpr(*_FRAME, "last - first + 1 AS pixels")

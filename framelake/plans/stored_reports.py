@@ -25,6 +25,7 @@ _SUMS = {
     "ratio_count": "bigint",
 }
 _TYPES = {**_KEYS, **_SUMS, "peak": "bigint"}
+_CLUSTER_BY = ("tally", "source_id", "coalesce(frame_number, window_start_sec) DIV 4096")
 
 
 def _stacked(**tallies: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class StoredReports:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = VersionedTable(spark, location, _TYPES, ["tally", "source_id"])
+        self._table = VersionedTable(spark, location, _TYPES, _CLUSTER_BY)
 
     def add_load(self, name: str, detections: DataFrame) -> None:
         """Count ``detections`` into the reports, unless a load of that name already has been."""

@@ -41,7 +41,8 @@ def enrich_detector_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_staging_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each run's records as CSV, and total up what the files hold."""
     staging = scratch_folder(spark, "staging")
-    write_staging(enrich_detector_boxes(spark, data_dir), staging)
+    # Gathering each run first spares every task a small file for every run.
+    write_staging(enrich_detector_boxes(spark, data_dir).hint("rebalance", "run_id"), staging)
     runs = read_written_runs(spark, staging).groupBy(F.col("run_id").cast("bigint").alias("run_id"))
     return runs.agg(
         F.count("*").alias("total_rows"),

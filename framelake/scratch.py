@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelake.sources.storage import StoragePath
 
-_made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
-
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,6 +27,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(StoragePath(spark, _shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}")
 
 
+class _ScratchTable(StoragePath):
+    """A folder under a name of its own making: the only kind that this library ever deletes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "step"))
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path(), True)
+
+
+_made_in_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("made_in_scope", default=None)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back, in the session ``reader`` if given.
 
@@ -37,22 +48,22 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     and otherwise shuffles and splits hot keys, which it can't do directly above an aggregate.
     """
     spark = reader or rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    table = _ScratchTable(spark)
     made = _made_in_scope.get()
     if made is not None:
-        made.append(StoragePath(spark, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        made.append(table)
+    rows.write.parquet(str(table))
+    return spark.read.schema(rows.schema).parquet(str(table))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On exit, remove the tables that ``materialize`` wrote inside the block, and nothing else."""
-    made: list[StoragePath] = []
+    made: list[_ScratchTable] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            folder.remove()
+        for table in made:
+            table.remove()

@@ -193,10 +193,10 @@ class StagingDelivery:
     def draft(self, records: DataFrame) -> None:
         """Write ``records`` as UTF-8 CSV with a header, in separate files for each ``run_id``.
 
-        A run without records leaves no file, and a large run is split over several.
+        Each task writes its own files. A run without records leaves none.
         """
         attempt = uuid.uuid4().hex
-        rows = records.select("run_id", *RECORD_COLUMNS).hint("rebalance", "run_id")
+        rows = records.select("run_id", *RECORD_COLUMNS)
         writer = rows.write.partitionBy("run_id").options(**WRITTEN_CSV_OPTIONS)
         writer.csv(str(self._drafts / attempt))
         self._complete.create_text(attempt)

@@ -74,10 +74,6 @@ class StoragePath:
         if not self._fs.rename(self._hadoop_path(), target._hadoop_path()):
             raise OSError(f"could not move {self} to {target}")
 
-    def remove(self) -> None:
-        """Delete recursively. Meant only for scratch tables written by the running process."""
-        self._fs.delete(self._hadoop_path(), True)
-
     def _extended(self, suffix: str) -> StoragePath:
         other = copy.copy(self)
         other._text += suffix

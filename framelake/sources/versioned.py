@@ -38,8 +38,8 @@ class Version:
 class VersionedTable:
     """A table with the columns ``types`` under ``location``; empty until first written.
 
-    Rows that agree in ``cluster_by`` are written together, so that a replacement touches few
-    parts. Spark splits a cluster that is too large for one task.
+    Rows that agree in the SQL expressions ``cluster_by`` are written together, so that a
+    replacement touches few parts. Spark splits a cluster that is too large for one task.
     """
 
     def __init__(
@@ -52,7 +52,7 @@ class VersionedTable:
         self.spark = spark
         self.location = StoragePath(spark, location)
         self.types = dict(types)
-        self._cluster_by = cluster_by
+        self._cluster_by = [F.expr(expression) for expression in cluster_by]
         self._versions = self.location / "_versions"
 
     def version(self) -> Version:
@@ -128,7 +128,8 @@ class VersionedTable:
         return [part for part in parts if part not in touched] + self._write(survivors)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.types).hint("rebalance", *self._cluster_by)
+        keyed = rows.select(*self.types, F.hash(*self._cluster_by).alias("_cluster"))
+        return keyed.hint("rebalance", "_cluster")
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:

@@ -7,10 +7,13 @@ from framelake.operators.batches import with_window
 from framelake.schema import WAREHOUSE_TYPES
 from framelake.sources.versioned import VersionedTable
 
+# Five minutes of a video are stored together, so an endless recording spreads over many parts.
+BY_SOURCE_AND_TIME = ("source_type", "source_id", "window_10s DIV 30")
+
 
 def open_warehouse(spark: SparkSession, location: str) -> VersionedTable:
-    """The table of detection records, with each source's rows stored side by side."""
-    return VersionedTable(spark, location, WAREHOUSE_TYPES, ["source_type", "source_id"])
+    """The table of detection records."""
+    return VersionedTable(spark, location, WAREHOUSE_TYPES, BY_SOURCE_AND_TIME)
 
 
 def open_file_list(spark: SparkSession, location: str) -> VersionedTable:

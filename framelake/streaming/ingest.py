@@ -17,6 +17,7 @@ from framelake.operators.batches import with_window
 from framelake.operators.enrich import run_records
 from framelake.schema import RAW_BOX_KEY, RECORD_TYPES
 from framelake.sources.versioned import VersionedTable
+from framelake.sources.warehouse import BY_SOURCE_AND_TIME
 from framelake.streaming.job import Delivery, StreamJob
 
 
@@ -40,10 +41,10 @@ def distinct_detections(detections: DataFrame, location: str, checkpoint: str) -
     """Append each ``detection_id`` once, with all columns of the copy that got through."""
     identified = detections.where(has_class() & not_null("detection_id"))
     rows = first_arrivals(identified, ["detection_id"])
-    table = VersionedTable(detections.sparkSession, location, dict(rows.dtypes), ["source_id"])
+    table = VersionedTable(detections.sparkSession, location, dict(rows.dtypes), ["detection_id"])
 
     def apply(delivery: Delivery) -> None:
-        table.append(delivery.rows, delivery.progress)
+        table.copy_in(delivery.rows, delivery.progress)
 
     return StreamJob(rows, checkpoint, table, apply)
 
@@ -53,7 +54,7 @@ def boxes_to_warehouse(
 ) -> StreamJob:
     """Take raw boxes from live detectors straight to a table: enriched, validated, each once."""
     types = {"run_id": "bigint", **RECORD_TYPES, "window_10s": "bigint"}
-    table = VersionedTable(boxes.sparkSession, location, types, ["source_type", "source_id"])
+    table = VersionedTable(boxes.sparkSession, location, types, BY_SOURCE_AND_TIME)
     candidates = first_arrivals(boxes.where(is_loadable() & has_valid_confidence()), RAW_BOX_KEY)
 
     def apply(delivery: Delivery) -> None:

@@ -21,9 +21,18 @@ from framelake.streaming.job import Delivery, StreamJob
 _WINDOW = ["source_id", "window_start_sec"]
 
 
-def _upserting(totals: DataFrame, key: list[str], location: str, checkpoint: str) -> StreamJob:
+def _by_source_and_hour(seconds: str) -> list[str]:
+    return ["source_id", f"floor({seconds} / 3600)"]
+
+
+def _table_for(rows: DataFrame, location: str, cluster_by: list[str]) -> VersionedTable:
+    return VersionedTable(rows.sparkSession, location, dict(rows.dtypes), cluster_by)
+
+
+def _upserting(
+    totals: DataFrame, checkpoint: str, table: VersionedTable, key: list[str]
+) -> StreamJob:
     """Keep a table equal to a streaming aggregate by upserting the groups that change."""
-    table = VersionedTable(totals.sparkSession, location, dict(totals.dtypes), key[:1])
 
     def apply(delivery: Delivery) -> None:
         table.replace(delivery.rows, key, progress=delivery.progress)
@@ -40,7 +49,8 @@ def class_report(detections: DataFrame, location: str, checkpoint: str) -> Strea
         F.avg("bbox_area_ratio").alias("avg_area_ratio"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return _upserting(totals, ["class_name"], location, checkpoint)
+    table = _table_for(totals, location, ["class_name"])
+    return _upserting(totals, checkpoint, table, ["class_name"])
 
 
 def video_window_counts(detections: DataFrame, location: str, checkpoint: str) -> StreamJob:
@@ -49,7 +59,8 @@ def video_window_counts(detections: DataFrame, location: str, checkpoint: str) -
     totals = windows.agg(
         F.count("*").alias("object_count"), F.count_if(is_class(PERSON)).alias("person_count")
     )
-    return _upserting(totals, _WINDOW, location, checkpoint)
+    table = _table_for(totals, location, _by_source_and_hour("window_start_sec"))
+    return _upserting(totals, checkpoint, table, _WINDOW)
 
 
 def peak_persons(detections: DataFrame, location: str, checkpoint: str) -> StreamJob:
@@ -61,7 +72,7 @@ def peak_persons(detections: DataFrame, location: str, checkpoint: str) -> Strea
     persons = detections.where(is_class(PERSON) & not_null(*FRAME_KEY))
     counts = persons.groupBy(*FRAME_KEY).count()
     frames = counts.selectExpr("source_id", "count AS peak_count", "frame_number AS peak_frame")
-    table = VersionedTable(detections.sparkSession, location, dict(frames.dtypes), ["source_id"])
+    table = _table_for(frames, location, ["source_id"])
 
     def apply(delivery: Delivery) -> None:
         sources = delivery.rows.select("source_id").distinct()
@@ -89,7 +100,7 @@ def crowd_alerts(
     counted = frames.agg(F.theta_sketch_estimate(ids).alias("persons"))
     crowded = counted.where(F.col("persons") >= min_persons)
     alerts = crowded.selectExpr(*_WINDOW, f"window_start_sec + {WINDOW_SECONDS} AS window_end_sec")
-    table = VersionedTable(detections.sparkSession, location, dict(alerts.dtypes), ["source_id"])
+    table = _table_for(alerts, location, _by_source_and_hour("window_start_sec"))
 
     def apply(delivery: Delivery) -> None:
         unannounced = delivery.rows.distinct().join(table.read(), _WINDOW, "left_anti")
@@ -108,8 +119,7 @@ def presence_intervals(
     """
     rows = detections.where(is_timed_video() & is_class(class_name))
     sightings = rows.select("source_type", "source_id", "class_name", "timestamp_sec")
-    types = dict(seconds_present(sightings).dtypes)
-    table = VersionedTable(detections.sparkSession, location, types, ["source_id"])
+    table = _table_for(seconds_present(sightings), location, _by_source_and_hour("start_sec"))
 
     def apply(delivery: Delivery) -> None:
         second = F.floor("timestamp_sec")
@@ -118,7 +128,8 @@ def presence_intervals(
             (F.max(second) + MAX_GAP_SECONDS).alias("latest"),
         )
         in_reach = "floor(end_sec) >= earliest AND floor(start_sec) <= latest"
-        nearby = materialize(table.read().join(reach, "source_id").where(in_reach).select(*types))
+        stored = table.read().join(reach, "source_id")
+        nearby = materialize(stored.where(in_reach).select(*table.types))
         joined = join_intervals(nearby.unionByName(seconds_present(delivery.rows)))
         table.replace(joined, ["source_id", "start_sec"], nearby, delivery.progress)
 

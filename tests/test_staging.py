@@ -111,8 +111,8 @@ def test_written_runs_come_back_unchanged(spark, folder):
     write_staging(records.withColumn("run_id", F.lit(7)), str(folder))
     assert_rows(read_written_runs(spark, str(folder)), records.withColumn("run_id", F.lit("7")))
     assert_rows(clean(read_staging(spark, str(folder))).select(*RECORD_COLUMNS), records)
-    (file,) = folder.glob("*.csv")
-    assert file.read_text(encoding="utf-8").startswith(HEADER + "\n")
+    first_lines = {file.read_bytes().partition(b"\n")[0] for file in folder.glob("*.csv")}
+    assert first_lines == {HEADER.encode()}
 
 
 def test_an_empty_run_writes_nothing_and_no_run_overwrites_another(spark, folder):
