@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,15 @@ def _site(args: Arguments) -> Site:
 
 
 def _model(spark: SparkSession, args: Arguments) -> Model:
+    if args.decoder is None and find_spec("cv2") is None:
+        raise SystemExit("OpenCV isn't installed here; install it, or choose a --decoder")
     if args.weights:
         make_detector = partial(OnnxDetector.load, str(StoragePath(spark, args.weights)))
     else:
         make_detector = pkgutil.resolve_name(args.detector)
     reader = spark.read.schema("class_id bigint, class_name string")
     labels = reader.csv(args.labels, header=True, escape='"')
-    return Model(DECODERS[args.decoder](), make_detector, labels)
+    return Model(DECODERS[args.decoder or "opencv"](), make_detector, labels)
 
 
 def _emit(rows: DataFrame, args: Arguments, name: str) -> None:
@@ -178,7 +181,7 @@ def _add_model(parser: argparse.ArgumentParser) -> None:
     choice.add_argument("--weights", help="pretrained weights in the ONNX format")
     choice.add_argument("--detector", help="a detector factory, as module:name")
     parser.add_argument("--labels", required=True, help="CSV with class_id and class_name")
-    parser.add_argument("--decoder", choices=DECODERS, default="opencv")
+    parser.add_argument("--decoder", choices=DECODERS, help="default: opencv")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.schema import ddl
+from framelake.scratch import materialize
 from framelake.sources.storage import StoragePath
 
 SMALL_PART_BYTES = 8 << 20
 
 _PART_OF_FILE = r"([0-9a-f]{32}/part=\d+)/[^/]+$"
 
+Key = Sequence[str | Column]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -79,7 +82,7 @@ class VersionedTable:
     def replace(
         self,
         rows: DataFrame,
-        key: Sequence[str | Column],
+        key: Key,
         outdated: DataFrame | None = None,
         progress: Mapping[str, int] | None = None,
     ) -> DataFrame:
@@ -91,9 +94,8 @@ class VersionedTable:
         base = self.version()
         added = self._write(self._clustered(rows))
         written = self._read(added)
-        row_key = F.struct(*key).alias("_key")
-        keys = (written if outdated is None else outdated).select(row_key).distinct()
-        self._commit(base, self._without(base.parts, row_key, keys) + added, progress)
+        kept = self._without(base.parts, key, written if outdated is None else outdated)
+        self._commit(base, kept + added, progress)
         return written
 
     def compact(self, small_bytes: int = SMALL_PART_BYTES) -> None:
@@ -114,10 +116,12 @@ class VersionedTable:
         parts = (part for write in writes for part in self._parts_of(write))
         return [f"{self.location}/{part}" for part in parts if part not in live]
 
-    def _without(self, parts: list[str], row_key: Column, keys: DataFrame) -> list[str]:
-        """Parts that hold the rows of ``parts`` except those with one of the ``keys``."""
+    def _without(self, parts: list[str], key: Key, outdated: DataFrame) -> list[str]:
+        """Parts that hold the rows of ``parts`` except those that share a key with ``outdated``."""
         if not parts:
             return parts
+        row_key = F.struct(*key).alias("_key")
+        keys = materialize(outdated.select(row_key).distinct())
         located = self._read(parts).select(row_key, F.col("_metadata.file_path").alias("_file"))
         files = located.join(keys, "_key", "left_semi").select("_file").distinct()
         hits = files.select(F.regexp_extract("_file", _PART_OF_FILE, 1)).collect()

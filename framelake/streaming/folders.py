@@ -67,6 +67,7 @@ def load_arriving_files(
 ) -> StreamJob:
     """Load staging files as they land. The job's table lists the refused files.
 
+    A refused file is seen once; after a repair, a batch load with the same checkpoint takes it.
     ``after_load`` runs after each delivery, for instance to bring the catalog up to date.
     """
 

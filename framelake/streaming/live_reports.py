@@ -128,7 +128,7 @@ def presence_intervals(
             (F.max(second) + MAX_GAP_SECONDS).alias("latest"),
         )
         in_reach = "floor(end_sec) >= earliest AND floor(start_sec) <= latest"
-        stored = table.read().join(reach, "source_id")
+        stored = table.read().join(materialize(reach), "source_id")
         nearby = materialize(stored.where(in_reach).select(*table.types))
         joined = join_intervals(nearby.unionByName(seconds_present(delivery.rows)))
         table.replace(joined, ["source_id", "start_sec"], nearby, delivery.progress)

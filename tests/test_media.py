@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from framelake.operators.frames import box_colors, detect_boxes
@@ -9,7 +10,7 @@ from framelake.plans.detect import Model, detect_to_staging
 from framelake.plans.end_to_end import Site, load_and_report, media_to_reports
 from framelake.queries.detection import box_mean_colors, detect_frame_boxes
 from framelake.schema import RAW_CORNERS
-from framelake.sources.media import decode_frames, scan_media
+from framelake.sources.media import decode_frames, map_frames, scan_media
 from framelake.sources.staging import read_written_runs
 from framelake.vision.detectors import Box, BrightRegionDetector
 from framelake.vision.lossless import LosslessDecoder
@@ -112,6 +113,20 @@ def test_a_failing_detector_fails_the_run_instead_of_losing_files(spark, tmp_pat
         detect_to_staging(spark, site.images, site.videos, site.staging, model)
 
 
+def test_one_long_video_is_scored_by_several_tasks(spark, tmp_path, site):
+    write_file(tmp_path / "raw/videos/endless.avi", avi([image(picture())] * 200))
+    frames = map_frames(
+        scan_media(spark, site.images, site.videos),
+        LosslessDecoder(),
+        lambda: lambda pixels: {"task": TaskContext.get().partitionId()},
+        "task int",
+        clip_frames=10,
+    )
+    shares = [row["count"] for row in frames.rows.groupBy("task").count().collect()]
+    assert sum(shares) == 200
+    assert len(shares) == min(spark.sparkContext.defaultParallelism, 20)
+
+
 def test_media_flows_through_to_the_reports(spark, tmp_path, site, model):
     write_file(tmp_path / "raw/videos/v.avi", avi([image(picture(PERSON, CAR))] * 45))
     write_file(tmp_path / "raw/images/a.png", image(picture(PERSON)))
