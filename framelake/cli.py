@@ -25,6 +25,7 @@ from framelake.sources.storage import StoragePath
 from framelake.sources.warehouse import open_warehouse
 from framelake.streaming.folders import detect_new_media, load_arriving_files
 from framelake.streaming.job import StreamJob
+from framelake.vision.detectors import DetectorFactory
 from framelake.vision.lossless import LosslessDecoder
 from framelake.vision.onnx_detector import OnnxDetector
 from framelake.vision.opencv import OpenCvDecoder
@@ -50,6 +51,14 @@ def _site(args: Arguments) -> Site:
     return dataclasses.replace(Site.under(args.root), **overrides)
 
 
+def _labels(spark: SparkSession, args: Arguments, make_detector: DetectorFactory) -> DataFrame:
+    schema = "class_id bigint, class_name string"
+    if args.labels:
+        return spark.read.csv(args.labels, schema, header=True, escape='"')
+    names = make_detector().class_names() if args.weights else {}
+    return spark.createDataFrame(list(names.items()), schema)
+
+
 def _model(spark: SparkSession, args: Arguments) -> Model:
     if args.decoder is None and find_spec("cv2") is None:
         raise SystemExit("OpenCV isn't installed here; install it, or choose a --decoder")
@@ -57,8 +66,7 @@ def _model(spark: SparkSession, args: Arguments) -> Model:
         make_detector = partial(OnnxDetector.load, str(StoragePath(spark, args.weights)))
     else:
         make_detector = pkgutil.resolve_name(args.detector)
-    reader = spark.read.schema("class_id bigint, class_name string")
-    labels = reader.csv(args.labels, header=True, escape='"')
+    labels = materialize(_labels(spark, args, make_detector))
     return Model(DECODERS[args.decoder or "opencv"](), make_detector, labels)
 
 
@@ -180,7 +188,7 @@ def _add_model(parser: argparse.ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--weights", help="pretrained weights in the ONNX format")
     choice.add_argument("--detector", help="a detector factory, as module:name")
-    parser.add_argument("--labels", required=True, help="CSV with class_id and class_name")
+    parser.add_argument("--labels", help="CSV of class_id, class_name; default: from the weights")
     parser.add_argument("--decoder", choices=DECODERS, help="default: opencv")
 
 

@@ -1,9 +1,9 @@
 """A forecast of each video's next window from the two before it."""
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.timing import WINDOW_SECONDS
@@ -36,21 +36,28 @@ def _lagged_counts(counts: DataFrame) -> DataFrame:
 
 
 def _fit(lagged: DataFrame) -> list[float | None]:
-    """Least squares from sums. All-zero examples add only to the count, so they need no rows."""
-    is_example = "window BETWEEN first_window + 2 AND last_window"
-    factors = {"one": "1", **{name: f"decimal_{name}" for name in _LAGS}}
-    exact = lagged.withColumns({factors[name]: F.col(name).cast("decimal(18)") for name in _LAGS})
-    sums = {
-        (a, b): f"sum(IF({is_example}, {factors[a]} * {factors[b]}, 0))"
-        for a, b in combinations_with_replacement(factors, 2)
-    }
-    sums["one", "one"] = "sum(IF(window = last_window, last_window - first_window - 1, 0))"
-    moments = {}
-    for (a, b), total in zip(sums, exact.selectExpr(*sums.values()).first()):
-        moments[a, b] = moments[b, a] = int(total or 0)
-    inputs = ("one", "last", "previous")
-    matrix = [[moments[a, b] for b in inputs] for a in inputs]
-    return _solve(matrix, [moments[a, "now"] for a in inputs])
+    """Least squares through the normal equations, whose sums take one aggregation.
+
+    Examples that are all zero have no row. They add nothing to any sum but the number of examples,
+    which follows from each video's length.
+    """
+    is_example = F.expr("window BETWEEN first_window + 2 AND last_window")
+
+    def total(*factors: str) -> Column:
+        product = math.prod(F.col(name).cast("decimal(18)") for name in factors)
+        return F.sum(F.when(is_example, product))
+
+    examples = F.expr("sum(IF(window = last_window, last_window - first_window - 1, 0))")
+    equations = [
+        (examples, total("last"), total("previous"), total("now")),
+        *(
+            (total(lag), total(lag, "last"), total(lag, "previous"), total(lag, "now"))
+            for lag in ("last", "previous")
+        ),
+    ]
+    sums = lagged.agg(*(F.array(*equation) for equation in equations)).first()
+    rows = [[int(value or 0) for value in equation] for equation in sums]
+    return _solve([row[:3] for row in rows], [row[3] for row in rows])
 
 
 def forecast_activity(detections: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ checked AS (
     END AS defect
     FROM {{_typed_cells}} t JOIN cells c USING (file_path, record_number)
 )
-SELECT * EXCLUDE (defect), coalesce(defect, if(record_number > first_valid, 'duplicate', NULL)) AS reason
+SELECT * EXCLUDE (defect),
+    coalesce(defect, if(record_number > first_valid, 'duplicate', NULL)) AS reason
 FROM (
     SELECT *, min(record_number) FILTER (defect IS NULL)
         OVER (PARTITION BY file_path, detection_id) AS first_valid

@@ -1,6 +1,7 @@
 """Loading, correcting and auditing the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framelake.operators import audits, duplicates
 from framelake.plans import maintain
@@ -50,8 +51,11 @@ def upsert_rescored_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged rows into the de-duplicated warehouse; every record with its outcome."""
     warehouse = _working_copy(duplicates.earliest_copies(read_detections(spark, data_dir)))
     outcomes = maintain.upsert_rescored(_staged(spark, data_dir), warehouse)
-    records = warehouse.read().join(outcomes, "detection_id", "left")
-    return records.select(*RECORD_COLUMNS, "outcome").fillna({"outcome": "kept"})
+    # Only rows that came from a staging file have an outcome to look up.
+    records = warehouse.read()
+    changed = records.where("file_path IS NOT NULL").join(outcomes, "detection_id")
+    kept = records.where("file_path IS NULL").withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(changed).select(*RECORD_COLUMNS, "outcome")
 
 
 def republish_video_windows(spark: SparkSession, data_dir: str) -> DataFrame:

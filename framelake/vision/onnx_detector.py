@@ -5,6 +5,7 @@ It fits the usual export of single-stage detectors. The input is one RGB image o
 centre x, centre y, width and height in input pixels, then one score per class.
 """
 
+import ast
 from typing import Any
 
 import numpy as np
@@ -68,6 +69,10 @@ class OnnxDetector:
             session = onnxruntime.InferenceSession(weights.read(), options, providers)
         return cls(session, **thresholds)
 
+    def class_names(self) -> dict[int, str]:
+        """The labels that the exporter stored in the metadata entry ``names``, if any."""
+        return ast.literal_eval(self.session.get_modelmeta().custom_metadata_map.get("names", "{}"))
+
     def __call__(self, pixels: np.ndarray) -> list[Box]:
         frame_size = np.array(pixels.shape[:2])
         scale = (self._input_size / frame_size).min()

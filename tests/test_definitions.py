@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns what DuckDB computes from it."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,9 +61,21 @@ def tables(request, data_dir, tmp_path_factory) -> str:
     return _copy_tables(data_dir, tmp_path_factory.mktemp("tables"), change)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """Runs the selected queries side by side, since a small query leaves most cores idle."""
+
+    def compare(name: str):
+        assert_matches_sql(named_queries()[name](spark, tables), definition(name), tables)
+
+    selected = " ".join(item.name for item in request.session.items)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in defined_queries() if name in selected}
+
+
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, tables, name):
-    assert_matches_sql(named_queries()[name](spark, tables), definition(name), tables)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(named_queries()) - set(defined_queries())))
