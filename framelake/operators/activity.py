@@ -112,5 +112,5 @@ def unusual_windows(
         .agg(F.percentile(F.abs(distance), 0.5, weight).alias("median_deviation"))
         .where("median_deviation > 0")
     )
-    judged = windows.join(materialize(norms), "source_id")
-    return judged.where(distance > deviations * F.col("median_deviation"))
+    compared = windows.join(materialize(norms), "source_id")
+    return compared.where(distance > deviations * F.col("median_deviation"))

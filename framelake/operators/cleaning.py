@@ -81,15 +81,15 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
 
     A duplicate also names the record that was kept in its place.
     """
-    judged = with_defect(staged.withColumn("cells", F.struct(*RECORD_COLUMNS)))
+    checked = with_defect(staged.withColumn("cells", F.struct(*RECORD_COLUMNS)))
     valid_number = F.when(F.col("defect").isNull(), F.col("record_number"))
     repeated_ids = (
-        judged.groupBy(*_ID_IN_FILE)
+        checked.groupBy(*_ID_IN_FILE)
         .agg(F.min(valid_number).alias("first_valid"), F.count(valid_number).alias("copies"))
         .where(F.col("copies") > 1)
     )
     is_duplicate = valid_number > F.col("first_valid")
-    reasons = judged.join(materialize(repeated_ids), _ID_IN_FILE, "left").select(
+    reasons = checked.join(materialize(repeated_ids), _ID_IN_FILE, "left").select(
         "file_path",
         "record_number",
         "detection_id",

@@ -31,7 +31,7 @@ def required_names() -> Column:
 
 
 def with_header_verdict(files: DataFrame) -> DataFrame:
-    """Judge each file's ``header``: ``accepted``, ``missing_columns`` and ``extra_count``."""
+    """Check each file's ``header``: ``accepted``, ``missing_columns`` and ``extra_count``."""
     required = required_names()
     missing = F.array_except(required, "header")
     extras = F.filter("header", lambda name: ~F.array_contains(required, name))

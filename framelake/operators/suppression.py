@@ -34,12 +34,12 @@ def _conflicts(boxes: DataFrame, max_iou: Fraction) -> DataFrame:
 
 
 def _verdict(conflicts: Iterable[dict], kept_in_block: dict[int, bool | None]) -> dict:
-    """Judge a box by whether its rivals, strongest first, are kept. None means not known yet."""
+    """Decide on a box from whether its rivals, strongest first, are kept. None is "not known"."""
     certain = True
     for conflict in conflicts:
         rival, rival_kept = conflict["rival"], conflict["rival_kept"]
         if rival_kept is None and conflict["rival_block"] == conflict["block"]:
-            # Boxes are judged strongest first, so one without a verdict has no rival of its own.
+            # Boxes are taken strongest first, so one without a verdict has no rival of its own.
             rival_kept = kept_in_block.get(rival, True)
         if rival_kept:
             return {"kept": False, "suppressed_by": rival, "final": certain}
@@ -47,7 +47,7 @@ def _verdict(conflicts: Iterable[dict], kept_in_block: dict[int, bool | None]) -
     return {"kept": True if certain else None, "final": certain}
 
 
-def _judge_blocks(conflicts: Iterator[dict]) -> Iterator[dict]:
+def _decide_blocks(conflicts: Iterator[dict]) -> Iterator[dict]:
     for (frame, _), in_block in groupby(conflicts, itemgetter("frame", "block")):
         kept = {}
         for box, its_conflicts in groupby(in_block, itemgetter("box")):
@@ -57,7 +57,7 @@ def _judge_blocks(conflicts: Iterator[dict]) -> Iterator[dict]:
 
 
 def _final_verdicts(conflicts: DataFrame, block_boxes: int) -> Iterator[DataFrame]:
-    """Judge boxes in blocks, and pass verdicts between the blocks of a frame until all are final.
+    """Decide block by block, and pass verdicts between the blocks of a frame until all are final.
 
     An ordinary frame is one block and takes one pass.
     """
@@ -73,16 +73,18 @@ def _final_verdicts(conflicts: DataFrame, block_boxes: int) -> Iterator[DataFram
     )
     while True:
         in_order = waiting.repartition("frame", "block").sortWithinPartitions(*order)
-        verdicts = materialize(flat_map_rows(in_order, _judge_blocks, schema))
+        verdicts = materialize(flat_map_rows(in_order, _decide_blocks, schema))
         yield verdicts.where("final")
         undecided = verdicts.where("NOT final")
         if undecided.isEmpty():
             return
-        news = verdicts.selectExpr("frame", "box AS rival", "kept", "true AS judged")
+        news = verdicts.selectExpr("frame", "box AS rival", "kept", "true AS contested")
         still_open = waiting.join(undecided, ["frame", "box"], "left_semi")
         informed = still_open.join(news, ["frame", "rival"], "left")
-        rival_kept = F.expr("coalesce(rival_kept, IF(judged, kept, true))")
-        waiting = materialize(informed.withColumn("rival_kept", rival_kept).drop("kept", "judged"))
+        rival_kept = F.expr("coalesce(rival_kept, IF(contested, kept, true))")
+        waiting = materialize(
+            informed.withColumn("rival_kept", rival_kept).drop("kept", "contested")
+        )
 
 
 def suppress_overlaps(

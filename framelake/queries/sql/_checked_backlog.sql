@@ -1,2 +1,2 @@
 WITH staged AS (FROM staged_rows)
-FROM {{_judged_rows}}
+FROM {{_checked_rows}}

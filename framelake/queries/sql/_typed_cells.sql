@@ -1,33 +1,28 @@
 -- The text cells of the enclosing query's `cells`, with numbers typed.
+WITH numerals AS (
+    SELECT c AS cell, regexp_extract(
+        COLUMNS(* EXCLUDE (record_number)), '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$'
+    )
+    FROM cells c
+),
+typed AS (
+    SELECT
+        cell.file_path, cell.record_number, cell.source_type, cell.source_id, cell.class_name,
+        cell.position_region, cell.dominant_color_name, cell.ingestion_date, cell.detection_id,
+        try(trunc(class_id::DECIMAL(38, 18))::BIGINT) AS class_id,
+        try(trunc(COLUMNS([
+            'frame_number', 'x_min', 'y_min', 'x_max', 'y_max', 'width', 'height', 'area_pixels',
+            'frame_width', 'frame_height', 'dom_r', 'dom_g', 'dom_b'
+        ])::DOUBLE)::INT),
+        nullif(nullif(try_cast(COLUMNS([
+            'confidence', 'bbox_area_ratio', 'center_x', 'center_y', 'center_x_norm',
+            'center_y_norm', 'timestamp_sec'
+        ]) AS DOUBLE), 'inf'), '-inf')
+    FROM numerals
+)
 SELECT
-    file_path,
-    record_number,
-    source_type,
-    source_id,
-    if(regexp_full_match(frame_number, number), try(trunc(frame_number::DOUBLE)::INT), NULL) AS frame_number,
-    if(regexp_full_match(class_id, number), try(trunc(class_id::DECIMAL(38, 18))::BIGINT), NULL) AS class_id,
-    class_name,
-    if(regexp_full_match(confidence, number) AND isfinite(try(confidence::DOUBLE)), try(confidence::DOUBLE), NULL) AS confidence,
-    if(regexp_full_match(x_min, number), try(trunc(x_min::DOUBLE)::INT), NULL) AS x_min,
-    if(regexp_full_match(y_min, number), try(trunc(y_min::DOUBLE)::INT), NULL) AS y_min,
-    if(regexp_full_match(x_max, number), try(trunc(x_max::DOUBLE)::INT), NULL) AS x_max,
-    if(regexp_full_match(y_max, number), try(trunc(y_max::DOUBLE)::INT), NULL) AS y_max,
-    if(regexp_full_match(width, number), try(trunc(width::DOUBLE)::INT), NULL) AS width,
-    if(regexp_full_match(height, number), try(trunc(height::DOUBLE)::INT), NULL) AS height,
-    if(regexp_full_match(area_pixels, number), try(trunc(area_pixels::DOUBLE)::INT), NULL) AS area_pixels,
-    if(regexp_full_match(frame_width, number), try(trunc(frame_width::DOUBLE)::INT), NULL) AS frame_width,
-    if(regexp_full_match(frame_height, number), try(trunc(frame_height::DOUBLE)::INT), NULL) AS frame_height,
-    if(regexp_full_match(bbox_area_ratio, number) AND isfinite(try(bbox_area_ratio::DOUBLE)), try(bbox_area_ratio::DOUBLE), NULL) AS bbox_area_ratio,
-    if(regexp_full_match(center_x, number) AND isfinite(try(center_x::DOUBLE)), try(center_x::DOUBLE), NULL) AS center_x,
-    if(regexp_full_match(center_y, number) AND isfinite(try(center_y::DOUBLE)), try(center_y::DOUBLE), NULL) AS center_y,
-    if(regexp_full_match(center_x_norm, number) AND isfinite(try(center_x_norm::DOUBLE)), try(center_x_norm::DOUBLE), NULL) AS center_x_norm,
-    if(regexp_full_match(center_y_norm, number) AND isfinite(try(center_y_norm::DOUBLE)), try(center_y_norm::DOUBLE), NULL) AS center_y_norm,
-    position_region,
-    dominant_color_name,
-    if(regexp_full_match(dom_r, number), try(trunc(dom_r::DOUBLE)::INT), NULL) AS dom_r,
-    if(regexp_full_match(dom_g, number), try(trunc(dom_g::DOUBLE)::INT), NULL) AS dom_g,
-    if(regexp_full_match(dom_b, number), try(trunc(dom_b::DOUBLE)::INT), NULL) AS dom_b,
-    if(regexp_full_match(timestamp_sec, number) AND isfinite(try(timestamp_sec::DOUBLE)), try(timestamp_sec::DOUBLE), NULL) AS timestamp_sec,
-    ingestion_date,
-    detection_id
-FROM (SELECT *, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *' AS number FROM cells)
+    file_path, record_number, source_type, source_id, frame_number, class_id, class_name,
+    confidence, x_min, y_min, x_max, y_max, width, height, area_pixels, frame_width, frame_height,
+    bbox_area_ratio, center_x, center_y, center_x_norm, center_y_norm, position_region,
+    dominant_color_name, dom_r, dom_g, dom_b, timestamp_sec, ingestion_date, detection_id
+FROM typed

@@ -1,5 +1,6 @@
 SELECT class_id, d.class_name, coalesce(l.class_name, 'class_' || class_id) AS expected_name,
-    l.class_name IS NOT NULL AS listed, if(d.class_name = expected_name, 'ok', 'mismatch') AS status,
+    l.class_name IS NOT NULL AS listed,
+    if(d.class_name = expected_name, 'ok', 'mismatch') AS status,
     row_count
 FROM (SELECT class_id, class_name, count(*) AS row_count FROM detections GROUP BY ALL) d
 LEFT JOIN class_labels l USING (class_id)

@@ -20,6 +20,7 @@ verdicts AS (
 SELECT column_name, count(wrong) AS checked_rows, count(wrong) - count(wrong[place]) AS null_rows,
     count(*) FILTER (wrong[place]) AS wrong_rows
 FROM unnest(['width', 'height', 'area_pixels', 'bbox_area_ratio', 'center_x', 'center_y',
-    'center_x_norm', 'center_y_norm', 'position_region']) WITH ORDINALITY AS audited(column_name, place)
+    'center_x_norm', 'center_y_norm', 'position_region']) WITH ORDINALITY
+        AS audited(column_name, place)
 LEFT JOIN (SELECT wrong, generate_subscripts(wrong, 1) AS place FROM verdicts) USING (place)
 GROUP BY column_name

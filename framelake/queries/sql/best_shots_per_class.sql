@@ -1,5 +1,6 @@
 SELECT class_name,
-    row_number() OVER (PARTITION BY class_name ORDER BY confidence DESC, source_id)::INT AS shot_rank,
+    row_number() OVER (PARTITION BY class_name ORDER BY confidence DESC, source_id)::INT
+        AS shot_rank,
     source_id, frame_number, confidence
 FROM (
     SELECT DISTINCT ON (class_name, source_id) *

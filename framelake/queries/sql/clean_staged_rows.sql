@@ -1 +1 @@
-SELECT * EXCLUDE (first_valid, reason) FROM {{_judged_backlog}} WHERE reason IS NULL
+SELECT * EXCLUDE (first_valid, reason) FROM {{_checked_backlog}} WHERE reason IS NULL

@@ -4,7 +4,8 @@ WITH boxes AS (
         least(greatest(x_min, 0), frame_width) AS x1, least(greatest(x_max, 0), frame_width) AS x2,
         least(greatest(y_min, 0), frame_height) AS y1, least(greatest(y_max, 0), frame_height) AS y2
     FROM detections
-    WHERE source_id IS NOT NULL AND frame_number IS NOT NULL AND frame_width > 0 AND frame_height > 0
+    WHERE source_id IS NOT NULL AND frame_number IS NOT NULL AND frame_width > 0
+        AND frame_height > 0
         AND x_max > x_min AND y_max > y_min
 ),
 across AS (
@@ -22,5 +23,6 @@ pieces AS (
     UNION ALL
     SELECT frame, NULL, NULL, 0 FROM boxes
 )
-SELECT frame.*, covered_pixels, covered_pixels / frame.frame_width / frame.frame_height AS covered_share
+SELECT frame.*, covered_pixels,
+    covered_pixels / frame.frame_width / frame.frame_height AS covered_share
 FROM (SELECT frame, sum(pixels)::BIGINT AS covered_pixels FROM pieces GROUP BY frame)

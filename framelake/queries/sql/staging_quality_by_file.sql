@@ -10,5 +10,5 @@ SELECT
     count(*) FILTER (reason IS NULL AND source_type = 'image') AS image_rows,
     count(*) FILTER (reason IS NULL AND source_type = 'video') AS video_rows,
     (image_rows + video_rows) / rows_read AS loadable_share
-FROM {{_judged_backlog}}
+FROM {{_checked_backlog}}
 GROUP BY file_path

@@ -1,6 +1,7 @@
 SELECT *, median(abs(object_count - median_count)) OVER (PARTITION BY source_id) AS median_deviation
 FROM (
-    SELECT * EXCLUDE (person_count), median(object_count) OVER (PARTITION BY source_id) AS median_count
+    SELECT * EXCLUDE (person_count),
+        median(object_count) OVER (PARTITION BY source_id) AS median_count
     FROM {{_distinct_window_counts}}
     QUALIFY count(*) OVER (PARTITION BY source_id) >= 5
 )

@@ -1,7 +1,10 @@
-WITH counts AS (SELECT source_id, window_start_sec, count(*) AS objects FROM {{_timed_video_rows}} GROUP BY ALL),
+WITH counts AS (
+    SELECT source_id, window_start_sec, count(*) AS objects FROM {{_timed_video_rows}} GROUP BY ALL
+),
 timeline AS (
     SELECT source_id,
-        unnest(generate_series(min(window_start_sec), max(window_start_sec), 10)) AS window_start_sec
+        unnest(generate_series(min(window_start_sec), max(window_start_sec), 10))
+            AS window_start_sec
     FROM counts
     GROUP BY source_id
 )

@@ -10,6 +10,7 @@ shares AS (
     FROM counts
     WHERE week_start IS NOT NULL
 )
-SELECT s.*, if(s.week_start - 7 IN (SELECT week_start FROM shares), coalesce(p.class_share, 0), NULL)
+SELECT s.*, if(s.week_start - 7 IN (SELECT week_start FROM shares), coalesce(p.class_share, 0),
+    NULL)
     AS previous_share
 FROM shares s LEFT JOIN shares p ON p.class_name = s.class_name AND p.week_start = s.week_start - 7

@@ -56,7 +56,7 @@ def _header_lines(files: Iterator[dict]) -> Iterator[dict]:
 
 
 def inspect_headers(files: DataFrame) -> DataFrame:
-    """Read just the header line of each listed file and judge it. The result is a fixed set."""
+    """Read just the header line of each listed file and check it. The result is a fixed set."""
     schema = f"{FILE_SCHEMA}, line string, body_start bigint"
     # By hash, a file stays in its task even if a retry lists a folder that has changed meanwhile.
     dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
