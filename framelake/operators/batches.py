@@ -12,10 +12,10 @@ def with_window(records: DataFrame) -> DataFrame:
     return records.withColumn("window_10s", F.when(is_video(), window_index()))
 
 
-def batch_key() -> list[Column]:
+def batch_key() -> list[str | Column]:
     """What tells batches apart. The whole ``source_id`` counts, so a.mp4 isn't a.avi."""
     video = F.when(is_video(), F.col("source_id")).alias("source_id")
-    return [F.col("file_path"), F.col("source_type"), video, F.col("window_10s")]
+    return ["file_path", "source_type", video, "window_10s"]
 
 
 def batch_manifest(rows: DataFrame) -> DataFrame:

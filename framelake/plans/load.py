@@ -78,6 +78,7 @@ class Loader:
         files = inspected.where("accepted").select("file_path")
         resumed = self._begun.read().join(files, "file_path", "left_semi")
         self._begun.append(files)
+        self._begun.compact_when_due()
         rows = loadable_rows(read_records(inspected))
         if self._new_ids_only:
             rows = unseen_records(rows, self.warehouse.read().join(files, "file_path", "left_anti"))
@@ -88,6 +89,7 @@ class Loader:
     def record(self, inspected: DataFrame) -> None:
         """List the accepted files as loaded, also those that cleaned to nothing."""
         self.loaded.append(inspected.where("accepted"))
+        self.loaded.compact_when_due()
 
     def load(self, inspected: DataFrame) -> DataFrame:
         """Publish and record files; return each one's ``status``, ``rows_loaded`` and ``cause``."""

@@ -19,6 +19,7 @@ from framelake.scratch import materialize
 from framelake.sources.storage import StoragePath
 
 SMALL_PART_BYTES = 8 << 20
+VERSIONS_PER_COMPACTION = 32
 
 _PART_OF_FILE = r"([0-9a-f]{32}/part=\d+)/[^/]+$"
 
@@ -38,6 +39,19 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
 
 
+def _in_range_of(keys: DataFrame, names: list[str]) -> Column:
+    """A condition that all rows with one of the ``keys`` meet, simple enough for Parquet to use.
+
+    New files and windows mostly sort after the stored ones, so their statistics rule out most
+    parts without a row being read.
+    """
+    extremes = (F.expr(f"struct(min(_key.{name}), max(_key.{name}))") for name in names)
+    condition = F.lit(True)
+    for name, (low, high) in zip(names, keys.select(*extremes).first() or ()):
+        condition &= F.col(name).between(low, high) | F.col(name).isNull()
+    return condition
+
+
 class VersionedTable:
     """A table with the columns ``types`` under ``location``; empty until first written.
 
@@ -106,6 +120,11 @@ class VersionedTable:
             merged = self._write(self._clustered(self._read(small)))
             self._commit(base, sorted(set(base.parts) - set(small)) + merged, None)
 
+    def compact_when_due(self) -> None:
+        """For writers that commit often: call after each commit to compact now and then."""
+        if self.version().number % VERSIONS_PER_COMPACTION == 0:
+            self.compact()
+
     def unused_parts(self) -> list[str]:
         """Folders that the current version doesn't read, for the operator's retention job.
 
@@ -122,7 +141,9 @@ class VersionedTable:
             return parts
         row_key = F.struct(*key).alias("_key")
         keys = materialize(outdated.select(row_key).distinct())
-        located = self._read(parts).select(row_key, F.col("_metadata.file_path").alias("_file"))
+        in_range = _in_range_of(keys, [name for name in key if isinstance(name, str)])
+        candidates = self._read(parts).where(in_range)
+        located = candidates.select(row_key, F.col("_metadata.file_path").alias("_file"))
         files = located.join(keys, "_key", "left_semi").select("_file").distinct()
         hits = files.select(F.regexp_extract("_file", _PART_OF_FILE, 1)).collect()
         touched = {part for (part,) in hits}

@@ -81,3 +81,4 @@ class StreamJob:
             rows = materialize(batch, reader=spark)
             if self.table.version().progress.get(stream_id, -1) < number:
                 self.apply(Delivery(rows, stream_id, number))
+                self.table.compact_when_due()

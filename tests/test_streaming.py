@@ -107,6 +107,13 @@ def test_ids_stay_suppressed_after_a_restart(feed):
     assert_rows(table.select("detection_id", "confidence"), [("a", 0.1), ("b", 0.2)])
 
 
+def test_a_long_running_stream_compacts_its_table(feed, monkeypatch):
+    monkeypatch.setattr("framelake.sources.versioned.VERSIONS_PER_COMPACTION", 2)
+    feed(ingest.distinct_detections, [record(detection_id="a")])
+    table = feed(ingest.distinct_detections, [record(detection_id="b")])
+    assert (table.count(), len(table.inputFiles())) == (2, 1)
+
+
 def test_live_boxes_are_validated_and_loaded_once_per_run(spark, feed):
     job = partial(
         ingest.boxes_to_warehouse, runs=builders.runs(spark), labels=builders.labels(spark)
