@@ -5,12 +5,12 @@ three steps, each a join that is local in time and space:
 
 1. Link boxes in nearby frames into *tracklets*, but only where the match is unambiguous.
 2. Bridge the end of a tracklet to the start of a later one that fits its motion, colour and size.
-3. Give boxes that were too tangled to link to the object whose bridge passes over them.
+3. Give each box that was too tangled to link to the object that is, or should be, in its place.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framelake.functions.geometry import extent, midpoint
@@ -150,32 +150,42 @@ def _bridges(ends: DataFrame, rules: TrackingRules) -> DataFrame:
     return _mutual_best(plausible.select(F.expr("a.tracklet low"), F.expr("b.tracklet high"), cost))
 
 
-def _adoptions(
-    bridges: DataFrame, ends: DataFrame, tangled: DataFrame, rules: TrackingRules
-) -> DataFrame:
-    """Pair a bridged tracklet (``low``) with the tangled boxes (``high``) on its straight path."""
+def _unseen_boxes(bridges: DataFrame, ends: DataFrame) -> DataFrame:
+    """A box for each frame on the straight path of a bridge, named after the tracklet before it."""
     before = ends.where("is_last").selectExpr("tracklet AS low", "struct(*) AS a")
     after = ends.where("NOT is_last").selectExpr("tracklet AS high", "struct(*) AS b")
     spans = bridges.join(before, "low").join(after, "high")
     gaps = spans.where("b.frame_number - a.frame_number > 1")
     frames = F.expr("explode(sequence(a.frame_number + 1, b.frame_number - 1))")
     share = "(frame_number - a.frame_number) / (b.frame_number - a.frame_number)"
-    expected = gaps.withColumn("frame_number", frames).selectExpr(
+    return gaps.withColumn("frame_number", frames).selectExpr(
         "low AS box_id",
         "frame_number",
         *(f"a.{name}" for name in (*TIMELINE, *CHANNELS)),
         *(f"int(a.{name} + (double(b.{name}) - a.{name}) * {share}) {name}" for name in CORNERS),
     )
-    pairs = overlapping_pairs(expected, tangled, [*TIMELINE, "frame_number"])
-    offers = _look_alikes(pairs, rules, F.col("frame_number"))
-    one_per_frame = first_per_group(offers, ["low", "frame_number"], ["cost", "high"])
-    return first_per_group(one_per_frame, ["high"], ["cost", "low"]).select("low", "high")
+
+
+def _adoptions(boxes: DataFrame, unseen: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Give tangled boxes (``high``) to tracklets (``low``), marking the double detections."""
+    seen = boxes.where("NOT is_tangled").withColumn("box_id", F.col("tracklet"))
+    places = unseen.withColumn("is_seen", F.lit(False)).union(
+        seen.select(*unseen.columns, F.lit(True))
+    )
+    pairs = overlapping_pairs(places, boxes.where("is_tangled"), [*TIMELINE, "frame_number"])
+    offers = _look_alikes(pairs, rules, F.col("frame_number"), F.col("a.is_seen"))
+    taken = first_per_group(offers, ["high"], ["cost", "low"])
+    turn = F.row_number().over(Window.partitionBy("low", "frame_number").orderBy("cost", "high"))
+    return materialize(
+        taken.select("low", "high", (F.col("is_seen") | (turn > 1)).alias("is_double"))
+    )
 
 
 def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules()) -> DataFrame:
     """Each video detection, once, with the ``object_number`` that it has in its video and class.
 
-    An object has at most one box per frame. Objects are numbered from 1 in order of appearance.
+    Objects are numbered from 1 in order of appearance. If the detector found an object more than
+    once in a frame, all of its boxes there but one are marked ``is_double``.
     """
     rows = detections.where(is_video() & not_null(*BOX_ORDER, "detection_id") & has_area())
     facts = [*BOX_ORDER, *CHANNELS]
@@ -185,12 +195,16 @@ def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules
 
     ends = _tracklet_ends(boxes.where("NOT is_tangled"), rules)
     bridges = _bridges(ends, rules)
-    joins = materialize(bridges.union(_adoptions(bridges, ends, boxes.where("is_tangled"), rules)))
+    adoptions = _adoptions(boxes, _unseen_boxes(bridges, ends), rules)
+    joins = bridges.union(adoptions.drop("is_double"))
 
     # A tracklet has the id of its first box, and an object that of its first tracklet.
     tracklets = boxes.where("box_id = tracklet").select(*TIMELINE, "tracklet")
     owners = with_component(tracklets, "tracklet", joins, "object_id")
     objects = owners.where("tracklet = object_id").drop("tracklet")
-    numbers = with_rank_in_group(objects, TIMELINE, "object_id", "object_number")
-    numbered = materialize(owners.join(numbers, "object_id").select("tracklet", "object_number"))
-    return boxes.join(numbered, "tracklet").select("detection_id", *BOX_ORDER, "object_number")
+    numbers = with_rank_in_group(objects, TIMELINE, "object_id", "object_number").drop(*TIMELINE)
+    doubles = adoptions.selectExpr("high AS tracklet", "is_double")
+    labels = owners.join(numbers, "object_id").join(doubles, "tracklet", "left").fillna(False)
+    identity = ("object_number", "is_double")
+    labelled = boxes.join(materialize(labels.select("tracklet", *identity)), "tracklet")
+    return labelled.select("detection_id", *BOX_ORDER, *identity)

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from operator import itemgetter
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -165,7 +166,16 @@ def test_identities_are_mostly_right_in_a_busy_noisy_scene(spark):
         assert sum(max(map(shared.get, pairs)) for pairs in groups) >= 0.97 * len(rows)
 
 
-def test_no_stored_object_is_in_two_places_at_once(spark, data_dir):
+def test_a_double_detection_shares_the_identity_of_its_object(spark):
+    rows = path("real", range(30), lambda t: (4 * t, 50))
+    rows += path("echo", [7, 20], lambda t: (4 * t + 6, 52))
+    found = track_identities(detections(spark, rows))
+    assert_rows(found.select("object_number").distinct(), [(1,)])
+    assert_rows(found.where("is_double").select("detection_id"), [("echo/7",), ("echo/20",)])
+
+
+def test_each_stored_object_has_one_main_box_per_frame(spark, data_dir):
     rows = timelines.track_objects_through_occlusion(spark, data_dir).collect()
-    places = {(row.source_id, row.class_name, row.object_number, row.frame_number) for row in rows}
-    assert len(places) == len({row.detection_id for row in rows}) == len(rows) > 0
+    assert len({row.detection_id for row in rows}) == len(rows) > 0
+    places = grouped(rows, itemgetter("source_id", "class_name", "object_number", "frame_number"))
+    assert all(sum(not box.is_double for box in boxes) == 1 for boxes in places.values())
