@@ -32,14 +32,17 @@ def overlaps_by_class_pair(detections: DataFrame) -> DataFrame:
 
 
 def _rescored_boxes(boxes: DataFrame) -> DataFrame:
-    """The boxes of the first and the last run over each frame that several runs have scored."""
+    """The boxes of the first and the last run over each frame that several runs have scored.
+
+    Boxes with the same corners share one row, which counts them in ``boxes``.
+    """
     runs = boxes.groupBy(*FRAME_KEY).agg(
         F.min("run_id").alias("old_run"), F.max("run_id").alias("new_run")
     )
     rescored = boxes.join(materialize(runs.where("old_run < new_run")), list(FRAME_KEY))
     sides = rescored.where("run_id IN (old_run, new_run)").withColumns(whole_corners())
-    identity = (*FRAME_KEY, *_COMPARISON, "run_id = new_run AS is_new", "box_index")
-    return sides.selectExpr(*identity, *CORNERS).distinct()
+    shapes = sides.groupBy(*FRAME_KEY, *_COMPARISON, F.expr("run_id = new_run AS is_new"), *CORNERS)
+    return shapes.agg(F.count_distinct("box_index").alias("boxes"))
 
 
 def compare_runs(
@@ -50,10 +53,8 @@ def compare_runs(
     keys = [*FRAME_KEY, *_COMPARISON]
     pairs = overlapping_pairs(sides.where("NOT is_new"), sides.where("is_new"), keys)
     partners = pairs.where(iou_margin(min_iou) >= 0).select(*keys, F.inline(F.array("a", "b")))
-    matched = partners.select(*keys, "is_new", "box_index").distinct()
-    tallied = sides.selectExpr(*_COMPARISON, "is_new", "false AS is_match").union(
-        matched.selectExpr(*_COMPARISON, "is_new", "true AS is_match")
-    )
+    matched = partners.select(*sides.columns).distinct()
+    tallied = sides.withColumn("is_match", F.lit(False)).union(matched.select("*", F.lit(True)))
     models = runs.select("run_id", "model_name")
     figures = {
         "old_boxes": "NOT is_new AND NOT is_match",
@@ -63,7 +64,7 @@ def compare_runs(
     }
     return (
         tallied.groupBy(*_COMPARISON)
-        .agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in figures.items()))
+        .agg(*(F.expr(f"sum(IF({rule}, boxes, 0)) AS {name}") for name, rule in figures.items()))
         .join(models.toDF("old_run", "old_model"), "old_run", "left")
         .join(models.toDF("new_run", "new_model"), "new_run", "left")
         .groupBy("old_model", "new_model", "class_id")

@@ -1,35 +1,48 @@
-"""Greedy non-maximum suppression of double detections."""
+"""Greedy non-maximum suppression of double detections.
+
+An overlap join finds the boxes that have a stronger rival, and only those are decided one by one.
+Two things keep this exact and affordable in a huge frame. Its boxes are taken in *tiers* of
+growing size, strongest first, and each tier's winners strike out weaker boxes before those are
+compared with each other, so a pile of near copies never forms all its pairs. And within a tier,
+boxes are decided in *blocks* on different tasks.
+"""
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.geometry import whole_corners
+from framelake.operators.ranking import first_per_group, with_ordered_id, with_rank_in_group
 from framelake.operators.spatial_join import iou_margin, overlapping_pairs
 from framelake.schema import CORNERS, FRAME_KEY, RAW_BOX_KEY
 from framelake.scratch import materialize
 from framelake.tasks import flat_map_rows
 
+FIRST_TIER_BOXES = 512
+TIER_GROWTH = 8
 BLOCK_BOXES = 4096
 
 _GROUP = ["run_id", *FRAME_KEY, "class_id"]
+_BOX = [*_GROUP, "box_index"]
 
 
-def _conflicts(boxes: DataFrame, max_iou: Fraction) -> DataFrame:
+def _conflicts(rivals: DataFrame, boxes: DataFrame, max_iou: Fraction) -> DataFrame:
     """Each ``box`` with every stronger ``rival`` that overlaps it by more than ``max_iou``."""
-    pairs = overlapping_pairs(boxes, boxes, _GROUP).where(iou_margin(max_iou) > 0)
+    pairs = overlapping_pairs(rivals, boxes, _GROUP).where(iou_margin(max_iou) > 0)
     wins_tie = "a.confidence = b.confidence AND a.box_index < b.box_index"
     return pairs.where(f"a.confidence > b.confidence OR ({wins_tie})").select(
         F.struct(*_GROUP).alias("frame"),
         F.col("b.box_index").alias("box"),
         F.col("b.confidence").alias("score"),
+        F.col("b.block").alias("block"),
         F.col("a.box_index").alias("rival"),
         F.col("a.confidence").alias("rival_score"),
+        F.col("a.block").alias("rival_block"),
     )
 
 
@@ -56,7 +69,7 @@ def _decide_blocks(conflicts: Iterator[dict]) -> Iterator[dict]:
             yield {"frame": frame, "box": box, **verdict}
 
 
-def _final_verdicts(conflicts: DataFrame, block_boxes: int) -> Iterator[DataFrame]:
+def _final_verdicts(conflicts: DataFrame) -> Iterator[DataFrame]:
     """Decide block by block, and pass verdicts between the blocks of a frame until all are final.
 
     An ordinary frame is one block and takes one pass.
@@ -64,13 +77,7 @@ def _final_verdicts(conflicts: DataFrame, block_boxes: int) -> Iterator[DataFram
     frame_type = conflicts.schema["frame"].dataType.simpleString()
     schema = f"frame {frame_type}, box int, kept boolean, suppressed_by int, final boolean"
     order = ["frame", "block", F.desc("score"), "box", F.desc("rival_score"), "rival"]
-    waiting = conflicts.withColumns(
-        {
-            "block": F.floor(F.col("box") / block_boxes),
-            "rival_block": F.floor(F.col("rival") / block_boxes),
-            "rival_kept": F.lit(None).cast("boolean"),
-        }
-    )
+    waiting = conflicts.withColumn("rival_kept", F.lit(None).cast("boolean"))
     while True:
         in_order = waiting.repartition("frame", "block").sortWithinPartitions(*order)
         verdicts = materialize(flat_map_rows(in_order, _decide_blocks, schema))
@@ -81,24 +88,68 @@ def _final_verdicts(conflicts: DataFrame, block_boxes: int) -> Iterator[DataFram
         news = verdicts.selectExpr("frame", "box AS rival", "kept", "true AS contested")
         still_open = waiting.join(undecided, ["frame", "box"], "left_semi")
         informed = still_open.join(news, ["frame", "rival"], "left")
-        rival_kept = F.expr("coalesce(rival_kept, IF(contested, kept, true))")
-        waiting = materialize(
-            informed.withColumn("rival_kept", rival_kept).drop("kept", "contested")
-        )
+        known = F.expr("coalesce(rival_kept, IF(contested, kept, true))")
+        waiting = materialize(informed.withColumn("rival_kept", known).drop("kept", "contested"))
+
+
+def _losers_among(boxes: DataFrame, max_iou: Fraction) -> DataFrame:
+    """The boxes that others of ``boxes`` suppress, with ``suppressed_by``."""
+    passes = _final_verdicts(_conflicts(boxes, boxes, max_iou))
+    verdicts = reduce(DataFrame.union, passes)
+    return verdicts.where("NOT kept").selectExpr("frame.*", "box AS box_index", "suppressed_by")
+
+
+def _losers_to(winners: DataFrame, boxes: DataFrame, max_iou: Fraction) -> DataFrame:
+    """The boxes that one of the ``winners`` suppresses, with ``suppressed_by``."""
+    conflicts = _conflicts(winners, boxes, max_iou)
+    strongest = first_per_group(conflicts, ["frame", "box"], [F.desc("rival_score"), "rival"])
+    return materialize(
+        strongest.selectExpr("frame.*", "box AS box_index", "rival AS suppressed_by")
+    )
+
+
+def _with_tier_and_block(boxes: DataFrame, first_tier_boxes: int, block_boxes: int) -> DataFrame:
+    """Add both from each box's rank. An ordinary group has one of each, and isn't even sorted."""
+    huge = materialize(boxes.groupBy(*_GROUP).count().where(F.col("count") > first_tier_boxes))
+    ordinary = boxes.selectExpr("*", "0 AS tier", "0 AS block")
+    if huge.isEmpty():
+        return ordinary
+    order = [*_GROUP, F.desc("confidence"), "box_index"]
+    in_order = with_ordered_id(boxes.join(huge, _GROUP, "left_semi"), order, "place")
+    rank = F.col("rank")
+    tier = F.greatest(F.ceil(F.log(float(TIER_GROWTH), rank / first_tier_boxes)), F.lit(0))
+    ranked = with_rank_in_group(in_order, _GROUP, "place", "rank")
+    divided = ranked.select(*boxes.columns, tier, F.ceil(rank / block_boxes))
+    return materialize(ordinary.join(huge, _GROUP, "left_anti").union(divided))
+
+
+def _losers_by_tier(waiting: DataFrame, max_iou: Fraction) -> Iterator[DataFrame]:
+    for tier in count():
+        current, weaker = waiting.where(F.col("tier") == tier), waiting.where(F.col("tier") > tier)
+        losers = _losers_among(current, max_iou)
+        yield losers
+        if weaker.isEmpty():
+            return
+        struck_out = _losers_to(current.join(losers, _BOX, "left_anti"), weaker, max_iou)
+        yield struck_out
+        waiting = materialize(weaker.join(struck_out, _BOX, "left_anti"))
 
 
 def suppress_overlaps(
-    boxes: DataFrame, max_iou: Fraction = Fraction(1, 2), block_boxes: int = BLOCK_BOXES
+    boxes: DataFrame,
+    max_iou: Fraction = Fraction(1, 2),
+    first_tier_boxes: int = FIRST_TIER_BOXES,
+    block_boxes: int = BLOCK_BOXES,
 ) -> DataFrame:
     """For every raw box, whether it is ``kept`` and, if not, which box it is ``suppressed_by``.
 
     Within a run, frame and class, a box gives way to the strongest kept box that overlaps it by
-    more than ``max_iou``. Only boxes that have such a rival at all leave the JVM.
+    more than ``max_iou``. The two sizes only shape the work and never change the result.
     """
-    needed = (*_GROUP, "box_index", "confidence", *CORNERS)
+    needed = (*_BOX, "confidence", *CORNERS)
     distinct = materialize(boxes.withColumns(whole_corners()).select(*needed).distinct())
-    verdicts = reduce(DataFrame.union, _final_verdicts(_conflicts(distinct, max_iou), block_boxes))
-    losers = verdicts.where("NOT kept").selectExpr("frame.*", "box AS box_index", "suppressed_by")
-    return distinct.join(losers, [*_GROUP, "box_index"], "left").selectExpr(
+    divided = _with_tier_and_block(distinct, first_tier_boxes, block_boxes)
+    losers = reduce(DataFrame.union, _losers_by_tier(divided, max_iou))
+    return distinct.join(losers, _BOX, "left").selectExpr(
         *RAW_BOX_KEY, "class_id", "suppressed_by IS NULL AS kept", "suppressed_by"
     )

@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from framelake.operators.coverage import covered_area
 from framelake.operators.spatial_join import iou, overlapping_pairs
@@ -42,8 +43,10 @@ def test_a_frame_of_very_many_boxes_is_not_compared_pair_by_pair(spark):
     assert overlapping_pairs(boxes, boxes, ["frame"]).count() == 250_000 + 2 * 499 * 500
 
 
-@pytest.mark.parametrize("block_boxes", [40, 4096])
-def test_suppression_equals_the_sequential_greedy_result(spark, block_boxes):
+@pytest.mark.parametrize(
+    "sizes", [{}, {"first_tier_boxes": 3}, {"first_tier_boxes": 1, "block_boxes": 7}], ids=str
+)
+def test_suppression_equals_the_sequential_greedy_result(spark, sizes):
     rng = random.Random(2)
     boxes = [
         raw_box(
@@ -55,7 +58,7 @@ def test_suppression_equals_the_sequential_greedy_result(spark, block_boxes):
         )
         for run_id, index in product((1, 2), range(110))
     ]
-    verdicts = suppress_overlaps(raw_boxes(spark, boxes + boxes[:30]), block_boxes=block_boxes)
+    verdicts = suppress_overlaps(raw_boxes(spark, boxes + boxes[:30]), **sizes)
     assert_rows(verdicts, brute_force.suppression(boxes))
 
 
@@ -66,6 +69,15 @@ def test_a_suppressed_box_suppresses_nothing_and_half_is_not_enough(spark):
     assert_rows(verdicts, [(0, None), (1, 0), (2, None), (3, None)])
 
 
+def test_a_pile_of_near_copies_is_suppressed_without_forming_its_pairs(spark):
+    pile = raw_boxes(spark, [raw_box((0, 0, 400, 400))]).withColumn(
+        "box_index", F.explode(F.sequence(F.lit(0), F.lit(199_999)))
+    )
+    jittered = pile.withColumns({"x1": F.expr("box_index % 47"), "y1": F.expr("box_index % 53")})
+    verdicts = suppress_overlaps(jittered).groupBy("suppressed_by").count()
+    assert_rows(verdicts, [(None, 1), (0, 199_999)])
+
+
 def test_suppression_of_the_stored_boxes(spark, data_dir):
     boxes = pq.read_table(f"{data_dir}/detector_boxes.parquet").to_pylist()
     assert_rows(suppress_overlapping_boxes(spark, data_dir), brute_force.suppression(boxes))
