@@ -169,16 +169,13 @@ def _unseen_boxes(bridges: DataFrame, ends: DataFrame) -> DataFrame:
 def _adoptions(boxes: DataFrame, unseen: DataFrame, rules: TrackingRules) -> DataFrame:
     """Give tangled boxes (``high``) to tracklets (``low``), marking the double detections."""
     seen = boxes.where("NOT is_tangled").withColumn("box_id", F.col("tracklet"))
-    places = unseen.withColumn("is_seen", F.lit(False)).union(
-        seen.select(*unseen.columns, F.lit(True))
-    )
+    places = unseen.selectExpr("*", "false is_seen").union(seen.selectExpr(*unseen.columns, "true"))
     pairs = overlapping_pairs(places, boxes.where("is_tangled"), [*TIMELINE, "frame_number"])
     offers = _look_alikes(pairs, rules, F.col("frame_number"), F.col("a.is_seen"))
     taken = first_per_group(offers, ["high"], ["cost", "low"])
     turn = F.row_number().over(Window.partitionBy("low", "frame_number").orderBy("cost", "high"))
-    return materialize(
-        taken.select("low", "high", (F.col("is_seen") | (turn > 1)).alias("is_double"))
-    )
+    is_double = F.col("is_seen") | (turn > 1)
+    return materialize(taken.select("low", "high", is_double.alias("is_double")))
 
 
 def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules()) -> DataFrame:

@@ -28,7 +28,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 class _ScratchTable(StoragePath):
-    """A folder under a name of its own making: the only kind that this library ever deletes."""
+    """A folder under a fresh name of its own making, which is what makes it safe to remove."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark, "step"))

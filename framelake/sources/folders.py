@@ -23,6 +23,8 @@ from framelake.tasks import flat_map_rows
 
 FILE_SCHEMA = "uri string, file_path string, size_bytes bigint"
 BYTES_PER_TASK = 128 << 20
+# Beyond this many tasks in a stage, tasks get larger instead.
+MAX_TASKS = 100_000
 
 # Hadoop URI schemes that PyArrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -51,12 +53,18 @@ def open_file(uri: str) -> BinaryIO:
 
 @contextmanager
 def create_file(uri: str) -> Iterator[BinaryIO]:
-    """Write a file in an existing folder. It gets its name only once it is complete."""
+    """Write a file in an existing folder. It gets its name only once it is complete.
+
+    If an earlier attempt of the task has already completed the file, that one stays.
+    """
     filesystem, path = locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
     with filesystem.open_output_stream(draft, buffer_size=1 << 16) as stream:
         yield stream
-    filesystem.move(draft, path)
+    if filesystem.get_file_info(path).is_file:
+        filesystem.delete_file(draft)
+    else:
+        filesystem.move(draft, path)
 
 
 def _entries(folders: Iterator[dict]) -> Iterator[dict]:
@@ -88,4 +96,5 @@ def spread(pieces: DataFrame, total_bytes: int = 0) -> DataFrame:
     Spark would size the tasks by the rows themselves, which are only paths and offsets.
     """
     cores = pieces.sparkSession.sparkContext.defaultParallelism
-    return pieces.repartition(max(cores, math.ceil(total_bytes / BYTES_PER_TASK)))
+    by_size = min(math.ceil(total_bytes / BYTES_PER_TASK), MAX_TASKS)
+    return pieces.repartition(max(cores, by_size))

@@ -6,6 +6,7 @@ decoded them. Long videos are cut into clips first, so that one recording keeps
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from framelake.vision.decoding import Clip, Decoder, UnreadableMedia
 EXTENSIONS = {IMAGE: ("jpg", "jpeg", "png"), VIDEO: ("mp4", "avi", "mov", "mkv")}
 CLIP_FRAMES = 256
 
+_SOURCE = ["source_type", "source_id"]
 _SOURCE_SCHEMA = "source_type string, source_id string, problem string"
 _CLIP_SCHEMA = "uri string, first_frame int, frame_count int, offset bigint, fps double"
 _FRAME_SCHEMA = "frame_number int, fps double, frame_width int, frame_height int"
@@ -94,6 +96,38 @@ def _run_stage(pieces: Iterator[dict], decoder: Decoder, stage: FrameStage) -> I
             yield {**piece, "frame_number": number, "problem": str(error)}
 
 
+def _plan_clips(media: DataFrame, decoder: Decoder, clip_frames: int) -> tuple[DataFrame, int]:
+    """A row for each image and each clip of a video, and the bytes of media that they stand for."""
+    files = materialize(media)
+    split = partial(_split_files, decoder=decoder, clip_frames=clip_frames)
+    clips = flat_map_rows(spread(files), split, f"{_SOURCE_SCHEMA}, {_CLIP_SCHEMA}")
+    return clips, files.agg(F.sum("size_bytes")).first()[0] or 0
+
+
+def _decoded(
+    clips: DataFrame, decoder: Decoder, make_stage: Callable[[], FrameStage], *stage_schema: str
+) -> DataFrame:
+    """A row for each frame, and one with a ``problem`` wherever a clip breaks off."""
+    schema = ", ".join([_SOURCE_SCHEMA, _FRAME_SCHEMA, *stage_schema])
+    return flat_map_rows(clips, lambda rows: _run_stage(rows, decoder, make_stage()), schema)
+
+
+def _unreadable(decoded: DataFrame) -> DataFrame:
+    failures = decoded.where(F.col("problem").isNotNull()).groupBy(*_SOURCE)
+    first_failures = failures.agg(
+        F.min_by("problem", "frame_number").alias("problem"),
+        F.min("frame_number").alias("frames_read"),
+    )
+    unreadable = materialize(first_failures)
+    warn_about(unreadable, "unreadable media")
+    return unreadable
+
+
+def _before_damage(rows: DataFrame, frame: str, unreadable: DataFrame) -> DataFrame:
+    limited = rows.join(unreadable.drop("problem"), _SOURCE, "left")
+    return limited.where(f"frames_read IS NULL OR {frame} < frames_read").drop("frames_read")
+
+
 def map_frames(
     media: DataFrame,
     decoder: Decoder,
@@ -101,38 +135,20 @@ def map_frames(
     stage_schema: str,
     clip_frames: int = CLIP_FRAMES,
 ) -> Frames:
-    """Decode every frame of the scanned ``media`` and hand its pixels to a stage.
+    """Decode every frame of the scanned ``media`` once, and hand its pixels to a stage.
 
     ``make_stage`` is called once per task. Each frame gives a row with its source, number, rate and
     size, and the stage's columns. A video ends before its first damaged frame; as clips are decoded
     independently, what later clips produced is dropped afterwards.
     """
-    files = materialize(media)
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    clips = flat_map_rows(
-        spread(files, total_bytes),
-        lambda rows: _split_files(rows, decoder, clip_frames),
-        f"{_SOURCE_SCHEMA}, {_CLIP_SCHEMA}",
-    )
-    staged = flat_map_rows(
-        spread(clips, total_bytes),
-        lambda rows: _run_stage(rows, decoder, make_stage()),
-        f"{_SOURCE_SCHEMA}, {_FRAME_SCHEMA}, {stage_schema}",
-    )
-    results = materialize(staged)
-
-    source = ["source_type", "source_id"]
-    failures = results.where(F.col("problem").isNotNull()).groupBy(*source)
-    unreadable = materialize(
-        failures.agg(
-            F.min_by("problem", "frame_number").alias("problem"),
-            F.min("frame_number").alias("frames_read"),
-        )
-    )
-    warn_about(unreadable, "unreadable media")
-    frames = results.drop("problem").join(unreadable.drop("problem"), source, "left")
-    intact = frames.where("frames_read IS NULL OR frame_number < frames_read").drop("frames_read")
-    return Frames(intact, unreadable)
+    clips, total_bytes = _plan_clips(media, decoder, clip_frames)
+    results = materialize(_decoded(spread(clips, total_bytes), decoder, make_stage, stage_schema))
+    unreadable = _unreadable(results)
+    return Frames(_before_damage(results, "frame_number", unreadable).drop("problem"), unreadable)
+
+
+def _ignore_pixels(pixels: np.ndarray) -> dict:
+    return {}
 
 
 def _keep_pixels(pixels: np.ndarray) -> dict:
@@ -144,8 +160,16 @@ def _digest_pixels(pixels: np.ndarray) -> dict:
 
 
 def decode_frames(media: DataFrame, decoder: Decoder, clip_frames: int = CLIP_FRAMES) -> Frames:
-    """A table of frames with their raw ``pixels``. It is far larger than the media itself."""
-    return map_frames(media, decoder, lambda: _keep_pixels, "pixels binary", clip_frames)
+    """Frames with a column of raw ``pixels``, for later steps that are written as DataFrames.
+
+    Pixels are too large to store on the way. So a first pass only finds the damage, and the rows
+    are decoded again as they are consumed. ``map_frames`` needs just one pass.
+    """
+    clips, total_bytes = _plan_clips(media, decoder, clip_frames)
+    unreadable = _unreadable(_decoded(spread(clips, total_bytes), decoder, lambda: _ignore_pixels))
+    usable = spread(_before_damage(clips, "first_frame", unreadable), total_bytes)
+    frames = _decoded(usable, decoder, lambda: _keep_pixels, "pixels binary")
+    return Frames(frames.where(F.col("problem").isNull()).drop("problem"), unreadable)
 
 
 def fingerprint_frames(media: DataFrame, decoder: Decoder) -> Frames:

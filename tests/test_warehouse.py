@@ -10,6 +10,7 @@ from framelake.plans.export import export_batches, read_export
 from framelake.schema import RECORD_COLUMNS
 from framelake.scratch import materialize, scratch_scope
 from framelake.sources.catalog import read_csv_table, register_csv_table, register_table
+from framelake.sources.folders import create_file
 from framelake.sources.storage import StoragePath
 from framelake.sources.versioned import VersionedTable
 from framelake.sources.warehouse import open_warehouse, warehouse_rows
@@ -75,6 +76,15 @@ def test_a_marker_is_never_replaced(spark, tmp_path):
     assert marker.read_text() == "first é"
 
 
+def test_a_file_appears_only_when_complete_and_a_retry_leaves_it_alone(tmp_path):
+    uri = f"file:{tmp_path}/a.csv"
+    for attempt, content in enumerate([b"first", b"again"]):
+        with create_file(uri) as file:
+            file.write(content)
+            assert (tmp_path / "a.csv").exists() == bool(attempt)
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"first"]
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
