@@ -3,6 +3,9 @@
 Videos are sorted several times, each time by another locality-sensitive key, so that alike videos
 tend to lie close together. Each stretch of a sorted order is then searched exactly with one
 matrix product. The work is linear in the number of videos, even if most of them look the same.
+
+How many orderings are enough depends on the data. So the result is audited against an exact
+search for a fixed number of probe videos, and the search widens until it passes.
 """
 
 import math
@@ -23,6 +26,13 @@ STRETCH_VIDEOS = 1024
 STRETCHES_PER_TASK = 64
 ORDERINGS = 8
 
+PROBE_VIDEOS = 256
+# A neighbour is good if it is at most this far below the least similar one that belongs there.
+TOLERANCE = 0.01
+MIN_GOOD_SHARE = 0.97
+
+_PAIRS = "source_id string, neighbor_id string, similarity double"
+
 
 def _sort_key(ordering: str) -> Column:
     """A video's classes in the order of a weighted random race, then their shares.
@@ -50,22 +60,24 @@ def _unit_vectors(mixes: pa.ListArray) -> np.ndarray:
     return vectors
 
 
-def _nearest_in_stretch(videos: pa.Table, neighbors: int) -> pa.RecordBatch:
+def _nearest(videos: pa.Table, neighbors: int, seekers: slice, others: slice) -> pa.RecordBatch:
+    """For each of the ``seekers`` among the videos, the most similar of the ``others``."""
     vectors = _unit_vectors(videos["mix"].combine_chunks())
-    cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, 0)
-    wanted = min(neighbors, len(cosines))
+    cosines = vectors[seekers] @ vectors[others].T
+    # One extra, since a video may find itself.
+    wanted = min(neighbors + 1, cosines.shape[1])
     nearest = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
     similarity = np.take_along_axis(cosines, nearest, axis=1)
     rows, places = np.nonzero(similarity > 0)
     names = videos["source_id"].combine_chunks()
-    return pa.record_batch(
+    pairs = pa.record_batch(
         {
-            "source_id": names.take(rows),
-            "neighbor_id": names.take(nearest[rows, places]),
+            "source_id": names[seekers].take(rows),
+            "neighbor_id": names[others].take(nearest[rows, places]),
             "similarity": np.minimum(similarity[rows, places], 1.0),
         }
     )
+    return pairs.filter(pc.not_equal(pairs["source_id"], pairs["neighbor_id"]))
 
 
 def _search_task(
@@ -79,7 +91,44 @@ def _search_task(
         videos = task.filter(pc.equal(task["ordering"], ordering))
         length = math.ceil(len(videos) / math.ceil(len(videos) / stretch_videos))
         for start in range(0, len(videos), length):
-            yield _nearest_in_stretch(videos.slice(start, length), neighbors)
+            yield _nearest(videos.slice(start, length), neighbors, slice(None), slice(None))
+
+
+def _ranked(found: DataFrame, neighbors: int) -> DataFrame:
+    pairs = found.groupBy("source_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    best_first = [F.desc("similarity"), "neighbor_id"]
+    ranked = top_per_group(pairs, ["source_id"], best_first, neighbors, "neighbor_rank")
+    return ranked.select("source_id", "neighbor_id", "neighbor_rank", "similarity")
+
+
+def _search(
+    videos: DataFrame, video_count: int, neighbors: int, orderings: int, stretch_videos: int
+) -> DataFrame:
+    tasks = orderings * max(math.ceil(video_count / (stretch_videos * STRETCHES_PER_TASK)), 1)
+    keyed = videos.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+    order = ["ordering", "sort_key", "source_id"]
+    lined_up = (
+        keyed.withColumn("sort_key", _sort_key("ordering"))
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .drop("sort_key")
+    )
+    search = partial(_search_task, neighbors=neighbors, stretch_videos=stretch_videos)
+    return _ranked(lined_up.mapInArrow(search, _PAIRS).repartition("source_id"), neighbors)
+
+
+def _exact_standards(videos: DataFrame, neighbors: int) -> DataFrame:
+    """Per probe video: how many neighbours it ``should_have``, and their ``least`` similarity."""
+    probes = videos.orderBy(F.xxhash64("source_id")).limit(PROBE_VIDEOS).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = pa.concat_tables([probes.cast(batch.schema), pa.table(batch)])
+            yield _nearest(both, neighbors, slice(len(probes)), slice(len(probes), None))
+
+    ideal = _ranked(videos.mapInArrow(search, _PAIRS), neighbors).groupBy("source_id")
+    standards = ideal.agg(F.count("*").alias("should_have"), F.min("similarity").alias("least"))
+    return materialize(standards)
 
 
 def similar_videos(
@@ -90,25 +139,20 @@ def similar_videos(
 ) -> DataFrame:
     """For each video the most similar others, ranked, with their true ``similarity``.
 
-    A true neighbour may be missed; more ``orderings`` make that rarer.
+    A few true neighbours may be missed, unless all videos fit into one stretch. The search starts
+    with ``orderings`` and doubles them for as long as the audit fails.
     """
     videos = materialize(class_mixes(detections).select("source_id", "mix"))
     video_count = videos.count()
+    search = partial(_search, videos, video_count, neighbors, stretch_videos=stretch_videos)
     if video_count <= stretch_videos:
-        orderings = 1
-    tasks = orderings * max(math.ceil(video_count / (stretch_videos * STRETCHES_PER_TASK)), 1)
-    keyed = videos.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-    order = ["ordering", "sort_key", "source_id"]
-    lined_up = (
-        keyed.withColumn("sort_key", _sort_key("ordering"))
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .drop("sort_key")
-    )
-    search = partial(_search_task, neighbors=neighbors, stretch_videos=stretch_videos)
-    found = lined_up.mapInArrow(search, "source_id string, neighbor_id string, similarity double")
-    pairs = found.repartition("source_id").groupBy("source_id", "neighbor_id")
-    candidates = pairs.agg(F.max("similarity").alias("similarity"))
-    best_first = [F.desc("similarity"), "neighbor_id"]
-    ranked = top_per_group(candidates, ["source_id"], best_first, neighbors, "neighbor_rank")
-    return ranked.select("source_id", "neighbor_id", "neighbor_rank", "similarity")
+        return search(1)
+
+    standards = _exact_standards(videos, neighbors)
+    needed = MIN_GOOD_SHARE * (standards.agg(F.sum("should_have")).first()[0] or 0)
+    is_good = F.col("similarity") >= F.col("least") - TOLERANCE
+    while True:
+        found = materialize(search(orderings))
+        if found.join(standards, "source_id").where(is_good).count() >= needed:
+            return found
+        orderings *= 2

@@ -118,6 +118,18 @@ def test_similar_videos_are_found_though_each_meets_few_others(spark):
     assert share_of_good_neighbours(neighbours, class_counts(rows)) >= 0.9
 
 
+def test_a_search_that_is_too_narrow_widens_itself(spark, monkeypatch):
+    rows = made_up_videos(1500)
+
+    def share_found():
+        neighbours = similar_videos(spark.createDataFrame(rows), orderings=1, stretch_videos=24)
+        return share_of_good_neighbours(neighbours, class_counts(rows))
+
+    assert share_found() >= 0.9
+    monkeypatch.setattr("framelake.operators.similarity.MIN_GOOD_SHARE", 0)
+    assert share_found() < 0.9
+
+
 def test_videos_without_a_class_in_common_are_not_neighbours(spark):
     rows = [record(source_id=video, class_name=name) for video, name in ("ax", "bx", "cy")]
     assert_rows(similar_videos(detections(spark, rows)), [("a", "b", 1, 1.0), ("b", "a", 1, 1.0)])
