@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from framelake.scratch import materialize
 
 EDGES_PER_TASK = 500_000
+_LABELS = "node bigint, component bigint"
 
 
-def _smallest_reachable(low: np.ndarray, high: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_reachable(low: np.ndarray, high: np.ndarray, nodes: int) -> np.ndarray:
     """Vectorised union-find: hook each root onto a smaller neighbour, flatten, and repeat."""
     root = np.arange(nodes)
     while low.size:
@@ -29,7 +30,7 @@ def _label_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["low"], batch["high"]]) for batch in batches]
     if ends:
         nodes, (low, high) = np.unique(np.hstack(ends), return_inverse=True)
-        roots = nodes[_smallest_reachable(low, high, len(nodes))]
+        roots = nodes[smallest_reachable(low, high, len(nodes))]
         yield pa.record_batch({"node": nodes, "component": roots})
 
 
@@ -42,11 +43,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     fit into a task. The edges are read several times, so they should be materialized.
     """
     tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-    slices = edges.repartitionByRange(tasks, "low", "high")
-    local = materialize(slices.mapInArrow(_label_slice, "node bigint, component bigint"))
     if tasks == 1:
-        return local
+        return materialize(edges.coalesce(1).mapInArrow(_label_slice, _LABELS))
 
+    slices = edges.repartitionByRange(tasks, "low", "high")
+    local = materialize(slices.mapInArrow(_label_slice, _LABELS))
     nodes = local.groupBy("node").agg(F.min("component").alias("low"))
     conflicts = local.toDF("node", "high").join(nodes, "node").where("low < high")
     bridges = materialize(conflicts.select("low", "high").distinct())
