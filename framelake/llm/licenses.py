@@ -37,7 +37,7 @@ NOTICES = {
     "under the mit license": "mit",
     "permission is hereby granted free of charge": "mit",
     "bsd license": "bsd",
-    "under the bsd license": "bsd",
+    "3 clause bsd license": "bsd",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
