@@ -7,11 +7,13 @@ then tried on that fixed-size summary, where they cost nothing.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SUMMARY_CENTRES_PER_CLUSTER = 12
 SUMMARY_ITERATIONS = 2
@@ -20,20 +22,22 @@ RESTART_ITERATIONS = 15
 
 
 def _summary(points: DataFrame, size: int, seed: int) -> list[tuple]:
-    """At most twice ``size`` weighted points that stand for all of them.
+    """At most twice ``size`` weighted vectors that stand for all of them.
 
     MLlib's seeding ignores weights, so the heaviest points bypass it and stand for themselves.
     """
-    heaviest = points.select("features", "weight").orderBy(F.desc("weight")).take(size)
+    is_array = isinstance(points.schema["features"].dataType, ArrayType)
+    features = array_to_vector("features").alias("features") if is_array else "features"
+    vectors = points.select(features, "weight")
+    heaviest = vectors.orderBy(F.desc("weight"), "features").take(size)
     if len(heaviest) < size:
-        return sorted(heaviest)
+        return heaviest
     light_up_to = heaviest[-1].weight
-    light = points.where(F.col("weight") <= light_up_to)
-    vectors = light.select(array_to_vector("features").alias("features"), "weight")
-    model = KMeans(k=size, maxIter=SUMMARY_ITERATIONS, weightCol="weight", seed=seed).fit(vectors)
+    light = vectors.where(F.col("weight") <= light_up_to)
+    model = KMeans(k=size, maxIter=SUMMARY_ITERATIONS, weightCol="weight", seed=seed).fit(light)
     mean = Summarizer.mean(F.col("features"), F.col("weight"))
-    cells = model.transform(vectors).groupBy("prediction").agg(mean, F.sum("weight"))
-    heavy = sorted(point for point in heaviest if point.weight > light_up_to)
+    cells = model.transform(light).groupBy("prediction").agg(mean, F.sum("weight"))
+    heavy = [point for point in heaviest if point.weight > light_up_to]
     return heavy + [cell[1:] for cell in sorted(cells.collect())]
 
 
@@ -58,18 +62,40 @@ def _one_attempt(
 
 
 def learn_centres(points: DataFrame, k: int, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centres, in sorted order, for different ``features`` arrays with a ``weight``."""
+    """Up to ``k`` centres, in sorted order, for different ``features`` with a ``weight``.
+
+    The features are arrays or MLlib vectors, which may be sparse and of any length.
+    """
     summary = _summary(points, k * SUMMARY_CENTRES_PER_CLUSTER, seed)
     if not summary:
         return np.empty((0, 0))
-    places, weights = (np.array(column, float) for column in zip(*summary))
+    vectors = np.array([vector.toArray() for vector, _ in summary])
+    weights = np.array([weight for _, weight in summary], float)
+    # The summary spans few dimensions, and turning it into those changes no distance.
+    places = np.linalg.qr(vectors.T, mode="r").T
 
     def error(centres: np.ndarray) -> float:
         return weights @ _squared_distances(places, centres).min(axis=1)
 
     rng = np.random.default_rng(seed)
     best = min((_one_attempt(places, weights, k, rng) for _ in range(RESTARTS)), key=error)
-    return np.unique(best, axis=0)
+    group = _squared_distances(places, best).argmin(axis=1)
+    means = [np.average(vectors[group == n], 0, weights[group == n]) for n in np.unique(group)]
+    return np.array(sorted(means, key=tuple))
+
+
+def nearest_sparse_centre(centres: np.ndarray, indices: str, values: str) -> Column:
+    """The number of the first centre nearest to a vector given by its non-zero entries."""
+    norms = np.square(centres).sum(axis=1)
+
+    @F.arrow_udf("int")
+    def nearest(axes: pa.Array, amounts: pa.Array) -> pa.Array:
+        point, axis = pc.list_parent_indices(axes).to_numpy(), axes.flatten().to_numpy()
+        amount = amounts.flatten().to_numpy()
+        products = [np.bincount(point, centre[axis] * amount, len(axes)) for centre in centres]
+        return pa.array((norms - 2 * np.column_stack(products)).argmin(axis=1), pa.int32())
+
+    return nearest(indices, values)
 
 
 def nearest_centre(centres: np.ndarray) -> Column:

@@ -1,18 +1,15 @@
 """Kinds of scene: videos grouped by the mix of classes that they show."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from framelake.functions.predicates import is_video, not_null
-from framelake.operators.kmeans import learn_centres, nearest_centre
+from framelake.operators.kmeans import learn_centres, nearest_sparse_centre
+from framelake.operators.ranking import with_position
 from framelake.scratch import materialize
 
-# Up to this many classes get an axis of their own; any further ones share those axes by hash.
-MAX_AXES = 512
-
 
 def class_mixes(detections: DataFrame) -> DataFrame:
     """Each video's ``object_count`` and ``mix``: the ``share`` of each ``class_name`` it shows."""
@@ -26,20 +23,18 @@ def class_mixes(detections: DataFrame) -> DataFrame:
     return videos.selectExpr("source_id", "object_count", f"transform(counts, c -> {entry}) AS mix")
 
 
-def _dense_mix(videos: DataFrame) -> Column:
-    """Each mix as an array whose length is bounded, however many class names there are."""
-    masses = videos.select(F.inline("mix")).groupBy("class_name").agg(F.sum("share").alias("mass"))
-    axes = [row.class_name for row in masses.orderBy(F.desc("mass"), "class_name").take(MAX_AXES)]
+def _with_axes(mixes: DataFrame, axes: DataFrame) -> DataFrame:
+    """Give each entry of a mix the ``axis`` of its class, and sort the entries by it."""
+    entries = mixes.select("source_id", "object_count", F.inline("mix")).join(axes, "class_name")
+    mix = F.sort_array(F.collect_list(F.struct("axis", "class_name", "share")))
+    return entries.groupBy("source_id", "object_count").agg(mix.alias("mix"))
 
-    @F.arrow_udf("array<double>")
-    def dense(mixes: pa.Array, hashes: pa.Array) -> pa.Array:
-        names, shares = mixes.flatten().flatten()
-        axis = pc.coalesce(pc.index_in(names, pa.array(axes)), hashes.flatten()).to_numpy()
-        points = np.zeros((len(mixes), len(axes)))
-        np.add.at(points, (pc.list_parent_indices(mixes), axis % len(axes)), shares)
-        return pa.ListArray.from_arrays(range(0, points.size + 1, len(axes)), points.ravel())
 
-    return dense("mix", F.transform("mix.class_name", lambda name: F.hash(name)))
+def _sparse_vector(dimensions: int) -> Column:
+    """The mix as an MLlib vector. Reading its stored form is the way to build one in the JVM."""
+    fields = f"'type', 0, 'size', {dimensions}, 'indices', mix.axis, 'values', mix.share"
+    stored = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
+    return F.from_json(stored, StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
 def _distances_from_means(shares: DataFrame) -> DataFrame:
@@ -61,10 +56,16 @@ def _distances_from_means(shares: DataFrame) -> DataFrame:
 
 
 def cluster_videos(detections: DataFrame, kinds: int = 6) -> DataFrame:
-    """Put each video into one of ``kinds`` clusters, with its distance from the cluster's mean."""
+    """Put each video into one of ``kinds`` clusters, with its distance from the cluster's mean.
+
+    Every class has an axis of its own, however many there are, and videos stay sparse.
+    """
     mixes = materialize(class_mixes(detections))
-    videos = mixes.withColumn("features", _dense_mix(mixes))
-    points = materialize(videos.groupBy("features").agg(F.count("*").alias("weight")))
-    cluster_id = nearest_centre(learn_centres(points, kinds))["index"].alias("cluster_id")
-    assigned = materialize(videos.select("source_id", "object_count", cluster_id, "mix"))
+    classes = mixes.select(F.explode("mix.class_name").alias("class_name")).distinct()
+    axes = with_position(classes, ["class_name"], "axis").withColumn("axis", F.expr("int(axis - 1)"))
+    videos = materialize(_with_axes(mixes, axes))
+    alike = videos.groupBy("mix").agg(F.count("*").alias("weight"))
+    points = materialize(alike.select(_sparse_vector(axes.count()).alias("features"), "weight"))
+    cluster_id = nearest_sparse_centre(learn_centres(points, kinds), "mix.axis", "mix.share")
+    assigned = materialize(videos.withColumn("cluster_id", cluster_id))
     return _distances_from_means(assigned.select("*", F.inline("mix")))

@@ -1,11 +1,12 @@
 """Approximate nearest neighbours among videos, by the cosine of their class mixes.
 
-Videos are sorted several times, each time by another locality-sensitive key, so that alike videos
-tend to lie close together. Each stretch of a sorted order is then searched exactly with one
-matrix product. The work is linear in the number of videos, even if most of them look the same.
+Videos are lined up a fixed number of times, each time by another locality-sensitive key, so that
+alike videos tend to lie close together. Each short stretch of a line is then searched exactly with
+one matrix product. A few more lines then put together the videos that share a neighbour, as in
+NN-descent (Dong et al., 2011), which finds most of what the first lines missed.
 
-How many orderings are enough depends on the data. So the result is audited against an exact
-search for a fixed number of probe videos, and the search widens until it passes.
+The method is the same at every size, and its work is linear in the number of videos, even if most
+of them look the same.
 """
 
 import math
@@ -22,14 +23,10 @@ from framelake.operators.ranking import top_per_group
 from framelake.operators.scenes import class_mixes
 from framelake.scratch import materialize
 
-STRETCH_VIDEOS = 1024
-STRETCHES_PER_TASK = 64
-ORDERINGS = 8
-
-PROBE_VIDEOS = 256
-# A neighbour is good if it is at most this far below the least similar one that belongs there.
-TOLERANCE = 0.01
-MIN_GOOD_SHARE = 0.97
+STRETCH_VIDEOS = 256
+PLACES_PER_TASK = 65_536
+ORDERINGS = 16
+REFINEMENTS = 2
 
 _PAIRS = "source_id string, neighbor_id string, similarity double"
 
@@ -44,7 +41,7 @@ def _sort_key(ordering: str) -> Column:
     time = f"-ln({uniform}) / pow(c.share, 2)"
     entry = f"struct({time} AS time, c.class_name AS name, c.share AS share)"
     finish = F.sort_array(F.expr(f"transform(mix, c -> {entry})"))
-    return F.struct(finish["name"].alias("classes"), finish["share"].alias("shares"))
+    return F.struct(ordering, finish["name"].alias("classes"), finish["share"].alias("shares"))
 
 
 def _unit_vectors(mixes: pa.ListArray) -> np.ndarray:
@@ -60,99 +57,78 @@ def _unit_vectors(mixes: pa.ListArray) -> np.ndarray:
     return vectors
 
 
-def _nearest(videos: pa.Table, neighbors: int, seekers: slice, others: slice) -> pa.RecordBatch:
-    """For each of the ``seekers`` among the videos, the most similar of the ``others``."""
-    vectors = _unit_vectors(videos["mix"].combine_chunks())
-    cosines = vectors[seekers] @ vectors[others].T
-    # One extra, since a video may find itself.
-    wanted = min(neighbors + 1, cosines.shape[1])
+def _nearest(stretch: pa.Table, neighbors: int) -> pa.RecordBatch:
+    """For each different video of a stretch, the most similar of the others."""
+    names = stretch["source_id"].unique()
+    vectors = _unit_vectors(stretch["mix"].take(pc.index_in(names, stretch["source_id"])).chunk(0))
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+    wanted = min(neighbors, len(names))
     nearest = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
     similarity = np.take_along_axis(cosines, nearest, axis=1)
     rows, places = np.nonzero(similarity > 0)
-    names = videos["source_id"].combine_chunks()
-    pairs = pa.record_batch(
+    return pa.record_batch(
         {
-            "source_id": names[seekers].take(rows),
-            "neighbor_id": names[others].take(nearest[rows, places]),
+            "source_id": names.take(rows),
+            "neighbor_id": names.take(nearest[rows, places]),
             "similarity": np.minimum(similarity[rows, places], 1.0),
         }
     )
-    return pairs.filter(pc.not_equal(pairs["source_id"], pairs["neighbor_id"]))
 
 
 def _search_task(
     batches: Iterator[pa.RecordBatch], neighbors: int, stretch_videos: int
 ) -> Iterator[pa.RecordBatch]:
-    held = list(batches)
-    if not held:
-        return
-    task = pa.Table.from_batches(held)
-    for ordering in task["ordering"].unique():
-        videos = task.filter(pc.equal(task["ordering"], ordering))
-        length = math.ceil(len(videos) / math.ceil(len(videos) / stretch_videos))
-        for start in range(0, len(videos), length):
-            yield _nearest(videos.slice(start, length), neighbors, slice(None), slice(None))
+    if held := list(batches):
+        line = pa.Table.from_batches(held).combine_chunks()
+        for start in range(0, len(line), stretch_videos):
+            yield _nearest(line.slice(start, stretch_videos), neighbors)
+
+
+def _search(placed: DataFrame, places: int, neighbors: int, stretch_videos: int) -> DataFrame:
+    """Line videos up by their ``place``, of which each may have several, and search the stretches."""
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(places / PLACES_PER_TASK), min(cores, places // stretch_videos), 1)
+    order = ["place", "source_id"]
+    line = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    search = partial(_search_task, neighbors=neighbors, stretch_videos=stretch_videos)
+    return line.select("source_id", "mix").mapInArrow(search, _PAIRS)
 
 
 def _ranked(found: DataFrame, neighbors: int) -> DataFrame:
-    pairs = found.groupBy("source_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    by_pair = found.repartition("source_id").groupBy("source_id", "neighbor_id")
+    pairs = by_pair.agg(F.max("similarity").alias("similarity"))
     best_first = [F.desc("similarity"), "neighbor_id"]
     ranked = top_per_group(pairs, ["source_id"], best_first, neighbors, "neighbor_rank")
-    return ranked.select("source_id", "neighbor_id", "neighbor_rank", "similarity")
-
-
-def _search(
-    videos: DataFrame, video_count: int, neighbors: int, orderings: int, stretch_videos: int
-) -> DataFrame:
-    tasks = orderings * max(math.ceil(video_count / (stretch_videos * STRETCHES_PER_TASK)), 1)
-    keyed = videos.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-    order = ["ordering", "sort_key", "source_id"]
-    lined_up = (
-        keyed.withColumn("sort_key", _sort_key("ordering"))
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .drop("sort_key")
-    )
-    search = partial(_search_task, neighbors=neighbors, stretch_videos=stretch_videos)
-    return _ranked(lined_up.mapInArrow(search, _PAIRS).repartition("source_id"), neighbors)
-
-
-def _exact_standards(videos: DataFrame, neighbors: int) -> DataFrame:
-    """Per probe video: how many neighbours it ``should_have``, and their ``least`` similarity."""
-    probes = videos.orderBy(F.xxhash64("source_id")).limit(PROBE_VIDEOS).toArrow()
+    return materialize(ranked.select("source_id", "neighbor_id", "neighbor_rank", "similarity"))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = pa.concat_tables([probes.cast(batch.schema), pa.table(batch)])
-            yield _nearest(both, neighbors, slice(len(probes)), slice(len(probes), None))
 
-    ideal = _ranked(videos.mapInArrow(search, _PAIRS), neighbors).groupBy("source_id")
-    standards = ideal.agg(F.count("*").alias("should_have"), F.min("similarity").alias("least"))
-    return materialize(standards)
+def _circles(found: DataFrame) -> DataFrame:
+    """Each video as the ``place`` of all videos that it has found or was found by."""
+    both_ways = found.selectExpr("stack(2, source_id, neighbor_id, neighbor_id, source_id)")
+    return both_ways.toDF("place", "source_id")
 
 
 def similar_videos(
     detections: DataFrame,
     neighbors: int = 5,
     orderings: int = ORDERINGS,
+    refinements: int = REFINEMENTS,
     stretch_videos: int = STRETCH_VIDEOS,
 ) -> DataFrame:
     """For each video the most similar others, ranked, with their true ``similarity``.
 
-    A few true neighbours may be missed, unless all videos fit into one stretch. The search starts
-    with ``orderings`` and doubles them for as long as the audit fails.
+    A few true neighbours may be missed; more ``orderings`` and ``refinements`` miss fewer. Twice
+    as many candidates as ``neighbors`` are kept on the way.
     """
     videos = materialize(class_mixes(detections).select("source_id", "mix"))
-    video_count = videos.count()
-    search = partial(_search, videos, video_count, neighbors, stretch_videos=stretch_videos)
-    if video_count <= stretch_videos:
-        return search(1)
-
-    standards = _exact_standards(videos, neighbors)
-    needed = MIN_GOOD_SHARE * (standards.agg(F.sum("should_have")).first()[0] or 0)
-    is_good = F.col("similarity") >= F.col("least") - TOLERANCE
-    while True:
-        found = materialize(search(orderings))
-        if found.join(standards, "source_id").where(is_good).count() >= needed:
-            return found
-        orderings *= 2
+    count, candidates = videos.count(), 2 * neighbors
+    search = partial(_search, neighbors=candidates, stretch_videos=stretch_videos)
+    repeated = videos.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+    placed = repeated.withColumn("place", _sort_key("ordering"))
+    found = _ranked(search(placed, count * orderings), candidates)
+    for _ in range(refinements):
+        placed = _circles(found).join(videos, "source_id")
+        more = search(placed, 2 * count * candidates)
+        found = _ranked(found.drop("neighbor_rank").union(more), candidates)
+    return found.where(F.col("neighbor_rank") <= neighbors)

@@ -118,16 +118,15 @@ def test_similar_videos_are_found_though_each_meets_few_others(spark):
     assert share_of_good_neighbours(neighbours, class_counts(rows)) >= 0.9
 
 
-def test_a_search_that_is_too_narrow_widens_itself(spark, monkeypatch):
+def test_shared_neighbours_mend_a_search_that_is_too_narrow(spark):
     rows = made_up_videos(1500)
 
-    def share_found():
-        neighbours = similar_videos(spark.createDataFrame(rows), orderings=1, stretch_videos=24)
+    def share_found(**options):
+        videos = spark.createDataFrame(rows)
+        neighbours = similar_videos(videos, orderings=2, stretch_videos=12, **options)
         return share_of_good_neighbours(neighbours, class_counts(rows))
 
-    assert share_found() >= 0.9
-    monkeypatch.setattr("framelake.operators.similarity.MIN_GOOD_SHARE", 0)
-    assert share_found() < 0.9
+    assert share_found(refinements=0) < 0.9 <= share_found()
 
 
 def test_videos_without_a_class_in_common_are_not_neighbours(spark):
@@ -191,7 +190,16 @@ def test_scene_clusters_of_the_stored_detections(spark, data_dir, stored):
     )
 
 
-def test_scene_clusters_with_more_classes_than_axes(spark):
+def test_six_different_mixes_over_thousands_of_classes_are_six_groups(spark):
+    rows = [("wide", f"c{n}") for n in range(2000)] * 3
+    rows += [(f"video {n} of {name}", name) for name in "abcde" for n in range(2)]
+    videos = spark.createDataFrame(rows, "source_id string, class_name string")
+    clusters = cluster_videos(videos.withColumn("source_type", F.lit("video"))).collect()
+    assert len({row.cluster_id for row in clusters}) == 6
+    assert [row.distance for row in clusters] == pytest.approx([0] * 11)
+
+
+def test_scene_clusters_with_many_classes(spark):
     rows = made_up_videos(300, classes=1500)
     assert rows.class_name.nunique() > 512
     assert_good_clusters(cluster_videos(spark.createDataFrame(rows)), class_counts(rows))
