@@ -26,12 +26,41 @@ def smallest_reachable(low: np.ndarray, high: np.ndarray, nodes: int) -> np.ndar
     return root
 
 
+def _solve(ends: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and for each the smallest node that those edges connect it to."""
+    nodes, (low, high) = np.unique(np.hstack(ends), return_inverse=True)
+    return nodes, nodes[smallest_reachable(low, high, len(nodes))]
+
+
 def _label_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["low"], batch["high"]]) for batch in batches]
-    if ends:
-        nodes, (low, high) = np.unique(np.hstack(ends), return_inverse=True)
-        roots = nodes[smallest_reachable(low, high, len(nodes))]
-        yield pa.record_batch({"node": nodes, "component": roots})
+    if ends := [np.stack([batch["low"], batch["high"]]) for batch in batches]:
+        yield pa.record_batch(list(_solve(ends)), ["node", "component"])
+
+
+def _forest(ends: list[np.ndarray]) -> np.ndarray:
+    nodes, roots = _solve(ends)
+    return np.stack([roots, nodes])[:, roots != nodes]
+
+
+def spanning_links(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Links ``low``-``high`` that connect the same nodes as ``edges``, about one for each node.
+
+    Each task folds its stream of edges into a forest of bounded size, so a dense group is never
+    stored or shuffled as pairs.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.stack([batch["low"], batch["high"]]))
+            if sum(ends.shape[1] for ends in held) > edges_per_task:
+                held = [_forest(held)]
+                if held[0].shape[1] > edges_per_task / 2:
+                    yield pa.record_batch(list(held.pop()), ["low", "high"])
+        if held:
+            yield pa.record_batch(list(_forest(held)), ["low", "high"])
+
+    return edges.mapInArrow(fold, "low bigint, high bigint")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

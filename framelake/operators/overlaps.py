@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.geometry import whole_corners
 from framelake.functions.predicates import has_area, not_null
-from framelake.operators.spatial_join import iou, iou_margin, overlapping_pairs
+from framelake.operators.spatial_join import having_match, iou, overlapping_pairs
 from framelake.schema import CORNERS, FRAME_KEY
 from framelake.scratch import materialize
 
@@ -50,10 +50,8 @@ def compare_runs(
 ) -> DataFrame:
     """Per pair of models and class, how many boxes of each run the other run found as well."""
     sides = materialize(_rescored_boxes(boxes))
-    keys = [*FRAME_KEY, *_COMPARISON]
-    pairs = overlapping_pairs(sides.where("NOT is_new"), sides.where("is_new"), keys)
-    partners = pairs.where(iou_margin(min_iou) >= 0).select(*keys, F.inline(F.array("a", "b")))
-    matched = partners.select(*sides.columns).distinct()
+    other_side = sides.withColumn("is_new", ~F.col("is_new"))
+    matched = having_match(sides, other_side, [*FRAME_KEY, *_COMPARISON, "is_new"], min_iou)
     tallied = sides.withColumn("is_match", F.lit(False)).union(matched.select("*", F.lit(True)))
     models = runs.select("run_id", "model_name")
     figures = {

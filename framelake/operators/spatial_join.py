@@ -8,33 +8,76 @@ from pyspark.sql import functions as F
 
 from framelake.functions.geometry import extent
 from framelake.functions.predicates import has_area
+from framelake.schema import CORNERS
 from framelake.scratch import materialize
 
 # A group with more boxes than this is cut into cells.
 CROWD_SIZE = 64
+# On each axis, a box of level n is longer than 8^(n-1) pixels and at most 8^n.
+_BITS_PER_LEVEL = 3
+_LEVELS = 12
+_CELL = ("lane_x", "lane_y", "grid_x", "grid_y")
 
 
-def _cell_sizes(boxes: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame:
-    """A grid for each crowded group, with cells as large as its root-mean-square box.
+def _level(axis: str) -> Column:
+    return F.ceil(F.log2(extent(axis)) / _BITS_PER_LEVEL).cast("int")
 
-    With that size the group's boxes touch at most nine cells on average, however unequal they are.
-    """
-    sizes = (F.ceil(F.sqrt(F.avg(extent(axis) ** 2))).alias(f"cell_{axis}") for axis in "xy")
-    groups = boxes.groupBy(*keys).agg(F.count("*").alias("boxes"), *sizes)
-    return materialize(groups.where(F.col("boxes") > crowd_size).drop("boxes"))
+
+def _crowds(boxes: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame:
+    """The crowded groups, each with the levels that its boxes have on either axis."""
+    seen = (F.bit_or(F.pow(2, _level(axis)).cast("int")).alias(axis) for axis in "xy")
+    groups = boxes.groupBy(*keys).agg(F.count("*").alias("boxes"), *seen)
+    levels = (
+        f"filter(sequence(0, {_LEVELS}), n -> getbit({axis}, n) = 1) AS levels_{axis}"
+        for axis in "xy"
+    )
+    return materialize(groups.where(F.col("boxes") > crowd_size).selectExpr(*keys, *levels))
 
 
-def _in_cells(boxes: DataFrame, keys: Sequence[str], cell_sizes: DataFrame, side: str) -> DataFrame:
-    """A row per box and cell that it touches. A group that isn't crowded is a single cell."""
+def _in_cells(boxes: DataFrame, keys: Sequence[str], crowds: DataFrame, side: str) -> DataFrame:
+    """A row per box and cell that it touches. A group that isn't crowded is a single cell.
+
+    Each pair of levels has a grid of its own, as coarse as the larger of the two. So a box touches
+    at most two cells on an axis, and a few huge boxes never coarsen the grid of the small ones.
+    """
     fields = [name for name in boxes.columns if name not in keys]
-    cells = boxes.join(cell_sizes, list(keys), "left")
+    cells = boxes.join(crowds, list(keys), "left")
     for axis in "xy":
-        first = F.expr(f"coalesce(floor({axis}_min / cell_{axis}), 0)")
-        last = F.expr(f"coalesce(floor(({axis}_max - 1) / cell_{axis}), 0)")
-        touched = F.posexplode(F.sequence(first, last)).alias(f"step_{axis}", f"grid_{axis}")
-        cells = cells.select("*", touched)
-    box = F.struct(*fields, "step_x", "step_y")
-    return cells.select(*keys, "grid_x", "grid_y", box.alias(side))
+        met = cells.withColumn("own", _level(axis))
+        met = met.withColumn("other", F.explode_outer(f"levels_{axis}"))
+        left, right = ("own", "other") if side == "a" else ("other", "own")
+        first, last = (
+            f"IF(other IS NULL, 0, shiftright({edge}, {_BITS_PER_LEVEL} * greatest(own, other)))"
+            for edge in (f"bigint({axis}_min)", f"{axis}_max - 1L")
+        )
+        cells = met.selectExpr(
+            "*",
+            f"coalesce({left} * {_LEVELS} + {right}, 0) AS lane_{axis}",
+            f"posexplode(sequence({first}, {last})) AS (step_{axis}, grid_{axis})",
+        )
+    return cells.select(*keys, *_CELL, F.struct(*fields, "step_x", "step_y").alias(side))
+
+
+def _sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowd_size: int
+) -> tuple[DataFrame, DataFrame]:
+    outline = (*keys, *CORNERS)
+    both = left if right is left else left.select(*outline).union(right.select(*outline))
+    crowds = _crowds(both.where(has_area()), keys, crowd_size)
+    a = _in_cells(left.where(has_area()), keys, crowds, "a")
+    return a, _in_cells(right.where(has_area()), keys, crowds, "b")
+
+
+def _overlap(axis: str) -> Column:
+    far, near = f"least(a.{axis}_max, b.{axis}_max)", f"greatest(a.{axis}_min, b.{axis}_min)"
+    return F.expr(f"greatest(bigint({far}) - {near}, 0)")
+
+
+def _areas() -> tuple[Column, Column]:
+    """The areas of the intersection and the union of the boxes ``a`` and ``b``."""
+    own = (f"(bigint({box}.x_max) - {box}.x_min) * (bigint({box}.y_max) - {box}.y_min)" for box in "ab")
+    shared = _overlap("x") * _overlap("y")
+    return shared, F.expr(" + ".join(own)) - shared
 
 
 def overlapping_pairs(
@@ -46,25 +89,32 @@ def overlapping_pairs(
     ``shared_area`` and ``union_area``. Only boxes that touch the same grid cell are compared, and
     a pair is reported by the cell in which its intersection begins.
     """
-    outline = (*keys, "x_min", "y_min", "x_max", "y_max")
-    both = left if right is left else left.select(*outline).union(right.select(*outline))
-    cell_sizes = _cell_sizes(both.where(has_area()), keys, crowd_size)
-    a = _in_cells(left.where(has_area()), keys, cell_sizes, "a")
-    b = _in_cells(right.where(has_area()), keys, cell_sizes, "b")
+    a, b = _sides(left, right, keys, crowd_size)
+    shared, union = _areas()
+    begins_here = F.expr("least(a.step_x, b.step_x) = 0 AND least(a.step_y, b.step_y) = 0")
+    pairs = a.join(b, [*keys, *_CELL]).where(begins_here & (shared > 0))
+    return pairs.select(*keys, "a", "b", shared.alias("shared_area"), union.alias("union_area"))
 
-    def overlap(axis: str) -> Column:
-        far, near = f"least(a.{axis}_max, b.{axis}_max)", f"greatest(a.{axis}_min, b.{axis}_min)"
-        return F.expr(f"bigint({far}) - {near}")
 
-    def area(box: str) -> Column:
-        return F.expr(f"(bigint({box}.x_max) - {box}.x_min) * (bigint({box}.y_max) - {box}.y_min)")
+def having_match(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    min_iou: Fraction,
+    crowd_size: int = CROWD_SIZE,
+) -> DataFrame:
+    """The different left rows that a right box with equal ``keys`` overlaps by ``min_iou`` or more.
 
-    begins_here = F.expr("least(a.step_x, b.step_x) = 0 AND least(a.step_y, b.step_y) = 0")
-    pairs = a.join(b, [*keys, "grid_x", "grid_y"])
-    shared = overlap("x") * overlap("y")
-    areas = shared.alias("shared_area"), (area("a") + area("b") - shared).alias("union_area")
-    overlapping = pairs.where(begins_here & (overlap("x") > 0) & (overlap("y") > 0))
-    return overlapping.select(*keys, "a", "b", *areas)
+    It is a semi-join, so a box in a pile stops at its first match and no pairs are formed.
+    """
+    a, b = _sides(left, right, keys, crowd_size)
+    place = [*keys, *_CELL]
+    b = b.toDF(*(f"_{name}" for name in place), "b")
+    shared, union = _areas()
+    is_match = (shared > 0) & (shared * min_iou.denominator >= union * min_iou.numerator)
+    same_place = [F.col(name) == F.col(f"_{name}") for name in place]
+    matched = a.join(b, [*same_place, is_match], "left_semi")
+    return matched.select(*keys, "a.*").select(*left.columns).distinct()
 
 
 def iou() -> Column:

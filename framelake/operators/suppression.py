@@ -7,12 +7,14 @@ compared with each other, so a pile of near copies never forms all its pairs. An
 boxes are decided in *blocks* on different tasks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import count, groupby
-from operator import itemgetter
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from framelake.operators.ranking import first_per_group, with_ordered_id, with_r
 from framelake.operators.spatial_join import iou_margin, overlapping_pairs
 from framelake.schema import CORNERS, FRAME_KEY, RAW_BOX_KEY
 from framelake.scratch import materialize
-from framelake.tasks import flat_map_rows
 
 FIRST_TIER_BOXES = 512
 TIER_GROWTH = 8
@@ -29,6 +30,7 @@ BLOCK_BOXES = 4096
 
 _GROUP = ["run_id", *FRAME_KEY, "class_id"]
 _BOX = [*_GROUP, "box_index"]
+_LOST, _UNKNOWN, _KEPT = range(3)
 
 
 def _conflicts(rivals: DataFrame, boxes: DataFrame, max_iou: Fraction) -> DataFrame:
@@ -46,27 +48,60 @@ def _conflicts(rivals: DataFrame, boxes: DataFrame, max_iou: Fraction) -> DataFr
     )
 
 
-def _verdict(conflicts: Iterable[dict], kept_in_block: dict[int, bool | None]) -> dict:
-    """Decide on a box from whether its rivals, strongest first, are kept. None is "not known"."""
-    certain = True
-    for conflict in conflicts:
-        rival, rival_kept = conflict["rival"], conflict["rival_kept"]
-        if rival_kept is None and conflict["rival_block"] == conflict["block"]:
-            # Boxes are taken strongest first, so one without a verdict has no rival of its own.
-            rival_kept = kept_in_block.get(rival, True)
-        if rival_kept:
-            return {"kept": False, "suppressed_by": rival, "final": certain}
-        certain &= rival_kept is not None
-    return {"kept": True if certain else None, "final": certain}
+def _settle(owner: np.ndarray, rival: np.ndarray, boxes: int) -> np.ndarray:
+    """The state of every box, from conflicts that each name a box and its rival's place in it.
 
-
-def _decide_blocks(conflicts: Iterator[dict]) -> Iterator[dict]:
-    for (frame, _), in_block in groupby(conflicts, itemgetter("frame", "block")):
-        kept = {}
-        for box, its_conflicts in groupby(in_block, itemgetter("box")):
-            verdict = _verdict(its_conflicts, kept)
-            kept[box] = verdict["kept"]
-            yield {"frame": frame, "box": box, **verdict}
+    The places after the boxes hold the three states themselves, for rivals decided elsewhere. A box
+    loses once a rival is kept and is kept once all have lost, so its state mirrors their best.
+    """
+    state = np.r_[np.full(boxes, _UNKNOWN), _LOST, _UNKNOWN, _KEPT]
+    while owner.size:
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        state[owner[starts]] = _KEPT - np.maximum.reduceat(state[rival], starts)
+        is_open = state[owner] == _UNKNOWN
+        if is_open.all():
+            break
+        owner, rival = owner[is_open], rival[is_open]
+    return state
+
+
+def _decide(conflicts: pa.Table) -> pa.RecordBatch:
+    """A verdict for each box of some whole blocks, whose rivals come strongest first."""
+    block = conflicts["block_name"].combine_chunks().dictionary_encode().indices.to_numpy()
+    box, rival = ((block.astype(int) << 32) + conflicts[n].to_numpy() for n in ("box", "rival"))
+    opens_box = np.r_[True, box[1:] != box[:-1]]
+    starts, owner = np.flatnonzero(opens_box), np.cumsum(opens_box) - 1
+
+    # A rival in the same block that has no conflict of its own is kept.
+    in_block = pc.index_in(rival, pa.array(box[starts])).fill_null(len(starts) + _KEPT).to_numpy()
+    is_local = pc.equal(conflicts["rival_block"], conflicts["block"]).to_numpy()
+    told = pc.if_else(conflicts["rival_kept"], _KEPT, _LOST).fill_null(_UNKNOWN).to_numpy()
+    place = np.where(is_local & (told == _UNKNOWN), in_block, len(starts) + told)
+    state = _settle(owner, place, len(starts))
+
+    standing = np.where(state[place] == _LOST, len(box) - 1, np.arange(len(box)))
+    strongest, own = np.minimum.reduceat(standing, starts), state[: len(starts)]
+    verdicts = {
+        "frame": conflicts["frame"].take(starts).combine_chunks(),
+        "box": conflicts["box"].take(starts).combine_chunks(),
+        "kept": pa.array(own == _KEPT, mask=own == _UNKNOWN),
+        "suppressed_by": conflicts["rival"].take(strongest).combine_chunks(),
+        "final": (own == _KEPT) | (state[place[strongest]] == _KEPT),
+    }
+    return pa.record_batch(verdicts)
+
+
+def _decide_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide many blocks at a time, holding back the one that may go on in the next batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        names = batch["block_name"]
+        if last_begins := pc.index(names, names[-1]).as_py():
+            yield _decide(pa.Table.from_batches([*held, batch[:last_begins]]))
+            held = []
+        held.append(batch[last_begins:])
+    if held:
+        yield _decide(pa.Table.from_batches(held))
 
 
 def _final_verdicts(conflicts: DataFrame) -> Iterator[DataFrame]:
@@ -80,7 +115,8 @@ def _final_verdicts(conflicts: DataFrame) -> Iterator[DataFrame]:
     waiting = conflicts.withColumn("rival_kept", F.lit(None).cast("boolean"))
     while True:
         in_order = waiting.repartition("frame", "block").sortWithinPartitions(*order)
-        verdicts = materialize(flat_map_rows(in_order, _decide_blocks, schema))
+        named = in_order.withColumn("block_name", F.to_json(F.struct("frame", "block")))
+        verdicts = materialize(named.mapInArrow(_decide_blocks, schema))
         yield verdicts.where("final")
         undecided = verdicts.where("NOT final")
         if undecided.isEmpty():

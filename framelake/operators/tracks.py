@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.geometry import midpoint
 from framelake.functions.predicates import has_area, is_video, not_null
-from framelake.operators.components import with_component
+from framelake.operators.components import spanning_links, with_component
 from framelake.operators.ranking import with_ordered_id, with_rank_in_group
 from framelake.operators.spatial_join import iou_margin, overlapping_pairs
 from framelake.schema import CORNERS
@@ -41,7 +41,7 @@ def link_tracks(
     boxes = with_ordered_id(rows.select(*BOX_ORDER).distinct(), BOX_ORDER, "box_id")
     pairs = pairs_in_nearby_frames(boxes, max_frame_gap)
     links = pairs.where(iou_margin(min_iou) >= 0).selectExpr("a.box_id AS low", "b.box_id AS high")
-    return with_component(boxes, "box_id", materialize(links), "track_id")
+    return with_component(boxes, "box_id", materialize(spanning_links(links)), "track_id")
 
 
 def numbered_tracks(tracked: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import product
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framelake.operators.coverage import covered_area
-from framelake.operators.spatial_join import iou, overlapping_pairs
+from framelake.operators.spatial_join import having_match, iou, overlapping_pairs
 from framelake.operators.summaries import box_coverage_heatmap, confidence_threshold_sweep
 from framelake.operators.suppression import suppress_overlaps
 from framelake.queries.detection import suppress_overlapping_boxes
@@ -35,6 +36,8 @@ def test_every_overlapping_pair_is_found_exactly_once(spark, crowd_size):
     left, right = (spark.createDataFrame(side, schema) for side in sides)
     pairs = overlapping_pairs(left, right, ["frame"], crowd_size)
     assert_rows(pairs.select("a.id", "b.id", iou()), expected)
+    matched = having_match(left, right, ["frame"], Fraction(1, 4), crowd_size)
+    assert_rows(matched.select("id"), {(a,) for a, _, overlap in expected if overlap >= 0.25})
 
 
 def test_a_frame_of_very_many_boxes_is_not_compared_pair_by_pair(spark):
@@ -43,6 +46,14 @@ def test_a_frame_of_very_many_boxes_is_not_compared_pair_by_pair(spark):
     assert overlapping_pairs(boxes, boxes, ["frame"]).count() == 250_000 + 2 * 499 * 500
 
 
+def test_long_thin_boxes_do_not_coarsen_the_grid_of_a_crowded_frame(spark):
+    grid = spark.range(160_000).selectExpr("id % 400 * 10 x_min", "id DIV 400 * 10 y_min")
+    thin = spark.sql("VALUES (-2e9, 0, 2e9, 1, 0), (0, -2e9, 1, 2e9, 0)")
+    boxes = grid.selectExpr("*", "x_min + 8 x_max", "y_min + 8 y_max", "0 frame")
+    boxes = boxes.union(thin.selectExpr(*(f"int({name})" for name in thin.columns)))
+    assert overlapping_pairs(boxes, boxes, ["frame"]).count() == 160_000 + 4 * 400 + 4
+
+
 @pytest.mark.parametrize(
     "sizes", [{}, {"first_tier_boxes": 3}, {"first_tier_boxes": 1, "block_boxes": 7}], ids=str
 )
