@@ -3,7 +3,8 @@
 Plain overlap tracking merges objects that cross and splits those that are hidden. This works in
 three steps, each a join that is local in time and space:
 
-1. Link boxes in nearby frames into *tracklets*, but only where the match is unambiguous.
+1. Link boxes in nearby frames into *tracklets*, where the match is unambiguous or stays the best
+   for long. Second detections of one object in a frame are set aside first.
 2. Bridge the end of a tracklet to the start of a later one that fits its motion, colour and size.
 3. Give each box that was too tangled to link to the object that is, or should be, in its place.
 """
@@ -41,6 +42,10 @@ class TrackingRules:
     min_iou: float = 0.2
     # How much cheaper a step must be than the next best one to be trusted.
     min_lead: float = 0.35
+    # After this many boxes, a run of doubtful steps is a look-alike's company and not a crossing.
+    min_company_boxes: int = 12
+    # Least overlap at which two like-coloured boxes of a frame show one object.
+    min_double_iou: float = 0.65
     # Largest distance between two of its mean colours, in RGB levels.
     max_color_change: float = 45.0
     # Longest bridge between tracklets, in frames.
@@ -64,32 +69,64 @@ def _look_alikes(pairs: DataFrame, rules: TrackingRules, *carried: Column) -> Da
     return plausible.select(F.expr("a.box_id AS low"), F.expr("b.box_id AS high"), cost, *carried)
 
 
-def _mutual_best(candidates: DataFrame, min_lead: float = 0.0) -> DataFrame:
-    """The ``low``-``high`` pairs that have the lowest ``cost``, by ``min_lead``, for both ends."""
+def _mutual_best(candidates: DataFrame, min_lead: float = 0.0, suspect: str = "false") -> DataFrame:
+    """Each ``low``-``high`` pair that has the lowest ``cost`` for one of its ends.
+
+    It ``is_mutual`` if it has for both, and ``is_clear`` if by ``min_lead`` and not ``suspect``.
+    Every task passes on only two candidates per end, so a pile is never shuffled as pairs.
+    """
     ends = candidates.select("*", F.posexplode(F.array("low", "high")).alias("end", "node"))
     best_two = top_per_group(ends, ["end", "node"], ["cost", "low", "high"], 2)
+    leads = (F.count("*") == 1) | (F.max("cost") - F.min("cost") >= min_lead)
     choices = best_two.groupBy("end", "node").agg(
         F.min_by("low", "rank").alias("low"),
         F.min_by("high", "rank").alias("high"),
-        ((F.count("*") == 1) | (F.max("cost") - F.min("cost") >= min_lead)).alias("is_clear"),
+        (leads & ~F.min_by(F.expr(suspect), "rank")).alias("is_clear"),
+    )
+    votes = F.expr("count(*) = 2 AS is_mutual"), F.expr("count_if(is_clear) = 2 AS is_clear")
+    return materialize(choices.groupBy("low", "high").agg(*votes))
+
+
+def _with_twins(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Mark the like-coloured boxes of a frame that all but cover each other with ``has_twin``.
+
+    The less confident of two is an echo, and has the other as its ``original``.
+    """
+    pairs = overlapping_pairs(boxes, boxes, [*TIMELINE, "frame_number"]).where("a.box_id != b.box_id")
+    twins = pairs.where((iou() >= rules.min_double_iou) & (_color_change(rules) <= 1))
+    rank_a, rank_b = (F.expr(f"({side}.confidence AS sure, -{side}.box_id AS early)") for side in "ab")
+    marks = twins.groupBy(F.expr("b.box_id AS box_id")).agg(
+        F.min(F.when(rank_a > rank_b, F.col("a.box_id"))).alias("original"),
+        F.lit(True).alias("has_twin"),
     )
-    votes = choices.where("is_clear").groupBy("low", "high").count()
-    return materialize(votes.where("count = 2").drop("count"))
+    return materialize(boxes.join(marks, "box_id", "left").fillna(False).drop("confidence"))
 
 
 def _tracklets(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
-    """Add each box's ``tracklet``, and whether it ``is_tangled``: matched, but never clearly."""
-    pairs = pairs_in_nearby_frames(boxes, rules.max_step_frames)
-    matches = _look_alikes(pairs, rules, F.col("a.frame_gap"))
-    cost = f"cost + {_COST_PER_FRAME} * frame_gap AS cost"
-    steps = materialize(matches.selectExpr("low", "high", cost))
-    links = _mutual_best(steps, rules.min_lead)
+    """Add each box's ``tracklet``, and whether it ``is_tangled``, which makes it its own tracklet.
 
-    each_end = "explode(array(low, high)) AS box_id"
-    ends = steps.selectExpr(each_end, "true AS loose").union(links.selectExpr(each_end, "false"))
-    matched = ends.groupBy("box_id").agg(F.bool_and("loose").alias("is_tangled"))
-    linked = with_component(boxes, "box_id", links, "tracklet")
-    return materialize(linked.join(matched.where("is_tangled"), "box_id", "left").fillna(False))
+    Boxes that are matched but never clearly are linked one to one into a ``run``. A long run is a
+    tracklet. A short one, as where objects cross, is tangled, and so is every echo.
+    """
+    boxes = _with_twins(boxes, rules)
+    pairs = pairs_in_nearby_frames(boxes.where("original IS NULL"), rules.max_step_frames)
+    near_twin = F.expr("a.has_twin OR b.has_twin AS is_suspect")
+    matches = _look_alikes(pairs, rules, F.col("a.frame_gap"), near_twin)
+    cost = F.expr(f"cost + {_COST_PER_FRAME} * frame_gap")
+    steps = _mutual_best(matches.withColumn("cost", cost), rules.min_lead, "is_suspect")
+
+    ends = steps.selectExpr("explode(array(low, high)) AS box_id", "is_clear")
+    matched = ends.groupBy("box_id").agg(F.bool_or("is_clear").alias("is_clear"))
+    doubtful = matched.where("NOT is_clear").select("box_id")
+    side_by_side = steps.where("is_mutual")
+    for end in ("low", "high"):
+        side_by_side = side_by_side.join(doubtful.toDF(end), end, "left_semi")
+    links = materialize(steps.where("is_clear").unionByName(side_by_side).select("low", "high"))
+    linked = with_component(boxes, "box_id", links, "run")
+    runs = linked.join(doubtful, "box_id").groupBy("run").count()
+    is_tangled = F.expr(f"original IS NOT NULL OR (count < {rules.min_company_boxes}) IS TRUE")
+    judged = linked.join(runs, "run", "left").withColumn("is_tangled", is_tangled).drop("count")
+    return materialize(judged.withColumn("tracklet", F.expr("IF(is_tangled, box_id, run)")))
 
 
 def _tracklet_ends(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
@@ -147,7 +184,8 @@ def _bridges(ends: DataFrame, rules: TrackingRules) -> DataFrame:
     )
     cost = (sum(changes) + turn / 4).alias("cost")
     plausible = pairs.where((gap > 0) & (F.greatest(*changes) <= 1))
-    return _mutual_best(plausible.select(F.expr("a.tracklet low"), F.expr("b.tracklet high"), cost))
+    best = _mutual_best(plausible.select(F.expr("a.tracklet low"), F.expr("b.tracklet high"), cost))
+    return best.where("is_mutual").select("low", "high")
 
 
 def _unseen_boxes(bridges: DataFrame, ends: DataFrame) -> DataFrame:
@@ -178,6 +216,14 @@ def _adoptions(boxes: DataFrame, unseen: DataFrame, rules: TrackingRules) -> Dat
     return materialize(taken.select("low", "high", is_double.alias("is_double")))
 
 
+def _leftovers(boxes: DataFrame, adoptions: DataFrame) -> DataFrame:
+    """Tangled boxes that nobody adopted: an echo joins its original, and a run stays together."""
+    left = boxes.where("is_tangled").join(adoptions, F.expr("box_id = high"), "left_anti")
+    first_of_run = "min(box_id) OVER (PARTITION BY run)"
+    joins = left.selectExpr(f"coalesce(original, {first_of_run})", "box_id", "original IS NOT NULL")
+    return materialize(joins.toDF(*adoptions.columns))
+
+
 def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules()) -> DataFrame:
     """Each video detection, once, with the ``object_number`` that it has in its video and class.
 
@@ -185,7 +231,7 @@ def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules
     once in a frame, all of its boxes there but one are marked ``is_double``.
     """
     rows = detections.where(is_video() & not_null(*BOX_ORDER, "detection_id") & has_area())
-    facts = [*BOX_ORDER, *CHANNELS]
+    facts = [*BOX_ORDER, *CHANNELS, "confidence"]
     copies = rows.select("detection_id", "loaded_at", *facts)
     earliest = first_per_group(copies, ["detection_id"], ["loaded_at", *facts]).drop("loaded_at")
     boxes = _tracklets(with_ordered_id(earliest, [*BOX_ORDER, "detection_id"], "box_id"), rules)
@@ -193,6 +239,7 @@ def track_identities(detections: DataFrame, rules: TrackingRules = TrackingRules
     ends = _tracklet_ends(boxes.where("NOT is_tangled"), rules)
     bridges = _bridges(ends, rules)
     adoptions = _adoptions(boxes, _unseen_boxes(bridges, ends), rules)
+    adoptions = adoptions.union(_leftovers(boxes, adoptions))
     joins = bridges.union(adoptions.drop("is_double"))
 
     # A tracklet has the id of its first box, and an object that of its first tracklet.

@@ -7,7 +7,7 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
-from framelake.operators.components import connected_components
+from framelake.operators.components import connected_components, spanning_links
 from framelake.operators.identities import track_identities
 from framelake.operators.tracks import link_tracks, numbered_tracks
 from framelake.queries import timelines
@@ -174,6 +174,36 @@ def test_a_double_detection_shares_the_identity_of_its_object(spark):
     assert_rows(found.where("is_double").select("detection_id"), [("echo/7",), ("echo/20",)])
 
 
+def test_look_alikes_side_by_side_keep_an_identity_each(spark):
+    scenes = {"walking": (range(30), 4), "hidden for a while": ([*range(30), *range(50, 80)], 3)}
+    rows = [
+        row
+        for scene, (frames, speed) in scenes.items()
+        for side in (0, 15)
+        for row in path(f"{scene} {side}", frames, lambda t: (speed * t + side, 50), source_id=scene)
+    ]
+    shared = identities(spark, rows)
+    assert len(shared) == len({found for _, found in shared}) == 4
+
+
+@pytest.mark.parametrize("frames", [range(5), range(30)])
+def test_an_object_detected_twice_in_every_frame_is_one_object(spark, frames):
+    rng = random.Random(2)
+    rows = path("real", frames, lambda t: (4 * t + rng.randrange(3), 50))
+    rows += path("echo", frames, lambda t: (4 * t + rng.randrange(4), 52), confidence=0.5)
+    found = track_identities(detections(spark, rows))
+    expected = [(row["detection_id"], 1, row["confidence"] == 0.5) for row in rows]
+    assert_rows(found.select("detection_id", "object_number", "is_double"), expected)
+
+
+@pytest.mark.parametrize("edges_per_task", [500, 50_000])
+def test_the_links_of_a_pile_grow_with_its_boxes_and_not_its_pairs(spark, edges_per_task):
+    pairs = spark.range(200 * 200, numPartitions=2).selectExpr("id % 200 low", "200 + id DIV 200 high")
+    links = spanning_links(pairs, edges_per_task)
+    assert links.count() < 4 * 400
+    assert_rows(connected_components(links), [(node, 0) for node in range(400)])
+
+
 def test_each_stored_object_has_one_main_box_per_frame(spark, data_dir):
     rows = timelines.track_objects_through_occlusion(spark, data_dir).collect()
     assert len({row.detection_id for row in rows}) == len(rows) > 0
