@@ -28,9 +28,14 @@ def is_video() -> Column:
     return F.col("source_type") == VIDEO
 
 
+def has_usable_time() -> Column:
+    """``timestamp_sec`` is there, and far enough inside a bigint for arithmetic on whole seconds."""
+    return F.expr("timestamp_sec BETWEEN -4e18 AND 4e18")
+
+
 def is_timed_video() -> Column:
     """The row has a place on some video's clock."""
-    return is_video() & not_null("source_id", "timestamp_sec")
+    return is_video() & not_null("source_id") & has_usable_time()
 
 
 def is_loadable() -> Column:

@@ -7,6 +7,8 @@ than Spark's timestamp windows.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from framelake.functions.predicates import has_usable_time
+
 WINDOW_SECONDS = 10
 FALLBACK_FPS = 25.0
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -18,8 +20,11 @@ def frame_time(frame_number: Column, fps: Column) -> Column:
 
 
 def window_index(seconds: int = WINDOW_SECONDS) -> Column:
-    """The half-open window that holds ``timestamp_sec``; negative times give negative windows."""
-    return F.floor(F.col("timestamp_sec") / seconds)
+    """The half-open window that holds ``timestamp_sec``; negative times give negative windows.
+
+    A time so large that its window's bounds wouldn't fit a bigint has no window, like a null time.
+    """
+    return F.when(has_usable_time(), F.floor(F.col("timestamp_sec") / seconds))
 
 
 def window_start(seconds: int = WINDOW_SECONDS) -> Column:

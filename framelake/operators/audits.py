@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framelake.functions.color import UNKNOWN, color_name
 from framelake.functions.geometry import derived_geometry
 from framelake.functions.predicates import has_class, has_frame_size, not_null
 from framelake.operators.cleaning import loadable_rows
 from framelake.operators.enrich import label_or_fallback
-from framelake.schema import CORNERS, RECORD_TYPES
+from framelake.schema import CHANNELS, CORNERS, RECORD_TYPES
+
+_RELATIVE_TO_FRAME = ("bbox_area_ratio", "center_x_norm", "center_y_norm", "position_region")
 
 
 def _fits(name: str, expected: Column, tolerance: float) -> Column:
@@ -59,15 +62,25 @@ def audit_class_labels(detections: DataFrame, labels: DataFrame) -> DataFrame:
 def repairs(detections: DataFrame, labels: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Corrected copies of the rows whose label or derived columns are missing or stale.
 
-    ``repaired`` names the columns that changed. Rows that lack a class id, a corner or the frame
-    size can't be recomputed and are left out.
+    ``repaired`` names the columns that changed. Each column is recomputed whenever its own inputs
+    are there, and otherwise stays as it is. A box without pixels keeps its unknown colour.
     """
-    usable = detections.where(not_null("class_id", *CORNERS) & has_frame_size())
+    no_pixels = F.expr(f"dominant_color_name <=> '{UNKNOWN}' AND (dom_r | dom_g | dom_b) = 0")
+    color = F.when(not_null(*CHANNELS) & ~no_pixels, color_name(*map(F.col, CHANNELS)))
+    geometry = derived_geometry()
+    geometry |= {name: F.when(has_frame_size(), geometry[name]) for name in _RELATIVE_TO_FRAME}
+    truth = {"class_name": label_or_fallback("label"), **geometry, "dominant_color_name": color}
+
     dictionary = labels.select("class_id", F.col("class_name").alias("label"))
-    truth = {"class_name": label_or_fallback("label"), **derived_geometry()}
-    wrong = (F.when(~_fits(name, value, tolerance), name) for name, value in truth.items())
-    labelled = usable.join(dictionary, "class_id", "left")
-    repaired = labelled.withColumns({**truth, "repaired": F.concat_ws(",", *wrong)})
+    labelled = detections.join(dictionary, "class_id", "left")
+    checked = labelled.withColumns({f"true_{name}": value for name, value in truth.items()})
+    fixes = {
+        name: F.when(~_fits(name, F.col(f"true_{name}"), tolerance), F.col(f"true_{name}"))
+        for name in truth
+    }
+    changed = F.concat_ws(",", *(F.when(fix.isNotNull(), name) for name, fix in fixes.items()))
+    mended = {name: F.coalesce(fix, name) for name, fix in fixes.items()}
+    repaired = checked.withColumns({**mended, "repaired": changed})
     return repaired.where(F.col("repaired") != "").select(*detections.columns, "repaired")
 
 
