@@ -13,6 +13,8 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +25,33 @@ from framelake.operators.cleaning import loadable_rows
 from framelake.schema import IMAGE, RECORD_COLUMNS, RECORD_TYPES, VIDEO, ddl
 from framelake.sources.folders import create_file
 from framelake.sources.storage import StoragePath
-from framelake.tasks import flat_map_rows
+from framelake.tasks import flat_map_batches
 
 _LAYOUTS = {IMAGE: RECORD_TYPES, VIDEO: {**RECORD_TYPES, "window_10s": "bigint"}}
 
 
-def _write_batches(lines: Iterator[dict], folder: str) -> Iterator[dict]:
-    """Write each run of lines as a file. A retried task writes the same files again."""
+def _chunks(tables: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.Buffer]]:
+    """Each run of sorted lines that belong to one batch: its key, its length and its bytes."""
+    for table in tables:
+        ends = pc.run_end_encode(table["batch"]).run_ends.to_pylist()
+        starts = [0, *ends[:-1]]
+        texts = pc.binary_join(pa.ListArray.from_arrays([0, *ends], table["line"]), b"")
+        keys = table.drop_columns("line").take(starts).to_pylist()
+        for key, start, end, text in zip(keys, starts, ends, texts):
+            yield key, end - start, text.as_buffer()
+
+
+def _write_batches(tables: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict]:
+    """Write the chunks of each batch as a file. A retried task writes the same files again."""
     task = TaskContext.get().partitionId()
-    for (batch, key), rows in groupby(lines, itemgetter("batch", "key")):
+    for key, chunks in groupby(_chunks(tables), itemgetter(0)):
         kind, count = key["source_type"], 0
-        with create_file(f"{folder}/{kind}/{batch}-{task}.csv") as file:
+        with create_file(f"{folder}/{kind}/{key['batch']}-{task}.csv") as file:
             file.write(f"{','.join(_LAYOUTS[kind])}\n".encode())
-            for row in rows:
-                file.write(row["line"] + b"\n")
-                count += 1
-        yield {"batch": batch, **key, "rows": count}
+            for _, rows, text in chunks:
+                file.write(text)
+                count += rows
+        yield {**key, "rows": count}
 
 
 def export_batches(staged: DataFrame, folder: str) -> None:
@@ -56,10 +69,10 @@ def export_batches(staged: DataFrame, folder: str) -> None:
     line = F.concat_ws(",", F.to_csv(F.struct(*RECORD_COLUMNS), CSV_OPTIONS), "window_10s")
     lines = with_window(loadable_rows(staged)).select(
         F.sha2(F.to_json(key), 256).alias("batch"),
-        key.alias("key"),
-        line.cast("binary").alias("line"),
+        *batch_key(),
+        F.concat(line, F.lit("\n")).cast("binary").alias("line"),
     )
-    files = flat_map_rows(
+    files = flat_map_batches(
         lines.hint("rebalance", "batch").sortWithinPartitions("batch"),
         partial(_write_batches, folder=str(target)),
         "batch string, file_path string, source_type string, source_id string, "

@@ -11,21 +11,20 @@ BATCH_ROWS = 4096
 BATCH_BYTES = 16 << 20
 
 
-def flat_map_rows(
-    rows: DataFrame, expand: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+def flat_map_batches(
+    rows: DataFrame, expand: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Feed each task's rows to ``expand`` as dictionaries, and return what it yields.
+    """Feed each task's Arrow batches to ``expand``, and return the rows that it yields.
 
-    It suits rows that each stand for much work, such as a file or a frame. Data moves in Arrow
-    batches, which on the way out are bounded in rows and bytes however far a row expands.
-    Yielded keys outside ``schema`` are ignored and absent ones are null.
+    On the way out, batches are bounded in rows and bytes however far the input expands. Yielded
+    keys outside ``schema`` are ignored and absent ones are null.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
-        for result in expand(row for batch in batches for row in batch.to_pylist()):
+        for result in expand(batches):
             kept = {name: result.get(name) for name in struct.names}
             held.append(kept)
             held_bytes += sum(len(value) for value in kept.values() if isinstance(value, bytes))
@@ -36,3 +35,14 @@ def flat_map_rows(
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def flat_map_rows(
+    rows: DataFrame, expand: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """The same with a dictionary per row, for rows that stand for much work, like a file or frame."""
+
+    def by_row(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
+        return expand(row for batch in batches for row in batch.to_pylist())
+
+    return flat_map_batches(rows, by_row, schema)
