@@ -8,14 +8,16 @@ the bytes that it needs through PyArrow.
 
 import io
 import math
+import os
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.sources.storage import StoragePath
@@ -25,6 +27,9 @@ FILE_SCHEMA = "uri string, file_path string, size_bytes bigint"
 BYTES_PER_TASK = 128 << 20
 # Beyond this many tasks in a stage, tasks get larger instead.
 MAX_TASKS = 100_000
+# Every task of a listing reads all names, so there is one for every few cores, up to a limit.
+CORES_PER_LISTING_TASK = 4
+MAX_LISTING_TASKS = 64
 
 # Hadoop URI schemes that PyArrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -67,27 +72,63 @@ def create_file(uri: str) -> Iterator[BinaryIO]:
         filesystem.move(draft, path)
 
 
-def _entries(folders: Iterator[dict]) -> Iterator[dict]:
-    for folder in folders:
-        filesystem, path = locate(folder["uri"])
-        for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-            if entry.is_file:
-                yield {
-                    "uri": f"{folder['uri']}/{entry.base_name}",
-                    "file_path": f"{posixpath.basename(path)}/{entry.base_name}",
-                    "size_bytes": entry.size,
-                }
+def move_file(uri: str, target_uri: str) -> None:
+    """Rename a file, unless an earlier attempt of the task already has. Nothing is overwritten."""
+    filesystem, path = locate(uri)
+    target = locate(target_uri)[1]
+    if not filesystem.get_file_info(target).is_file:
+        filesystem.move(path, target)
+
+
+def is_plain_uri() -> Column:
+    """Spark's file sources take this ``uri`` literally: it isn't hidden, a pattern or encoded."""
+    return F.col("uri").rlike(r"\A[\w:/.=@-]+/[A-Za-z0-9][\w.=@-]*\z")
+
+
+def _scan_share(path: str, share: int, shares: int, recursive: bool) -> Iterator[tuple[str, int]]:
+    """Stream a mounted folder's names, and look only at the entries that hash to ``share``."""
+    with suppress(FileNotFoundError), os.scandir(path) as entries:
+        for entry in entries:
+            if zlib.crc32(os.fsencode(entry.name)) % shares != share:
+                continue
+            if entry.is_file():
+                with suppress(FileNotFoundError):
+                    yield entry.path, entry.stat().st_size
+            elif recursive and entry.is_dir():
+                yield from _scan_share(entry.path, 0, 1, recursive)
+
+
+def _entries(uri: str, share: int, shares: int, recursive: bool) -> Iterator[dict]:
+    filesystem, path = locate(uri)
+    if isinstance(filesystem, fs.LocalFileSystem):
+        files = _scan_share(path, share, shares, recursive)
+    else:
+        found = filesystem.get_file_info(fs.FileSelector(path, True, recursive))
+        files = ((entry.path, entry.size) for entry in found if entry.is_file)
+    for file, size in files:
+        below = file.removeprefix(path)
+        yield {"uri": uri + below, "file_path": posixpath.basename(path) + below, "size_bytes": size}
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder``; none if it doesn't exist.
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The files in ``folder``; none if it doesn't exist.
 
     ``file_path`` is the folder's own name and the file name, such as ``staging/a.csv``. It is
     the file's identity in checkpoints, and stays the same if the tree is mounted elsewhere.
     The listing is lazy: materialize it, or what derives from it, to work on a fixed set.
+
+    A mounted folder is streamed by several tasks, none of which holds its listing. For other
+    stores PyArrow offers neither pages nor prefixes, so one task lists the folder.
     """
-    uri = F.lit(str(StoragePath(spark, folder))).alias("uri")
-    return flat_map_rows(spark.range(1, numPartitions=1).select(uri), _entries, FILE_SCHEMA)
+    uri = str(StoragePath(spark, folder))
+    by_cores = math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_LISTING_TASK)
+    shares = min(by_cores, MAX_LISTING_TASKS) if uri.startswith("file:") else 1
+
+    def list_shares(tasks: Iterator[dict]) -> Iterator[dict]:
+        for task in tasks:
+            yield from _entries(uri, task["id"], shares, recursive)
+
+    return flat_map_rows(spark.range(shares, numPartitions=shares), list_shares, FILE_SCHEMA)
 
 
 def spread(pieces: DataFrame, total_bytes: int = 0) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Spark's CSV source binds columns by position with one header for all files, doesn't tell a
 record's place in its file, and gives a file with quoted line breaks to a single task. Staging
-needs the opposite on all three counts, so files are read as byte ranges that hold whole records
-and are split into cells with column expressions. No record is shuffled on the way.
+needs the opposite on all three counts, so ordinary files come in whole through ``binaryFile`` and
+are split into cells with column expressions, all in the JVM. Only huge files, which are cut into
+ranges of whole records, and files whose names Spark won't open are fetched by Python tasks. No
+record is shuffled on the way.
 """
 
 import codecs
@@ -11,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelake.functions.cells import (
@@ -29,11 +31,22 @@ from framelake.operators.staging_files import (
 )
 from framelake.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
 from framelake.scratch import materialize
-from framelake.sources.folders import FILE_SCHEMA, list_files, open_file, spread
+from framelake.sources.folders import (
+    FILE_SCHEMA,
+    is_plain_uri,
+    list_files,
+    move_file,
+    open_file,
+    spread,
+)
 from framelake.sources.storage import StoragePath
 from framelake.tasks import flat_map_rows
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+# This keeps the files that the library stages under one block.
+RECORDS_PER_FILE = 40_000
+# The most files whose paths are gathered to plan one scan, and whose headers are broadcast.
+MAX_SCANNED_FILES = 100_000
 
 _READING = "struct<first_record: bigint, records: bigint, ends_in_quotes: int>"
 _BLOCK_SCHEMA = (
@@ -146,6 +159,30 @@ def _cells(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _scanned_pieces(files: DataFrame, uris: list[str]) -> DataFrame:
+    """The bodies of whole files, read by the JVM."""
+    contents = files.sparkSession.read.format("binaryFile").load(uris)
+    headed = contents.join(F.broadcast(files), F.col("path") == F.col("uri"), "left")
+    return headed.selectExpr(
+        "coalesce(file_path, raise_error('unlisted staging file ' || path)) AS file_path",
+        "places",
+        "0L AS records_before",
+        "substr(content, body_start + 1) AS content",
+    )
+
+
+def _fetched_pieces(files: DataFrame, block_bytes: int, total: int, largest: int) -> DataFrame:
+    """Ranges of whole records, read by Python tasks."""
+    is_large = F.col("size_bytes") > block_bytes
+    ranges = files.where(~is_large).selectExpr(
+        "uri", "file_path", "places", "body_start start", "size_bytes stop", "0L records_before"
+    )
+    if largest > block_bytes:
+        ranges = ranges.unionByName(_record_ranges(files.where(is_large), block_bytes, total))
+    schema = "file_path string, places array<int>, records_before bigint, content binary"
+    return flat_map_rows(spread(ranges, total), _read_ranges, schema)
+
+
 def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of the accepted files: ``file_path``, ``record_number`` and 28 text cells.
 
@@ -157,16 +194,18 @@ def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     files = inspected.where("accepted").select(
         "uri", "file_path", "size_bytes", "body_start", places.cast("array<int>").alias("places")
     )
-    total, largest = files.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-    is_large = F.col("size_bytes") > block_bytes
-    ranges = files.where(~is_large).selectExpr(
-        "uri", "file_path", "places", "body_start start", "size_bytes stop", "0L records_before"
-    )
-    if largest > block_bytes:
-        ranges = ranges.unionByName(_record_ranges(files.where(is_large), block_bytes, total))
+    is_ordinary = is_plain_uri() & (F.col("size_bytes") <= block_bytes)
+    listed = files.select("uri", "size_bytes", is_ordinary).limit(MAX_SCANNED_FILES + 1).collect()
+    if len(listed) > MAX_SCANNED_FILES:
+        extent = files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+        return _cells(_fetched_pieces(files, block_bytes, *extent))
 
-    schema = "file_path string, places array<int>, records_before bigint, content binary"
-    return _cells(flat_map_rows(spread(ranges, total), _read_ranges, schema))
+    uris = [uri for uri, _, ordinary in listed if ordinary]
+    pieces = _scanned_pieces(files.where(is_ordinary), uris)
+    if sizes := [size for _, size, ordinary in listed if not ordinary]:
+        others = _fetched_pieces(files.where(~is_ordinary), block_bytes, sum(sizes), max(sizes))
+        pieces = pieces.union(others)
+    return _cells(pieces)
 
 
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +222,7 @@ class StagingDelivery:
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        self._spark = spark
         self._folder = StoragePath(spark, folder)
         self._drafts = self._folder / "_deliveries" / (name or uuid.uuid4().hex)
         self._complete = self._drafts / "complete"
@@ -190,33 +230,42 @@ class StagingDelivery:
     def is_drafted(self) -> bool:
         return self._complete.exists()
 
-    def draft(self, records: DataFrame) -> None:
+    def draft(self, records: DataFrame) -> int:
         """Write ``records`` as UTF-8 CSV with a header, in separate files for each ``run_id``.
 
-        Each task writes its own files. A run without records leaves none.
+        Each task writes its own files. A run without records leaves none. Returns the number of
+        records, which is counted on the way.
         """
-        attempt = uuid.uuid4().hex
-        rows = records.select("run_id", *RECORD_COLUMNS)
+        attempt, written = uuid.uuid4().hex, Observation()
+        rows = records.select("run_id", *RECORD_COLUMNS).observe(written, F.count("*").alias("rows"))
         writer = rows.write.partitionBy("run_id").options(**WRITTEN_CSV_OPTIONS)
-        writer.csv(str(self._drafts / attempt))
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(str(self._drafts / attempt))
         self._complete.create_text(attempt)
+        return written.get["rows"]
 
     def release(self) -> None:
         """Move the drafted files into staging as ``run_<run_id>_part-<unique>.csv``."""
-        attempt = self._drafts / self._complete.read_text()
-        for run in attempt.names():
-            if run.startswith("run_id="):
-                run_folder = attempt / run
-                for part in run_folder.names():
-                    name = f"run_{run.removeprefix('run_id=')}_{part}"
-                    (run_folder / part).move_to(self._folder / name)
+        drafts, folder = str(self._drafts / self._complete.read_text()), str(self._folder)
+
+        def move(files: Iterator[dict]) -> Iterator[dict]:
+            for file in files:
+                run, part = file["uri"].split("/")[-2:]
+                move_file(file["uri"], f"{folder}/run_{run.removeprefix('run_id=')}_{part}")
+                yield file
+
+        listing = list_files(self._spark, drafts, recursive=True)
+        parts = listing.where(F.col("file_path").rlike(r"\A[^/]+/run_id=[^/]+/part-[^/]+\z"))
+        # By hash, a file stays in its task even if a retry finds some of them moved already.
+        dealt = parts.repartition(self._spark.sparkContext.defaultParallelism, "uri")
+        flat_map_rows(dealt, move, "uri string").write.format("noop").mode("append").save()
 
 
-def write_staging(records: DataFrame, folder: str) -> None:
-    """Add records that carry a ``run_id`` to the staging folder. Nothing is overwritten."""
+def write_staging(records: DataFrame, folder: str) -> int:
+    """Add records with a ``run_id`` to the staging folder, overwriting nothing; count them."""
     delivery = StagingDelivery(records.sparkSession, folder)
-    delivery.draft(records)
+    count = delivery.draft(records)
     delivery.release()
+    return count
 
 
 def read_written_runs(spark: SparkSession, folder: str) -> DataFrame:

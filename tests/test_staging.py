@@ -64,6 +64,19 @@ def test_records_equal_those_of_a_sequential_reader_wherever_files_are_cut(
     assert_rows(read_records(inspected, block_bytes), expected)
 
 
+def test_ordinary_files_are_read_in_the_jvm_without_a_shuffle(spark, folder):
+    write_csv(folder / "a.csv", [record(class_name="two\nlines")])
+    plan = read_staging(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and "Arrow" not in plan and "hashpartitioning" not in plan
+
+
+def test_more_files_than_one_scan_takes_are_all_read(spark, folder, monkeypatch):
+    monkeypatch.setattr("framelake.sources.staging.MAX_SCANNED_FILES", 2)
+    for name in "abcd":
+        write_csv(folder / f"{name}.csv", [record(source_id=name)])
+    assert_rows(read_staging(spark, str(folder)).select("source_id"), zip("abcd"))
+
+
 def test_only_visible_top_level_csv_files_count(spark, folder):
     counted = ["a.csv", "_b.csv", "12:30 [x].csv", *(f"{name}.csv" for name in AWKWARD_NAMES)]
     for name in [*counted, ".c.csv", "d.CSV", "e.csv.tmp", "old/f.csv", "g.csv/h.txt"]:
