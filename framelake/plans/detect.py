@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake.functions.predicates import is_image, is_video
 from framelake.functions.timing import STAMP_FORMAT
 from framelake.operators.enrich import to_records
 from framelake.operators.frames import FOUND_BOXES_TYPE, explode_boxes
-from framelake.sources.media import Frames, FrameStage, map_frames, scan_media
+from framelake.sources.media import Frames, FrameStage, list_media, map_frames, map_photos
 from framelake.sources.staging import write_staging
 from framelake.vision.decoding import Decoder
 from framelake.vision.detectors import DetectorFactory, boxes_with_color
@@ -21,11 +22,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """How media is scored: a decoder, a detector, and a ``class_name`` for each ``class_id``."""
+    """How media is scored: a decoder, a detector, and a ``class_name`` for each ``class_id``.
+
+    With ``spark_decodes_images``, Spark's own ``image`` source reads JPEG and PNG files, and the
+    decoder gets only the videos.
+    """
 
     decoder: Decoder
     make_detector: DetectorFactory
     labels: DataFrame
+    spark_decodes_images: bool = False
 
 
 @dataclass(frozen=True)
@@ -36,21 +42,29 @@ class DetectionRun:
     unreadable: DataFrame
 
 
+def _scored_frames(media: DataFrame, model: Model) -> Frames:
+    make_detector, schema = model.make_detector, f"boxes {FOUND_BOXES_TYPE}"
+
+    def make_stage() -> FrameStage:
+        detector = make_detector()
+        return lambda pixels: {"boxes": boxes_with_color(detector, pixels)}
+
+    if not model.spark_decodes_images:
+        return map_frames(media, model.decoder, make_stage, schema)
+    photos = map_photos(media.where(is_image()), make_stage, schema)
+    videos = map_frames(media.where(is_video()), model.decoder, make_stage, schema)
+    return Frames(*map(DataFrame.unionByName, photos, videos))
+
+
 def score_media(media: DataFrame, model: Model, stamp: str | None = None) -> Frames:
     """A record for every object in the scanned ``media``, after the ``run_id`` of this run.
 
     Decoding, detection and cropping happen in one task; the rest of the record is computed by
     column expressions. ``stamp`` becomes ``ingestion_date`` and defaults to now.
     """
-    make_detector = model.make_detector
-
-    def make_stage() -> FrameStage:
-        detector = make_detector()
-        return lambda pixels: {"boxes": boxes_with_color(detector, pixels)}
-
     stamp = stamp or datetime.now().strftime(STAMP_FORMAT)
     run = {"ingestion_date": F.lit(stamp), "run_id": F.lit(re.sub(r"\W", "", stamp))}
-    frames = map_frames(media, model.decoder, make_stage, f"boxes {FOUND_BOXES_TYPE}")
+    frames = _scored_frames(media, model)
     boxes = explode_boxes(frames.rows).withColumns(run)
     return Frames(to_records(boxes, model.labels, "run_id"), frames.unreadable)
 
@@ -64,9 +78,7 @@ def detect_to_staging(
     stamp: str | None = None,
 ) -> DetectionRun:
     """Score every image and video frame in the two folders and add the records to ``staging``."""
-    records, unreadable = score_media(scan_media(spark, images, videos), model, stamp)
-    run = DetectionRun(records.count(), unreadable)
-    if run.detections:
-        write_staging(records, staging)
+    records, unreadable = score_media(list_media(spark, images, videos), model, stamp)
+    run = DetectionRun(0 if records.isEmpty() else write_staging(records, staging), unreadable)
     log.info("staged %d detections in %s", run.detections, staging)
     return run

@@ -6,7 +6,7 @@ decoded them. Long videos are cut into clips first, so that one recording keeps
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from framelake.notices import warn_about
 from framelake.schema import IMAGE, VIDEO
 from framelake.scratch import materialize
 from framelake.sources.folders import list_files, open_file, spread
+from framelake.sources.photos import scan_photos
 from framelake.tasks import flat_map_rows
 from framelake.vision.decoding import Clip, Decoder, UnreadableMedia
 
@@ -45,7 +46,7 @@ class Frames(NamedTuple):
 
 def _list_media(spark: SparkSession, folder: str, source_type: str) -> DataFrame:
     has_ending = F.col("file_path").rlike(rf"(?i)\.({'|'.join(EXTENSIONS[source_type])})\z")
-    files = list_files(spark, folder).where(has_ending & (F.col("size_bytes") > 0))
+    files = list_files(spark, folder).where(has_ending)
     return files.select(
         F.substring_index("file_path", "/", -1).alias("source_id"),
         F.lit(source_type).alias("source_type"),
@@ -54,15 +55,20 @@ def _list_media(spark: SparkSession, folder: str, source_type: str) -> DataFrame
     )
 
 
+def list_media(spark: SparkSession, images: str, videos: str) -> DataFrame:
+    """The files directly in the two folders that are named like media, empty ones too."""
+    return _list_media(spark, images, IMAGE).unionByName(_list_media(spark, videos, VIDEO))
+
+
 def scan_media(spark: SparkSession, images: str, videos: str) -> DataFrame:
     """The non-empty media files directly in the two folders. Content isn't looked at."""
-    return _list_media(spark, images, IMAGE).unionByName(_list_media(spark, videos, VIDEO))
+    return list_media(spark, images, videos).where(F.col("size_bytes") > 0)
 
 
 def _split_files(files: Iterator[dict], decoder: Decoder, clip_frames: int) -> Iterator[dict]:
     for file in files:
-        if file["source_type"] == IMAGE:
-            yield {**file, "first_frame": 0}
+        if file["source_type"] == IMAGE or not file["size_bytes"]:
+            yield {**file, "first_frame": 0, "problem": None if file["size_bytes"] else "empty file"}
             continue
         try:
             with open_file(file["uri"]) as stream:
@@ -147,6 +153,30 @@ def map_frames(
     return Frames(_before_damage(results, "frame_number", unreadable).drop("problem"), unreadable)
 
 
+def _as_bgr(photo: dict) -> np.ndarray:
+    samples = np.frombuffer(photo["data"], np.uint8).reshape(photo["height"], photo["width"], -1)
+    return samples.repeat(3, axis=2) if photo["nChannels"] == 1 else samples[:, :, :3]
+
+
+def map_photos(images: DataFrame, make_stage: Callable[[], FrameStage], stage_schema: str) -> Frames:
+    """``map_frames`` for scanned images, with Spark's own JPEG and PNG decoding."""
+
+    def run_stage(photos: Iterator[dict]) -> Iterator[dict]:
+        stage = make_stage()
+        for photo in photos:
+            size = {"frame_width": photo["width"], "frame_height": photo["height"]}
+            yield {"photo": photo["photo"], "frame_number": 0, **size, **stage(_as_bgr(photo))}
+
+    spark, schema = images.sparkSession, f"photo string, {_FRAME_SCHEMA}, {stage_schema}"
+    files, scans = scan_photos(images)
+    pages = [materialize(flat_map_rows(scan.where("width > 0"), run_stage, schema)) for scan in scans]
+    frames = reduce(DataFrame.union, pages or [spark.createDataFrame([], schema)])
+    outcomes = files.select(*_SOURCE, "photo").join(frames, "photo", "left").drop("photo")
+    failure = {"problem": F.lit("image doesn't decode"), "frame_number": F.lit(0)}
+    unreadable = _unreadable(outcomes.where("frame_number IS NULL").withColumns(failure))
+    return Frames(outcomes.where("frame_number IS NOT NULL"), unreadable)
+
+
 def _ignore_pixels(pixels: np.ndarray) -> dict:
     return {}
 
@@ -159,6 +189,12 @@ def _digest_pixels(pixels: np.ndarray) -> dict:
     return {"pixels_sha256": hashlib.sha256(pixels.tobytes()).hexdigest()}
 
 
+def unreadable_media(media: DataFrame, decoder: Decoder, clip_frames: int = CLIP_FRAMES) -> DataFrame:
+    """The listed files that can't be read to their end, with the ``problem`` and ``frames_read``."""
+    clips, total_bytes = _plan_clips(media, decoder, clip_frames)
+    return _unreadable(_decoded(spread(clips, total_bytes), decoder, lambda: _ignore_pixels))
+
+
 def decode_frames(media: DataFrame, decoder: Decoder, clip_frames: int = CLIP_FRAMES) -> Frames:
     """Frames with a column of raw ``pixels``, for later steps that are written as DataFrames.
 

@@ -76,7 +76,7 @@ class OnnxDetector:
     def __call__(self, pixels: np.ndarray) -> list[Box]:
         frame_size = np.array(pixels.shape[:2])
         scale = (self._input_size / frame_size).min()
-        height, width = np.rint(frame_size * scale).astype(int).clip(1)
+        height, width = np.floor(frame_size * scale + 0.5).astype(int).clip(1)
         top, left = (self._input_size - (height, width)) // 2
         canvas = np.full((*self._input_size, 3), PADDING_LEVEL, np.float32)
         fitted = _resized(_resized(pixels, height, 0), width, 1)
