@@ -16,11 +16,11 @@ from framelake.operators.suite import report_suite, separate_reports
 from framelake.plans.detect import Model, detect_to_staging
 from framelake.plans.end_to_end import Site, media_to_reports
 from framelake.plans.load import Loader, load_new_files, load_until_first_bad_file
-from framelake.plans.maintain import convert_csv_warehouse
+from framelake.plans.maintain import archive_old_rows, convert_csv_warehouse
+from framelake.plans.sql_script import ScriptError, run_script
 from framelake.queries import detection, estimates, footage, reports, staging, timelines, warehouse
 from framelake.scratch import materialize, scratch_scope
 from framelake.session import build_session
-from framelake.sources.catalog import is_registered, register_table
 from framelake.sources.storage import StoragePath
 from framelake.sources.warehouse import open_warehouse
 from framelake.streaming.folders import detect_new_media, load_arriving_files
@@ -30,7 +30,8 @@ from framelake.vision.lossless import LosslessDecoder
 from framelake.vision.onnx_detector import OnnxDetector
 from framelake.vision.opencv import OpenCvDecoder
 
-DECODERS = {"opencv": OpenCvDecoder, "lossless": LosslessDecoder}
+# With "spark", Spark itself decodes the images, and only videos go to the decoder.
+DECODERS = {"opencv": OpenCvDecoder, "spark": LosslessDecoder, "lossless": LosslessDecoder}
 
 Arguments = argparse.Namespace
 
@@ -60,14 +61,13 @@ def _labels(spark: SparkSession, args: Arguments, make_detector: DetectorFactory
 
 
 def _model(spark: SparkSession, args: Arguments) -> Model:
-    if args.decoder is None and find_spec("cv2") is None:
-        raise SystemExit("OpenCV isn't installed here; install it, or choose a --decoder")
+    decoder = args.decoder or ("opencv" if find_spec("cv2") else "spark")
     if args.weights:
         make_detector = partial(OnnxDetector.load, str(StoragePath(spark, args.weights)))
     else:
         make_detector = pkgutil.resolve_name(args.detector)
     labels = materialize(_labels(spark, args, make_detector))
-    return Model(DECODERS[args.decoder or "opencv"](), make_detector, labels)
+    return Model(DECODERS[decoder](), make_detector, labels, decoder == "spark")
 
 
 def _emit(rows: DataFrame, args: Arguments, name: str) -> None:
@@ -90,11 +90,8 @@ def _follow(job: StreamJob, args: Arguments, name: str) -> None:
         _emit(job.drain(), args, name)
 
 
-def _refresh_catalog(spark: SparkSession, site: Site) -> None:
-    """Let SQL users see the warehouse's newest version, if it has been registered for them."""
-    table = open_warehouse(spark, site.warehouse)
-    if is_registered(table, site.database, site.table):
-        register_table(table, site.database, site.table)
+def _exit_status(fates: DataFrame) -> int:
+    return 0 if fates.where(F.isnotnull("cause")).isEmpty() else 1
 
 
 def detect(spark: SparkSession, args: Arguments) -> None:
@@ -109,16 +106,25 @@ def load(spark: SparkSession, args: Arguments) -> int:
     """Load new staging files into the warehouse. Exits with 1 if a file was turned down."""
     site = _site(args)
     job = load_until_first_bad_file if args.strict else load_new_files
+    logged = Loader(spark, site.warehouse, site.checkpoint).history
+    earlier_loads = logged.version().progress.get("loads", 0)
     fates = job(spark, site.staging, site.warehouse, site.checkpoint, args.new_ids_only)
-    _refresh_catalog(spark, site)
     _emit(fates.orderBy(F.isnull("cause"), "file_path"), args, "files")
-    return 0 if fates.where(F.isnotnull("cause")).isEmpty() else 1
+    _emit(logged.read().where(F.col("load_number") > earlier_loads), args, "batches")
+    return _exit_status(fates)
+
+
+def history(spark: SparkSession, args: Arguments) -> None:
+    """List every batch that a load has published, the newest loads first."""
+    site = _site(args)
+    batches = Loader(spark, site.warehouse, site.checkpoint).history.read()
+    _emit(batches.orderBy(F.desc("load_number"), *batches.columns[:4]), args, "batches")
 
 
 def register(spark: SparkSession, args: Arguments) -> None:
     """Show the warehouse's current version as an external table in the catalog."""
     site = _site(args)
-    print(register_table(open_warehouse(spark, site.warehouse), site.database, site.table))
+    print(open_warehouse(spark, site.warehouse).register(site.database, site.table))
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -126,9 +132,24 @@ def report(spark: SparkSession, args: Arguments) -> None:
     _emit_reports(report_suite(open_warehouse(spark, _site(args).warehouse).read()), args)
 
 
-def run(spark: SparkSession, args: Arguments) -> None:
-    """Detect, load, register and report in one go."""
-    _emit_reports(media_to_reports(spark, _site(args), _model(spark, args)), args)
+def run(spark: SparkSession, args: Arguments) -> int:
+    """Detect, load, register and report in one go. Exits with 1 if a file was turned down."""
+    model = _model(spark, args)
+    outcome = media_to_reports(spark, _site(args), model, new_ids_only=args.new_ids_only)
+    _emit_reports(outcome.reports, args)
+    return _exit_status(outcome.files)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a script of SQL statements in the warehouse's database, and deliver each result."""
+    site = _site(args)
+    open_warehouse(spark, site.warehouse).register(site.database, site.table)
+    try:
+        results = run_script(spark, StoragePath(spark, args.script).read_text(), site.database)
+        for number, result in enumerate(results, 1):
+            _emit(result, args, f"query_{number}")
+    except ScriptError as error:
+        raise SystemExit(str(error)) from error
 
 
 def watch_media(spark: SparkSession, args: Arguments) -> None:
@@ -143,8 +164,7 @@ def watch_staging(spark: SparkSession, args: Arguments) -> None:
     """Load staging files as they arrive."""
     site, checkpoint = _site(args), f"{args.root}/streams/staging"
     loader = Loader(spark, site.warehouse, site.checkpoint, args.new_ids_only)
-    after_load = partial(_refresh_catalog, spark, site)
-    job = load_arriving_files(spark, site.staging, checkpoint, loader, after_load)
+    job = load_arriving_files(spark, site.staging, checkpoint, loader)
     _follow(job, args, "refused_files")
 
 
@@ -163,18 +183,23 @@ def adopt_csv(spark: SparkSession, args: Arguments) -> None:
     _emit(totals, args, "control_totals")
 
 
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the detections that are past their retention period to an archive table."""
+    locations = _site(args).warehouse, args.to or f"{args.root}/archive"
+    archive_old_rows(*(open_warehouse(spark, location) for location in locations), args.keep_days)
+
+
 def tidy(spark: SparkSession, args: Arguments) -> None:
     """Merge the warehouse's small parts, and list the folders that it no longer reads."""
     site = _site(args)
     table = open_warehouse(spark, site.warehouse)
     table.compact()
-    _refresh_catalog(spark, site)
     for folder in table.unused_parts():
         print(folder)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a folder of Parquet tables."""
+    """Run a named query on the warehouse of a site, or on a folder of Parquet tables."""
     _emit(named_queries()[args.name](spark, args.data), args, args.name)
 
 
@@ -189,7 +214,7 @@ def _add_model(parser: argparse.ArgumentParser) -> None:
     choice.add_argument("--weights", help="pretrained weights in the ONNX format")
     choice.add_argument("--detector", help="a detector factory, as module:name")
     parser.add_argument("--labels", help="CSV of class_id, class_name; default: from the weights")
-    parser.add_argument("--decoder", choices=DECODERS, help="default: opencv")
+    parser.add_argument("--decoder", choices=DECODERS, help="default: opencv if installed, or spark")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
@@ -213,21 +238,33 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="what to take over")
 
 
+def _add_script(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("script", help="a file of SQL statements, each ended by a semicolon")
+
+
+def _add_retention(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep-days", type=int, required=True, help="before the latest load")
+    parser.add_argument("--to", help="default: ROOT/archive")
+
+
 def _add_query(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    parser.add_argument("data", help="the folder that holds <table>.parquet")
+    parser.add_argument("data", help="the folder that holds warehouse/ or <table>.parquet")
 
 
 COMMANDS = {
     detect: (_add_site, _add_model, _add_output),
     load: (_add_site, _add_scope, _add_strict, _add_output),
+    history: (_add_site, _add_output),
     register: (_add_site,),
     report: (_add_site, _add_output),
-    run: (_add_site, _add_model, _add_output),
+    run: (_add_site, _add_model, _add_scope, _add_output),
+    sql: (_add_site, _add_script, _add_output),
     watch_media: (_add_site, _add_model, _add_interval, _add_output),
     watch_staging: (_add_site, _add_scope, _add_interval, _add_output),
     adopt_checkpoint: (_add_site, _add_source),
     adopt_csv: (_add_site, _add_source, _add_output),
+    archive: (_add_site, _add_retention),
     tidy: (_add_site,),
     query: (_add_query, _add_output),
 }

@@ -1,13 +1,13 @@
 """All three stages in a row: detect, load, report."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from framelake.operators.suite import report_suite
 from framelake.plans.detect import Model, detect_to_staging
 from framelake.plans.load import load_new_files
-from framelake.sources.catalog import register_table
 from framelake.sources.warehouse import open_warehouse
 
 
@@ -30,16 +30,30 @@ class Site:
         return cls(*(f"{root}/{folder}" for folder in folders), **names)
 
 
-def load_and_report(spark: SparkSession, site: Site) -> DataFrame:
+class Outcome(NamedTuple):
+    """The six ``reports`` after a run, and the fate of each staging file that it took up."""
+
+    reports: DataFrame
+    files: DataFrame
+
+
+def load_and_report(spark: SparkSession, site: Site, new_ids_only: bool = False) -> Outcome:
     """Load what is new in staging, register the warehouse, and report on the registered table."""
-    load_new_files(spark, site.staging, site.warehouse, site.checkpoint)
-    table = register_table(open_warehouse(spark, site.warehouse), site.database, site.table)
-    return report_suite(spark.table(table))
+    files = load_new_files(spark, site.staging, site.warehouse, site.checkpoint, new_ids_only)
+    table = open_warehouse(spark, site.warehouse).register(site.database, site.table)
+    return Outcome(report_suite(spark.table(table)), files)
 
 
 def media_to_reports(
-    spark: SparkSession, site: Site, model: Model, stamp: str | None = None
-) -> DataFrame:
-    """Detect objects in the site's media, load the records, and return the six reports."""
+    spark: SparkSession,
+    site: Site,
+    model: Model,
+    stamp: str | None = None,
+    new_ids_only: bool = False,
+) -> Outcome:
+    """Detect objects in the site's media, load the records, and run the six reports.
+
+    Every run scores all media again. With ``new_ids_only``, nothing is counted twice for that.
+    """
     detect_to_staging(spark, site.images, site.videos, site.staging, model, stamp)
-    return load_and_report(spark, site)
+    return load_and_report(spark, site, new_ids_only)

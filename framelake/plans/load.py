@@ -21,6 +21,17 @@ SKIPPED = "skipped"
 FAILED = "failed"
 BLOCKED = "blocked"
 
+_HISTORY_TYPES = {
+    "file_path": "string",
+    "source_type": "string",
+    "source_id": "string",
+    "window_10s": "bigint",
+    "window_start_sec": "bigint",
+    "window_end_sec": "bigint",
+    "row_count": "bigint",
+    "load_number": "bigint",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -52,7 +63,8 @@ class Loader:
     The checkpoint folder holds two lists: files whose load has *begun*, and files that are
     *loaded*. Rows are published between the two entries. A file that was begun before may already
     have rows in the warehouse, which are then replaced; all other loads just append, and so cost
-    the same however large the warehouse is.
+    the same however large the warehouse is. ``history`` logs every published batch with its rows
+    and the number of its load.
 
     By default each file stands alone, so an id staged in two files is loaded twice. With
     ``new_ids_only``, ids that the warehouse already holds are left out.
@@ -63,6 +75,7 @@ class Loader:
     ):
         self.warehouse = open_warehouse(spark, warehouse)
         self.loaded = open_file_list(spark, f"{checkpoint}/loaded")
+        self.history = VersionedTable(spark, f"{checkpoint}/history", _HISTORY_TYPES, ["file_path"])
         self._begun = open_file_list(spark, f"{checkpoint}/begun")
         self._new_ids_only = new_ids_only
 
@@ -74,31 +87,39 @@ class Loader:
         return pending_files(files, self.loaded.read())
 
     def publish(self, inspected: DataFrame) -> DataFrame:
-        """Write the clean rows of the accepted files to the warehouse, and return them."""
+        """Write the clean rows of the accepted files to the warehouse; log and return the batches."""
         files = inspected.where("accepted").select("file_path")
-        resumed = self._begun.read().join(files, "file_path", "left_semi")
-        self._begun.append(files)
+        is_resumed = not self._begun.read().join(files, "file_path", "left_semi").isEmpty()
+        self._begun.copy_in(files)
         self._begun.compact_when_due()
         rows = loadable_rows(read_records(inspected))
         if self._new_ids_only:
             rows = unseen_records(rows, self.warehouse.read().join(files, "file_path", "left_anti"))
-        if resumed.isEmpty():
-            return self.warehouse.append(warehouse_rows(rows))
-        return self.warehouse.replace(warehouse_rows(rows), ["file_path"], outdated=files)
+
+        def store(table: VersionedTable, new: DataFrame, **progress: int) -> DataFrame:
+            if is_resumed:
+                return table.replace(new, ["file_path"], files, progress)
+            return table.append(new, progress)
+
+        manifest = batch_manifest(store(self.warehouse, warehouse_rows(rows)))
+        number = self.history.version().progress.get("loads", 0) + 1
+        batches = store(self.history, manifest.withColumn("load_number", F.lit(number)), loads=number)
+        self.history.compact_when_due()
+        return batches
 
     def record(self, inspected: DataFrame) -> None:
         """List the accepted files as loaded, also those that cleaned to nothing."""
-        self.loaded.append(inspected.where("accepted"))
+        self.loaded.copy_in(inspected.where("accepted"))
         self.loaded.compact_when_due()
 
     def load(self, inspected: DataFrame) -> DataFrame:
         """Publish and record files; return each one's ``status``, ``rows_loaded`` and ``cause``."""
         refusals = _refusals(inspected)
         warn_about(refusals, "refused staging file")
-        # A line for each file as well as for each row, so that files without rows show up too.
+        # A line for each file as well as for each batch, so that files without rows show up too.
         lines = inspected.where("accepted").select("file_path", F.lit(0).alias("rows"))
         if not lines.isEmpty():
-            lines = lines.union(self.publish(inspected).select("file_path", F.lit(1)))
+            lines = lines.union(self.publish(inspected).select("file_path", "row_count"))
             self.record(inspected)
         loaded = lines.groupBy("file_path").agg(F.sum("rows").alias("rows_loaded"))
         return _fates(loaded, LOADED).union(_fates(refusals, REFUSED))

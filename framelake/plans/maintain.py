@@ -1,15 +1,18 @@
 """Jobs that correct or reorganise what the warehouse holds. Each is safe to run again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.functions.predicates import is_video
+from framelake.functions.predicates import is_timed_video
 from framelake.functions.timing import ingestion_day
 from framelake.operators.batches import with_window
 from framelake.operators.cleaning import clean, loadable_rows, rejected_rows
 from framelake.operators.duplicates import earliest_copies
 from framelake.operators.ranking import first_per_group
-from framelake.sources.catalog import read_csv_table, register_csv_table, register_table
+from framelake.sources.catalog import CatalogTable
+from framelake.sources.csv_warehouse import read_csv_table, register_csv_table
 from framelake.sources.versioned import VersionedTable
 from framelake.sources.warehouse import warehouse_rows
 
@@ -48,7 +51,7 @@ def republish_windows(staged: DataFrame, warehouse: VersionedTable) -> DataFrame
     """
     window = ["source_id", "window_10s"]
     before = warehouse.read()
-    restaged = with_window(clean(staged).where(is_video()))
+    restaged = with_window(clean(staged).where(is_timed_video()))
     newest = first_per_group(restaged, [*window, "detection_id"], [F.desc("file_path")])
     written = warehouse.replace(warehouse_rows(newest), window)
 
@@ -68,6 +71,33 @@ def republish_windows(staged: DataFrame, warehouse: VersionedTable) -> DataFrame
     )
 
 
+def _loaded_before(day: int) -> Column:
+    """The row was loaded before the day with this ordinal. Parquet's statistics can tell."""
+    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{date.fromordinal(day)}'")
+
+
+def archive_old_rows(warehouse: VersionedTable, archive: VersionedTable, retention_days: int) -> None:
+    """Move the rows loaded more than ``retention_days`` before the latest load day to ``archive``.
+
+    Rows leave the warehouse only once the archive holds them. Both tables count the moves, so a
+    run that was stopped between the two steps is finished by the next one.
+    """
+
+    def finish_move() -> None:
+        begun = archive.version().progress
+        if begun.get("moves", 0) > warehouse.version().progress.get(str(archive.location), 0):
+            warehouse.remove(_loaded_before(begun["day"]), {str(archive.location): begun["moves"]})
+
+    finish_move()
+    stored, load_day = warehouse.read(), F.to_date("loaded_at")
+    oldest, latest = stored.agg(F.min(load_day), F.max(load_day)).first()
+    if oldest and (latest - oldest).days > retention_days:
+        day = latest.toordinal() - retention_days
+        move = {"moves": archive.version().progress.get("moves", 0) + 1, "day": day}
+        archive.copy_in(stored.where(_loaded_before(day)), move)
+        finish_move()
+
+
 def _write_new_table(rows: DataFrame, location: str) -> DataFrame:
     """Write plain Parquet to a location that must not exist yet, and read it back."""
     rows.write.parquet(location)
@@ -97,7 +127,7 @@ def _control_totals(rows: DataFrame) -> DataFrame:
 
 
 def convert_csv_warehouse(
-    spark: SparkSession, csv_folder: str, warehouse: VersionedTable, database: str, name: str
+    spark: SparkSession, csv_folder: str, warehouse: CatalogTable, database: str, name: str
 ) -> DataFrame:
     """Copy a folder of small CSV batches into the warehouse and register it as ``name``.
 
@@ -106,4 +136,4 @@ def convert_csv_warehouse(
     """
     records = read_csv_table(spark, register_csv_table(spark, csv_folder, database, f"{name}_csv"))
     warehouse.replace(warehouse_rows(records), ["file_path"])
-    return _control_totals(spark.table(register_table(warehouse, database, name)))
+    return _control_totals(spark.table(warehouse.register(database, name)))

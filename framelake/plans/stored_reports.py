@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.operators import suite
+from framelake.operators.keys import KeySet
 from framelake.scratch import materialize
-from framelake.sources.versioned import VersionedTable
+from framelake.sources.change_log import ChangeLog
 
 _KEYS = {
     "tally": "string",
@@ -25,7 +26,6 @@ _SUMS = {
     "ratio_count": "bigint",
 }
 _TYPES = {**_KEYS, **_SUMS, "peak": "bigint"}
-_CLUSTER_BY = ("tally", "source_id", "coalesce(frame_number, window_start_sec) DIV 4096")
 
 
 def _stacked(**tallies: DataFrame) -> DataFrame:
@@ -40,11 +40,9 @@ def _stacked(**tallies: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (shaped(kind, rows) for kind, rows in tallies.items()))
 
 
-def _added_to(stored: DataFrame, increments: DataFrame) -> DataFrame:
+def _added_to(stored: ChangeLog, increments: DataFrame) -> DataFrame:
     """The new values of just those tallies that have an increment."""
-    key = F.struct(*_KEYS).alias("_key")
-    touched = stored.select("*", key).join(increments.select(key), "_key", "left_semi")
-    both = touched.drop("_key").unionByName(increments).groupBy(*_KEYS)
+    both = stored.read(KeySet(increments, list(_KEYS))).unionByName(increments).groupBy(*_KEYS)
     return both.agg(*(F.sum(name).alias(name) for name in _SUMS), F.max("peak").alias("peak"))
 
 
@@ -65,7 +63,7 @@ class StoredReports:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = VersionedTable(spark, location, _TYPES, _CLUSTER_BY)
+        self._table = ChangeLog(spark, location, _TYPES, list(_KEYS))
 
     def add_load(self, name: str, detections: DataFrame) -> None:
         """Count ``detections`` into the reports, unless a load of that name already has been."""
@@ -81,11 +79,12 @@ class StoredReports:
         )
         progress = {name: version.number + 1}
         if not version.parts:
-            self._table.append(increments, progress)
+            self._table.upsert(increments, progress)
             return
 
-        changed = materialize(_added_to(self._table.read(), materialize(increments)))
-        self._table.replace(_with_new_peaks(changed), list(_KEYS), progress=progress)
+        changed = materialize(_added_to(self._table, materialize(increments)))
+        self._table.upsert(_with_new_peaks(changed), progress)
+        self._table.compact_when_due()
 
     def read(self) -> DataFrame:
         """The reports, in the form of ``report_suite``."""

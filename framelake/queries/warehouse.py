@@ -70,6 +70,20 @@ def dedupe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.write_deduplicated(read_detections(spark, data_dir), location)
 
 
+def archive_old_detections(spark: SparkSession, data_dir: str, retention_days: int = 28) -> DataFrame:
+    """Archive the rows past their retention period; control totals of both tables by load day."""
+    warehouse = _working_copy(read_detections(spark, data_dir))
+    archive = open_warehouse(spark, scratch_folder(spark, "archive"))
+    maintain.archive_old_rows(warehouse, archive, retention_days)
+    kept = warehouse.read().withColumn("stored_in", F.lit("warehouse"))
+    rows = kept.union(archive.read().withColumn("stored_in", F.lit("archive")))
+    return rows.groupBy("stored_in", F.to_date("loaded_at").alias("load_day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("source_id").alias("source_count"),
+        F.zeroifnull(F.sum("area_pixels")).alias("area_sum"),
+    )
+
+
 def reconcile_staging_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: ids not loaded yet, ids only in the warehouse, and ids whose values differ."""
     return audits.reconcile(_staged(spark, data_dir), read_detections(spark, data_dir))

@@ -1,53 +1,35 @@
 """External catalog tables, through which SQL users read the warehouse."""
 
+import hashlib
 from collections.abc import Iterator
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from framelake.functions.cells import CSV_OPTIONS, with_numbers
-from framelake.functions.predicates import has_class
-from framelake.schema import RECORD_COLUMNS, ddl
-from framelake.sources.storage import StoragePath
+from framelake.schema import ddl
 from framelake.sources.versioned import VersionedTable
 
 PARTITIONS_PER_STATEMENT = 500
+_SHOWN_VERSION = "framelake.version"
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _qualified(database: str, name: str) -> str:
-    return f"{_identifier(database)}.{_identifier(name)}"
-
-
-def _recreate(spark: SparkSession, database: str, name: str, definition: str) -> None:
+def recreate_external(spark: SparkSession, database: str, name: str, definition: str) -> str:
     """Create the database if absent, and the table in place of an external one of that name."""
-    table = _qualified(database, name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
+    table = f"{identifier(database)}.{identifier(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; dropping it would lose its data")
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} {definition}")
-
-
-def _comment(table: VersionedTable) -> str:
-    return f"framelake table at {table.location}"
-
-
-def is_registered(table: VersionedTable, database: str, name: str) -> bool:
-    """The catalog shows some version of this very table under that name."""
-    catalog, qualified = table.spark.catalog, _qualified(database, name)
-    return catalog.tableExists(qualified) and (
-        catalog.getTable(qualified).description == _comment(table)
-    )
+    return table
 
 
 def _in_chunks(clauses: list[str], separator: str) -> Iterator[str]:
@@ -55,57 +37,57 @@ def _in_chunks(clauses: list[str], separator: str) -> Iterator[str]:
         yield separator.join(clauses[start : start + PARTITIONS_PER_STATEMENT])
 
 
-def register_table(table: VersionedTable, database: str, name: str) -> str:
-    """Show the table's current version in the catalog, and return its qualified name.
+class CatalogTable(VersionedTable):
+    """A table that, once registered, shows each of its changes to SQL as part of making it.
 
-    Each part is a partition of an external table, so no data is copied or deleted. Registering
-    again after a change only adds and drops the partitions that differ.
+    Each part is a partition of an external table, so no data is copied or deleted. The registered
+    names are kept in the table's folder, so every later writer knows them.
     """
-    spark, qualified = table.spark, _qualified(database, name)
-    if not is_registered(table, database, name):
-        table.location.make_folder()
-        definition = (
-            f"({ddl(table.types)}, part string) USING parquet PARTITIONED BY (part) "
-            f"LOCATION {_literal(str(table.location))} COMMENT {_literal(_comment(table))}"
-        )
-        _recreate(spark, database, name, definition)
-
-    listed = spark.sql(f"SHOW PARTITIONS {qualified}").collect()
-    shown = {unquote(row.partition).removeprefix("part=") for row in listed}
-    current = set(table.version().parts)
-    new = [
-        f"PARTITION (part = {_literal(part)}) LOCATION {_literal(f'{table.location}/{part}')}"
-        for part in current - shown
-    ]
-    superseded = [f"PARTITION (part = {_literal(part)})" for part in shown - current]
-    for chunk in _in_chunks(new, " "):
-        spark.sql(f"ALTER TABLE {qualified} ADD {chunk}")
-    for chunk in _in_chunks(superseded, ", "):
-        spark.sql(f"ALTER TABLE {qualified} DROP {chunk}")
-    return qualified
-
-
-def register_csv_table(
-    spark: SparkSession, folder: str, database: str, name: str, **options: str
-) -> str:
-    """Recreate an external table over a folder of CSV batches, and return its qualified name.
-
-    Fields bind by position to the 28 record columns. They are declared as text, because Spark's
-    CSV reader takes ``3.0`` for no integer; ``read_csv_table`` types them. ``options`` override
-    those of the reader: ``multiLine="false"`` lets Spark split large files that have no line
-    breaks inside fields, and ``escape`` selects another way of writing quotes.
-    """
-    settings = {**CSV_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true", **options}
-    listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in settings.items())
-    definition = (
-        f"({ddl(dict.fromkeys(RECORD_COLUMNS, 'string'))}) USING csv "
-        f"OPTIONS ({listed}) LOCATION {_literal(str(StoragePath(spark, folder)))}"
-    )
-    _recreate(spark, database, name, definition)
-    return _qualified(database, name)
-
-
-def read_csv_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ``file_path`` and typed record of each line of a registered CSV table, but no header."""
-    lines = spark.table(table).select(F.col("_metadata.file_path"), *RECORD_COLUMNS)
-    return with_numbers(lines.where(has_class()))
+
+    def register(self, database: str, name: str) -> str:
+        """Show the table in the catalog from now on, and return its qualified name."""
+        table = f"{identifier(database)}.{identifier(name)}"
+        marker = self.location / "_catalog" / hashlib.sha256(table.encode()).hexdigest()
+        if not marker.exists():
+            marker.create_text(table)
+        if not self._is_shown_as(table):
+            definition = (
+                f"({ddl(self.types)}, part string) USING parquet PARTITIONED BY (part) "
+                f"LOCATION {literal(str(self.location))} COMMENT {literal(self._comment())}"
+            )
+            recreate_external(self.spark, database, name, definition)
+        self._catch_up(table)
+        return table
+
+    def _commit(self, *change) -> None:
+        super()._commit(*change)
+        markers = self.location / "_catalog"
+        for name in markers.names():
+            if self._is_shown_as(table := (markers / name).read_text()):
+                self._catch_up(table)
+
+    def _comment(self) -> str:
+        return f"framelake table at {self.location}"
+
+    def _is_shown_as(self, table: str) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(table) and catalog.getTable(table).description == self._comment()
+
+    def _catch_up(self, table: str) -> None:
+        """Add and drop the partitions that have changed since the version that ``table`` shows."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+        shown, current = self.version(int(properties.get(_SHOWN_VERSION, 0))), self.version()
+        # A catch-up that was stopped halfway may have added parts of any version in between.
+        between = map(self.version, range(shown.number + 1, current.number))
+        maybe_shown = set(shown.parts).union(*(version.parts for version in between))
+        new = [
+            f"PARTITION (part = {literal(part)}) LOCATION {literal(f'{self.location}/{part}')}"
+            for part in set(current.parts) - set(shown.parts)
+        ]
+        old = [f"PARTITION (part = {literal(part)})" for part in maybe_shown - set(current.parts)]
+        for chunk in _in_chunks(new, " "):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {chunk}")
+        for chunk in _in_chunks(old, ", "):
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {chunk}")
+        shown_now = f"'{_SHOWN_VERSION}' = '{current.number}'"
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({shown_now})")

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framelake.schema import RECORD_COLUMNS
+from framelake.sources.storage import StoragePath
+from framelake.sources.warehouse import open_warehouse
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -9,5 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored detections: the record columns and ``loaded_at``."""
-    return read_table(spark, data_dir, "detections")
+    """The stored detections: the record columns and ``loaded_at``.
+
+    A folder that has no such table but a ``warehouse``, as the root of a site does, gives that.
+    """
+    folder = StoragePath(spark, data_dir)
+    if (folder / "detections.parquet").exists() or not (folder / "warehouse").exists():
+        return read_table(spark, data_dir, "detections")
+    return open_warehouse(spark, f"{folder}/warehouse").read().select(*RECORD_COLUMNS, "loaded_at")

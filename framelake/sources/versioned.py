@@ -8,23 +8,19 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelake.operators.keys import Key, KeySet
 from framelake.schema import ddl
-from framelake.scratch import materialize
 from framelake.sources.storage import StoragePath
 
 SMALL_PART_BYTES = 8 << 20
 VERSIONS_PER_COMPACTION = 32
 
-_PART_OF_FILE = r"([0-9a-f]{32}/part=\d+)/[^/]+$"
-
-Key = Sequence[str | Column]
-
 
 @dataclass(frozen=True)
 class Version:
@@ -39,44 +35,35 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
 
 
-def _in_range_of(keys: DataFrame, names: list[str]) -> Column:
-    """A condition that all rows with one of the ``keys`` meet, simple enough for Parquet to use.
-
-    New files and windows mostly sort after the stored ones, so their statistics rule out most
-    parts without a row being read.
-    """
-    extremes = (F.expr(f"struct(min(_key.{name}), max(_key.{name}))") for name in names)
-    condition = F.lit(True)
-    for name, (low, high) in zip(names, keys.select(*extremes).first() or ()):
-        condition &= F.col(name).between(low, high) | F.col(name).isNull()
-    return condition
+def _parts_holding(located: DataFrame) -> list[str]:
+    return sorted(part for (part,) in located.select("_part").distinct().collect())
 
 
 class VersionedTable:
     """A table with the columns ``types`` under ``location``; empty until first written.
 
-    Rows that agree in the SQL expressions ``cluster_by`` are written together, so that a
-    replacement touches few parts. Spark splits a cluster that is too large for one task.
+    Each write is sorted by the SQL expressions ``order_by`` and cut into ranges. So related rows
+    share a part, Parquet's statistics prune the others, and a change rewrites only its own range.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        types: Mapping[str, str],
-        cluster_by: Sequence[str],
+        self, spark: SparkSession, location: str, types: Mapping[str, str], order_by: Sequence[str]
     ):
         self.spark = spark
         self.location = StoragePath(spark, location)
         self.types = dict(types)
-        self._cluster_by = [F.expr(expression) for expression in cluster_by]
-        self._versions = self.location / "_versions"
-
-    def version(self) -> Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads((self._versions / names[-1]).read_text()))
+        self._order_by = [F.expr(expression) for expression in order_by]
+        self._last_seen = 0
+
+    def version(self, number: int | None = None) -> Version:
+        """That version, or the newest, which is found in growing strides instead of by a listing."""
+        stride = 1
+        while number is None and stride:
+            is_there = self._version_file(self._last_seen + stride).exists()
+            self._last_seen += stride * is_there
+            stride = stride * 2 if is_there else stride // 2
+        number = self._last_seen if number is None else number
+        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes never affect the returned DataFrame."""
@@ -84,13 +71,13 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self.copy_in(self._clustered(rows), progress)
+        return self.copy_in(self._in_ranges(rows), progress)
 
     def copy_in(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
         """``append`` without its shuffle, for rows that are already well laid out."""
         base = self.version()
         added = self._write(rows)
-        self._commit(base, base.parts + added, progress)
+        self._commit(base, added, [], progress)
         return self._read(added)
 
     def replace(
@@ -103,22 +90,33 @@ class VersionedTable:
         """Add ``rows`` in place of all stored rows with the same ``key``; return them as stored.
 
         If ``outdated`` is given, its keys say what goes instead. Nulls in a key match each other.
-        Only parts that hold an outdated row are rewritten.
         """
-        base = self.version()
-        added = self._write(self._clustered(rows))
+        base, touched = self.version(), []
+        added = self._write(self._in_ranges(rows))
         written = self._read(added)
-        kept = self._without(base.parts, key, written if outdated is None else outdated)
-        self._commit(base, kept + added, progress)
+        if base.parts:
+            keys = KeySet(written if outdated is None else outdated, key)
+            if touched := _parts_holding(keys.matching(self._located(base.parts))):
+                added = added + self._write(keys.others(self._read(touched)))
+        self._commit(base, added, touched, progress)
         return written
 
-    def compact(self, small_bytes: int = SMALL_PART_BYTES) -> None:
+    def remove(self, condition: Column, progress: Mapping[str, int] | None = None) -> None:
+        """Take the rows that meet ``condition`` out of the table."""
+        base, is_hit = self.version(), condition.eqNullSafe(True)
+        touched = base.parts and _parts_holding(self._located(base.parts).where(condition))
+        self._commit(base, self._write(self._read(touched).where(~is_hit)), touched, progress)
+
+    def compact(
+        self,
+        small_bytes: float = SMALL_PART_BYTES,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         """Merge the small parts that frequent loads leave behind. Large ones stay as they are."""
         base = self.version()
-        small = [part for part in base.parts if (self.location / part).size() < small_bytes]
+        small = base.parts and _parts_holding(self._located(base.parts, small_bytes))
         if len(small) > 1:
-            merged = self._write(self._clustered(self._read(small)))
-            self._commit(base, sorted(set(base.parts) - set(small)) + merged, None)
+            self._commit(base, self._write(self._in_ranges(fold(self._read(small)))), small, None)
 
     def compact_when_due(self) -> None:
         """For writers that commit often: call after each commit to compact now and then."""
@@ -135,26 +133,9 @@ class VersionedTable:
         parts = (part for write in writes for part in self._parts_of(write))
         return [f"{self.location}/{part}" for part in parts if part not in live]
 
-    def _without(self, parts: list[str], key: Key, outdated: DataFrame) -> list[str]:
-        """Parts that hold the rows of ``parts`` except those that share a key with ``outdated``."""
-        if not parts:
-            return parts
-        row_key = F.struct(*key).alias("_key")
-        keys = materialize(outdated.select(row_key).distinct())
-        in_range = _in_range_of(keys, [name for name in key if isinstance(name, str)])
-        candidates = self._read(parts).where(in_range)
-        located = candidates.select(row_key, F.col("_metadata.file_path").alias("_file"))
-        files = located.join(keys, "_key", "left_semi").select("_file").distinct()
-        hits = files.select(F.regexp_extract("_file", _PART_OF_FILE, 1)).collect()
-        touched = {part for (part,) in hits}
-        if not touched:
-            return parts
-        survivors = self._read(sorted(touched)).select("*", row_key).join(keys, "_key", "left_anti")
-        return [part for part in parts if part not in touched] + self._write(survivors)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.select(*self.types, F.hash(*self._cluster_by).alias("_cluster"))
-        return keyed.hint("rebalance", "_cluster")
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        # The hash comes last, so it only parts rows that would otherwise overfill one range.
+        return rows.select(*self.types).repartitionByRange(*self._order_by, F.hash(*self.types))
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -163,12 +144,17 @@ class VersionedTable:
         folders = (f"{self.location}/{part}" for part in parts)
         return self.spark.read.schema(ddl(self.types)).parquet(*folders)
 
+    def _located(self, parts: Sequence[str], below_bytes: float = float("inf")) -> DataFrame:
+        rows = self._read(parts).where(F.col("_metadata.file_size") < below_bytes)
+        part = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+        return rows.select("*", part.alias("_part"))
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = uuid.uuid4().hex
         (
             rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.types.items()))
             .withColumn("part", F.spark_partition_id())
-            .sortWithinPartitions("part", *self._cluster_by)
+            .sortWithinPartitions("part", *self._order_by)
             .write.partitionBy("part")
             .parquet(f"{self.location}/{write}")
         )
@@ -178,7 +164,13 @@ class VersionedTable:
         names = (self.location / write).names()
         return [f"{write}/{name}" for name in names if name.startswith("part=")]
 
-    def _commit(self, base: Version, parts: list[str], progress: Mapping[str, int] | None) -> None:
+    def _version_file(self, number: int) -> StoragePath:
+        return self.location / "_versions" / f"{number:012d}.json"
+
+    def _commit(
+        self, base: Version, added: list[str], removed: list[str], progress: Mapping[str, int] | None
+    ) -> None:
         """Publish the version after ``base``; fails if another writer got there first."""
+        parts = sorted(set(base.parts) - set(removed)) + added
         version = Version(base.number + 1, parts, {**base.progress, **(progress or {})})
-        (self._versions / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
+        self._version_file(version.number).create_text(json.dumps(asdict(version)))

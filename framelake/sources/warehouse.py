@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from framelake.operators.batches import with_window
 from framelake.schema import WAREHOUSE_TYPES
+from framelake.sources.catalog import CatalogTable
 from framelake.sources.versioned import VersionedTable
 
-# Five minutes of a video are stored together, so an endless recording spreads over many parts.
-BY_SOURCE_AND_TIME = ("source_type", "source_id", "window_10s DIV 30")
+# A video's windows lie side by side, and an endless recording spreads over many parts.
+BY_SOURCE_AND_TIME = ("source_type", "source_id", "window_10s")
 
 
-def open_warehouse(spark: SparkSession, location: str) -> VersionedTable:
+def open_warehouse(spark: SparkSession, location: str) -> CatalogTable:
     """The table of detection records."""
-    return VersionedTable(spark, location, WAREHOUSE_TYPES, BY_SOURCE_AND_TIME)
+    return CatalogTable(spark, location, WAREHOUSE_TYPES, BY_SOURCE_AND_TIME)
 
 
 def open_file_list(spark: SparkSession, location: str) -> VersionedTable:

@@ -5,19 +5,46 @@ directly would lose files whose name starts with an underscore, and would keep e
 seen in the memory of one JVM.
 """
 
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.plans.detect import Model, score_media
 from framelake.plans.load import Loader
+from framelake.scratch import materialize, scratch_scope
 from framelake.sources.media import scan_media
 from framelake.sources.staging import StagingDelivery, inspect_headers, list_staging
+from framelake.sources.storage import StoragePath
 from framelake.sources.versioned import VersionedTable
 from framelake.streaming.job import Delivery, StreamJob, read_arrivals
 
 
+def _announce_arrivals(listing: DataFrame, log: StoragePath, known: VersionedTable) -> None:
+    """Put the listed files that aren't ``known`` into the log, and then make them known.
+
+    Only the compacted table of known files is searched, never the log. A poll's folder appears in
+    the log in one step, and the next poll completes one that was stopped after that.
+    """
+    spark, number = listing.sparkSession, known.version().progress.get("polls", 0) + 1
+    poll = log / f"poll={number}"
+    was_stopped = poll.exists()
+    if not was_stopped:
+        with scratch_scope():
+            arrivals = materialize(listing.join(known.read(), "uri", "left_anti"))
+            if arrivals.isEmpty():
+                return
+            draft = log / f"_{uuid.uuid4().hex}"
+            arrivals.write.parquet(str(draft))
+            draft.move_to(poll)
+    known.copy_in(spark.read.schema(listing.schema).parquet(str(poll)), {"polls": number})
+    known.compact_when_due()
+    if was_stopped:
+        _announce_arrivals(listing, log, known)
+
+
 def _watching(
     listing: DataFrame,
     checkpoint: str,
@@ -26,14 +53,10 @@ def _watching(
 ) -> StreamJob:
     """A job that gives new rows of a lazy ``listing`` to ``handle`` and stores its report."""
     spark, log = listing.sparkSession, f"{checkpoint}/arrivals"
-    arrivals = read_arrivals(spark, log, {**dict(listing.dtypes), "day": "date"})
+    arrivals = read_arrivals(spark, log, {**dict(listing.dtypes), "poll": "int"})
     report = VersionedTable(spark, f"{checkpoint}/report", report_types, list(report_types)[:1])
-
-    def discover() -> None:
-        known = spark.read.schema(listing.schema).parquet(log)
-        new_files = listing.join(known, "uri", "left_anti").withColumn("day", F.current_date())
-        # Partitioned, the write leaves no empty file when nothing has arrived.
-        new_files.write.mode("append").partitionBy("day").parquet(log)
+    known = VersionedTable(spark, f"{checkpoint}/known", {"uri": "string"}, ["uri"])
+    discover = partial(_announce_arrivals, listing, StoragePath(spark, log), known)
 
     def apply(delivery: Delivery) -> None:
         report.append(handle(delivery), delivery.progress)
@@ -59,22 +82,16 @@ def detect_new_media(
 
 
 def load_arriving_files(
-    spark: SparkSession,
-    staging: str,
-    checkpoint: str,
-    loader: Loader,
-    after_load: Callable[[], None] = lambda: None,
+    spark: SparkSession, staging: str, checkpoint: str, loader: Loader
 ) -> StreamJob:
     """Load staging files as they land. The job's table lists the refused files.
 
     A refused file is seen once; after a repair, a batch load with the same checkpoint takes it.
-    ``after_load`` runs after each delivery, for instance to bring the catalog up to date.
     """
 
     def handle(delivery: Delivery) -> DataFrame:
         inspected = inspect_headers(loader.pending(delivery.rows))
         loader.load(inspected)
-        after_load()
         return inspected.where("NOT accepted")
 
     types = {"file_path": "string", "missing_columns": "string"}

@@ -1,7 +1,8 @@
 """Reports that stay current as detections arrive.
 
 There is no watermark: every video's clock starts at zero, so no row is ever too late. State
-therefore grows with the footage; use the RocksDB state store for large deployments.
+therefore grows with the footage, which is why sessions keep it in RocksDB. A delivery only appends
+the rows that it changes to its table, and looks up only the keys that it brings.
 """
 
 import math
@@ -11,31 +12,28 @@ from pyspark.sql import functions as F
 
 from framelake.functions.predicates import has_class, is_class, is_timed_video, not_null
 from framelake.functions.timing import WINDOW_SECONDS, window_start
+from framelake.operators.keys import KeySet
 from framelake.operators.presence import MAX_GAP_SECONDS, join_intervals, seconds_present
 from framelake.operators.ranking import first_per_group
 from framelake.schema import FRAME_KEY, PERSON
 from framelake.scratch import materialize
+from framelake.sources.change_log import ChangeLog
 from framelake.sources.versioned import VersionedTable
 from framelake.streaming.job import Delivery, StreamJob
 
 _WINDOW = ["source_id", "window_start_sec"]
 
 
-def _by_source_and_hour(seconds: str) -> list[str]:
-    return ["source_id", f"floor({seconds} / 3600)"]
+def _table_for(rows: DataFrame, location: str, key: list[str]) -> ChangeLog:
+    return ChangeLog(rows.sparkSession, location, dict(rows.dtypes), key)
 
 
-def _table_for(rows: DataFrame, location: str, cluster_by: list[str]) -> VersionedTable:
-    return VersionedTable(rows.sparkSession, location, dict(rows.dtypes), cluster_by)
-
-
-def _upserting(
-    totals: DataFrame, checkpoint: str, table: VersionedTable, key: list[str]
-) -> StreamJob:
+def _upserting(totals: DataFrame, key: list[str], location: str, checkpoint: str) -> StreamJob:
     """Keep a table equal to a streaming aggregate by upserting the groups that change."""
+    table = _table_for(totals, location, key)
 
     def apply(delivery: Delivery) -> None:
-        table.replace(delivery.rows, key, progress=delivery.progress)
+        table.upsert(delivery.rows, delivery.progress)
 
     return StreamJob(totals, checkpoint, table, apply, "update")
 
@@ -49,8 +47,7 @@ def class_report(detections: DataFrame, location: str, checkpoint: str) -> Strea
         F.avg("bbox_area_ratio").alias("avg_area_ratio"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    table = _table_for(totals, location, ["class_name"])
-    return _upserting(totals, checkpoint, table, ["class_name"])
+    return _upserting(totals, ["class_name"], location, checkpoint)
 
 
 def video_window_counts(detections: DataFrame, location: str, checkpoint: str) -> StreamJob:
@@ -59,8 +56,7 @@ def video_window_counts(detections: DataFrame, location: str, checkpoint: str) -
     totals = windows.agg(
         F.count("*").alias("object_count"), F.count_if(is_class(PERSON)).alias("person_count")
     )
-    table = _table_for(totals, location, _by_source_and_hour("window_start_sec"))
-    return _upserting(totals, checkpoint, table, _WINDOW)
+    return _upserting(totals, _WINDOW, location, checkpoint)
 
 
 def peak_persons(detections: DataFrame, location: str, checkpoint: str) -> StreamJob:
@@ -75,10 +71,9 @@ def peak_persons(detections: DataFrame, location: str, checkpoint: str) -> Strea
     table = _table_for(frames, location, ["source_id"])
 
     def apply(delivery: Delivery) -> None:
-        sources = delivery.rows.select("source_id").distinct()
-        contenders = table.read().join(sources, "source_id", "left_semi").union(delivery.rows)
+        contenders = table.read(KeySet(delivery.rows, ["source_id"])).union(delivery.rows)
         peaks = first_per_group(contenders, ["source_id"], [F.desc("peak_count"), "peak_frame"])
-        table.replace(peaks, ["source_id"], progress=delivery.progress)
+        table.upsert(peaks, delivery.progress)
 
     return StreamJob(frames, checkpoint, table, apply, "update")
 
@@ -100,11 +95,12 @@ def crowd_alerts(
     counted = frames.agg(F.theta_sketch_estimate(ids).alias("persons"))
     crowded = counted.where(F.col("persons") >= min_persons)
     alerts = crowded.selectExpr(*_WINDOW, f"window_start_sec + {WINDOW_SECONDS} AS window_end_sec")
-    table = _table_for(alerts, location, _by_source_and_hour("window_start_sec"))
+    table = VersionedTable(detections.sparkSession, location, dict(alerts.dtypes), _WINDOW)
 
     def apply(delivery: Delivery) -> None:
-        unannounced = delivery.rows.distinct().join(table.read(), _WINDOW, "left_anti")
-        table.append(unannounced, delivery.progress)
+        announced = KeySet(delivery.rows, _WINDOW).matching(table.read())
+        unannounced = delivery.rows.distinct().join(announced, _WINDOW, "left_anti")
+        table.copy_in(unannounced, delivery.progress)
 
     return StreamJob(alerts, checkpoint, table, apply, "update")
 
@@ -119,7 +115,7 @@ def presence_intervals(
     """
     rows = detections.where(is_timed_video() & is_class(class_name))
     sightings = rows.select("source_type", "source_id", "class_name", "timestamp_sec")
-    table = _table_for(seconds_present(sightings), location, _by_source_and_hour("start_sec"))
+    table = _table_for(seconds_present(sightings), location, ["source_id", "start_sec"])
 
     def apply(delivery: Delivery) -> None:
         second = F.floor("timestamp_sec")
@@ -128,9 +124,9 @@ def presence_intervals(
             (F.max(second) + MAX_GAP_SECONDS).alias("latest"),
         )
         in_reach = "floor(end_sec) >= earliest AND floor(start_sec) <= latest"
-        stored = table.read().join(materialize(reach), "source_id")
-        nearby = materialize(stored.where(in_reach).select(*table.types))
+        stored = table.read(KeySet(reach, ["source_id"])).join(materialize(reach), "source_id")
+        nearby = materialize(stored.where(in_reach).drop("earliest", "latest"))
         joined = join_intervals(nearby.unionByName(seconds_present(delivery.rows)))
-        table.replace(joined, ["source_id", "start_sec"], nearby, delivery.progress)
+        table.upsert(joined, delivery.progress, replaced=nearby)
 
     return StreamJob(sightings, checkpoint, table, apply)

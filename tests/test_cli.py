@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from framelake.cli import main
-from framelake.schema import RECORD_COLUMNS
+from framelake.schema import CORNERS, RECORD_COLUMNS
+from framelake.sources.staging import read_written_runs
 from tests.builders import image, picture, record, write_csv, write_file
 from tests.comparing import assert_rows
 
@@ -35,6 +38,59 @@ def test_one_command_runs_all_stages(tmp_path, model_options, capsys):
     assert "|post, tall|red" in capsys.readouterr().out
 
 
+def test_a_second_run_of_new_ids_changes_no_report_and_a_refusal_fails_it(
+    spark, tmp_path, model_options, capsys
+):
+    run = ["run", str(tmp_path), "--new-ids-only", "--database=reruns", *model_options]
+    assert main(run) == 0
+    first = capsys.readouterr().out
+    write_csv(tmp_path / "staging/bad.csv", [record()], RECORD_COLUMNS[1:])
+    assert main(run) == 1
+    assert capsys.readouterr().out == first
+
+
+def test_jpegs_are_scored_without_opencv(spark, tmp_path, model_options):
+    write_file(tmp_path / "a.png", image(picture(((16, 0, 32, 32), (250, 20, 20)))))
+    java, images = spark.sparkContext._jvm, tmp_path / "raw/images"
+    codecs, file = java.javax.imageio.ImageIO, java.java.io.File
+    codecs.write(codecs.read(file(f"{tmp_path}/a.png")), "jpg", file(f"{images}/b.jpg"))
+    jpeg, names = (images / "b.jpg").read_bytes(), ["b.jpg", "_DSC1.JPG", "12:30 [é].jpeg"]
+    for name, content in {**dict.fromkeys(names, jpeg), "cut.jpg": jpeg[:40], "empty.jpg": b""}.items():
+        write_file(images / name, content)
+
+    options = [*model_options, "--decoder=spark", f"--out={tmp_path}/out"]
+    assert main(["detect", str(tmp_path), *options]) == 0
+    # JPEG smears colour over a sharp edge, which the detector sees as fringes one pixel thin.
+    staged = read_written_runs(spark, f"{tmp_path}/staging").where("least(width, height) > 1")
+    expected = [("a.png", "red", 1, 1, 4, 9), *((name, "red", 16, 0, 32, 32) for name in names)]
+    assert_rows(staged.select("source_id", "dominant_color_name", *CORNERS), expected)
+    unreadable = spark.read.parquet(f"{tmp_path}/out/unreadable_files")
+    assert_rows(unreadable.select("source_id", "frames_read"), [("cut.jpg", 0), ("empty.jpg", 0)])
+
+
+def test_a_loaded_warehouse_has_a_history_and_answers_queries_and_scripts(spark, tmp_path, capsys):
+    root = str(tmp_path)
+    for number, name in enumerate(["a;b", "car"], 1):
+        write_csv(tmp_path / f"staging/{number}.csv", [record(class_name=name, timestamp_sec=25)])
+        assert main(["load", root, f"--out={root}/load{number}"]) == 0
+        batch = (f"staging/{number}.csv", "video", "gate.mp4", 2, 20, 30, 1, number)
+        assert_rows(spark.read.parquet(f"{root}/load{number}/batches"), [batch])
+    assert main(["history", root]) == main(["archive", root, "--keep-days=1"]) == 0
+    assert main(["query", "objects_per_class", root]) == 0
+    assert {"staging/1.csv", "staging/2.csv", "a;b"} <= set(re.split("[| ]", capsys.readouterr().out))
+
+    script = """
+        CREATE TEMP VIEW odd AS SELECT * FROM detections WHERE class_name = 'a;b'; -- it's; here
+        SELECT class_name, ';' AS `a;` FROM odd /* ; */;;
+        SELECT nothing FROM odd; SELECT 1
+    """
+    write_file(tmp_path / "script.sql", script.encode())
+    with pytest.raises(SystemExit, match="statement 3 failed: SELECT nothing"):
+        main(["sql", root, f"{root}/script.sql", "--database=scripts", f"--out={root}/results"])
+    assert_rows(spark.read.parquet(f"{root}/results/*"), [("a;b", ";")])
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_the_watchers_hand_over_to_each_other(spark, tmp_path, model_options):
     assert main(["watch-media", str(tmp_path), *model_options]) == 0
     assert main(["register", str(tmp_path), "--database=watched"]) == 0

@@ -130,8 +130,8 @@ def test_one_long_video_is_scored_by_several_tasks(spark, tmp_path, site):
 def test_media_flows_through_to_the_reports(spark, tmp_path, site, model):
     write_file(tmp_path / "raw/videos/v.avi", avi([image(picture(PERSON, CAR))] * 45))
     write_file(tmp_path / "raw/images/a.png", image(picture(PERSON)))
-    first = media_to_reports(spark, site, model).collect()
-    again = load_and_report(spark, site)
+    first = media_to_reports(spark, site, model).reports.collect()
+    again = load_and_report(spark, site).reports
     assert_rows(again, first)
     reports = separate_reports(again)
     assert_rows(reports["objects_per_class"], [("person", 46), ("car", 45)])

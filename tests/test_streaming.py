@@ -169,6 +169,20 @@ def test_arriving_media_is_scored_once_despite_a_crash(spark, tmp_path, monkeypa
     assert_rows(staged, [("_DSC1.JPG_0_0",), ("v.avi_0_0",), ("v.avi_1_0",)])
 
 
+def test_a_poll_that_stops_halfway_announces_no_file_twice(spark, tmp_path, monkeypatch):
+    site = Site.under(str(tmp_path))
+    loader = Loader(spark, site.warehouse, site.checkpoint)
+    job = load_arriving_files(spark, site.staging, f"{tmp_path}/watch", loader)
+    write_csv(tmp_path / "staging/a.csv", [record()])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(VersionedTable, "copy_in", crash)
+        job.discover()
+    write_csv(tmp_path / "staging/b.csv", [record()])
+    job.discover()
+    announced = spark.read.parquet(f"{tmp_path}/watch/arrivals").select("file_path")
+    assert_rows(announced, [("staging/a.csv",), ("staging/b.csv",)])
+
+
 def test_a_watching_job_picks_up_files_that_arrive_while_it_runs(spark, tmp_path):
     site = Site.under(str(tmp_path))
     loader = Loader(spark, site.warehouse, site.checkpoint)

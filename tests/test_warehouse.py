@@ -9,7 +9,8 @@ from framelake.plans import maintain
 from framelake.plans.export import export_batches, read_export
 from framelake.schema import RECORD_COLUMNS
 from framelake.scratch import materialize, scratch_scope
-from framelake.sources.catalog import read_csv_table, register_csv_table, register_table
+from framelake.sources.catalog import CatalogTable
+from framelake.sources.csv_warehouse import read_csv_table, register_csv_table
 from framelake.sources.folders import create_file
 from framelake.sources.storage import StoragePath
 from framelake.sources.versioned import VersionedTable
@@ -21,7 +22,7 @@ from tests.comparing import assert_rows
 @pytest.fixture
 def table(spark, tmp_path):
     location = tmp_path / "it's a table"
-    return VersionedTable(spark, str(location), {"key": "string", "value": "int"}, ["key"])
+    return CatalogTable(spark, str(location), {"key": "string", "value": "int"}, ["key"])
 
 
 def pairs(spark, *rows):
@@ -94,20 +95,29 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
-def test_the_catalog_shows_the_version_that_was_last_registered(spark, table):
-    assert spark.table(register_table(table, "shelf", "pairs")).isEmpty()
+def test_a_registered_table_shows_every_change_of_any_writer(spark, table):
+    assert spark.table(table.register("shelf", "pairs")).isEmpty()
     table.append(pairs(spark, ("a", 1), ("b", 2)))
-    assert spark.table(register_table(table, "shelf", "pairs")).count() == 2
-    table.replace(pairs(spark, ("a", 3)), ["key"])
-    register_table(table, "shelf", "pairs")
+    assert spark.table("shelf.pairs").count() == 2
+    reopened = CatalogTable(spark, str(table.location), table.types, ["key"])
+    reopened.replace(pairs(spark, ("a", 3)), ["key"])
     assert_rows(spark.sql("SELECT key, value FROM shelf.pairs"), [("a", 3), ("b", 2)])
     assert spark.read.parquet(*table.unused_parts()).count() == 2
 
 
+def test_the_catalog_catches_up_with_changes_that_it_missed(spark, table):
+    table.register("shelf", "late")
+    unaware = VersionedTable(spark, str(table.location), table.types, ["key"])
+    for value in range(2):
+        unaware.replace(pairs(spark, ("a", value)), ["key"])
+    table.append(pairs(spark, ("b", 2)))
+    assert_rows(spark.sql("SELECT key, value FROM shelf.late"), [("a", 1), ("b", 2)])
+
+
 def test_a_managed_table_is_never_dropped(spark, table):
     spark.range(2).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
-        register_table(table, "default", "precious")
+        table.register("default", "precious")
     assert spark.table("precious").count() == 2
 
 
@@ -124,6 +134,32 @@ def test_csv_batches_bind_by_position_and_survive_recreating_the_table(spark, tm
         assert_rows(records, [(name, "NA", 3, None) for name in (*AWKWARD_NAMES, "cut off")])
 
 
+def test_no_csv_row_is_lost_to_line_endings_or_a_hidden_name(spark, tmp_path):
+    def line(source, last="id"):
+        cells = record(source_id=source, detection_id=last)
+        return ",".join(str(cells[name]) for name in RECORD_COLUMNS)
+
+    header = ",".join(RECORD_COLUMNS)
+    two_lines = line('"c\r\nc"', '"id"')
+    files = {
+        "a.csv": f"{header}\r\n" + f"{line('a')}\n" * 3,
+        "b.csv": f"{header}\n{line('b')}\r\n\r\n{line('b')},7\r\nvideo,short,1,0,car\r\nvideo,x,1,0,\r\n",
+        "c.csv": f"{header}\r\n{two_lines}\r\n{line('c', '')}\r\n",
+        "_d.csv": f"{header}\r\n{two_lines}\r\n",
+        "_old/e.csv": line("e"),
+        "_temporary/f.csv": line("unfinished"),
+    }
+    for name, text in files.items():
+        write_file(tmp_path / "csv" / name, text.encode())
+    expected = [(source, "person", "id") for source in [*"aaabbe", "c\r\nc", "c\r\nc"]]
+    expected += [("short", "car", None), ("c", "person", None)]
+
+    warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
+    maintain.convert_csv_warehouse(spark, f"{tmp_path}/csv", warehouse, "shelf", "endings")
+    for rows in (read_csv_table(spark, "shelf.endings_csv"), warehouse.read()):
+        assert_rows(rows.select("source_id", "class_name", "detection_id"), expected)
+
+
 def test_converting_csv_batches_again_gives_the_same_table(spark, tmp_path):
     write_csv(
         tmp_path / "csv/a.csv", [record(), record(ingestion_date="2025-02-30", area_pixels="")]
@@ -179,6 +215,19 @@ def test_republishing_swaps_whole_windows_and_can_be_repeated(spark, tmp_path):
         assert_rows(ids, [("new",), ("later",), ("image",), ("untimed",)])
 
 
+def test_archiving_loses_and_doubles_nothing_even_if_stopped(spark, tmp_path, monkeypatch):
+    days = [datetime(2025, 1, 1, 23, 59)] * 2 + [datetime(2025, 1, 2), datetime(2025, 1, 9, 12)]
+    warehouse = warehouse_with(spark, tmp_path, [record(loaded_at=day) for day in [*days, None]])
+    archive = open_warehouse(spark, str(tmp_path / "archive"))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(VersionedTable, "remove")
+        maintain.archive_old_rows(warehouse, archive, 7)
+    for _ in range(2):
+        maintain.archive_old_rows(warehouse, archive, 7)
+        assert_rows(archive.read().select("loaded_at"), zip(days[:2]))
+        assert_rows(warehouse.read().select("loaded_at"), zip([*days[2:], None]))
+
+
 def test_deduplication_keeps_one_whole_row_and_never_overwrites(spark, tmp_path):
     winner = record(confidence=0.5, dom_b=None)
     copies = [record(confidence=None), winner, record(confidence=0.6, dom_b=0), winner]
