@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.llm.columns import let, text_or_empty
+from framelake.operators.ranking import with_ordered_id
 from framelake.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -82,19 +83,20 @@ def _loss_spans(messages: Column, loss_role: str) -> Column:
 
 
 def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Cut the turn numbers of each overlong conversation into even ranges, its parts."""
-    number = F.col("turn").cast("double")
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.ceil(F.count("*") / turns_per_part).alias("ranges"),
-        F.min(number).alias("lowest"),
-        (F.max(number) - F.min(number) + 1).alias("extent"),
-    )
-    overlong = materialize(sizes.where("ranges > 1"))
-    sized = turns.join(overlong, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    part = F.floor((number - F.col("lowest")) / F.col("extent") * F.col("ranges"))
-    return sized.withColumns(
-        {"part": F.coalesce(part, "ranges", F.lit(0)), "is_whole": F.col("ranges").isNull()}
-    )
+    """Cut overlong conversations into parts, by a distributed sort of just their rows."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    overlong = materialize(sizes.where(F.col("count") > turns_per_part))
+    whole = turns.selectExpr("*", "0L AS part", "true AS is_whole")
+    if overlong.isEmpty():
+        return whole
+    is_overlong = F.expr("conv_id <=> long_id")
+    rows = turns.join(overlong, is_overlong, "left_semi")
+    # A stored row number lets the sort spread even rows that are equal in everything.
+    numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text", "row"]
+    placed = with_ordered_id(numbered, order, "place")
+    cut = placed.selectExpr(*turns.columns, f"place DIV {turns_per_part}", "false")
+    return whole.join(overlong, is_overlong, "left_anti").union(cut)
 
 
 def format_conversations(
@@ -105,7 +107,7 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``is_whole``, ``formatted`` and ``loss_spans``: the ``start``
     (code points from 0) and ``length`` of each text of ``loss_role``. A conversation of more than
     ``turns_per_part`` rows is never gathered in one task: it comes back as several transcripts of
-    about that many turns, to be read in the order of ``part``.
+    at most that many turns, to be read in the order of ``part``.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Turns without a number
     come last, equal numbers go by role and then escaped text, and repeated rows are all kept.

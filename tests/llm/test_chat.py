@@ -71,12 +71,16 @@ def test_a_huge_conversation_comes_back_whole_in_bounded_parts(spark):
     roles = ["user", "assistant", "assistant"]
     huge = [(1, 10**15 + 1000 * n, roles[n % 3], f"turn {n}") for n in range(1000)]
     rows = [*huge, (1, None, "user", "unnumbered"), (2, 0, "user", "a"), (2, 10**9, "user", "b")]
+    rows += [(None, 0, "user", "again")] * 300
     transcripts = format_conversations(spark.createDataFrame(rows, TURNS), turns_per_part=50)
     sizes = transcripts.select("is_whole", F.size(parse_turns(F.col("formatted")))).collect()
     assert max(size for _, size in sizes) <= 50 and [s for whole, s in sizes if whole] == [2]
-    assert read_back(transcripts)[1][0] == [row[2:] for row in rows[:1001]]
+    conversations = read_back(transcripts)
+    assert conversations[1][0] == [row[2:] for row in rows[:1001]]
+    assert conversations[None][0] == [("user", "again")] * 300
 
 
 def test_formatting_stays_in_the_jvm_and_shuffles_once(spark, data_dir):
-    plan = physical_plan(format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    plan = physical_plan(format_conversations(turns))
     assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
