@@ -80,11 +80,14 @@ def _score(body: Node) -> list[Node]:
 
 
 def _densest(nodes: list[Node]) -> Node:
-    """The container with the largest density sum, or the one around such a list or paragraph."""
-    peak = max(nodes, key=lambda node: node.density_sum)
-    while peak is not nodes[0] and peak.tag not in _CONTAINERS:
-        peak = peak.parent
-    return peak
+    """The container with the largest density sum, or the one around such a list or paragraph.
+
+    If the page has articles with a headline, only those compete.
+    """
+    stories = [node for node in _outermost(nodes[0], "article") if _outermost(node, "h1")]
+    candidates = [node for story in stories for node in _descendants(story)] or nodes
+    peak = max(candidates, key=lambda node: node.density_sum)
+    return next(node for node in _path_to_body(peak) if node.tag in _CONTAINERS)
 
 
 def _outermost(root: Node, tag: str) -> list[Node]:

@@ -18,6 +18,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#\d{99,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # HTML elements by how they show their content.
@@ -51,6 +52,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply respond share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# With one of these words, a header is the article's own.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
 
 @dataclass(slots=True, eq=False)
@@ -89,8 +92,9 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {part.lower() for part in _NAME_PART.findall(names)} & _FURNITURE_WORDS
-    return words | ({tag} & _FURNITURE_TAGS)
+    words = {part.lower() for part in _NAME_PART.findall(names)}
+    marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+    return marks - {"header"} if words & _ARTICLE_WORDS else marks
 
 
 class _TreeBuilder:
@@ -161,7 +165,7 @@ class _TreeBuilder:
 
 def _decode(source: str) -> str:
     """Decode character references. A number too long for ``int`` is no character."""
-    return html.unescape(re.sub(r"&#\d{99,};?", "�", source)) if "&" in source else source
+    return html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", source))
 
 
 def parse_page(page: str) -> Node:

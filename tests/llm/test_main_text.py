@@ -24,15 +24,20 @@ LAYOUTS = {
     f'<div class="post">{STORY}</div><div class="comment_list">{COMMENTS}</div>',
     "no hints": f"<div>{LINKS}</div><div>{NOISE}</div><div><div>{STORY}</div>"
     f"<div><h3>More</h3>{LINKS}</div></div><div>{NOISE} <a href=/>Home</a></div>",
+    "unmarked comments": f"{LINKS}<article>{STORY}</article><div>{COMMENTS}</div>",
+    "title apart": f'<div class="site-header"><h1>Site</h1></div><div class="entry-header">'
+    f"<h1>{TITLE}</h1></div><div class=text><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOISE}<tr><td>{NOISE}</table>",
     "marked wrappers": f'<form><div class="page has-sidebar"><div>{STORY}</div>'
     f'<div class="sidebar">{NOISE}</div></div></form>',
-    "interrupted": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class=ad>{NOISE}</div>"
+    "interrupted": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}"
+    f"<div class=ad>{NOISE}</div>"
     f"<p>{SECOND}<span class=sponsored>{NOISE}</span>{LINKS}<form>Name <input></form>"
     f"<p hidden>{NOISE}<p>{THIRD}<button>Share</button></article>",
     "sections": f"{LINKS}<div><h1>{TITLE}</h1><section><p>{FIRST}<p>{SECOND}</section>"
     f"<div>{NOISE}</div><section><p>{THIRD}</section></div>",
-    "line breaks": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br>{THIRD}</div>",
+    "line breaks": f"<div>{LINKS}</div>"
+    f"<div><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br>{THIRD}</div>",
     "list": f"{LINKS}<div><h1>{TITLE}</h1><ol><li>{FIRST}<li>{SECOND}</ol><p>{THIRD}</div>",
 }
 
@@ -51,9 +56,12 @@ def test_the_article_is_found_in_many_layouts(body):
         (f"<nav>{LINKS}</nav><script>never closed", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<P> a&amp;lt;\n\tb&nbsp;<B>c</B>d &#x1F600;&copy &nope; </P>", "a&lt; b cd 😀© &nope;"),
-        ('<p title="a>b">one <a href=x>link</a>.<p><a href=y>only</a><p>cut <a href="', "one link.\nonly\ncut"),
+        (
+            '<p title="a>b">one <a href=x>link</a>.<p><a href=y>only</a><p>cut <a href="',
+            "one link.\nonly\ncut",
+        ),
         ("<p>twice<p>twice", "twice\ntwice"),
-        (f"<p>a&#{'9' * 5000};b", "a�b"),
+        (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
     ],
     ids=["empty", "no prose", "plain", "references", "broken", "repeated", "endless number"],
 )
