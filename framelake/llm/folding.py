@@ -30,7 +30,7 @@ _HOMOGLYPHS = {
     "y": "уγ",
 }
 # Digits written for letters. A 1 may be an i or an l, so all three fold to one letter.
-_STAND_INS = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
+_STAND_INS = dict(zip("01l345789", "oiieastbg"))
 _SIGNS = str.maketrans("@!$", "ais")
 
 # @ and ! are letters only inside a word; one or two $ also at its ends.

@@ -24,7 +24,7 @@ _CONTEXTS = "array<struct<before: string, term: string, after: string>>"
 
 
 def _examples(labels: DataFrame, id_col: str, max_toxic: int, max_clean: int) -> DataFrame:
-    """At most so many ids of each class, the same on every run. Contradicted labels are left out."""
+    """At most so many ids of each class, the same on every run, without contradicted labels."""
     label = F.col("toxic").cast("int")
     by_id = labels.groupBy(named(id_col).alias("id"))
     agreed = by_id.agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("toxic"))
@@ -103,7 +103,7 @@ def learn_lexicon(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Lexicon:
-    """Extend ``seed`` by up to ``max_terms`` words and stems that mark the texts labelled ``toxic``.
+    """Extend ``seed`` by up to ``max_terms`` words and stems that mark texts labelled ``toxic``.
 
     It learns from at most ``max_toxic`` and ``max_clean`` labelled rows, which bounds the list of
     ids that is broadcast, so the corpus is scanned once and never shuffled. Null and contradicted

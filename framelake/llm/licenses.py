@@ -93,7 +93,8 @@ class _Notice:
         is_fuzzy = len(self.text) >= _SHORTEST_FUZZY_NOTICE
         self.edits = min(max_edits, len(self.text) // _CHARS_PER_EDIT) if is_fuzzy else 0
         literal = regex.escape(self.text)
-        self._patterns = [regex.compile(f" (?:{literal}){{e<={n}}} ") for n in range(self.edits + 1)]
+        bounded = (f" (?:{literal}){{e<={edits}}} " for edits in range(self.edits + 1))
+        self._patterns = list(map(regex.compile, bounded))
 
     def seeds(self) -> Iterator[tuple[str, int]]:
         """One more piece than edits, each with its end. A match holds one of them unchanged."""
@@ -131,7 +132,9 @@ class LicenseScanner:
         """The values of the columns that ``with_licenses`` adds."""
         words = _words(text)
         spaced = b" ".join([b"", *words, b""]).decode()
-        base = [(at, name) for phrase, name in BASE_PHRASES.items() for at in _places(spaced, phrase)]
+        base = [
+            (at, label) for phrase, label in BASE_PHRASES.items() for at in _places(spaced, phrase)
+        ]
         base_labels = {label for _, label in base}
         matches = self._matches(spaced)
         return {
@@ -172,7 +175,10 @@ def _original_spans(text: str, spaced: str, matches: list[_Match]) -> Iterator[t
 
 
 def with_licenses(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, max_edits: int = 3, text_col: str = "text"
+    docs: DataFrame,
+    notices: Mapping[str, str] = NOTICES,
+    max_edits: int = 3,
+    text_col: str = "text",
 ) -> DataFrame:
     """Label each document by the license notices in its whole text. Nothing shuffles.
 

@@ -67,7 +67,7 @@ class MinHash:
         return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _sorted_keys(self, words: Column) -> Column:
-        """Hash every shingle once, and sort the hashes among one marker for the start of each bin."""
+        """Hash every shingle once, and sort the hashes among markers for the start of each bin."""
 
         def key(start: Column) -> Column:
             shingle = (F.get(words, start + offset) for offset in range(self.shingle_words))

@@ -119,7 +119,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, ``n_tokens``, and the ``boundaries`` where pieces start."""
+    """One row per sequence: its ``ids``, ``n_tokens`` and the ``boundaries`` where pieces start."""
     members = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("members")
     sequences = packed.groupBy("sequence_id").agg(members, F.sum("length").alias("n_tokens"))
     ids = F.aggregate("members.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

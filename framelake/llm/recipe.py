@@ -43,7 +43,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _topic(lowered: Column) -> Column:
-    hits = (F.when(lowered.contains(cue), name) for name, cues in TOPIC_CUES.items() for cue in cues)
+    cues = ((cue, topic) for topic, own in TOPIC_CUES.items() for cue in own)
+    hits = (F.when(lowered.contains(cue), topic) for cue, topic in cues)
     return F.coalesce(*hits, F.lit("general"))
 
 

@@ -14,9 +14,9 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "Two  WORDS",
-    "non breaking spaces\x1c and \x85 others",
+    "non\u00a0breaking\u2003spaces\x1c and \x85 others",
     "nul \0 bytes \0\0 inside",
-    "😀 emoji 倉庫 ß İ Σίσυφος é ́x",
+    "😀 emoji 倉庫 ß İ Σίσυφος e\u0301 \u0301x",
     "it's we'll they'RE 'd ''s 12345 3.14",
 ]
 

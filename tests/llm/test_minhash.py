@@ -20,9 +20,9 @@ def estimates(spark, scheme, pairs):
 
 @pytest.mark.parametrize(("words", "bits"), [(12, 4), (60, 1), (60, 32), (2000, 4)])
 def test_likeness_estimates_jaccard_without_bias(spark, words, bits):
-    """Short texts leave most bins empty, so they test densification; one bit tests the correction."""
+    """Short texts leave most bins empty and so test densification; one bit tests the correction."""
     pairs = [
-        (f"{prose(words, n)} {prose(words // 4, n + 1000)}", f"{prose(words, n)} {prose(words // 4, n + 2000)}")
+        tuple(f"{prose(words, n)} {prose(words // 4, n + other)}" for other in (1000, 2000))
         for n in range(100)
     ]
     found = estimates(spark, MinHash(bits=bits), pairs)

@@ -43,13 +43,14 @@ def test_all_marginals_are_met_in_expectation_and_by_the_draw(corpus):
     for column, shares in wanted.items():
         tokens = {value: share * budget for value, share in shares.items()}
         assert tokens_by(calibrated, column) == pytest.approx(tokens, rel=1e-4)
-        assert tokens_by(calibrated.where(is_sampled()), column, 1) == pytest.approx(tokens, rel=0.04)
+        drawn = tokens_by(calibrated.where(is_sampled()), column, 1)
+        assert drawn == pytest.approx(tokens, rel=0.04)
     assert_rows(calibrated.repartition(5).where(is_sampled()), calibrated.where(is_sampled()))
 
 
 def test_raking_on_the_cluster_gives_the_same_probabilities(corpus):
     local, distributed = (
-        with_sampling_probability(corpus, TARGETS, 0.5, raking=Raking(max_sweeps=2, local_cells=cells))
+        with_sampling_probability(corpus, TARGETS, 0.5, raking=Raking(1e-6, 2, local_cells=cells))
         for cells in (100, 0)
     )
     assert_rows(distributed, local)

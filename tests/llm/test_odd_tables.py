@@ -40,7 +40,7 @@ def test_null_is_empty_and_repeated_rows_all_come_back(spark, operator):
 
 def test_broken_utf8_is_read_as_replacement_characters(spark, operator):
     # The first text is deliberately corrupted.
-    docs = spark.sql("VALUES (string(x'61ff62')), ('a�b') AS docs(text)")
+    docs = spark.sql("VALUES (string(x'61ff62')), ('a\ufffdb') AS docs(text)")
     broken, mended = operator(docs).withColumn("text", F.make_valid_utf8("text")).collect()
     assert broken == mended
 
@@ -50,7 +50,8 @@ def test_results_replace_their_namesakes_and_other_columns_pass(spark, operator)
     plain = operator(docs)
     added = [name for name in plain.columns if name not in docs.columns]
     others = {"odd.`name`": F.lit("mine"), "col": F.create_map(F.lit(1), F.lit(2))}
-    result = operator(docs.withColumns({**{name.upper(): F.lit("old") for name in added}, **others}))
+    namesakes = {name.upper(): F.lit("old") for name in added}
+    result = operator(docs.withColumns(namesakes | others))
     assert len(result.columns) == len(plain.columns) + len(others)
     assert_rows(result.select(plain.columns), plain)
     assert [result.first()[name] for name in others] == ["mine", {1: 2}]

@@ -28,7 +28,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, unlabelled):
     clean = [(n, prose(40, n), "en", "hot" if n % 4 else None, None) for n in range(100, 300)]
     clean += [(1, prose(3000), None, "books", 0), (None, prose(40, 1), "de", "books", 0)]
     toxic = [(2, f"{prose(30, 2)} you 1d10t, you moron", "en", "hot", 0)]
-    junk = [(3, "buy it now " * 50, "en", "hot", 0), (4, None, None, None, None), (5, "", "", "", 0)]
+    junk = [(3, "buy now " * 50, "en", "hot", 0), (4, None, None, None, None), (5, "", "", "", 0)]
     copies = [(6, f"{prose(3000)} again", "en", "hot", 0), clean[0]]
     docs = spark.createDataFrame(clean + toxic + junk + copies, DOCUMENTS)
     docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))

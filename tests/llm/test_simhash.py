@@ -34,7 +34,8 @@ def groups_of(nodes, links):
 def expected_groups(texts):
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    return [(key, f"{prints[key]:016x}", min(group)) for key, group in groups_of(prints, links).items()]
+    groups = groups_of(prints, links)
+    return [(doc_id, f"{prints[doc_id]:016x}", min(groups[doc_id])) for doc_id in prints]
 
 
 def clustered_codes(count):

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, column_of, documents, prose
         ("1D10T", "idiot"),
         ("іdіоt", "idiot"),
         ("ＩＤＩＯＴ 𝐢𝐝𝐢𝐨𝐭", "idiot idiot"),
-        ("id​i­ot", "idiot"),
+        ("id\u200bi\u00adot", "idiot"),
         ("1o$er, $tup!d p@thetic worthle$$!", "loser stupid pathetic worthless"),
         ("@moron!! scum$$$ _trash_", "moron scum trash"),
         ("call 455 7175", "call"),
@@ -73,7 +73,8 @@ def test_learning_finds_words_and_stems_but_not_the_rest_of_a_copied_text(spark)
     clean = [text(n, "fine") for n in range(100, 500)]
     marks = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
     marks += [(0, 1), (1, 0), (2, None), (None, 1), (10**6, 1)]
-    docs, labels = documents(spark, toxic + clean), spark.createDataFrame(marks, "doc_id long, toxic int")
+    docs = documents(spark, toxic + clean)
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     assert set(learn_lexicon(docs, labels, Lexicon({})).weights) == {"zwork", "quib*"}
     for useless in (labels.limit(0), labels.where("toxic = 1")):
         assert learn_lexicon(docs, useless) == ENGLISH_INSULTS
