@@ -40,7 +40,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target mixture. A null source or language is a value of its own."""
-    features = recipe.with_mixing_features(_with_row_aside(docs, "doc_id", "text", "source", "lang"))
+    inputs = _with_row_aside(docs, "doc_id", "text", "source", "lang")
+    features = recipe.with_mixing_features(inputs)
     return recipe.draw_mixture(features).where("sampled").select("row.*")
 
 
