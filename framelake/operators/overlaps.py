@@ -51,7 +51,8 @@ def compare_runs(
     """Per pair of models and class, how many boxes of each run the other run found as well."""
     sides = materialize(_rescored_boxes(boxes))
     other_side = sides.withColumn("is_new", ~F.col("is_new"))
-    matched = having_match(sides, other_side, [*FRAME_KEY, *_COMPARISON, "is_new"], min_iou)
+    keys = [*FRAME_KEY, *_COMPARISON, "is_new"]
+    matched = having_match(sides, other_side, keys, iou_margin(min_iou) >= 0)
     tallied = sides.withColumn("is_match", F.lit(False)).union(matched.select("*", F.lit(True)))
     models = runs.select("run_id", "model_name")
     figures = {

@@ -13,6 +13,8 @@ from framelake.scratch import materialize
 
 # A group with more boxes than this is cut into cells.
 CROWD_SIZE = 64
+# A cell with more boxes than this is dealt over several tasks.
+CELL_BOXES = 2048
 # On each axis, a box of level n is longer than 8^(n-1) pixels and at most 8^n.
 _BITS_PER_LEVEL = 3
 _LEVELS = 12
@@ -31,7 +33,8 @@ def _crowds(boxes: DataFrame, keys: Sequence[str], crowd_size: int) -> DataFrame
         f"filter(sequence(0, {_LEVELS}), n -> getbit({axis}, n) = 1) AS levels_{axis}"
         for axis in "xy"
     )
-    return materialize(groups.where(F.col("boxes") > crowd_size).selectExpr(*keys, *levels))
+    crowded = groups.where(F.col("boxes") > crowd_size)
+    return materialize(crowded.selectExpr(*keys, *levels, "boxes AS crowd"))
 
 
 def _in_cells(boxes: DataFrame, keys: Sequence[str], crowds: DataFrame, side: str) -> DataFrame:
@@ -58,14 +61,34 @@ def _in_cells(boxes: DataFrame, keys: Sequence[str], crowds: DataFrame, side: st
     return cells.select(*keys, *_CELL, F.struct(*fields, "step_x", "step_y").alias(side))
 
 
+def _split_full_cells(
+    a: DataFrame, b: DataFrame, place: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal the left boxes of a full cell into slices, and repeat its right boxes in each."""
+    sizes = a.groupBy(*place).agg(F.ceil(F.count("*") / CELL_BOXES).alias("slices"))
+    full = materialize(sizes.where("slices > 1"))
+    if full.isEmpty():
+        return a, b, place
+    a, b = (side.join(full, place, "left").fillna({"slices": 1}) for side in (a, b))
+    a = a.selectExpr(*place, "a", "pmod(xxhash64(a), slices) AS slice")
+    b = b.selectExpr(*place, "b", "explode(sequence(0L, slices - 1)) AS slice")
+    # The slices are small but slow, so Spark mustn't merge their tasks by size.
+    tasks = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return a.repartition(tasks, *place, "slice"), b, [*place, "slice"]
+
+
 def _sides(
     left: DataFrame, right: DataFrame, keys: Sequence[str], crowd_size: int
-) -> tuple[DataFrame, DataFrame]:
-    outline = (*keys, *CORNERS)
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The boxes as ``a`` and ``b``, and the columns in which two that may overlap agree."""
+    outline, place = (*keys, *CORNERS), [*keys, *_CELL]
     both = left if right is left else left.select(*outline).union(right.select(*outline))
     crowds = _crowds(both.where(has_area()), keys, crowd_size)
     a = _in_cells(left.where(has_area()), keys, crowds, "a")
-    return a, _in_cells(right.where(has_area()), keys, crowds, "b")
+    b = _in_cells(right.where(has_area()), keys, crowds, "b")
+    if crowds.where(F.col("crowd") > CELL_BOXES).isEmpty():
+        return a, b, place
+    return _split_full_cells(a, b, place)
 
 
 def _overlap(axis: str) -> Column:
@@ -75,7 +98,7 @@ def _overlap(axis: str) -> Column:
 
 def _areas() -> tuple[Column, Column]:
     """The areas of the intersection and the union of the boxes ``a`` and ``b``."""
-    own = (f"(bigint({box}.x_max) - {box}.x_min) * (bigint({box}.y_max) - {box}.y_min)" for box in "ab")
+    own = map("(bigint({0}.x_max) - {0}.x_min) * (bigint({0}.y_max) - {0}.y_min)".format, "ab")
     shared = _overlap("x") * _overlap("y")
     return shared, F.expr(" + ".join(own)) - shared
 
@@ -89,10 +112,10 @@ def overlapping_pairs(
     ``shared_area`` and ``union_area``. Only boxes that touch the same grid cell are compared, and
     a pair is reported by the cell in which its intersection begins.
     """
-    a, b = _sides(left, right, keys, crowd_size)
+    a, b, place = _sides(left, right, keys, crowd_size)
     shared, union = _areas()
     begins_here = F.expr("least(a.step_x, b.step_x) = 0 AND least(a.step_y, b.step_y) = 0")
-    pairs = a.join(b, [*keys, *_CELL]).where(begins_here & (shared > 0))
+    pairs = a.join(b, place).where(begins_here & (shared > 0))
     return pairs.select(*keys, "a", "b", shared.alias("shared_area"), union.alias("union_area"))
 
 
@@ -100,20 +123,17 @@ def having_match(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    min_iou: Fraction,
+    condition: Column,
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
-    """The different left rows that a right box with equal ``keys`` overlaps by ``min_iou`` or more.
+    """The different left rows ``a`` for which some overlapping right row ``b`` meets ``condition``.
 
     It is a semi-join, so a box in a pile stops at its first match and no pairs are formed.
     """
-    a, b = _sides(left, right, keys, crowd_size)
-    place = [*keys, *_CELL]
-    b = b.toDF(*(f"_{name}" for name in place), "b")
-    shared, union = _areas()
-    is_match = (shared > 0) & (shared * min_iou.denominator >= union * min_iou.numerator)
+    a, b, place = _sides(left, right, keys, crowd_size)
+    b = b.selectExpr("b", *(f"{name} AS _{name}" for name in place))
     same_place = [F.col(name) == F.col(f"_{name}") for name in place]
-    matched = a.join(b, [*same_place, is_match], "left_semi")
+    matched = a.join(b, [*same_place, _areas()[0] > 0, condition], "left_semi")
     return matched.select(*keys, "a.*").select(*left.columns).distinct()
 
 
@@ -123,5 +143,6 @@ def iou() -> Column:
 
 
 def iou_margin(threshold: Fraction) -> Column:
-    """An integer with the sign of a pair's IoU minus ``threshold``, for exact comparisons."""
-    return F.expr(f"shared_area * {threshold.denominator} - union_area * {threshold.numerator}")
+    """An integer with the sign of the IoU of ``a`` and ``b`` minus ``threshold``; it is exact."""
+    shared, union = _areas()
+    return shared * threshold.denominator - union * threshold.numerator

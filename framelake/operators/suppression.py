@@ -3,8 +3,8 @@
 An overlap join finds the boxes that have a stronger rival, and only those are decided one by one.
 Two things keep this exact and affordable in a huge frame. Its boxes are taken in *tiers* of
 growing size, strongest first, and each tier's winners strike out weaker boxes before those are
-compared with each other, so a pile of near copies never forms all its pairs. And within a tier,
-boxes are decided in *blocks* on different tasks.
+compared with each other; so do, within a tier, the boxes that have no stronger rival. A pile of
+near copies thus never forms all its pairs. And boxes are decided in *blocks* on different tasks.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.geometry import whole_corners
 from framelake.operators.ranking import first_per_group, with_ordered_id, with_rank_in_group
-from framelake.operators.spatial_join import iou_margin, overlapping_pairs
+from framelake.operators.spatial_join import having_match, iou_margin, overlapping_pairs
 from framelake.schema import CORNERS, FRAME_KEY, RAW_BOX_KEY
 from framelake.scratch import materialize
 
@@ -33,11 +33,17 @@ _BOX = [*_GROUP, "box_index"]
 _LOST, _UNKNOWN, _KEPT = range(3)
 
 
+def _beats(winner: str, loser: str, max_iou: Fraction) -> Column:
+    """One side of a pair is the stronger, and overlaps the other by more than ``max_iou``."""
+    wins_tie = f"{winner}.box_index < {loser}.box_index"
+    higher, equal = (f"{winner}.confidence {sign} {loser}.confidence" for sign in ">=")
+    return F.expr(f"{higher} OR ({equal} AND {wins_tie})") & (iou_margin(max_iou) > 0)
+
+
 def _conflicts(rivals: DataFrame, boxes: DataFrame, max_iou: Fraction) -> DataFrame:
     """Each ``box`` with every stronger ``rival`` that overlaps it by more than ``max_iou``."""
-    pairs = overlapping_pairs(rivals, boxes, _GROUP).where(iou_margin(max_iou) > 0)
-    wins_tie = "a.confidence = b.confidence AND a.box_index < b.box_index"
-    return pairs.where(f"a.confidence > b.confidence OR ({wins_tie})").select(
+    pairs = overlapping_pairs(rivals, boxes, _GROUP).where(_beats("a", "b", max_iou))
+    return pairs.select(
         F.struct(*_GROUP).alias("frame"),
         F.col("b.box_index").alias("box"),
         F.col("b.confidence").alias("score"),
@@ -144,6 +150,12 @@ def _losers_to(winners: DataFrame, boxes: DataFrame, max_iou: Fraction) -> DataF
     )
 
 
+def _sure_losers(boxes: DataFrame, max_iou: Fraction) -> DataFrame:
+    """The boxes that lose to one without a stronger rival, such as the rest of a pile."""
+    rivalled = having_match(boxes, boxes, _GROUP, _beats("b", "a", max_iou))
+    return _losers_to(materialize(boxes.join(rivalled, _BOX, "left_anti")), boxes, max_iou)
+
+
 def _with_tier_and_block(boxes: DataFrame, first_tier_boxes: int, block_boxes: int) -> DataFrame:
     """Add both from each box's rank. An ordinary group has one of each, and isn't even sorted."""
     huge = materialize(boxes.groupBy(*_GROUP).count().where(F.col("count") > first_tier_boxes))
@@ -162,6 +174,11 @@ def _with_tier_and_block(boxes: DataFrame, first_tier_boxes: int, block_boxes: i
 def _losers_by_tier(waiting: DataFrame, max_iou: Fraction) -> Iterator[DataFrame]:
     for tier in count():
         current, weaker = waiting.where(F.col("tier") == tier), waiting.where(F.col("tier") > tier)
+        if tier:
+            # They go with the weaker boxes, which is where their strongest kept rival is found.
+            doomed = _sure_losers(current, max_iou)
+            weaker = weaker.unionByName(current.join(doomed, _BOX, "left_semi"))
+            current = current.join(doomed, _BOX, "left_anti")
         losers = _losers_among(current, max_iou)
         yield losers
         if weaker.isEmpty():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framelake.operators.coverage import covered_area
-from framelake.operators.spatial_join import having_match, iou, overlapping_pairs
+from framelake.operators.spatial_join import having_match, iou, iou_margin, overlapping_pairs
 from framelake.operators.summaries import box_coverage_heatmap, confidence_threshold_sweep
 from framelake.operators.suppression import suppress_overlaps
 from framelake.queries.detection import suppress_overlapping_boxes
@@ -23,7 +23,9 @@ def random_box(rng, reach=100, sizes=(-3, 0, 1, 8, 20, 150)):
 
 
 @pytest.mark.parametrize("crowd_size", [0, 64, 10_000])
-def test_every_overlapping_pair_is_found_exactly_once(spark, crowd_size):
+def test_every_overlapping_pair_is_found_exactly_once(spark, crowd_size, monkeypatch):
+    if not crowd_size:
+        monkeypatch.setattr("framelake.operators.spatial_join.CELL_BOXES", 5)
     rng = random.Random(1)
     sides = [[(n, n % 9 == 0, *random_box(rng)) for n in range(150)] for _ in range(2)]
     sides[0].append((-1, False, -20_000, -20_000, 20_000, 20_000))
@@ -36,7 +38,7 @@ def test_every_overlapping_pair_is_found_exactly_once(spark, crowd_size):
     left, right = (spark.createDataFrame(side, schema) for side in sides)
     pairs = overlapping_pairs(left, right, ["frame"], crowd_size)
     assert_rows(pairs.select("a.id", "b.id", iou()), expected)
-    matched = having_match(left, right, ["frame"], Fraction(1, 4), crowd_size)
+    matched = having_match(left, right, ["frame"], iou_margin(Fraction(1, 4)) >= 0, crowd_size)
     assert_rows(matched.select("id"), {(a,) for a, _, overlap in expected if overlap >= 0.25})
 
 
@@ -89,6 +91,16 @@ def test_a_pile_of_near_copies_is_suppressed_without_forming_its_pairs(spark):
     assert_rows(verdicts, [(None, 1), (0, 199_999)])
 
 
+def test_a_pile_that_ranks_behind_many_other_boxes_forms_no_pairs_either(spark):
+    numbered = raw_boxes(spark, [raw_box()]).withColumn(
+        "box_index", F.explode(F.sequence(F.lit(0), F.lit(29_999)))
+    )
+    left = F.expr("IF(box_index < 5000, 1000 * (box_index + 1), box_index % 47)")
+    boxes = numbered.withColumns({"x1": left, "x2": left + 400})
+    verdicts = suppress_overlaps(boxes).groupBy("suppressed_by").count()
+    assert_rows(verdicts, [(None, 5001), (5000, 24_999)])
+
+
 def test_suppression_of_the_stored_boxes(spark, data_dir):
     boxes = pq.read_table(f"{data_dir}/detector_boxes.parquet").to_pylist()
     assert_rows(suppress_overlapping_boxes(spark, data_dir), brute_force.suppression(boxes))
