@@ -214,7 +214,7 @@ def _add_model(parser: argparse.ArgumentParser) -> None:
     choice.add_argument("--weights", help="pretrained weights in the ONNX format")
     choice.add_argument("--detector", help="a detector factory, as module:name")
     parser.add_argument("--labels", help="CSV of class_id, class_name; default: from the weights")
-    parser.add_argument("--decoder", choices=DECODERS, help="default: opencv if installed, or spark")
+    parser.add_argument("--decoder", choices=DECODERS, help="default: opencv, or else spark")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:

@@ -29,7 +29,7 @@ def is_video() -> Column:
 
 
 def has_usable_time() -> Column:
-    """``timestamp_sec`` is there, and far enough inside a bigint for arithmetic on whole seconds."""
+    """``timestamp_sec`` is there, and small enough for bigint arithmetic on whole seconds."""
     return F.expr("timestamp_sec BETWEEN -4e18 AND 4e18")
 
 

@@ -92,9 +92,10 @@ def _with_twins(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
 
     The less confident of two is an echo, and has the other as its ``original``.
     """
-    pairs = overlapping_pairs(boxes, boxes, [*TIMELINE, "frame_number"]).where("a.box_id != b.box_id")
+    in_frame = overlapping_pairs(boxes, boxes, [*TIMELINE, "frame_number"])
+    pairs = in_frame.where("a.box_id != b.box_id")
     twins = pairs.where((iou() >= rules.min_double_iou) & (_color_change(rules) <= 1))
-    rank_a, rank_b = (F.expr(f"({side}.confidence AS sure, -{side}.box_id AS early)") for side in "ab")
+    rank_a, rank_b = (F.expr(f"({box}.confidence AS sure, -{box}.box_id AS early)") for box in "ab")
     marks = twins.groupBy(F.expr("b.box_id AS box_id")).agg(
         F.min(F.when(rank_a > rank_b, F.col("a.box_id"))).alias("original"),
         F.lit(True).alias("has_twin"),

@@ -62,7 +62,8 @@ def cluster_videos(detections: DataFrame, kinds: int = 6) -> DataFrame:
     """
     mixes = materialize(class_mixes(detections))
     classes = mixes.select(F.explode("mix.class_name").alias("class_name")).distinct()
-    axes = with_position(classes, ["class_name"], "axis").withColumn("axis", F.expr("int(axis - 1)"))
+    numbered = with_position(classes, ["class_name"], "number")
+    axes = numbered.selectExpr("class_name", "int(number - 1) AS axis")
     videos = materialize(_with_axes(mixes, axes))
     alike = videos.groupBy("mix").agg(F.count("*").alias("weight"))
     points = materialize(alike.select(_sparse_vector(axes.count()).alias("features"), "weight"))

@@ -86,7 +86,7 @@ def _search_task(
 
 
 def _search(placed: DataFrame, places: int, neighbors: int, stretch_videos: int) -> DataFrame:
-    """Line videos up by their ``place``, of which each may have several, and search the stretches."""
+    """Line videos up by ``place``, of which each may have several, and search the stretches."""
     cores = placed.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(places / PLACES_PER_TASK), min(cores, places // stretch_videos), 1)
     order = ["place", "source_id"]

@@ -87,7 +87,7 @@ class Loader:
         return pending_files(files, self.loaded.read())
 
     def publish(self, inspected: DataFrame) -> DataFrame:
-        """Write the clean rows of the accepted files to the warehouse; log and return the batches."""
+        """Write the accepted files' clean rows to the warehouse; log and return their batches."""
         files = inspected.where("accepted").select("file_path")
         is_resumed = not self._begun.read().join(files, "file_path", "left_semi").isEmpty()
         self._begun.copy_in(files)
@@ -103,7 +103,8 @@ class Loader:
 
         manifest = batch_manifest(store(self.warehouse, warehouse_rows(rows)))
         number = self.history.version().progress.get("loads", 0) + 1
-        batches = store(self.history, manifest.withColumn("load_number", F.lit(number)), loads=number)
+        numbered = manifest.withColumn("load_number", F.lit(number))
+        batches = store(self.history, numbered, loads=number)
         self.history.compact_when_due()
         return batches
 

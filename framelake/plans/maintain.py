@@ -76,7 +76,9 @@ def _loaded_before(day: int) -> Column:
     return F.expr(f"loaded_at < TIMESTAMP_NTZ '{date.fromordinal(day)}'")
 
 
-def archive_old_rows(warehouse: VersionedTable, archive: VersionedTable, retention_days: int) -> None:
+def archive_old_rows(
+    warehouse: VersionedTable, archive: VersionedTable, retention_days: int
+) -> None:
     """Move the rows loaded more than ``retention_days`` before the latest load day to ``archive``.
 
     Rows leave the warehouse only once the archive holds them. Both tables count the moves, so a

@@ -70,7 +70,9 @@ def dedupe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.write_deduplicated(read_detections(spark, data_dir), location)
 
 
-def archive_old_detections(spark: SparkSession, data_dir: str, retention_days: int = 28) -> DataFrame:
+def archive_old_detections(
+    spark: SparkSession, data_dir: str, retention_days: int = 28
+) -> DataFrame:
     """Archive the rows past their retention period; control totals of both tables by load day."""
     warehouse = _working_copy(read_detections(spark, data_dir))
     archive = open_warehouse(spark, scratch_folder(spark, "archive"))

@@ -49,7 +49,7 @@ def _without_carriage_return(lines: DataFrame) -> DataFrame:
         f"nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
         for n, name in enumerate(RECORD_COLUMNS)
     )
-    located = lines.selectExpr("*", "_metadata.file_path", f"greatest({', '.join(present)}) AS last")
+    located = lines.selectExpr("*", "_metadata.file_path", f"greatest({','.join(present)}) AS last")
     return located.selectExpr("file_path", *cells)
 
 
@@ -64,7 +64,7 @@ def _hidden_lines(spark: SparkSession, folder: str) -> DataFrame:
     below_folder = F.substr("uri", F.lit(len(folder) + 1))
     hidden = list_files(spark, folder, recursive=True).where(below_folder.rlike(_HIDDEN_BATCH))
     files = flat_map_rows(hidden, _contents, "file_path string, content binary")
-    text = F.ltrim(F.col("content").cast("string"), F.lit("﻿"))
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     fields = F.explode(F.transform(csv_records(text), csv_fields)).alias("fields")
     cells = (f"nullif(get(fields, {n}), '') AS {name}" for n, name in enumerate(RECORD_COLUMNS))
     return files.select("file_path", fields).selectExpr("file_path", *cells)

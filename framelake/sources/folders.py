@@ -107,7 +107,8 @@ def _entries(uri: str, share: int, shares: int, recursive: bool) -> Iterator[dic
         files = ((entry.path, entry.size) for entry in found if entry.is_file)
     for file, size in files:
         below = file.removeprefix(path)
-        yield {"uri": uri + below, "file_path": posixpath.basename(path) + below, "size_bytes": size}
+        file_path = posixpath.basename(path) + below
+        yield {"uri": uri + below, "file_path": file_path, "size_bytes": size}
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:

@@ -68,7 +68,8 @@ def scan_media(spark: SparkSession, images: str, videos: str) -> DataFrame:
 def _split_files(files: Iterator[dict], decoder: Decoder, clip_frames: int) -> Iterator[dict]:
     for file in files:
         if file["source_type"] == IMAGE or not file["size_bytes"]:
-            yield {**file, "first_frame": 0, "problem": None if file["size_bytes"] else "empty file"}
+            problem = None if file["size_bytes"] else "empty file"
+            yield {**file, "first_frame": 0, "problem": problem}
             continue
         try:
             with open_file(file["uri"]) as stream:
@@ -158,7 +159,9 @@ def _as_bgr(photo: dict) -> np.ndarray:
     return samples.repeat(3, axis=2) if photo["nChannels"] == 1 else samples[:, :, :3]
 
 
-def map_photos(images: DataFrame, make_stage: Callable[[], FrameStage], stage_schema: str) -> Frames:
+def map_photos(
+    images: DataFrame, make_stage: Callable[[], FrameStage], stage_schema: str
+) -> Frames:
     """``map_frames`` for scanned images, with Spark's own JPEG and PNG decoding."""
 
     def run_stage(photos: Iterator[dict]) -> Iterator[dict]:
@@ -169,7 +172,8 @@ def map_photos(images: DataFrame, make_stage: Callable[[], FrameStage], stage_sc
 
     spark, schema = images.sparkSession, f"photo string, {_FRAME_SCHEMA}, {stage_schema}"
     files, scans = scan_photos(images)
-    pages = [materialize(flat_map_rows(scan.where("width > 0"), run_stage, schema)) for scan in scans]
+    decoded = (scan.where("width > 0") for scan in scans)
+    pages = [materialize(flat_map_rows(photos, run_stage, schema)) for photos in decoded]
     frames = reduce(DataFrame.union, pages or [spark.createDataFrame([], schema)])
     outcomes = files.select(*_SOURCE, "photo").join(frames, "photo", "left").drop("photo")
     failure = {"problem": F.lit("image doesn't decode"), "frame_number": F.lit(0)}
@@ -189,8 +193,10 @@ def _digest_pixels(pixels: np.ndarray) -> dict:
     return {"pixels_sha256": hashlib.sha256(pixels.tobytes()).hexdigest()}
 
 
-def unreadable_media(media: DataFrame, decoder: Decoder, clip_frames: int = CLIP_FRAMES) -> DataFrame:
-    """The listed files that can't be read to their end, with the ``problem`` and ``frames_read``."""
+def unreadable_media(
+    media: DataFrame, decoder: Decoder, clip_frames: int = CLIP_FRAMES
+) -> DataFrame:
+    """The files that can't be read to their end, with the ``problem`` and ``frames_read``."""
     clips, total_bytes = _plan_clips(media, decoder, clip_frames)
     return _unreadable(_decoded(spread(clips, total_bytes), decoder, lambda: _ignore_pixels))
 

@@ -237,7 +237,8 @@ class StagingDelivery:
         records, which is counted on the way.
         """
         attempt, written = uuid.uuid4().hex, Observation()
-        rows = records.select("run_id", *RECORD_COLUMNS).observe(written, F.count("*").alias("rows"))
+        counted = records.observe(written, F.count("*").alias("rows"))
+        rows = counted.select("run_id", *RECORD_COLUMNS)
         writer = rows.write.partitionBy("run_id").options(**WRITTEN_CSV_OPTIONS)
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(str(self._drafts / attempt))
         self._complete.create_text(attempt)

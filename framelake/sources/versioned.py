@@ -56,14 +56,16 @@ class VersionedTable:
         self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
-        """That version, or the newest, which is found in growing strides instead of by a listing."""
+        """That version, or the newest, which is found in growing strides and not by a listing."""
         stride = 1
         while number is None and stride:
             is_there = self._version_file(self._last_seen + stride).exists()
             self._last_seen += stride * is_there
             stride = stride * 2 if is_there else stride // 2
         number = self._last_seen if number is None else number
-        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        if not number:
+            return Version()
+        return Version(**json.loads(self._version_file(number).read_text()))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes never affect the returned DataFrame."""
@@ -168,7 +170,11 @@ class VersionedTable:
         return self.location / "_versions" / f"{number:012d}.json"
 
     def _commit(
-        self, base: Version, added: list[str], removed: list[str], progress: Mapping[str, int] | None
+        self,
+        base: Version,
+        added: list[str],
+        removed: list[str],
+        progress: Mapping[str, int] | None,
     ) -> None:
         """Publish the version after ``base``; fails if another writer got there first."""
         parts = sorted(set(base.parts) - set(removed)) + added

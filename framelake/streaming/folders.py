@@ -10,7 +10,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from framelake.plans.detect import Model, score_media
 from framelake.plans.load import Loader

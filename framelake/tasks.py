@@ -40,7 +40,7 @@ def flat_map_batches(
 def flat_map_rows(
     rows: DataFrame, expand: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """The same with a dictionary per row, for rows that stand for much work, like a file or frame."""
+    """The same with a dictionary per row, for rows that stand for much work: files or frames."""
 
     def by_row(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
         return expand(row for batch in batches for row in batch.to_pylist())

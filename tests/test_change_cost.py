@@ -1,6 +1,5 @@
 """A change to a large table costs about what it changes."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from framelake.operators.keys import KeySet
@@ -32,7 +31,7 @@ def test_a_small_upsert_and_a_republished_window_rewrite_few_of_many_parts(spark
     with_many_parts = spark.newSession()
     for name, value in MANY_PARTS.items():
         with_many_parts.conf.set(name, value)
-    filling = with_many_parts.createDataFrame(rows.withColumns(varied).toArrow(), None)
+    filling = with_many_parts.createDataFrame(rows.withColumns(varied).toArrow())
     open_warehouse(with_many_parts, str(tmp_path)).append(warehouse_rows(filling))
     assert len(warehouse.version().parts) == 64
 

@@ -55,7 +55,8 @@ def test_jpegs_are_scored_without_opencv(spark, tmp_path, model_options):
     codecs, file = java.javax.imageio.ImageIO, java.java.io.File
     codecs.write(codecs.read(file(f"{tmp_path}/a.png")), "jpg", file(f"{images}/b.jpg"))
     jpeg, names = (images / "b.jpg").read_bytes(), ["b.jpg", "_DSC1.JPG", "12:30 [é].jpeg"]
-    for name, content in {**dict.fromkeys(names, jpeg), "cut.jpg": jpeg[:40], "empty.jpg": b""}.items():
+    damaged = {"cut.jpg": jpeg[:40], "empty.jpg": b""}
+    for name, content in (dict.fromkeys(names, jpeg) | damaged).items():
         write_file(images / name, content)
 
     options = [*model_options, "--decoder=spark", f"--out={tmp_path}/out"]
@@ -77,7 +78,8 @@ def test_a_loaded_warehouse_has_a_history_and_answers_queries_and_scripts(spark,
         assert_rows(spark.read.parquet(f"{root}/load{number}/batches"), [batch])
     assert main(["history", root]) == main(["archive", root, "--keep-days=1"]) == 0
     assert main(["query", "objects_per_class", root]) == 0
-    assert {"staging/1.csv", "staging/2.csv", "a;b"} <= set(re.split("[| ]", capsys.readouterr().out))
+    printed = set(re.split("[| ]", capsys.readouterr().out))
+    assert {"staging/1.csv", "staging/2.csv", "a;b"} <= printed
 
     script = """
         CREATE TEMP VIEW odd AS SELECT * FROM detections WHERE class_name = 'a;b'; -- it's; here

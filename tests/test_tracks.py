@@ -180,7 +180,7 @@ def test_look_alikes_side_by_side_keep_an_identity_each(spark):
         row
         for scene, (frames, speed) in scenes.items()
         for side in (0, 15)
-        for row in path(f"{scene} {side}", frames, lambda t: (speed * t + side, 50), source_id=scene)
+        for row in path(f"{scene}{side}", frames, lambda t: (speed * t + side, 50), source_id=scene)
     ]
     shared = identities(spark, rows)
     assert len(shared) == len({found for _, found in shared}) == 4
@@ -198,7 +198,8 @@ def test_an_object_detected_twice_in_every_frame_is_one_object(spark, frames):
 
 @pytest.mark.parametrize("edges_per_task", [500, 50_000])
 def test_the_links_of_a_pile_grow_with_its_boxes_and_not_its_pairs(spark, edges_per_task):
-    pairs = spark.range(200 * 200, numPartitions=2).selectExpr("id % 200 low", "200 + id DIV 200 high")
+    numbers = spark.range(200 * 200, numPartitions=2)
+    pairs = numbers.selectExpr("id % 200 AS low", "200 + id DIV 200 AS high")
     links = spanning_links(pairs, edges_per_task)
     assert links.count() < 4 * 400
     assert_rows(connected_components(links), [(node, 0) for node in range(400)])

@@ -143,7 +143,8 @@ def test_no_csv_row_is_lost_to_line_endings_or_a_hidden_name(spark, tmp_path):
     two_lines = line('"c\r\nc"', '"id"')
     files = {
         "a.csv": f"{header}\r\n" + f"{line('a')}\n" * 3,
-        "b.csv": f"{header}\n{line('b')}\r\n\r\n{line('b')},7\r\nvideo,short,1,0,car\r\nvideo,x,1,0,\r\n",
+        "b.csv": f"{header}\n{line('b')}\r\n\r\n{line('b')},7\r\n"
+        "video,short,1,0,car\r\nvideo,x,1,0,\r\n",
         "c.csv": f"{header}\r\n{two_lines}\r\n{line('c', '')}\r\n",
         "_d.csv": f"{header}\r\n{two_lines}\r\n",
         "_old/e.csv": line("e"),

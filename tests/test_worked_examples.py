@@ -73,7 +73,8 @@ def test_each_column_is_repaired_from_its_own_inputs(spark, ask):
 
 def test_an_id_matches_if_any_two_of_its_copies_agree(spark, ask):
     stored = [record(detection_id=name) for name in ("both", "stored")]
-    stored += [record(detection_id="both", class_name="car"), record(detection_id="odd", x_min=None)]
+    stored.append(record(detection_id="both", class_name="car"))
+    stored.append(record(detection_id="odd", x_min=None))
     waiting = staged(spark, [record(detection_id=name) for name in ("both", "odd", "new", "newer")])
     reconciled = ask("reconcile_staging_with_warehouse", stored, staged_rows=waiting)
     assert_rows(reconciled, [("gate.mp4", 2, 1, 1, 1)])
@@ -81,7 +82,8 @@ def test_an_id_matches_if_any_two_of_its_copies_agree(spark, ask):
 
 def test_best_shots_take_the_first_frame_of_the_best_ten_sources(ask):
     rows = [record(source_id=name, confidence=0.5) for name in "kjihgfedcba"]
-    rows += [record(source_id="k", frame_number=n, confidence=c) for n, c in [(7, 0.8), (3, 0.8), (1, 2)]]
+    scores = {7: 0.8, 3: 0.8, 1: 2}
+    rows += [record(source_id="k", frame_number=n, confidence=scores[n]) for n in scores]
     others = [("person", rank, name, 0, 0.5) for rank, name in enumerate("abcdefghi", 2)]
     assert_rows(ask("best_shots_per_class", rows), [("person", 1, "k", 3, 0.8), *others])
 
@@ -119,7 +121,8 @@ def test_classes_count_once_per_frame_in_pairs_and_sets(ask):
 
 
 def test_touching_boxes_do_not_overlap_and_copies_count_once(ask):
-    rows = [record((0, 0, 10, 10))] * 2 + [record((10, 0, 20, 10)), record((5, 0, 12, 10), class_name="car")]
+    rows = [record((0, 0, 10, 10))] * 2
+    rows += [record((10, 0, 20, 10)), record((5, 0, 12, 10), class_name="car")]
     expected = [("gate.mp4", "car", "person", 2, 1, (50 / 120 + 20 / 150) / 2, 50 / 120)]
     assert_rows(ask("box_overlaps_by_class_pair", rows), expected)
 
@@ -127,7 +130,8 @@ def test_touching_boxes_do_not_overlap_and_copies_count_once(ask):
 def test_runs_are_compared_from_half_their_union_upwards(spark, ask):
     boxes = [raw_box((0, 0, 10, 10))] * 2 + [raw_box((50, 0, 60, 10), box_index=1)]
     boxes += [raw_box((50, 0, 60, 10), run_id=2), raw_box((0, 0, 10.9, 5.9), run_id=3)]
-    boxes += [raw_box(box, run_id=3, box_index=n) for n, box in [(1, (0, 0, 9, 9)), (2, (50, 0, 60, 4))]]
+    further = [(0, 0, 9, 9), (50, 0, 60, 4)]
+    boxes += [raw_box(box, run_id=3, box_index=n) for n, box in enumerate(further, 1)]
     tables = {"detector_boxes": raw_boxes(spark, boxes), "detector_runs": runs(spark)}
     assert_rows(ask("compare_detector_runs", **tables), [("small", None, 0, 2, 3, 1, 2)])
 
@@ -155,7 +159,8 @@ def test_the_previous_share_is_zero_or_null_by_whether_that_week_has_rows(ask):
 
 
 def test_busy_and_unusual_windows_count_each_id_once(ask):
-    rows = in_windows(1, 2, 3, 3, 4, 6, 7) * 2 + in_windows(1, 1, 1, 1, 9, source_id="b", class_name="car")
+    rows = in_windows(1, 2, 3, 3, 4, 6, 7) * 2
+    rows += in_windows(1, 1, 1, 1, 9, source_id="b", class_name="car")
     assert_rows(ask("unusual_activity_windows", rows), [("gate.mp4", 60, 7, 3.0, 1.0)])
     busiest = [("gate.mp4", 1, 60, 7, 7), ("gate.mp4", 2, 50, 6, 6), ("gate.mp4", 3, 40, 4, 4)]
     busiest += [("b", 1, 40, 9, 0), ("b", 2, 0, 1, 0), ("b", 3, 10, 1, 0)]
@@ -164,7 +169,8 @@ def test_busy_and_unusual_windows_count_each_id_once(ask):
 
 def test_a_lone_outlier_among_n_boxes_scores_n_minus_one(ask):
     rows = [record(detection_id=str(number)) for number in range(28)] * 2
-    rows += [record(detection_id="wide", width=400), record(detection_id="big", bbox_area_ratio=0.5)]
+    rows.append(record(detection_id="wide", width=400))
+    rows.append(record(detection_id="big", bbox_area_ratio=0.5))
     too_few = [{**row, "class_name": "car"} for row in rows if row["detection_id"] != "0"]
     flagged = ask("flag_implausible_boxes", rows + too_few).select("detection_id", "score")
     assert_rows(flagged, [("wide", 29.0), ("big", 29.0)])
@@ -195,5 +201,6 @@ def test_an_absurd_time_has_no_window_and_breaks_no_report(spark, ask):
     assert_rows(manifest.select("window_end_sec", "row_count"), [(None, 2), (10, 1)])
     windows = ask("run_report_suite").where("report = 'objects_per_video_window'")
     assert_rows(windows.select("window_start_sec", "total"), [(None, 2), (0, 1)])
-    for name in ("video_activity_timeline", "busiest_windows_per_video", "class_presence_intervals"):
+    timelines = ["video_activity_timeline", "busiest_windows_per_video", "class_presence_intervals"]
+    for name in timelines:
         assert len(ask(name).collect()) == 1
