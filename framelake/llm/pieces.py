@@ -1,7 +1,8 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import json
+import re
 import struct
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,25 +12,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from framelake.llm.columns import named
-from framelake.llm.vocabulary import CachedEncoder, read_definition
-from framelake.llm.workers import map_texts, per_worker, split_words, sum_by_owner
+from framelake.llm.vocabulary import Encoder, RecentResults, read_definition
+from framelake.llm.workers import as_list, map_texts, per_worker, split_words, sum_by_owner
 
 ID_BYTES = 4
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
+# Latin letters and then punctuation: two pre-tokens that normalization only lower-cases.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_PROBE = "The  café's\nSTRAßE, No. 42: Ànd so-on!! (end)"
 
 
 def _pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode_texts(texts: pa.StringArray, encoder: CachedEncoder[bytes]) -> list[bytes]:
-    """The packed ids of each text. Every distinct word is looked up once."""
-    words, owners = split_words(texts)
-    by_word = pa.array(encoder.encode(words.dictionary.to_pylist()), pa.large_binary())
-    in_order = by_word.take(words.indices)
-    sizes = sum_by_owner(owners, pc.binary_length(in_order).to_numpy(), len(texts))
-    joined = in_order.buffers()[2]
-    return [joined[end - size : end].to_pybytes() for size, end in zip(sizes, np.cumsum(sizes))]
+class _WordEncoder:
+    """Encodes texts word by word, for a tokenizer that lower-cases and drops white space."""
+
+    def __init__(self, definition: str):
+        self._encoder = Encoder(definition)
+        self._known = RecentResults(self._encode_word)
+        if self.encode(pa.array([_PROBE])) != [_pack_ids(self._encoder.text_ids(_PROBE))]:
+            raise ValueError("expected a tokenizer that lower-cases and marks word ends")
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The packed ids of each text. Every distinct word is looked up once."""
+        words, owners = split_words(texts)
+        by_word = list(map(self._known.__getitem__, as_list(words.dictionary)))
+        in_order = pa.array(by_word, pa.large_binary()).take(words.indices)
+        sizes = sum_by_owner(owners, pc.binary_length(in_order).to_numpy(), len(texts))
+        joined = in_order.buffers()[2]
+        return [joined[end - size : end].to_pybytes() for size, end in zip(sizes, np.cumsum(sizes))]
+
+    def _encode_word(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return _pack_ids(self._encoder.text_ids(word))
+        letters = plain[1].lower()
+        if letters == word:
+            return _pack_ids(self._encoder.pre_token_ids(word))
+        return self._known[letters] + self._known[plain[2]]
 
 
 def _cut(ids: bytes, max_tokens: int) -> list[tuple[int, int, int, bytes]]:
@@ -49,20 +71,19 @@ def token_pieces(
     """Tokenize each document, append ``end_id``, and cut it every ``max_tokens`` ids.
 
     Returns ``id_col``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit). The tokenizer must mark word ends and drop white
+    ``ids`` (little-endian unsigned 32-bit). The tokenizer must lower-case and drop white
     space, so that a text's ids are those of its words and repeated words are encoded once.
 
     A null or blank text is one piece that holds only ``end_id``. Repeated rows and null ids are
     tokenized like any other, and other columns are ignored.
     """
-    definition = read_definition(tokenizer_file)
-    if not json.loads(definition)["model"].get("end_of_word_suffix"):
-        raise ValueError(f"{tokenizer_file} is not a tokenizer that marks word ends")
-    encoder = per_worker(docs.sparkSession, lambda: CachedEncoder(definition, _pack_ids))
+    build = partial(_WordEncoder, read_definition(tokenizer_file))
+    build()  # An unsuitable tokenizer fails here rather than in every task.
+    encoder = per_worker(docs.sparkSession, build)
     end = _pack_ids([end_id])
 
     def cut_texts(texts: pa.StringArray) -> list[list[tuple]]:
-        return [_cut(ids + end, max_tokens) for ids in _encode_texts(texts, encoder())]
+        return [_cut(ids + end, max_tokens) for ids in encoder().encode(texts)]
 
     pieces = map_texts(text_col, cut_texts, DataType.fromDDL(_PIECES))
     return docs.select(named(id_col), F.inline(pieces))

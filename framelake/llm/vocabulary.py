@@ -12,6 +12,10 @@ _LONGEST_CACHED = 64
 
 T = TypeVar("T")
 
+# Byte-level vocabularies write a byte as its Latin-1 character, or from U+0100 if that is unseen.
+_UNSEEN_BYTES = [code for code in range(256) if not chr(code).isprintable() or chr(code) == " "]
+_BYTE_SPELLING = {code: 256 + number for number, code in enumerate(_UNSEEN_BYTES)}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
@@ -23,6 +27,46 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+class Encoder:
+    """A byte-level BPE tokenizer that neither adds, cuts nor pads anything."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+
+    def text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def pre_token_ids(self, pre_token: str) -> list[int]:
+        """The ids of what is already normalized and split, several times faster than a text's."""
+        spelt = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return [token.id for token in self._merge(spelt)]
+
+
+class RecentResults(dict):
+    """Gives ``compute(string)`` on lookup, and remembers it for short, recently used strings.
+
+    Entries live in two generations of ``capacity`` each. When the young one is full the old one
+    is forgotten, so frequent strings stay and memory is bounded.
+    """
+
+    def __init__(self, compute: Callable[[str], object], capacity: int = 600_000):
+        super().__init__()
+        self._compute, self._capacity = compute, capacity
+        self._old: dict = {}
+
+    def __missing__(self, string: str):
+        result = self._old.pop(string, None) or self._compute(string)
+        if len(self) >= self._capacity:
+            self._old = self.copy()
+            self.clear()
+        if len(string) <= _LONGEST_CACHED:
+            self[string] = result
+        return result
+
+
 class CachedEncoder(Generic[T]):
     """Encodes short strings, remembering ``convert(ids)`` for the recently used ones.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from framelake.llm.columns import text_or_empty, with_fields
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 T = TypeVar("T")
 TextFunction = Callable[[pa.StringArray], pa.Array | Sequence]
@@ -80,6 +80,11 @@ def split_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(is_word).dictionary_encode(), owners.to_numpy()
 
 
+def as_list(strings: pa.StringArray) -> list[str]:
+    """``to_pylist`` for many short strings, for which the way through NumPy is ten times faster."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def sum_by_owner(owners: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` owners, the sum of its whole-number ``values``."""
     return np.bincount(owners, values, size).astype(np.int64)

@@ -14,7 +14,7 @@ from framelake.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from framelake.llm.pieces import token_pieces
 from framelake.llm.queries import packed_sequences
 from framelake.llm.recipe import COUNTING_TOKENIZER, PACKING_TOKENIZER
-from framelake.llm.vocabulary import CachedEncoder, read_definition, tokenizer_path
+from framelake.llm.vocabulary import RecentResults, tokenizer_path
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, column_of, documents, prose, with_ids
 
@@ -71,12 +71,14 @@ def test_the_corpus_is_packed_whole_and_tightly(spark, data_dir):
 
 def test_odd_and_repeated_rows_come_back_from_their_sequences(spark):
     exact_fits = ["a " * 63, "a " * 64, "x<|endoftext|>Y <|startoftext|>", prose(20_000)]
-    rows = [*enumerate(ODD_TEXTS + exact_fits), (3, "one"), (None, "no id")]
+    latin = " ".join(f"{char} a{char} {char}b {char}{char}." for char in map(chr, range(0x250)))
+    rows = [*enumerate([*ODD_TEXTS, *exact_fits, latin]), (3, "one"), (None, "no id")]
     pieces = token_pieces(with_ids(spark, rows), tokenizer_path(PACKING_TOKENIZER), 64, 1)
-    clashing = pieces.withColumns({"_row": F.lit("mine"), "_pool": F.lit(7), "offset": F.lit("old")})
+    clashing = pieces.withColumns({"_row": F.lit("mine"), "_pool": F.lit(7), "offset": F.lit("")})
     packed = pack_pieces(clashing, 64, pieces_per_pool=200)
     placed = packed.collect()
-    assert_rows((row[:7] for row in placed), ((*row, "mine", 7) for row in expected_pieces(rows, 64)))
+    expected = ((*row, "mine", 7) for row in expected_pieces(rows, 64))
+    assert_rows((row[:7] for row in placed), expected)
     sequences = checked_sequences(placed, 64)
     for sequence_id, ids, n_tokens, boundaries in assemble_sequences(packed).collect():
         members = sequences.pop(sequence_id)
@@ -107,11 +109,8 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
 
 
 def test_the_cache_forgets_rare_strings_and_keeps_frequent_ones():
-    encoded = []
-    definition = read_definition(tokenizer_path(PACKING_TOKENIZER))
-    encoder = CachedEncoder(definition, lambda ids: encoded.append(ids) or ids, capacity=2)
-    first = encoder.encode(["often", "once"])
-    for word in ("b", "c", "d"):
-        encoder.encode(["often", word])
-    assert encoder.encode(["often", "once"]) == first
-    assert [encoded.count(ids) for ids in first] == [1, 2]
+    computed = []
+    cache = RecentResults(lambda word: computed.append(word) or word.upper(), capacity=2)
+    words = "often once often b often c often d often once".split()
+    assert [cache[word] for word in words] == [word.upper() for word in words]
+    assert (computed.count("often"), computed.count("once")) == (1, 2)
