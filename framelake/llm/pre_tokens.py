@@ -1,22 +1,58 @@
-"""Cutting texts into the pre-tokens that a byte-level BPE tokenizer encodes one by one."""
+"""Cutting texts into the pre-tokens that a byte-level BPE tokenizer encodes one by one.
+
+Such a tokenizer splits text into runs of letters, of digits and of other signs, each with the one
+space before it, and into runs of white space. The cuts here are found from bytes alone, for a whole
+slice at once, and only where the tokenizer surely cuts too. Where that would take Unicode tables or
+the rule for ``'s``, a few pre-tokens stay together, which never changes their number of tokens.
+"""
 
 import json
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import regex
-from tokenizers.pre_tokenizers import ByteLevel
+import pyarrow.compute as pc
+
+_UNSURE, _BLANK, _BREAK, _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _FOREIGN = range(8)
+
+# The kinds of byte. Unicode's own white space starts with 0xC2 or with 0xE1 to 0xE3.
+_BYTES_OF_KIND = {
+    _BLANK: b" ",
+    _BREAK: b"\t\n\v\f\r",
+    _LETTER: string.ascii_letters.encode(),
+    _DIGIT: string.digits.encode(),
+    _SIGN: string.punctuation.replace("'", "").encode(),
+    _APOSTROPHE: b"'",
+    _FOREIGN: bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+}
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in _BYTES_OF_KIND.items() if byte in members), _UNSURE)
+    for byte in range(256)
+)
+# For each kind, the kinds that surely start a new pre-token after it.
+_CUT_BEFORE = {
+    _LETTER: (_BLANK, _BREAK, _DIGIT, _SIGN, _APOSTROPHE),
+    _DIGIT: (_BLANK, _BREAK, _LETTER, _SIGN, _APOSTROPHE),
+    _SIGN: (_BLANK, _BREAK, _LETTER, _DIGIT),
+    _APOSTROPHE: (_BLANK, _BREAK, _DIGIT),
+    _BREAK: (_LETTER, _DIGIT, _SIGN, _APOSTROPHE, _FOREIGN),
+}
+_IS_CUT = bytes(pair % 8 in _CUT_BEFORE.get(pair // 8, ()) for pair in range(256))
+
 
-# The split pattern of byte-level BPE tokenizers.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+class PreTokens(NamedTuple):
+    """The pre-tokens of some texts in order, the text of each, and each text's special strings."""
 
-# White space after anything else always begins a pre-token.
-_SURE_BOUNDARY = r"(?<=\S)[ \n]"
-_CHARS_AT_ONCE = 1 << 20
+    values: pa.DictionaryArray
+    owners: np.ndarray
+    n_specials: np.ndarray
 
 
-def require_byte_level(definition: str) -> None:
-    """Refuse a tokenizer whose token count isn't the sum over the pre-tokens of ``PATTERN``."""
+def special_strings(definition: str) -> list[str]:
+    """The strings that are one token wherever they stand. Other kinds of tokenizer are refused."""
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -27,47 +63,32 @@ def require_byte_level(definition: str) -> None:
         or any(token[option] for token in settings["added_tokens"] for option in options)
     ):
         raise ValueError("expected a byte-level BPE tokenizer without a normalizer or prefix space")
+    return sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
 
 
-class PreTokenizer:
-    """Splits as the tokenizer with this definition does. A special string is one pre-token."""
-
-    def __init__(self, definition: str):
-        specials = [token["content"] for token in json.loads(definition)["added_tokens"]]
-        choices = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
-        self._special = regex.compile(f"({choices or '(?!)'})")
-        self._pattern = regex.compile(PATTERN)
-        self._boundary = regex.compile(_SURE_BOUNDARY)
-        self._library = ByteLevel(add_prefix_space=False)
-        self._agreed: set[str] = set()
-
-    def split(self, texts: pa.StringArray) -> tuple[pa.DictionaryArray, list[int]]:
-        """All pre-tokens of ``texts`` in order, and how many each text has."""
-        runs, counts = [], []
-        for text in texts.to_pylist():
-            own = [pa.array(run, pa.string()) for run in self._runs(text)]
-            runs += own
-            counts.append(sum(map(len, own)))
-        return pa.concat_arrays(runs).dictionary_encode(), counts
-
-    def disputed(self, pre_tokens: list[str]) -> set[str]:
-        """The characters that the tokenizer classes otherwise, as its Unicode version differs."""
-        unchecked = set("".join(pre_tokens)) - self._agreed
-        self._agreed.update(filter(self._splits_alike, unchecked))
-        return unchecked - self._agreed
+def _starts(content: bytes, bounds: np.ndarray) -> np.ndarray:
+    """Where pre-tokens start in the joined texts that lie between ``bounds``, and the last end."""
+    kinds = np.frombuffer(content.translate(_KIND_OF_BYTE), np.uint8)
+    is_bound = np.zeros(len(content) + 1, bool)
+    is_bound[bounds] = True
+    is_start = is_bound.copy()
+    is_start[1:-1] |= np.frombuffer((kinds[:-1] * 8 + kinds[1:]).tobytes().translate(_IS_CUT), bool)
+    # The last white space before anything else leaves the run of white space before it.
+    is_white = (kinds[:-1] == _BLANK) | (kinds[:-1] == _BREAK)
+    is_start[:-2] |= is_white & (kinds[1:] >= _LETTER) & ~is_bound[1:-1]
+    return np.flatnonzero(is_start)
 
-    def _splits_alike(self, char: str) -> bool:
-        probe = f"a{char}1{char}!{char}"
-        theirs = [span for _, span in self._library.pre_tokenize_str(probe)]
-        return theirs == [match.span() for match in self._pattern.finditer(probe)]
 
-    def _runs(self, text: str) -> Iterator[list[str]]:
-        for number, part in enumerate(self._special.split(text)):
-            if number % 2:
-                yield [part]
-                continue
-            start = 0
-            while cut := self._boundary.search(part, start + _CHARS_AT_ONCE):
-                yield self._pattern.findall(part, start, cut.start())
-                start = cut.start()
-            yield self._pattern.findall(part, start)
+def split_pre_tokens(texts: pa.StringArray, specials: Sequence[str]) -> PreTokens:
+    """Take the ``specials`` out of the texts, and cut what is between them."""
+    if specials:
+        by_text = pc.split_pattern_regex(texts, "|".join(map(re.escape, specials)))
+    else:
+        by_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
+    parts = by_text.flatten().cast(pa.binary()).to_pylist()
+    content, bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
+    starts = _starts(content, bounds)
+    buffers = pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(content)
+    values = pa.StringArray.from_buffers(len(starts) - 1, *buffers)
+    owners = np.repeat(pc.list_parent_indices(by_text), np.diff(np.searchsorted(starts, bounds)))
+    return PreTokens(values.dictionary_encode(), owners, by_text.value_lengths().to_numpy() - 1)

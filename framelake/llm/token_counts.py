@@ -5,6 +5,7 @@ of the frequent ones, else from the worker's cache, else from the tokenizer itse
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,13 +15,14 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from framelake.llm.columns import text_or_empty
-from framelake.llm.pre_tokens import PreTokenizer, require_byte_level
-from framelake.llm.vocabulary import CachedEncoder, read_definition
-from framelake.llm.workers import per_worker, sum_by_owner, text_slices, with_text_results
+from framelake.llm.pre_tokens import special_strings, split_pre_tokens
+from framelake.llm.vocabulary import Encoder, RecentResults, read_definition
+from framelake.llm.workers import as_list, per_worker, sum_by_owner, text_slices, with_text_results
 
 TABLE_ENTRIES = 1 << 17
 _LONGEST_ENTRY_BYTES = 64
-_SUMMARIES_PER_MERGE = 64
+_ONE_PRE_TOKEN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SUMMARIES_PER_MERGE = 16
 _SUMMARY = "tallies array<struct<pre_token: string, count: long>>"
 
 
@@ -83,10 +85,10 @@ def frequent_lengths(
     The table only makes counting faster, so one made from another corpus gives the same counts.
     """
     definition = read_definition(tokenizer_file)
-    splitter = per_worker(docs.sparkSession, lambda: PreTokenizer(definition))
+    specials = special_strings(definition)
 
     def tally(texts: pa.StringArray) -> pa.Table:
-        pre_tokens, _ = splitter().split(texts)
+        pre_tokens = split_pre_tokens(texts, specials).values
         counts = np.bincount(pre_tokens.indices.to_numpy(), minlength=len(pre_tokens.dictionary))
         is_short = pc.less_equal(pc.binary_length(pre_tokens.dictionary), _LONGEST_ENTRY_BYTES)
         return pa.table({"pre_token": pre_tokens.dictionary, "count": counts}).filter(is_short)
@@ -104,31 +106,35 @@ def frequent_lengths(
     while remaining > 1:
         remaining = math.ceil(remaining / _SUMMARIES_PER_MERGE)
         summaries = summaries.repartition(remaining).mapInArrow(of_summaries, _SUMMARY)
-    frequent = [token for row in summaries.select("tallies.pre_token").collect() for token in row[0]]
-    return LengthTable(frequent, CachedEncoder(definition, len).encode(frequent))
+    merged = summaries.select("tallies.pre_token").collect()
+    frequent = [pre_token for (pre_tokens,) in merged for pre_token in pre_tokens]
+    return LengthTable(frequent, _TwoTierCounter(definition, LengthTable()).lengths(frequent))
 
 
 class _TwoTierCounter:
     """What a worker keeps between its tasks."""
 
     def __init__(self, definition: str, table: LengthTable):
-        self._splitter = PreTokenizer(definition)
+        self._specials = special_strings(definition)
         self._table = table
-        self._cache = CachedEncoder(definition, len)
+        self._encoder = Encoder(definition)
+        self._cache = RecentResults(self._encoded_length)
 
-    def count(self, texts: pa.StringArray) -> np.ndarray:
-        pre_tokens, per_text = self._splitter.split(texts)
-        distinct = pre_tokens.dictionary.to_pylist()
-        lengths = self._table.lookup(distinct)
+    def _encoded_length(self, pre_token: str) -> int:
+        if _ONE_PRE_TOKEN.fullmatch(pre_token):
+            return len(self._encoder.pre_token_ids(pre_token))
+        return len(self._encoder.text_ids(pre_token))
+
+    def lengths(self, pre_tokens: list[str]) -> np.ndarray:
+        lengths = self._table.lookup(pre_tokens)
         missed = np.flatnonzero(lengths == 0)
-        lengths[missed] = self._cache.encode([distinct[index] for index in missed.tolist()])
-        owners = np.repeat(np.arange(len(texts)), per_text)
-        counts = sum_by_owner(owners, lengths[pre_tokens.indices.to_numpy()], len(texts))
-        if disputed := self._splitter.disputed(distinct):
-            for index, text in enumerate(texts.to_pylist()):
-                if not disputed.isdisjoint(text):
-                    counts[index] = self._cache.encode([text])[0]
-        return counts
+        lengths[missed] = [self._cache[pre_tokens[index]] for index in missed.tolist()]
+        return lengths
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        pre_tokens, owners, n_specials = split_pre_tokens(texts, self._specials)
+        lengths = self.lengths(as_list(pre_tokens.dictionary))[pre_tokens.indices.to_numpy()]
+        return sum_by_owner(owners, lengths, len(texts)) + n_specials
 
 
 def with_token_counts(
@@ -143,7 +149,6 @@ def with_token_counts(
     result columns replace inputs of those names.
     """
     definition = read_definition(tokenizer_file)
-    require_byte_level(definition)
     table = table or frequent_lengths(docs, tokenizer_file, text_col=text_col)
     counter = per_worker(docs.sparkSession, lambda: _TwoTierCounter(definition, table))
 

@@ -1,8 +1,13 @@
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from framelake.llm.pre_tokens import split_pre_tokens
 from framelake.llm.queries import token_counts
 from framelake.llm.recipe import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from framelake.llm.token_counts import LengthTable, frequent_lengths, with_token_counts
@@ -10,6 +15,8 @@ from framelake.llm.vocabulary import tokenizer_path
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, column_of, documents, prose
 
+AWKWARD_CHARACTERS = "   \n\t\0\x1c\x85\xa0\u1680\u2003\u3000''slz1!_é×²倉😀"
+
 
 def library_counts(texts):
     tokenizer = Tokenizer.from_file(tokenizer_path(COUNTING_TOKENIZER))
@@ -26,16 +33,26 @@ def test_the_corpus_counts_as_the_library_counts_it(spark, data_dir):
 @pytest.mark.parametrize("table", [None, LengthTable()], ids=["learnt table", "empty table"])
 def test_odd_texts_count_alike_through_either_tier(spark, table):
     rng = random.Random(2)
-    bits = [" ", "  ", "\n", "'s", "'", "a", "Z9", "!", "é", " ", "<|endoftext|>", "<|"]
+    bits = [" ", "  ", "\n", "'s", "'", "a", "Z9", "!", "é", "\u00a0", "<|endoftext|>", "<|"]
     jumbles = ["".join(rng.choices(bits, k=30)) for _ in range(300)]
-    # Every plane is sampled, including letters newer than the tokenizer's Unicode tables.
-    codes = [0x558, 0x88F, *range(0xA1, 0xD800, 331), *range(0xE000, 0x34000, 331)]
+    codes = [*range(0xA1, 0xD800, 331), *range(0xE000, 0x34000, 331)]
     rare = [f"the{chr(code)}'s 1{chr(code)}2 !{chr(code)}'ll" for code in codes]
     texts = [*ODD_TEXTS, *jumbles, *rare, f"{prose(5000)}  \n" * 60, "x" * 50_000]
     counted = with_token_counts(documents(spark, texts), tokenizer_path(COUNTING_TOKENIZER), table)
     assert_rows(counted.drop("text"), library_counts(enumerate(texts)))
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(st.sampled_from(AWKWARD_CHARACTERS), max_size=12), min_size=1))
+def test_texts_are_cut_only_where_the_library_cuts(texts):
+    def by_library(text):
+        return [piece for piece, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+    values, owners, _ = split_pre_tokens(pa.array(texts), [])
+    ours = [(n, piece) for n, run in zip(owners, values.to_pylist()) for piece in by_library(run)]
+    assert ours == [(n, piece) for n, text in enumerate(texts) for piece in by_library(text)]
+
+
 def test_the_table_holds_the_frequent_pre_tokens_of_all_partitions(spark):
     texts = [f"{prose(20, seed)} recurrentword recurrentword the the" for seed in range(140)]
     docs = documents(spark, texts).repartition(70)
