@@ -101,6 +101,10 @@ def _outermost(root: Node, tag: str) -> list[Node]:
     return found
 
 
+def _text_length(root: Node) -> int:
+    return sum(len(node.text) for node in _descendants(root))
+
+
 def _continues(sibling: Node, on_path: Node, peak: Node, threshold: float) -> bool:
     """Whether a block beside the path from the peak to the body is more of the same article."""
     if (sibling.tag, sibling.classes) != (on_path.tag, on_path.classes):
@@ -116,8 +120,9 @@ def _content_roots(nodes: list[Node], path: list[Node], threshold: float) -> set
     peak = path[0]
     if around := [node for node in path if node.tag == "article"]:
         return {around[-1]}
-    if inside := _outermost(peak, "article") or _outermost(peak, "main"):
-        return set(inside)
+    for tag in ("article", "main"):
+        if 2 * sum(map(_text_length, inside := _outermost(peak, tag))) > _text_length(peak):
+            return set(inside)
     roots = {peak}
     for on_path, parent in zip(path, path[1:]):
         siblings = (child for child in parent.children if child is not on_path)

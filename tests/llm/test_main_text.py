@@ -27,6 +27,7 @@ LAYOUTS = {
     "unmarked comments": f"{LINKS}<article>{STORY}</article><div>{COMMENTS}</div>",
     "title apart": f'<div class="site-header"><h1>Site</h1></div><div class="entry-header">'
     f"<h1>{TITLE}</h1></div><div class=text><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>",
+    "quoted article": f"<div><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<article>{THIRD}</article></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOISE}<tr><td>{NOISE}</table>",
     "marked wrappers": f'<form><div class="page has-sidebar"><div>{STORY}</div>'
     f'<div class="sidebar">{NOISE}</div></div></form>',
