@@ -90,27 +90,30 @@ class Loader:
         """Write the accepted files' clean rows to the warehouse; log and return their batches."""
         files = inspected.where("accepted").select("file_path")
         is_resumed = not self._begun.read().join(files, "file_path", "left_semi").isEmpty()
-        self._begun.copy_in(files)
+        self._begun.copy_in(files.hint("rebalance"))
         self._begun.compact_when_due()
         rows = loadable_rows(read_records(inspected))
         if self._new_ids_only:
             rows = unseen_records(rows, self.warehouse.read().join(files, "file_path", "left_anti"))
-
-        def store(table: VersionedTable, new: DataFrame, **progress: int) -> DataFrame:
-            if is_resumed:
-                return table.replace(new, ["file_path"], files, progress)
-            return table.append(new, progress)
-
-        manifest = batch_manifest(store(self.warehouse, warehouse_rows(rows)))
-        number = self.history.version().progress.get("loads", 0) + 1
-        numbered = manifest.withColumn("load_number", F.lit(number))
-        batches = store(self.history, numbered, loads=number)
+        if is_resumed:
+            stored = self.warehouse.replace(warehouse_rows(rows), ["file_path"], outdated=files)
+            return self._log(stored, outdated=files)
+        return self._log(self.warehouse.append(warehouse_rows(rows)))
+
+    def _log(self, stored: DataFrame, outdated: DataFrame | None = None) -> DataFrame:
+        """Add a load's batches to the history, in place of any that ``outdated`` files have."""
+        progress = {"loads": self.history.version().progress.get("loads", 0) + 1}
+        batches = batch_manifest(stored).withColumn("load_number", F.lit(progress["loads"]))
+        if outdated is None:
+            logged = self.history.copy_in(batches, progress)
+        else:
+            logged = self.history.replace(batches, ["file_path"], outdated, progress)
         self.history.compact_when_due()
-        return batches
+        return logged
 
     def record(self, inspected: DataFrame) -> None:
         """List the accepted files as loaded, also those that cleaned to nothing."""
-        self.loaded.copy_in(inspected.where("accepted"))
+        self.loaded.copy_in(inspected.where("accepted").select("file_path").hint("rebalance"))
         self.loaded.compact_when_due()
 
     def load(self, inspected: DataFrame) -> DataFrame:

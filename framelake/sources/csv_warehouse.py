@@ -59,10 +59,13 @@ def _contents(files: Iterator[dict]) -> Iterator[dict]:
             yield {"file_path": file["uri"], "content": stream.read()}
 
 
-def _hidden_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of batches like ``_DSC0042_w0.csv``, which no Spark file source will open."""
+def _hidden_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches like ``_DSC0042_w0.csv``, which no Spark file source will open."""
     below_folder = F.substr("uri", F.lit(len(folder) + 1))
-    hidden = list_files(spark, folder, recursive=True).where(below_folder.rlike(_HIDDEN_BATCH))
+    return list_files(spark, folder, recursive=True).where(below_folder.rlike(_HIDDEN_BATCH))
+
+
+def _lines_of(hidden: DataFrame) -> DataFrame:
     files = flat_map_rows(hidden, _contents, "file_path string, content binary")
     text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     fields = F.explode(F.transform(csv_records(text), csv_fields)).alias("fields")
@@ -76,5 +79,7 @@ def read_csv_table(spark: SparkSession, table: str) -> DataFrame:
     It includes the batches that Spark hides from the table because of their names.
     """
     folder = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())[_FOLDER]
-    lines = _without_carriage_return(spark.table(table)).union(_hidden_lines(spark, folder))
+    lines = _without_carriage_return(spark.table(table))
+    if not (hidden := _hidden_batches(spark, folder)).isEmpty():
+        lines = lines.union(_lines_of(hidden))
     return with_numbers(lines.where(has_class()))

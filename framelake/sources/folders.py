@@ -10,6 +10,7 @@ import io
 import math
 import os
 import posixpath
+import threading
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,10 +31,13 @@ MAX_TASKS = 100_000
 # Every task of a listing reads all names, so there is one for every few cores, up to a limit.
 CORES_PER_LISTING_TASK = 4
 MAX_LISTING_TASKS = 64
+FILES_SIZED_PER_TASK = 64
 
 # Hadoop URI schemes that PyArrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_DISCOVERY_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_planning_a_scan = threading.Lock()
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -85,6 +89,20 @@ def is_plain_uri() -> Column:
     return F.col("uri").rlike(r"\A[\w:/.=@-]+/[A-Za-z0-9][\w.=@-]*\z")
 
 
+def scan_files(spark: SparkSession, source: str, uris: list[str]) -> DataFrame:
+    """Read plain ``uris`` with one of Spark's file sources.
+
+    Left alone, Spark would start a task for each file just to learn its size.
+    """
+    with _planning_a_scan:
+        usual = spark.conf.get(_DISCOVERY_TASKS)
+        spark.conf.set(_DISCOVERY_TASKS, min(len(uris) // FILES_SIZED_PER_TASK + 1, int(usual)))
+        try:
+            return spark.read.format(source).load(uris)
+        finally:
+            spark.conf.set(_DISCOVERY_TASKS, usual)
+
+
 def _scan_share(path: str, share: int, shares: int, recursive: bool) -> Iterator[tuple[str, int]]:
     """Stream a mounted folder's names, and look only at the entries that hash to ``share``."""
     with suppress(FileNotFoundError), os.scandir(path) as entries:

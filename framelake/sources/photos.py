@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.scratch import materialize, scratch_folder
-from framelake.sources.folders import is_plain_uri, locate
+from framelake.sources.folders import is_plain_uri, locate, scan_files
 from framelake.sources.storage import StoragePath
 from framelake.tasks import flat_map_rows
 
@@ -42,7 +42,7 @@ def scan_photos(images: DataFrame, per_scan: int = IMAGES_PER_SCAN) -> tuple[Dat
     def scans() -> Iterator[DataFrame]:
         uris = (uri for (uri,) in files.select("plain_uri").toLocalIterator())
         while page := list(islice(uris, per_scan)):
-            decoded = spark.read.format("image").load(page).select("image.*")
+            decoded = scan_files(spark, "image", page).select("image.*")
             yield decoded.withColumn("photo", F.substring_index("origin", "/", -1))
 
     return files.withColumn("photo", F.substring_index("plain_uri", "/", -1)), scans()

@@ -37,6 +37,7 @@ from framelake.sources.folders import (
     list_files,
     move_file,
     open_file,
+    scan_files,
     spread,
 )
 from framelake.sources.storage import StoragePath
@@ -161,7 +162,7 @@ def _cells(pieces: DataFrame) -> DataFrame:
 
 def _scanned_pieces(files: DataFrame, uris: list[str]) -> DataFrame:
     """The bodies of whole files, read by the JVM."""
-    contents = files.sparkSession.read.format("binaryFile").load(uris)
+    contents = scan_files(files.sparkSession, "binaryFile", uris)
     headed = contents.join(F.broadcast(files), F.col("path") == F.col("uri"), "left")
     return headed.selectExpr(
         "coalesce(file_path, raise_error('unlisted staging file ' || path)) AS file_path",
