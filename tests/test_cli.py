@@ -61,9 +61,10 @@ def test_jpegs_are_scored_without_opencv(spark, tmp_path, model_options):
 
     options = [*model_options, "--decoder=spark", f"--out={tmp_path}/out"]
     assert main(["detect", str(tmp_path), *options]) == 0
-    # JPEG smears colour over a sharp edge, which the detector sees as fringes one pixel thin.
+    # JPEG smears colour one pixel over a sharp edge, which widens a box or gives it a thin fringe.
     staged = read_written_runs(spark, f"{tmp_path}/staging").where("least(width, height) > 1")
-    expected = [("a.png", "red", 1, 1, 4, 9), *((name, "red", 16, 0, 32, 32) for name in names)]
+    smeared = [pytest.approx(corner, abs=1) for corner in (16, 0, 32, 32)]
+    expected = [("a.png", "red", 1, 1, 4, 9), *((name, "red", *smeared) for name in names)]
     assert_rows(staged.select("source_id", "dominant_color_name", *CORNERS), expected)
     unreadable = spark.read.parquet(f"{tmp_path}/out/unreadable_files")
     assert_rows(unreadable.select("source_id", "frames_read"), [("cut.jpg", 0), ("empty.jpg", 0)])
