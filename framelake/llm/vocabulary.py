@@ -48,7 +48,7 @@ class RecentResults(dict):
     is forgotten, so frequent strings stay and memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[str], object], capacity: int = 600_000):
+    def __init__(self, compute: Callable[[str], object], capacity: int = 250_000):
         super().__init__()
         self._compute, self._capacity = compute, capacity
         self._old: dict = {}

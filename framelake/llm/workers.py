@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from framelake.llm.columns import text_or_empty, with_fields
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 T = TypeVar("T")
 TextFunction = Callable[[pa.StringArray], pa.Array | Sequence]
@@ -59,6 +59,7 @@ def map_texts(text_col: str, function: TextFunction, result_type: DataType) -> C
         for batch in batches:
             for texts in text_slices(batch):
                 yield as_arrow(function(texts))
+            pa.default_memory_pool().release_unused()
 
     return over_slices(text_or_empty(text_col))
 
