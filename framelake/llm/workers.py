@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType, StructType
 from framelake.llm.columns import text_or_empty, with_fields
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 T = TypeVar("T")
 TextFunction = Callable[[pa.StringArray], pa.Array | Sequence]
@@ -67,7 +69,14 @@ def map_texts(text_col: str, function: TextFunction, result_type: DataType) -> C
 def with_text_results(
     rows: DataFrame, text_col: str, function: TextFunction, schema: str
 ) -> DataFrame:
-    """Add the columns ``schema``, which ``function`` computes. Only the text goes to Python."""
+    """Add the columns ``schema``, which ``function`` computes. Only the text goes to Python.
+
+    Unless the session sets a size for Arrow batches, it gets ``BATCH_BYTES``: the JVM and the
+    worker each hold several batches at once, which adds up at Spark's default of 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     return with_fields(rows, map_texts(text_col, function, struct), struct.names)
 
