@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.llm.columns import named, spare_name
+from framelake.operators.lookup import look_up
 from framelake.scratch import materialize
 
 _LOG = logging.getLogger(__name__)
@@ -33,7 +34,10 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Raking:
-    """When fitting stops. ``local_cells`` bounds what is fitted in memory and changes no result."""
+    """When fitting stops.
+
+    ``local_cells`` bounds what is fitted in memory and what is broadcast, and changes no result.
+    """
 
     tolerance: float = 1e-6
     max_sweeps: int = 500
@@ -97,8 +101,7 @@ def _rake_in_memory(cells: DataFrame, order: range, raking: Raking) -> tuple[Dat
             error = max(error, np.abs(ratio - 1).max(initial=0.0))
         if error <= raking.tolerance:
             break
-    fitted = cells.sparkSession.createDataFrame(table.append_column("weight", [weights]))
-    return F.broadcast(fitted), error
+    return cells.sparkSession.createDataFrame(table.append_column("weight", [weights])), error
 
 
 def _rake_on_cluster(cells: DataFrame, order: range, raking: Raking) -> tuple[DataFrame, float]:
@@ -136,13 +139,17 @@ def with_sampling_probability(
     value with too few for its share gives all it has, and the other values grow in proportion.
     Marginals that contradict each other are logged, and the first one prevails.
 
-    Only cell totals are shuffled. Null and negative token counts are zero, and a cell without
-    tokens has probability 0. Every row comes back, and ``probability`` replaces such a column.
+    Only cell totals are shuffled. Where there are too many cells to broadcast, so are the
+    documents of the small cells, but never those of a large one.
+
+    Null and negative token counts are zero, and a cell without tokens has probability 0. Every row
+    comes back, and ``probability`` replaces such a column.
     """
     cell = F.array(*(named(marginal.column).cast("string") for marginal in marginals))
     tokens = F.greatest(named(tokens_col), F.lit(0)).alias("tokens")
-    totals = docs.select(cell.alias("cell"), tokens).groupBy("cell").agg(F.sum("tokens"))
-    cells = materialize(totals.toDF("cell", "tokens").where("tokens > 0"))
+    by_cell = docs.select(cell.alias("cell"), tokens).groupBy("cell")
+    totals = materialize(by_cell.agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n_docs")))
+    cells = totals.where("tokens > 0").drop("n_docs")
     n_cells, all_tokens = _totals(cells, F.lit(1), F.col("tokens"))
     rake = _rake_in_memory if n_cells <= raking.local_cells else _rake_on_cluster
     aimed = _with_targets(cells, marginals, fraction * all_tokens)
@@ -151,9 +158,10 @@ def with_sampling_probability(
         _LOG.warning("the target shares can't all be met; one is off by %.2g%%", 100 * error)
 
     key, weight = spare_name(docs, "_cell"), spare_name(docs, "_weight")
-    weights = fitted.select("cell", "weight").toDF(key, weight)
+    weights = totals.drop("tokens").join(fitted.select("cell", "weight"), "cell", "left")
+    weights = materialize(weights.toDF(key, "n_docs", weight))
+    weighted = look_up(docs.withColumn(key, cell), weights, key, "n_docs", raking.local_cells)
     probability = F.least(F.coalesce(weight, F.lit(0.0)), F.lit(1.0))
-    weighted = docs.join(weights, cell == F.col(key), "left")
     return weighted.withColumn("probability", probability).drop(key, weight)
 
 

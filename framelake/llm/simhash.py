@@ -16,6 +16,7 @@ from framelake.llm.columns import named, spare_name
 from framelake.llm.gray_index import GrayIndex
 from framelake.llm.workers import map_texts
 from framelake.operators.components import smallest_reachable, with_component
+from framelake.operators.lookup import BROADCAST_KEYS, look_up
 from framelake.operators.ranking import top_per_group
 from framelake.scratch import materialize
 
@@ -26,11 +27,15 @@ _SHINGLES_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class SimHash:
-    """What makes documents near duplicates. ``bucket_size`` bounds tasks and changes no result."""
+    """What makes documents near duplicates.
+
+    ``bucket_size`` and ``broadcast_keys`` bound the memory of tasks and change no result.
+    """
 
     shingle_words: int = 3
     max_distance: int = 3
     bucket_size: int = 8192
+    broadcast_keys: int = BROADCAST_KEYS
 
     def __post_init__(self):
         if self.bucket_size < 2**self.max_distance:
@@ -130,24 +135,31 @@ def near_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFr
     return sharded.groupBy("shard").applyInArrow(spanning_forest, "low long, high long")
 
 
+def _smallest_ids(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.groupBy(key).agg(F.min("id").alias("id"), F.count("*").alias("n_rows")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, settings: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """For each row ``id_col``, its ``fingerprint`` and the smallest id linked to it by any chain.
 
     That id is ``component_id``. Texts are read once and never shuffled, and equal fingerprints are
-    combined before the search, so a group of exact copies costs one entry.
+    combined before the search, so a group of exact copies costs one entry. The ids of the largest
+    groups are broadcast back to their rows, so those never meet in one task.
 
     Null and blank texts have fingerprint zero and link like any other. Repeated rows each come
     back. A null id never names a group unless all its ids are null. Other columns are ignored.
     """
     fingerprint = simhash(text_col, settings.shingle_words).alias("fingerprint")
     printed = materialize(docs.select(named(id_col).alias("id"), fingerprint))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    distinct = _smallest_ids(printed, "fingerprint")
     links = materialize(near_links(distinct, settings).distinct())
     rooted = materialize(with_component(distinct, "fingerprint", links, "root"))
-    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    grouped = printed.join(rooted, "fingerprint").join(names, "root")
+    names = _smallest_ids(rooted, "root").toDF("root", "component_id", "n_prints")
+    labels = look_up(rooted.drop("id"), names, "root", "n_prints", settings.broadcast_keys)
+    labels = materialize(labels.drop("root"))
+    grouped = look_up(printed, labels, "fingerprint", "n_rows", settings.broadcast_keys)
     return grouped.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

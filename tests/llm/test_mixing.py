@@ -51,7 +51,7 @@ def test_all_marginals_are_met_in_expectation_and_by_the_draw(corpus):
 def test_raking_on_the_cluster_gives_the_same_probabilities(corpus):
     local, distributed = (
         with_sampling_probability(corpus, TARGETS, 0.5, raking=Raking(1e-6, 2, local_cells=cells))
-        for cells in (100, 0)
+        for cells in (100, 10)
     )
     assert_rows(distributed, local)
 

@@ -85,6 +85,14 @@ def test_the_corpus_groups_as_by_brute_force(spark, data_dir, tmp_path):
         assert_rows(simhash_groups(spark, tables), expected_groups(texts))
 
 
+def test_huge_groups_of_exact_and_near_copies_are_labelled_like_small_ones(spark):
+    base = prose(600)
+    texts = [base] * 100 + [f"{base} {n}" for n in range(100)] + [prose(9, n) for n in range(100)]
+    groups = near_duplicate_groups(documents(spark, texts), SimHash(broadcast_keys=20))
+    expected = [(doc_id, group) for doc_id, _, group in expected_groups(dict(enumerate(texts)))]
+    assert_rows(groups.select("doc_id", "component_id"), expected)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     long, other = prose(3000), prose(50, 1)
     rows = [(5, long), (2, f"{long} more"), (9, long.upper()), (7, other), (7, other), (8, other)]
