@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from framelake.llm.columns import WORD, let, text_or_empty
 from framelake.llm.lexicon_learning import learn_lexicon
 from framelake.llm.mixing import Marginal, is_sampled, with_sampling_probability
-from framelake.llm.packing import pack_pieces
+from framelake.llm.packing import assemble_sequences, pack_pieces
 from framelake.llm.pieces import token_pieces
 from framelake.llm.toxicity import with_toxicity
 from framelake.llm.vocabulary import tokenizer_path
@@ -61,8 +61,17 @@ def draw_mixture(features: DataFrame) -> DataFrame:
     return calibrated.withColumn("sampled", is_sampled())
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids, as a trainer reads them."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
