@@ -3,16 +3,22 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return rows of their input unchanged, with exactly its columns, whatever those are
 called. An empty table passes through as an empty table.
+
+``spark-submit corpus_pipeline.py DATA OUT`` builds a training set under OUT.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.llm import recipe
 from framelake.llm.quality import with_quality
 from framelake.llm.simhash import drop_near_duplicates
+from framelake.llm.stages import run_stages
 from framelake.llm.toxicity import TOXIC_SCORE
-from framelake.scratch import materialize
+from framelake.scratch import scratch_folder
+from framelake.session import build_session
 from framelake.sources.tables import read_table
 
 
@@ -62,6 +68,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to shared storage for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(docs, STAGES, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def build_training_set(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Like ``run``, but end with the sequences' token ids and keep every stage under ``out``.
+
+    Called again after a stop, it goes on with the first stage that isn't finished.
+    """
+    sequences = ("sequences", lambda spark, docs, data_dir: recipe.training_sequences(docs))
+    docs = read_table(spark, data_dir, "documents")
+    return run_stages(docs, [*STAGES[:-1], sequences], data_dir, out)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder for the results; give it again to resume a run")
+    arguments = parser.parse_args()
+    sequences = build_training_set(build_session(), arguments.data, arguments.out)
+    sequences.agg(F.count("*").alias("sequences"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
