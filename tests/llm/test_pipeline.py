@@ -1,9 +1,13 @@
 """The insults and junk planted here are made up for the test."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from framelake.llm import recipe
+from framelake.llm.vocabulary import tokenizer_path
 from framelake.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpus import prose
@@ -53,3 +57,20 @@ def test_a_run_packs_a_sample_without_copies_and_with_hardly_any_toxic_text(spar
     assert 0.35 * docs.count() < packed.count() < 0.6 * docs.count()
     assert packed.join(docs, "doc_id").select("text").distinct().count() == packed.count()
     assert packed.join(labels, "doc_id").agg(F.avg("toxic")).first()[0] < 0.02
+
+
+def test_a_training_set_holds_the_ids_of_each_sampled_document_once(spark, unlabelled, tmp_path):
+    rows = [(n, prose(40, n), "en", "web", 0) for n in range(100)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{unlabelled}/documents.parquet")
+    sequences = corpus_pipeline.build_training_set(spark, unlabelled, f"{tmp_path}/out").collect()
+    stored = [
+        piece.tolist()
+        for sequence in sequences
+        for piece in np.split(np.frombuffer(sequence.ids, "<u4"), sequence.boundaries[1:])
+    ]
+
+    tokenizer = Tokenizer.from_file(tokenizer_path(recipe.PACKING_TOKENIZER))
+    sampled = spark.read.parquet(f"{tmp_path}/out/mixing/attempt-1").collect()
+    encoded = tokenizer.encode_batch([row.text for row in sampled], add_special_tokens=False)
+    assert len(sequences) > 1
+    assert sorted(stored) == sorted([*one.ids, recipe.END_OF_DOCUMENT] for one in encoded)
