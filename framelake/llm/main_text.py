@@ -79,22 +79,11 @@ def _score(body: Node) -> list[Node]:
     return _descendants(body)
 
 
-def _densest(nodes: list[Node]) -> Node:
-    """The container with the largest density sum, or the one around such a list or paragraph.
-
-    If the page has articles with a headline, only those compete.
-    """
-    stories = [node for node in _outermost(nodes[0], "article") if _outermost(node, "h1")]
-    candidates = [node for story in stories for node in _descendants(story)] or nodes
-    peak = max(candidates, key=lambda node: node.density_sum)
-    return next(node for node in _path_to_body(peak) if node.tag in _CONTAINERS)
-
-
-def _outermost(root: Node, tag: str) -> list[Node]:
+def _outermost(root: Node, *tags: str) -> list[Node]:
     found, pending = [], [root]
     while pending:
         node = pending.pop()
-        if node.tag == tag:
+        if node.tag in tags:
             found.append(node)
         else:
             pending += reversed(node.children)
@@ -105,31 +94,78 @@ def _text_length(root: Node) -> int:
     return sum(len(node.text) for node in _descendants(root))
 
 
+def _largest_sum(root: Node) -> float:
+    return max(node.density_sum for node in _descendants(root))
+
+
+def _densest(nodes: list[Node]) -> Node:
+    """The container with the largest density sum, or the one around such a list or paragraph."""
+    peak = max(nodes, key=lambda node: node.density_sum)
+    return next(node for node in _path_to_body(peak) if node.tag in _CONTAINERS)
+
+
+def _without_side_boxes(nodes: list[Node], peak: Node) -> list[Node]:
+    """Detach the furniture that competed as a possible wrapper, but doesn't wrap the article."""
+    path = set(_path_to_body(peak))
+    path.update(node for node in _descendants(peak) if 2 * node.chars > peak.chars)
+    for node in reversed(nodes):
+        if node.tag == "main" or node in path:
+            path.update((node, node.parent))
+        node.children = [one for one in node.children if not one.is_furniture or one in path]
+    return _descendants(nodes[0])
+
+
+def _openings(nodes: list[Node], peak: Node, tag: str) -> list[Node]:
+    """For a peak without a headline, the lone ``h1`` or headed ``article`` blocks before it."""
+    if _outermost(peak, "h1"):
+        return []
+    before = set(nodes[: nodes.index(peak)])
+    blocks = (node for node in _outermost(nodes[0], "article", "h1") if node in before)
+    return [node for node in blocks if node.tag == tag and _outermost(node, "h1")]
+
+
+def _posts(block: Node) -> list[Node]:
+    """The articles of a block that is mostly several of them and has no headline: a thread."""
+    posts = _outermost(block, "article")
+    if len(posts) < 2 or _outermost(block, "h1"):
+        return []
+    return posts if 2 * sum(map(_text_length, posts)) > _text_length(block) else []
+
+
+def _answered_story(nodes: list[Node], peak: Node) -> Node | None:
+    """The core of the story above a thread, if its density sum beats that of every reply."""
+    if (posts := _posts(peak)) and (stories := _openings(nodes, peak, "article")):
+        if _largest_sum(stories[-1]) > max(map(_largest_sum, posts)):
+            return _densest(_descendants(stories[-1]))
+    return None
+
+
 def _continues(sibling: Node, on_path: Node, peak: Node, threshold: float) -> bool:
-    """Whether a block beside the path from the peak to the body is more of the same article."""
-    if (sibling.tag, sibling.classes) != (on_path.tag, on_path.classes):
-        return sibling.tag == "p" and sibling.parent.tag != "body" and sibling.density >= threshold
-    if sibling.tag == "section" or (sibling.classes and on_path is peak):
-        return 2 * sibling.link_chars < sibling.chars
-    largest_sum = max(node.density_sum for node in _descendants(sibling))
-    return sibling.density >= threshold and largest_sum >= _RIVAL_SHARE * peak.density_sum
+    """Whether a block beside the path from the peak to the body is content too."""
+    if (sibling.tag, sibling.classes) == (on_path.tag, on_path.classes):
+        is_slice = sibling.classes and on_path is peak and sibling.tag != "article"
+        if sibling.tag == "section" or is_slice:
+            return 2 * sibling.link_chars < sibling.chars
+    elif sibling.tag == "p" and sibling.parent.tag != "body":
+        return sibling.density >= threshold
+    elif _posts(sibling):
+        return False
+    rival = max(_descendants(sibling), key=lambda node: node.density_sum)
+    is_dense = max(sibling.density, rival.density) >= threshold
+    return is_dense and rival.density_sum >= _RIVAL_SHARE * peak.density_sum
 
 
 def _content_roots(nodes: list[Node], path: list[Node], threshold: float) -> set[Node]:
-    """The maximum-sum subtree, widened to the whole article that it is part of."""
+    """The maximum-sum subtree, its article and headline, and what the threshold admits."""
     peak = path[0]
-    if around := [node for node in path if node.tag == "article"]:
-        return {around[-1]}
-    for tag in ("article", "main"):
-        if 2 * sum(map(_text_length, inside := _outermost(peak, tag))) > _text_length(peak):
-            return set(inside)
-    roots = {peak}
+    roots = {peak, *(node for node in path if node.tag == "article")}
     for on_path, parent in zip(path, path[1:]):
         siblings = (child for child in parent.children if child is not on_path)
         roots.update(node for node in siblings if _continues(node, on_path, peak, threshold))
-    if not _outermost(peak, "h1"):
-        roots.update([node for node in nodes[: nodes.index(peak)] if node.tag == "h1"][-1:])
-    return roots
+    widest = next(node for node in reversed(path) if node in roots)
+    stories = _openings(nodes, widest, "article")[-1:]
+    roots.update(story for story in stories if _largest_sum(story) >= threshold)
+    return roots.union(_openings(nodes, widest, "h1")[-1:])
 
 
 def _is_link_box(node: Node, threshold: float) -> bool:
@@ -140,7 +176,9 @@ def _is_link_box(node: Node, threshold: float) -> bool:
 def extract_main_text(page: str) -> str:
     """The article of a page: one line for each block of text, in page order."""
     nodes = _score(parse_page(page))
-    path = _path_to_body(_densest(nodes))
+    peak = _densest(nodes)
+    nodes = _without_side_boxes(nodes, peak)
+    path = _path_to_body(_answered_story(nodes, peak) or peak)
     threshold = min(node.density for node in path)
     chosen = _content_roots(nodes, path, threshold)
     for node in nodes:

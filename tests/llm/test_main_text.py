@@ -50,6 +50,30 @@ def test_the_article_is_found_in_many_layouts(body):
     assert extract_main_text(page).split("\n") == [TITLE, FIRST, SECOND, THIRD]
 
 
+TEASER = f"<article><h1>Read next</h1><p>{NOISE}</p></article>"
+
+
+@pytest.mark.parametrize("tag", ["div", "main", "article"])
+@pytest.mark.parametrize("box", ["<aside>{}</aside>", "<div class=related>{}</div>", "{}"])
+def test_a_teaser_beside_the_story_does_not_replace_it(tag, box):
+    story, teaser = f"<{tag}>{STORY}</{tag}>", box.format(TEASER)
+    for page in (story + teaser, teaser + story, LINKS + teaser + story + teaser):
+        assert extract_main_text(page).split("\n") == [TITLE, FIRST, SECOND, THIRD]
+
+
+def test_a_marked_teaser_neither_joins_the_story_nor_lends_it_a_headline():
+    aside, text = f"<aside>{TEASER}</aside>", f"<div><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>"
+    for page in (f"<main>{STORY}{aside}</main>", STORY + aside, f"<h1>{TITLE}</h1>{aside}{text}"):
+        assert extract_main_text(page).split("\n") == [TITLE, FIRST, SECOND, THIRD]
+
+
+@pytest.mark.parametrize("count", [2, 9])
+def test_dense_text_outside_the_article_element_is_kept_with_it(count):
+    more = [prose(45, seed) for seed in range(10, 10 + count)]
+    page = f"{LINKS}<article>{STORY}</article><div><p>{'<p>'.join(more)}</div><div>{NOISE}</div>"
+    assert extract_main_text(page).split("\n") == [TITLE, FIRST, SECOND, THIRD, *more]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
