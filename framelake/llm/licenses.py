@@ -57,6 +57,8 @@ _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _WORD_BYTES = bytes(code if _WORD.match(chr(code)) else ord(" ") for code in range(256)).lower()
 _SHORTEST_FUZZY_NOTICE = 16
 _CHARS_PER_EDIT = 8
+# In a shorter notice only this word may be misspelt: one edit in a name makes another name.
+_GENERIC_WORD = "license"
 _FINDINGS = (
     "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
     "labels array<string>, score double, "
@@ -86,14 +88,19 @@ class _Match(NamedTuple):
 
 
 class _Notice:
-    """One wording. Short ones must match exactly; longer ones allow an edit per few characters."""
+    """One wording. Long ones allow an edit per few characters; short ones one, in "license"."""
 
     def __init__(self, wording: str, label: str, max_edits: int):
         self.text, self.label = b" ".join(_words(wording)).decode(), label
-        is_fuzzy = len(self.text) >= _SHORTEST_FUZZY_NOTICE
-        self.edits = min(max_edits, len(self.text) // _CHARS_PER_EDIT) if is_fuzzy else 0
-        literal = regex.escape(self.text)
-        bounded = (f" (?:{literal}){{e<={edits}}} " for edits in range(self.edits + 1))
+        before, loose, after, allowed = "", self.text, "", 0
+        if len(self.text) >= _SHORTEST_FUZZY_NOTICE:
+            allowed = len(self.text) // _CHARS_PER_EDIT
+        elif (at := f" {self.text} ".find(f" {_GENERIC_WORD} ")) >= 0:
+            before, after = self.text[:at], self.text[at + len(_GENERIC_WORD) :]
+            loose, allowed = _GENERIC_WORD, 1
+        self.edits = min(max_edits, allowed)
+        before, loose, after = map(regex.escape, (before, loose, after))
+        bounded = (f" {before}(?:{loose}){{e<={edits}}}{after} " for edits in range(self.edits + 1))
         self._patterns = list(map(regex.compile, bounded))
 
     def seeds(self) -> Iterator[tuple[str, int]]:

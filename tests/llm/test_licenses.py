@@ -48,6 +48,21 @@ def test_seeds_miss_nothing_that_a_search_of_all_word_runs_finds(notice, allowed
         assert found == ([fewest] if fewest <= allowed else []), words
 
 
+@pytest.mark.parametrize("name", ["MIT", "BSD", "Apache"])
+def test_a_short_notice_allows_one_edit_in_its_generic_word_and_none_in_its_name(name):
+    scanner, word = LicenseScanner(), "License"
+    cuts = [(word[:at], word[at + gone :]) for at in range(len(word) + 1) for gone in (0, 1)]
+    for spelling in {head + new + tail for head, tail in cuts for new in ("", "c", "d")} - {word}:
+        notice = f"{name} {spelling}"
+        found = scanner.scan(f"See: {notice} 2.0")
+        assert found["spans"] == [(5, 5 + len(notice), name.lower(), 1)], notice
+        assert found["labels"] == [name.lower()]
+        assert found["score"] == pytest.approx(1 - 1 / len(f"{name} {word}"))
+    others = [f"{name[:-1]}x License", f"{name}x License", f"x{name} Licence", f"{name} Lisence"]
+    assert not any(scanner.scan(other)["labels"] for other in others)
+    assert LicenseScanner(max_edits=0).scan(f"{name} Licence")["labels"] == []
+
+
 def test_spans_point_into_the_original_text_however_long():
     text = f"é😀  All Rigths\n  Reserved! {prose(200_000)} (Under the Apache Licence)"
     found = LicenseScanner().scan(text)
