@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.llm.columns import let, text_or_empty
-from framelake.operators.ranking import with_ordered_id
+from framelake.operators.ranking import with_position
 from framelake.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -51,15 +51,31 @@ def _header(message: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit("\n"))
 
 
-def _render(message: Column) -> Column:
-    return F.concat(_header(message), F.array_join(message["texts"], SEPARATOR), F.lit(END))
+def _with_openings(messages: Column, role_before: Column) -> Column:
+    """Give each message its ``opening``: a header, or a separator if an earlier part began it."""
+
+    def opened(message: Column, number: Column) -> Column:
+        continues = (number == 0) & (message["role"] == role_before)
+        opening = F.when(continues, SEPARATOR).otherwise(_header(message))
+        return message.withField("opening", opening)
+
+    return F.transform(messages, opened)
+
+
+def _render(messages: Column, role_after: Column) -> Column:
+    """The messages as text. The last one stays open if the next part goes on with it."""
+    unclosed = F.transform(
+        messages, lambda one: F.concat(one["opening"], F.array_join(one["texts"], SEPARATOR))
+    )
+    goes_on = F.element_at(messages, -1)["role"] == role_after
+    return F.concat(F.array_join(unclosed, END), F.when(goes_on, "").otherwise(END))
 
 
 def _loss_spans(messages: Column, loss_role: str) -> Column:
     """Where the texts of ``loss_role`` stand in the rendered messages, found from lengths alone."""
 
     def layout(message: Column) -> Column:
-        opening = F.length(_header(message)) + len(END)
+        opening = F.length(message["opening"]) + len(END)
         return F.transform(
             message["texts"],
             lambda text, number: F.struct(
@@ -83,10 +99,13 @@ def _loss_spans(messages: Column, loss_role: str) -> Column:
 
 
 def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Cut overlong conversations into parts, by a distributed sort of just their rows."""
+    """Cut overlong conversations into parts, by a distributed sort of just their rows.
+
+    A part's own turns have ``side`` 0. It also gets the turn before it (-1) and after it (1).
+    """
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     overlong = materialize(sizes.where(F.col("count") > turns_per_part))
-    whole = turns.selectExpr("*", "0L AS part", "true AS is_whole")
+    whole = turns.selectExpr("*", "0L AS part", "true AS is_whole", "0 AS side")
     if overlong.isEmpty():
         return whole
     is_overlong = F.expr("conv_id <=> long_id")
@@ -94,8 +113,19 @@ def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
     # A stored row number lets the sort spread even rows that are equal in everything.
     numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     order = ["conv_id", F.asc_nulls_last("turn"), "role", "text", "row"]
-    placed = with_ordered_id(numbered, order, "place")
-    cut = placed.selectExpr(*turns.columns, f"place DIV {turns_per_part}", "false")
+    placed = with_position(numbered, order, "place")
+    extents = placed.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.min("place").alias("first_place"), F.max("place").alias("last_place")
+    )
+    ranked = placed.join(materialize(extents), is_overlong)
+    own_part = f"(place - first_place) DIV {turns_per_part}"
+    part = f"(place - side - first_place) DIV {turns_per_part}"
+    cut = (
+        ranked.selectExpr("*", "explode(array(-1, 0, 1)) AS side")
+        .where("place - side BETWEEN first_place AND last_place")
+        .where(f"side = 0 OR {part} != {own_part}")
+        .selectExpr(*turns.columns, part, "false", "side")
+    )
     return whole.join(overlong, is_overlong, "left_anti").union(cut)
 
 
@@ -106,8 +136,10 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``is_whole``, ``formatted`` and ``loss_spans``: the ``start``
     (code points from 0) and ``length`` of each text of ``loss_role``. A conversation of more than
-    ``turns_per_part`` rows is never gathered in one task: it comes back as several transcripts of
-    at most that many turns, to be read in the order of ``part``.
+    ``turns_per_part`` rows is never gathered in one task: it is cut after every so many turns, and
+    its parts, joined in the order of ``part`` (from 0), are exactly the uncut transcript. Spans
+    count from the start of their part. A part may begin inside a message, so ``role_before`` gives
+    the role of the turn before it, or null.
 
     A null role or text is empty, and a null ``conv_id`` is one conversation. Turns without a number
     come last, equal numbers go by role and then escaped text, and repeated rows are all kept.
@@ -115,29 +147,47 @@ def format_conversations(
     """
     role, text = text_or_empty("role").alias("role"), escape(text_or_empty("text")).alias("text")
     parts = _with_part(turns.select("conv_id", "turn", role, text), turns_per_part)
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    side = F.col("side")
+    own_turn = F.when(side == 0, F.struct(F.isnull("turn"), "turn", "role", "text"))
     keys = ["conv_id", "part", "is_whole"]
-    merged = parts.groupBy(*keys).agg(_merge_roles(in_order).alias("messages"))
-    return merged.select(
+    merged = parts.groupBy(*keys).agg(
+        _merge_roles(F.sort_array(F.collect_list(own_turn))).alias("messages"),
+        F.max(F.when(side < 0, F.col("role"))).alias("role_before"),
+        F.max(F.when(side > 0, F.col("role"))).alias("role_after"),
+    )
+    messages = F.col("messages")
+    return merged.withColumn("messages", _with_openings(messages, F.col("role_before"))).select(
         *keys,
-        F.array_join(F.transform("messages", _render), "").alias("formatted"),
-        _loss_spans(F.col("messages"), loss_role).alias("loss_spans"),
+        _render(messages, F.col("role_after")).alias("formatted"),
+        _loss_spans(messages, loss_role).alias("loss_spans"),
+        "role_before",
     )
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The original ``role`` and ``text`` of every turn of a transcript."""
+def parse_turns(formatted: Column, role_before: Column | None = None) -> Column:
+    """The original ``role`` and ``text`` of every turn of a transcript.
 
-    def turns_of(header_and_body: Column) -> Column:
-        header = F.substr(header_and_body[0], F.lit(len(START) + 1))
-        role = unescape(F.replace(header, F.lit(_BREAK_IN_ROLE), F.lit("\n")))
+    For a part of one, pass its ``role_before``, or the message that it continues has a null role.
+    """
+
+    def turns_of(role: Column, body: Column) -> Column:
         return F.transform(
-            _split_at(header_and_body[1], SEPARATOR),
+            _split_at(body, SEPARATOR),
             lambda text: F.struct(role.alias("role"), unescape(text).alias("text")),
         )
 
-    messages = F.array_remove(_split_at(formatted, END), "")
-    return F.flatten(F.transform(messages, lambda one: let(_split_at(one, "\n", 2), turns_of)))
+    def headed(header_and_body: Column) -> Column:
+        header = F.substr(header_and_body[0], F.lit(len(START) + 1))
+        role = unescape(F.replace(header, F.lit(_BREAK_IN_ROLE), F.lit("\n")))
+        return turns_of(role, header_and_body[1])
+
+    def read(message: Column) -> Column:
+        rest = F.substr(message, F.lit(len(SEPARATOR) + 1))
+        continued = turns_of(F.lit(role_before).cast("string"), rest)
+        begun = let(_split_at(message, "\n", 2), headed)
+        return F.when(message.startswith(SEPARATOR), continued).otherwise(begun)
+
+    return F.flatten(F.transform(F.array_remove(_split_at(formatted, END), ""), read))
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:

@@ -14,7 +14,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 def read_back(transcripts):
     formatted = F.col("formatted")
     parts = transcripts.orderBy("conv_id", "part").select(
-        "conv_id", parse_turns(formatted), loss_texts(formatted, F.col("loss_spans"))
+        "conv_id",
+        parse_turns(formatted, F.col("role_before")),
+        loss_texts(formatted, F.col("loss_spans")),
     )
     conversations = {}
     for conv_id, own in groupby(parts.collect(), lambda row: row.conv_id):
@@ -80,6 +82,29 @@ def test_a_huge_conversation_comes_back_whole_in_bounded_parts(spark):
     assert conversations[None][0] == [("user", "again")] * 300
 
 
+def test_the_joined_parts_are_the_uncut_transcript_with_the_same_mask(spark):
+    rng = random.Random(5)
+    roles, texts = ["user", "assistant", "assistant", "", "a\nb"], ["", "hi", "é\n", SEPARATOR, END]
+    sizes = {None: 9, 1: 23, 2: 4, 3: 16}
+    rows = [
+        (conv_id, turn, rng.choice(roles) if conv_id else "assistant", rng.choice(texts))
+        for conv_id, size in sizes.items()
+        for turn in range(size)
+    ]
+    turns = spark.createDataFrame(rng.sample(rows, len(rows)), TURNS)
+    uncut = format_conversations(turns).collect()
+    for per_part in (1, 4):
+        parts = format_conversations(turns, turns_per_part=per_part).orderBy("part").collect()
+        for whole in uncut:
+            own, text, spans = [part for part in parts if part.conv_id == whole.conv_id], "", []
+            for part in own:
+                spans += [(len(text) + start, length) for start, length in part.loss_spans]
+                text += part.formatted
+            assert (text, spans) == (whole.formatted, whole.loss_spans)
+            starts = range(0, sizes[whole.conv_id], per_part)
+            assert [part.part for part in own] == list(range(len(starts)))
+
+
 def test_formatting_stays_in_the_jvm_and_shuffles_once(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     plan = physical_plan(format_conversations(turns))
