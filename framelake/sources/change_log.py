@@ -1,31 +1,53 @@
-"""Tables whose rows change all the time, kept as appended changes."""
+"""Tables whose rows change all the time, kept as one plain Parquet folder per batch of changes.
 
-import math
+A batch counts once its marker exists, so a failed job can simply run again. A marker names only
+its own folder, and the first batch that a reader still needs. There is one writer at a time.
+"""
+
+import json
+import uuid
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.operators.keys import KeySet
 from framelake.operators.ranking import first_per_group
-from framelake.sources.versioned import VERSIONS_PER_COMPACTION, VersionedTable
+from framelake.schema import ddl
+from framelake.sources.storage import StoragePath
+from framelake.sources.versioned import VERSIONS_PER_COMPACTION, Version
 
 _MARKS = {"_change": "bigint", "_is_removal": "boolean"}
 
 
-class ChangeLog(VersionedTable):
+class ChangeLog:
     """One row per ``key``. A change only appends; a read takes the latest entry of each key."""
 
     def __init__(
         self, spark: SparkSession, location: str, types: Mapping[str, str], key: Sequence[str]
     ):
-        super().__init__(spark, location, {**types, **_MARKS}, key)
+        self.spark = spark
+        self.location = StoragePath(spark, location)
+        self._types = {**types, **_MARKS}
         self._key = list(key)
+        self._last_seen = 0
+        self._marker = lru_cache(2 * VERSIONS_PER_COMPACTION)(self._read_marker)
+
+    def version(self) -> Version:
+        """The newest batch's number and progress, and the folders that make up the table."""
+        number = self._newest()
+        batches = range(self._marker(number)["first"], number + 1)
+        parts = [part for batch in batches for part in self._marker(batch)["parts"]]
+        return Version(number, parts, dict(self._marker(number)["progress"]))
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         """The current rows; with ``only``, a set over some columns of the key, just those."""
-        entries = super().read()
-        return self._alive(only.matching(entries) if only else entries).drop(*_MARKS)
+        folders = (f"{self.location}/{part}" for part in self.version().parts)
+        entries = self.spark.read.schema(ddl(self._types)).parquet(*folders)
+        wanted = only.matching(entries) if only else entries
+        latest = first_per_group(wanted, self._key, [F.desc("_change"), "_is_removal"])
+        return latest.where("_is_removal IS NOT TRUE").drop(*_MARKS)
 
     def upsert(
         self, rows: DataFrame, progress: Mapping[str, int], replaced: DataFrame | None = None
@@ -34,21 +56,50 @@ class ChangeLog(VersionedTable):
         entries = rows.withColumn("_is_removal", F.lit(False))
         if replaced is not None:
             entries = entries.unionByName(replaced.withColumn("_is_removal", F.lit(True)))
-        numbered = entries.withColumn("_change", F.lit(self.version().number + 1))
-        self.copy_in(numbered.hint("rebalance"), progress)
+        self._add_batch(entries.hint("rebalance"), progress)
 
     def compact_when_due(self) -> None:
-        """Fold the recent entries often, and all of them each time that the history has doubled."""
-        number = self.version().number
-        if number % VERSIONS_PER_COMPACTION:
-            return
-        if number.bit_count() == 1:
-            self.compact(math.inf, self._alive)
-        else:
-            self.compact(fold=self._latest)
-
-    def _latest(self, entries: DataFrame) -> DataFrame:
-        return first_per_group(entries, self._key, [F.desc("_change"), "_is_removal"])
-
-    def _alive(self, entries: DataFrame) -> DataFrame:
-        return self._latest(entries).where("_is_removal IS NOT TRUE")
+        """Now and then write all current rows as one batch, so that reads needn't go back far."""
+        if self._newest() % VERSIONS_PER_COMPACTION == 0:
+            rows = self.read().repartitionByRange(*self._key)
+            self._add_batch(rows.withColumn("_is_removal", F.lit(False)), {}, is_whole=True)
+
+    def unused_parts(self) -> list[str]:
+        """Folders that are no longer read, for a retention job. Ask while no writer runs."""
+        live = set(self.version().parts)
+        batches = (name for name in self.location.names() if not name.startswith("_"))
+        parts = (f"{batch}/{name}" for batch in batches for name in (self.location / batch).names())
+        return [f"{self.location}/{part}" for part in parts if "=" in part and part not in live]
+
+    def _add_batch(
+        self, entries: DataFrame, progress: Mapping[str, int], is_whole: bool = False
+    ) -> None:
+        number = self._newest() + 1
+        before, folder = self._marker(number - 1), f"batch={number}/attempt={uuid.uuid4().hex}"
+        typed = entries.withColumn("_change", F.lit(number)).selectExpr(
+            *(f"CAST({name} AS {kind})" for name, kind in self._types.items())
+        )
+        typed.sortWithinPartitions(*self._key).write.parquet(f"{self.location}/{folder}")
+        marker = {
+            "first": number if is_whole else before["first"],
+            "parts": [folder],
+            "progress": {**before["progress"], **progress},
+        }
+        self._marker_file(number).create_text(json.dumps(marker))
+
+    def _newest(self) -> int:
+        """The last committed batch, found in growing strides and not by a listing."""
+        stride = 1
+        while stride:
+            is_there = self._marker_file(self._last_seen + stride).exists()
+            self._last_seen += stride * is_there
+            stride = stride * 2 if is_there else stride // 2
+        return self._last_seen
+
+    def _read_marker(self, number: int) -> dict:
+        """A marker without ``first``, as ``VersionedTable`` writes them, names the whole table."""
+        stored = json.loads(self._marker_file(number).read_text()) if number else {}
+        return {"first": number, "parts": [], "progress": {}, **stored}
+
+    def _marker_file(self, number: int) -> StoragePath:
+        return self.location / "_versions" / f"{number:012d}.json"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from framelake.schema import ddl
 from framelake.scratch import materialize, scratch_scope
+from framelake.sources.change_log import ChangeLog
 from framelake.sources.storage import StoragePath
 from framelake.sources.versioned import VersionedTable
 
@@ -48,7 +49,7 @@ class StreamJob:
 
     stream: DataFrame
     checkpoint: str
-    table: VersionedTable
+    table: VersionedTable | ChangeLog
     apply: Callable[[Delivery], object]
     output_mode: str = "append"
     discover: Callable[[], None] = lambda: None

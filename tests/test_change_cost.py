@@ -1,5 +1,6 @@
 """A change to a large table costs about what it changes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from framelake.operators.keys import KeySet
@@ -64,6 +65,30 @@ def test_a_change_log_folds_its_entries_without_reviving_removed_rows(spark, tmp
     assert_rows(table.read(KeySet(rows.where("key IS NULL"), ["key"])), [(None, 3)])
 
 
+def test_a_change_log_commits_plain_batches_with_markers_that_do_not_grow(
+    spark, tmp_path, monkeypatch
+):
+    table = ChangeLog(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="create_text"):
+        patch.delattr(StoragePath, "create_text")
+        table.upsert(spark.range(9, 10), {"step": 9})
+    for step in range(3):
+        table.upsert(spark.range(step, step + 1), {"step": step})
+    assert len({marker.stat().st_size for marker in tmp_path.glob("_versions/*.json")}) == 1
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert_rows(spark.read.parquet(str(tmp_path)).where("batch = 3").select("id"), [(2,)])
+    assert_rows(spark.read.parquet(*table.unused_parts()).select("id"), [(9,)])
+
+
+def test_a_change_log_goes_on_from_entries_in_a_versioned_table(spark, tmp_path):
+    entries = spark.range(2).selectExpr("id", "1L AS _change", "false AS _is_removal")
+    VersionedTable(spark, str(tmp_path), dict(entries.dtypes), ["id"]).append(entries, {"a": 1})
+    table = ChangeLog(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.upsert(spark.range(2, 3), {"b": 2}, replaced=spark.range(1))
+    assert_rows(table.read(), [(1,), (2,)])
+    assert (table.version().progress, table.unused_parts()) == ({"a": 1, "b": 2}, [])
+
+
 def test_the_newest_of_many_versions_is_found_without_a_listing(spark, tmp_path, monkeypatch):
     for number in range(1, 1001):
         write_file(tmp_path / f"_versions/{number:012d}.json", b'{"number": %d}' % number)
