@@ -89,7 +89,7 @@ def is_plain_uri() -> Column:
     return F.col("uri").rlike(r"\A[\w:/.=@-]+/[A-Za-z0-9][\w.=@-]*\z")
 
 
-def scan_files(spark: SparkSession, source: str, uris: list[str]) -> DataFrame:
+def scan_files(spark: SparkSession, source: str, uris: list[str], **options: str) -> DataFrame:
     """Read plain ``uris`` with one of Spark's file sources.
 
     Left alone, Spark would start a task for each file just to learn its size.
@@ -98,7 +98,7 @@ def scan_files(spark: SparkSession, source: str, uris: list[str]) -> DataFrame:
         usual = spark.conf.get(_DISCOVERY_TASKS)
         spark.conf.set(_DISCOVERY_TASKS, min(len(uris) // FILES_SIZED_PER_TASK + 1, int(usual)))
         try:
-            return spark.read.format(source).load(uris)
+            return spark.read.format(source).load(uris, **options)
         finally:
             spark.conf.set(_DISCOVERY_TASKS, usual)
 

@@ -3,15 +3,16 @@
 Spark's CSV source binds columns by position with one header for all files, doesn't tell a
 record's place in its file, and gives a file with quoted line breaks to a single task. Staging
 needs the opposite on all three counts, so ordinary files come in whole through ``binaryFile`` and
-are split into cells with column expressions, all in the JVM. Only huge files, which are cut into
-ranges of whole records, and files whose names Spark won't open are fetched by Python tasks. No
-record is shuffled on the way.
+are split into cells with column expressions, all in the JVM. Large files come in line by line
+through the ``text`` source. Python tasks fetch only the large files whose records aren't simply
+their lines, which are cut into ranges of whole records, and files whose names Spark won't open.
 """
 
 import codecs
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ from framelake.tasks import flat_map_rows
 BLOCK_BYTES = 16 << 20
 # This keeps the files that the library stages under one block.
 RECORDS_PER_FILE = 40_000
-# The most files whose paths are gathered to plan one scan, and whose headers are broadcast.
+# The most files in one scan, whose headers are broadcast together. More files take more scans.
 MAX_SCANNED_FILES = 100_000
 
 _READING = "struct<first_record: bigint, records: bigint, ends_in_quotes: int>"
@@ -172,6 +173,55 @@ def _scanned_pieces(files: DataFrame, uris: list[str]) -> DataFrame:
     )
 
 
+def _scan_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Each line's ``value`` without its LF, with its ``uri`` and the ``start`` of its split."""
+    lines = scan_files(spark, "text", uris, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path uri", "_metadata.file_block_start start", "value")
+
+
+def _one_record_per_line(files: DataFrame, uris: list[str]) -> list[str]:
+    """The files with no quoted line break, and no last byte CR, which would pass for a CRLF."""
+    line = F.col("value")
+    record = F.regexp_extract(F.concat(line, F.lit("\n")), RECORD_PATTERN, 0)
+    lines = _scan_lines(files.sparkSession, uris).withColumn("id", F.monotonically_increasing_id())
+    splits = lines.groupBy("uri", "start").agg(
+        F.bool_or(line.contains('"') & record.endswith("\n")).alias("breaks_in_quotes"),
+        F.max(F.when(line.endswith("\r"), F.col("id"))).eqNullSafe(F.max("id")).alias("ends_in_cr"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
+    )
+    # The source drops a byte order mark. Any other difference in size is a lacking last LF.
+    ends_in_lf = (F.max("size_bytes") - F.sum("bytes")).isin(0, len(codecs.BOM_UTF8))
+    is_simple = ~F.bool_or("breaks_in_quotes") & (ends_in_lf | ~F.max_by("ends_in_cr", "start"))
+    verdicts = splits.join(files, "uri").groupBy("uri").agg(is_simple)
+    return [uri for uri, simple in verdicts.collect() if simple]
+
+
+def _line_pieces(files: DataFrame, uris: list[str]) -> DataFrame:
+    """A piece for each record of files that have one per line, split and read by the JVM."""
+    filled = _scan_lines(files.sparkSession, uris).where(~F.col("value").isin("", "\r"))
+    # Ids are consecutive within a split. Stored, they stay the same for counting and numbering.
+    lines = materialize(filled.withColumn("id", F.monotonically_increasing_id()))
+    splits = lines.groupBy("uri", "start").agg(F.max("id").alias("last"), F.count("*").alias("n"))
+    through_split = F.sum("n").over(Window.partitionBy("uri").orderBy("start"))
+    shifts = splits.select("uri", "start", (through_split - F.col("last")).alias("shift"))
+    placed = lines.join(materialize(shifts.join(files, "uri")), ["uri", "start"])
+    # Line 1 is the header.
+    return placed.where("id + shift > 1").select(
+        "file_path",
+        "places",
+        F.expr("id + shift - 2").alias("records_before"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("content"),
+    )
+
+
+def _scans(files: DataFrame, uris: list[str]) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Deal plain ``uris`` out to scans, each with the range of ``files`` that holds its own."""
+    in_order = sorted(uris)
+    for start in range(0, len(in_order), MAX_SCANNED_FILES):
+        own = in_order[start : start + MAX_SCANNED_FILES]
+        yield files.where(F.col("uri").between(own[0], own[-1])), own
+
+
 def _fetched_pieces(files: DataFrame, block_bytes: int, total: int, largest: int) -> DataFrame:
     """Ranges of whole records, read by Python tasks."""
     is_large = F.col("size_bytes") > block_bytes
@@ -195,18 +245,19 @@ def read_records(inspected: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     files = inspected.where("accepted").select(
         "uri", "file_path", "size_bytes", "body_start", places.cast("array<int>").alias("places")
     )
-    is_ordinary = is_plain_uri() & (F.col("size_bytes") <= block_bytes)
-    listed = files.select("uri", "size_bytes", is_ordinary).limit(MAX_SCANNED_FILES + 1).collect()
-    if len(listed) > MAX_SCANNED_FILES:
-        extent = files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
-        return _cells(_fetched_pieces(files, block_bytes, *extent))
-
-    uris = [uri for uri, _, ordinary in listed if ordinary]
-    pieces = _scanned_pieces(files.where(is_ordinary), uris)
-    if sizes := [size for _, size, ordinary in listed if not ordinary]:
-        others = _fetched_pieces(files.where(~is_ordinary), block_bytes, sum(sizes), max(sizes))
-        pieces = pieces.union(others)
-    return _cells(pieces)
+    listed = files.select("uri", "size_bytes", is_plain_uri()).collect()
+    small = [uri for uri, size, is_plain in listed if is_plain and size <= block_bytes]
+    large = [uri for uri, size, is_plain in listed if is_plain and size > block_bytes]
+    by_line = [uri for scan in _scans(files, large) for uri in _one_record_per_line(*scan)]
+    pieces = [_scanned_pieces(*scan) for scan in _scans(files, small)]
+    pieces += [_line_pieces(*scan) for scan in _scans(files, by_line)]
+
+    scanned = {*small, *by_line}
+    if sizes := [size for uri, size, _ in listed if uri not in scanned]:
+        is_small = is_plain_uri() & (F.col("size_bytes") <= block_bytes)
+        others = files.where(~is_small & ~F.col("uri").isin(by_line))
+        pieces.append(_fetched_pieces(others, block_bytes, sum(sizes), max(sizes)))
+    return _cells(reduce(DataFrame.union, pieces or [_scanned_pieces(files, [])]))
 
 
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,35 @@ def test_more_files_than_one_scan_takes_are_all_read(spark, folder, monkeypatch)
     assert_rows(read_staging(spark, str(folder)).select("source_id"), zip("abcd"))
 
 
+def test_ordinary_files_stay_in_the_jvm_however_many(spark, folder, monkeypatch):
+    monkeypatch.setattr("framelake.sources.staging.MAX_SCANNED_FILES", 2)
+    for name in "abcde":
+        write_csv(folder / f"{name}.csv", [record(source_id=name)])
+    records = read_staging(spark, str(folder))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and "Arrow" not in plan and "hashpartitioning" not in plan
+    assert_rows(records.select("source_id"), zip("abcde"))
+
+
+def test_large_files_stay_in_the_jvm_if_their_records_are_their_lines(spark, folder):
+    # These records are made up, and untidy on purpose.
+    body = "".join(f'{n},"a,""b""",24",é\r\n\n{n}\n\r\n' for n in range(40))
+    simple = {
+        "ended": f"{HEADER}\n{body}",
+        "marked": f"\N{BYTE ORDER MARK}\r\n\n{HEADER}\r\n{body}a\rb\r\r\n",
+        "unended": f"{HEADER}\r\n{body}1,2",
+    }
+    tricky = {"quoted": f'{HEADER}\n{body}"x\ny"\n', "return": f"{HEADER}\n{body}1,2\r"}
+    for name, text in {**simple, **tricky}.items():
+        write_file(folder / f"{name}.csv", text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    inspected = inspect_headers(list_staging(session, str(folder)))
+    assert_rows(read_records(inspected, 100), read_staging(spark, str(folder)))
+    by_line = read_records(inspected.where(~F.col("file_path").rlike("|".join(tricky))), 100)
+    assert "Arrow" not in by_line._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_visible_top_level_csv_files_count(spark, folder):
     counted = ["a.csv", "_b.csv", "12:30 [x].csv", *(f"{name}.csv" for name in AWKWARD_NAMES)]
     for name in [*counted, ".c.csv", "d.CSV", "e.csv.tmp", "old/f.csv", "g.csv/h.txt"]:
