@@ -1,7 +1,7 @@
 """Object identities that survive crossings, occlusion and short absences.
 
 Plain overlap tracking merges objects that cross and splits those that are hidden. This works in
-three steps, each a join that is local in time and space:
+three steps, each of them local in time and space:
 
 1. Link boxes in nearby frames into *tracklets*, where the match is unambiguous or stays the best
    for long. Second detections of one object in a frame are set aside first.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.geometry import extent, midpoint
 from framelake.functions.predicates import has_area, is_video, not_null
-from framelake.operators.components import with_component
+from framelake.operators.components import connected_components, with_component
 from framelake.operators.ranking import (
     first_per_group,
     top_per_group,
@@ -24,6 +24,7 @@ from framelake.operators.ranking import (
     with_rank_in_group,
 )
 from framelake.operators.spatial_join import iou, overlapping_pairs
+from framelake.operators.stretches import link_in_stretches, packed_timelines
 from framelake.operators.tracks import BOX_ORDER, TIMELINE, pairs_in_nearby_frames
 from framelake.schema import CHANNELS, CORNERS
 from framelake.scratch import materialize
@@ -103,11 +104,10 @@ def _with_twins(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
     return materialize(boxes.join(marks, "box_id", "left").fillna(False).drop("confidence"))
 
 
-def _tracklets(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
-    """Add each box's ``tracklet``, and whether it ``is_tangled``, which makes it its own tracklet.
+def _link_by_joins(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
+    """The links of ``link_in_stretches``, by joins that deal even one frame over many tasks.
 
-    Boxes that are matched but never clearly are linked one to one into a ``run``. A long run is a
-    tracklet. A short one, as where objects cross, is tangled, and so is every echo.
+    Each box is a piece of its own.
     """
     boxes = _with_twins(boxes, rules)
     pairs = pairs_in_nearby_frames(boxes.where("original IS NULL"), rules.max_step_frames)
@@ -122,11 +122,39 @@ def _tracklets(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
     side_by_side = steps.where("is_mutual")
     for end in ("low", "high"):
         side_by_side = side_by_side.join(doubtful.toDF(end), end, "left_semi")
-    links = materialize(steps.where("is_clear").unionByName(side_by_side).select("low", "high"))
-    linked = with_component(boxes, "box_id", links, "run")
-    runs = linked.join(doubtful, "box_id").groupBy("run").count()
+    links = steps.where("is_clear").unionByName(side_by_side)
+    linked = boxes.join(links.selectExpr("low AS box_id", "high AS next_piece"), "box_id", "left")
+    marked = linked.join(doubtful.withColumn("is_doubtful", F.lit(True)), "box_id", "left")
+    return marked.fillna(False).withColumn("piece", F.col("box_id")).drop("has_twin")
+
+
+def _pieces(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Link all boxes: in stretches, or by joins where a stretch would overload its task."""
+    packed = materialize(packed_timelines(boxes))
+    if packed.isEmpty():
+        return materialize(link_in_stretches(boxes, rules, _COST_PER_FRAME))
+    usual = link_in_stretches(boxes.join(packed, TIMELINE, "left_anti"), rules, _COST_PER_FRAME)
+    others = _link_by_joins(materialize(boxes.join(packed, TIMELINE, "left_semi")), rules)
+    return materialize(usual.unionByName(others))
+
+
+def _tracklets(boxes: DataFrame, rules: TrackingRules) -> DataFrame:
+    """Add each box's ``tracklet``, and whether it ``is_tangled``, which makes it its own tracklet.
+
+    Boxes that are matched but never clearly are linked one to one into a ``run``. A long run is a
+    tracklet. A short one, as where objects cross, is tangled, and so is every echo.
+    """
+    boxes, run = _pieces(boxes, rules), F.coalesce("run", "piece")
+    seams = boxes.where("next_piece IS NOT NULL").selectExpr("piece AS low", "next_piece AS high")
+    doubts = boxes.where("is_doubtful").groupBy("piece").count()
+    joined = connected_components(seams).toDF("piece", "run")
+    pieces = materialize(joined.join(doubts, "piece", "full").withColumn("run", run))
+    runs = pieces.groupBy("run").agg(F.sum("count").alias("count"))
+    labels = materialize(pieces.drop("count").join(runs, "run").where("run != piece OR count > 0"))
+    linked = boxes.join(labels, "piece", "left").withColumn("run", run)
     is_tangled = F.expr(f"original IS NOT NULL OR (count < {rules.min_company_boxes}) IS TRUE")
-    judged = linked.join(runs, "run", "left").withColumn("is_tangled", is_tangled).drop("count")
+    judged = linked.withColumn("is_tangled", is_tangled)
+    judged = judged.drop("count", "piece", "next_piece", "is_doubtful")
     return materialize(judged.withColumn("tracklet", F.expr("IF(is_tangled, box_id, run)")))
 
 
@@ -209,7 +237,9 @@ def _adoptions(boxes: DataFrame, unseen: DataFrame, rules: TrackingRules) -> Dat
     """Give tangled boxes (``high``) to tracklets (``low``), marking the double detections."""
     seen = boxes.where("NOT is_tangled").withColumn("box_id", F.col("tracklet"))
     places = unseen.selectExpr("*", "false is_seen").union(seen.selectExpr(*unseen.columns, "true"))
-    pairs = overlapping_pairs(places, boxes.where("is_tangled"), [*TIMELINE, "frame_number"])
+    frame, tangled = [*TIMELINE, "frame_number"], boxes.where("is_tangled")
+    nearby = places.join(materialize(tangled.select(*frame).distinct()), frame, "left_semi")
+    pairs = overlapping_pairs(materialize(nearby), tangled, frame)
     offers = _look_alikes(pairs, rules, F.col("frame_number"), F.col("a.is_seen"))
     taken = first_per_group(offers, ["high"], ["cost", "low"])
     turn = F.row_number().over(Window.partitionBy("low", "frame_number").orderBy("cost", "high"))

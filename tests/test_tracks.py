@@ -210,3 +210,25 @@ def test_each_stored_object_has_one_main_box_per_frame(spark, data_dir):
     assert len({row.detection_id for row in rows}) == len(rows) > 0
     places = grouped(rows, itemgetter("source_id", "class_name", "object_number", "frame_number"))
     assert all(sum(not box.is_double for box in boxes) == 1 for boxes in places.values())
+
+
+def test_stretches_give_the_identities_that_joins_give_without_joining_frames(spark, monkeypatch):
+    rng, rows = random.Random(9), path("lone", [0, 200], lambda t: (5, 5), source_id="quiet.mp4")
+    for index in range(90):
+        start, x, y = rng.randint(-30, 150), rng.randint(0, 160), rng.randint(0, 60)
+        speed = rng.randint(-4, 4)
+        frames = [start + t for t in range(rng.randint(1, 50)) if rng.random() > 0.2]
+        places = {t: (x + speed * (t - start) + rng.randrange(3), y) for t in frames}
+        color = rng.choice([RED, (190, 35, 20), BLUE, (None, 20, 20)])
+        changes = {
+            "confidence": rng.choice([0.5, 0.9, None, math.nan]),
+            "class_name": rng.choice(["person", "car"]),
+        }
+        rows += path(str(index), frames, places.get, color, **changes)
+    with monkeypatch.context() as patch:
+        patch.setattr("framelake.operators.stretches.MAX_STRETCH_BOXES", 1)
+        by_joins = track_identities(detections(spark, rows)).collect()
+    assert len(by_joins) == len(rows) and any(row.is_double for row in by_joins)
+    monkeypatch.delattr("framelake.operators.identities.pairs_in_nearby_frames")
+    monkeypatch.setattr("framelake.operators.stretches.STRETCH_FRAMES", 1)
+    assert_rows(track_identities(detections(spark, rows)), by_joins)
