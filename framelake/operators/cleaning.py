@@ -76,6 +76,26 @@ def loadable_rows(staged: DataFrame) -> DataFrame:
     return clean(staged).where(is_loadable())
 
 
+def one_loadable_row_per_id(staged: DataFrame, file_order: Column) -> DataFrame:
+    """Of each id's ``loadable_rows``, that of the first file in ``file_order``.
+
+    Whole rows are shuffled once instead of by file and then by id. For that, the rows that cleaning
+    would drop in favour of one of another source type are found beforehand.
+    """
+    place = F.struct("record_number")
+    foreign = with_defect(staged).where(~is_loadable())
+    valid_place = F.when(F.col("defect").isNull(), place)
+    shadows = foreign.groupBy(F.struct(*_ID_IN_FILE).alias("_id")).agg(
+        F.min(valid_place).alias("_from")
+    )
+    own = with_defect(staged).where(is_loadable())
+    rows = own.join(materialize(shadows), F.struct(*_ID_IN_FILE) == F.col("_id"), "left")
+    is_dropped = F.col("defect").isNotNull() | (place > F.col("_from")).eqNullSafe(True)
+    judged = rows.withColumn("_is_dropped", is_dropped).drop("defect", "_id", "_from")
+    firsts = first_per_group(judged, ["detection_id"], ["_is_dropped", file_order, "record_number"])
+    return firsts.where("NOT _is_dropped").drop("_is_dropped")
+
+
 def rejected_rows(staged: DataFrame) -> DataFrame:
     """Every row that ``clean`` drops, with its ``reason`` and its raw ``cells``.
 

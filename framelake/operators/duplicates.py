@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 
 from framelake.functions.predicates import has_class, is_timed_video, not_null
 from framelake.functions.timing import window_index
+from framelake.operators.ranking import first_per_group
 from framelake.schema import CORNERS, RECORD_COLUMNS
 
 
 def earliest_copies(detections: DataFrame) -> DataFrame:
     """The whole earliest-loaded row of each ``detection_id``, and how many ``copies`` it had.
 
-    Ties go to the smallest row, column by column with nulls last. As an aggregate rather than a
-    window, this reduces even a huge group of copies to one row per map task.
+    Ties go to the smallest row, column by column with nulls last. Even a huge group of copies
+    sends one row per map task. Spark skips the counting if ``copies`` isn't used.
     """
     values = [name for name in RECORD_COLUMNS if name != "detection_id"]
-    nulls_last = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in values)
-    groups = detections.where(has_class() & not_null("detection_id")).groupBy("detection_id")
-    firsts = groups.agg(
-        F.expr(f"min(struct(loaded_at, {nulls_last}))").alias("first"),
-        F.count("*").alias("copies"),
-    )
-    return firsts.selectExpr(
-        *(f"first.{name}" for name in values), "detection_id", "first.loaded_at", "copies"
-    )
+    rows = detections.where(has_class() & not_null("detection_id"))
+    firsts = first_per_group(rows, ["detection_id"], ["loaded_at", *map(F.asc_nulls_last, values)])
+    counts = rows.groupBy("detection_id").agg(F.count("*").alias("copies"))
+    counted = firsts.join(counts, "detection_id", "left")
+    return counted.select(*values, "detection_id", "loaded_at", "copies")
 
 
 def repeated_loads_by_source(detections: DataFrame) -> DataFrame:

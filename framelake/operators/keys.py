@@ -24,7 +24,3 @@ class KeySet:
         for name, (low, high) in zip(self._names, self._values.selectExpr(*extremes).first() or ()):
             stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
         return stored.join(self._values, self._key == F.col("_key"), "left_semi")
-
-    def others(self, stored: DataFrame) -> DataFrame:
-        """The rows that have none of the keys."""
-        return stored.join(self._values, self._key == F.col("_key"), "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framelake.functions.predicates import is_timed_video
 from framelake.functions.timing import ingestion_day
 from framelake.operators.batches import with_window
-from framelake.operators.cleaning import clean, loadable_rows, rejected_rows
+from framelake.operators.cleaning import clean, one_loadable_row_per_id, rejected_rows
 from framelake.operators.duplicates import earliest_copies
 from framelake.operators.ranking import first_per_group
 from framelake.sources.catalog import CatalogTable
@@ -20,16 +20,20 @@ INSERTED = "inserted"
 UPDATED = "updated"
 
 
+def _not_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    # Spark can't split a hot key on the right side of an anti join, so copies are removed first.
+    return records.join(stored.select("detection_id").distinct(), "detection_id", "left_anti")
+
+
 def unseen_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     """One record, from the first file that has it, for each id that isn't ``stored``."""
-    firsts = first_per_group(records, ["detection_id"], ["file_path"])
-    # Spark can't split a hot key on the right side of an anti join, so copies are removed first.
-    return firsts.join(stored.select("detection_id").distinct(), "detection_id", "left_anti")
+    return _not_stored(first_per_group(records, ["detection_id"], ["file_path"]), stored)
 
 
 def merge_new(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
     """Insert the staged detections whose id the warehouse lacks, and return them as stored."""
-    return warehouse.append(warehouse_rows(unseen_records(loadable_rows(staged), warehouse.read())))
+    firsts = one_loadable_row_per_id(staged, F.asc("file_path"))
+    return warehouse.append(warehouse_rows(_not_stored(firsts, warehouse.read())))
 
 
 def upsert_rescored(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
@@ -38,7 +42,7 @@ def upsert_rescored(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
     Returns the ``outcome`` of each staged ``detection_id``: inserted or updated.
     """
     known_ids = warehouse.read().select("detection_id", F.lit(UPDATED).alias("outcome")).distinct()
-    changes = first_per_group(loadable_rows(staged), ["detection_id"], [F.desc("file_path")])
+    changes = one_loadable_row_per_id(staged, F.desc("file_path"))
     written = warehouse.replace(warehouse_rows(changes), ["detection_id"])
     outcomes = written.select("detection_id").join(known_ids, "detection_id", "left")
     return outcomes.fillna({"outcome": INSERTED})

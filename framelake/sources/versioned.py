@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from framelake.operators.keys import Key, KeySet
 from framelake.schema import ddl
+from framelake.sources.row_marks import mark_rows, marks_in_portions, unmarked, with_place
 from framelake.sources.storage import StoragePath
 
 SMALL_PART_BYTES = 8 << 20
@@ -98,8 +99,10 @@ class VersionedTable:
         written = self._read(added)
         if base.parts:
             keys = KeySet(written if outdated is None else outdated, key)
-            if touched := _parts_holding(keys.matching(self._located(base.parts))):
-                added = added + self._write(keys.others(self._read(touched)))
+            hits = keys.matching(with_place(self._located(base.parts)))
+            for parts, marks in marks_in_portions(mark_rows(hits)):
+                added = added + self._write(unmarked(with_place(self._located(parts)), marks))
+                touched += parts
         self._commit(base, added, touched, progress)
         return written
 

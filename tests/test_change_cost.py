@@ -1,9 +1,13 @@
 """A change to a large table costs about what it changes."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from framelake.operators.cleaning import loadable_rows, one_loadable_row_per_id
 from framelake.operators.keys import KeySet
+from framelake.operators.ranking import first_per_group
 from framelake.plans import maintain
 from framelake.sources.change_log import ChangeLog
 from framelake.sources.storage import StoragePath
@@ -44,6 +48,42 @@ def test_a_small_upsert_and_a_republished_window_rewrite_few_of_many_parts(spark
     assert warehouse.read().count() == 20_000 - 10 + 1
 
 
+def test_a_replacement_of_many_keys_never_shuffles_the_rows_that_stay(
+    spark, tmp_path, monkeypatch, capsys
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 40_000)
+    table = VersionedTable(session, str(tmp_path), {"id": "bigint", "is_new": "boolean"}, ["id"])
+    rows = session.range(100_000, numPartitions=2).selectExpr("id", "hash(id) % 3 = 0 AS is_new")
+    table.copy_in(rows.withColumn("is_new", F.lit(False)))
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda written: written.explain() or write(written))
+    monkeypatch.setattr("framelake.sources.row_marks.BLOCKS_PER_BROADCAST", 2)
+    table.replace(rows.where("is_new"), ["id"])
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(table.read().collect()) == rows.collect()
+
+
+@pytest.mark.parametrize("direction", [F.asc, F.desc])
+def test_a_row_per_id_is_cleaned_and_picked_in_one_shuffle(spark, capsys, direction):
+    rng = random.Random(3)
+    records = [
+        record(
+            detection_id=f"id{rng.randrange(60)}",
+            source_type=rng.choice(["video", "image", "radar", None]),
+            confidence=rng.choice([0.25, 0.5, 7]),
+        )
+        for _ in range(400)
+    ]
+    rows = staged(spark, records).withColumn("file_path", F.expr("string(record_number % 3)"))
+    picked = one_loadable_row_per_id(rows, direction("file_path"))
+    picked.explain()
+    assert capsys.readouterr().out.count("hashpartitioning") == 1
+    expected = first_per_group(loadable_rows(rows), ["detection_id"], [direction("file_path")])
+    assert_rows(picked, expected)
+
+
 def test_a_stream_delivery_rewrites_nothing(spark, tmp_path):
     arrivals = read_arrivals(spark, f"{tmp_path}/inbox", DETECTION_TYPES)
     job = video_window_counts(arrivals, f"{tmp_path}/table", f"{tmp_path}/state")
