@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 class Model:
     """How media is scored: a decoder, a detector, and a ``class_name`` for each ``class_id``.
 
-    With ``spark_decodes_images``, Spark's own ``image`` source reads JPEG and PNG files, and the
-    decoder gets only the videos.
+    With ``spark_decodes_images``, Spark's own ``image`` source reads JPEG and PNG files, except
+    for tiny PNGs, which are decoded where they are scored. The decoder then gets only the videos.
     """
 
     decoder: Decoder

@@ -92,13 +92,17 @@ def is_plain_uri() -> Column:
 def scan_files(spark: SparkSession, source: str, uris: list[str], **options: str) -> DataFrame:
     """Read plain ``uris`` with one of Spark's file sources.
 
-    Left alone, Spark would start a task for each file just to learn its size.
+    Left alone, Spark would start a task for each file just to learn its size, and PySpark would
+    call the JVM once for each path. Plain paths hold no space, so they go over as one text.
     """
+    context, reader = spark.sparkContext, spark.read.format(source).options(**options)
+    paths = context._jvm.org.apache.commons.lang3.StringUtils.split(" ".join(uris))
+    tasks = min(len(uris) // FILES_SIZED_PER_TASK + 1, context.defaultParallelism)
     with _planning_a_scan:
         usual = spark.conf.get(_DISCOVERY_TASKS)
-        spark.conf.set(_DISCOVERY_TASKS, min(len(uris) // FILES_SIZED_PER_TASK + 1, int(usual)))
+        spark.conf.set(_DISCOVERY_TASKS, min(tasks, int(usual)))
         try:
-            return spark.read.format(source).load(uris, **options)
+            return DataFrame(reader._jreader.load(paths), spark)
         finally:
             spark.conf.set(_DISCOVERY_TASKS, usual)
 

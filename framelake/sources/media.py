@@ -6,7 +6,7 @@ decoded them. Long videos are cut into clips first, so that one recording keeps
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from framelake.notices import warn_about
 from framelake.schema import IMAGE, VIDEO
 from framelake.scratch import materialize
 from framelake.sources.folders import list_files, open_file, spread
-from framelake.sources.photos import scan_photos
+from framelake.sources.photos import TASKS_PER_CORE, read_thumbnail, scan_photos
 from framelake.tasks import flat_map_rows
 from framelake.vision.decoding import Clip, Decoder, UnreadableMedia
 
@@ -159,26 +159,48 @@ def _as_bgr(photo: dict) -> np.ndarray:
     return samples.repeat(3, axis=2) if photo["nChannels"] == 1 else samples[:, :, :3]
 
 
+def _only_frame(pixels: np.ndarray, stage: FrameStage) -> dict:
+    height, width, _ = pixels.shape
+    return {"frame_number": 0, "frame_width": width, "frame_height": height, **stage(pixels)}
+
+
+def _map_thumbnails(
+    images: DataFrame, make_stage: Callable[[], FrameStage], stage_schema: str
+) -> DataFrame:
+    """Every image with its ``uri``, and with its frame if it is a thumbnail."""
+
+    def run_stage(files: Iterator[dict]) -> Iterator[dict]:
+        stage = cache(make_stage)
+        for file in files:
+            pixels = read_thumbnail(file)
+            yield file if pixels is None else {**file, **_only_frame(pixels, stage())}
+
+    tasks = TASKS_PER_CORE * images.sparkSession.sparkContext.defaultParallelism
+    schema = f"source_type string, source_id string, uri string, {_FRAME_SCHEMA}, {stage_schema}"
+    return materialize(flat_map_rows(images.repartition(tasks, "uri"), run_stage, schema))
+
+
 def map_photos(
     images: DataFrame, make_stage: Callable[[], FrameStage], stage_schema: str
 ) -> Frames:
-    """``map_frames`` for scanned images, with Spark's own JPEG and PNG decoding."""
+    """``map_frames`` for scanned images. Spark decodes all JPEG and PNG files but thumbnails."""
 
     def run_stage(photos: Iterator[dict]) -> Iterator[dict]:
         stage = make_stage()
         for photo in photos:
-            size = {"frame_width": photo["width"], "frame_height": photo["height"]}
-            yield {"photo": photo["photo"], "frame_number": 0, **size, **stage(_as_bgr(photo))}
+            yield {"photo": photo["photo"], **_only_frame(_as_bgr(photo), stage)}
 
     spark, schema = images.sparkSession, f"photo string, {_FRAME_SCHEMA}, {stage_schema}"
-    files, scans = scan_photos(images)
+    tried = _map_thumbnails(images, make_stage, stage_schema)
+    files, scans = scan_photos(tried.where("frame_number IS NULL").select(*_SOURCE, "uri"))
     decoded = (scan.where("width > 0") for scan in scans)
-    pages = [materialize(flat_map_rows(photos, run_stage, schema)) for photos in decoded]
+    pages = [materialize(flat_map_rows(photos, run_stage, schema), spark) for photos in decoded]
     frames = reduce(DataFrame.union, pages or [spark.createDataFrame([], schema)])
     outcomes = files.select(*_SOURCE, "photo").join(frames, "photo", "left").drop("photo")
     failure = {"problem": F.lit("image doesn't decode"), "frame_number": F.lit(0)}
     unreadable = _unreadable(outcomes.where("frame_number IS NULL").withColumns(failure))
-    return Frames(outcomes.where("frame_number IS NOT NULL"), unreadable)
+    rows = outcomes.unionByName(tried.drop("uri")).where("frame_number IS NOT NULL")
+    return Frames(rows, unreadable)
 
 
 def _ignore_pixels(pixels: np.ndarray) -> dict:

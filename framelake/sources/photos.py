@@ -1,18 +1,59 @@
 """Images decoded in the JVM by Spark's ``image`` source: JPEG and PNG, with nothing to install."""
 
+import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.scratch import materialize, scratch_folder
-from framelake.sources.folders import is_plain_uri, locate, scan_files
+from framelake.sources.folders import is_plain_uri, locate, open_file, scan_files
 from framelake.sources.storage import StoragePath
 from framelake.tasks import flat_map_rows
+from framelake.vision.decoding import UnreadableMedia
+from framelake.vision.lossless import PNG_SIGNATURE, decode_png
 
 # Spark plans a scan from a list of paths in memory, so a collection is scanned page by page.
 IMAGES_PER_SCAN = 100_000
+# What an image weighs beyond its own bytes when files are packed into tasks. At Spark's usual 4 MB,
+# every 32 images need a new task, which loads the detector again.
+IMAGE_COST_BYTES = 8 << 10
+TASKS_PER_CORE = 4
+# The most bytes of a thumbnail, and the largest sum of its width and height.
+THUMBNAIL_BYTES = 64 << 10
+THUMBNAIL_SIDES = 256
+
+
+def read_thumbnail(file: dict) -> np.ndarray | None:
+    """The pixels of a PNG that is so small that it decodes faster than a scan can set out on it.
+
+    None leaves the file to the scan, which also has the last word on damaged ones.
+    """
+    if file["size_bytes"] <= THUMBNAIL_BYTES:
+        with open_file(file["uri"]) as stream, suppress(UnreadableMedia, struct.error):
+            head = stream.read(24)
+            sides = struct.unpack(">II", head[16:])
+            if head.startswith(PNG_SIGNATURE) and sum(sides) <= THUMBNAIL_SIDES:
+                return decode_png(head + stream.read())
+    return None
+
+
+def _scanning_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that is set up for many small files. ``spark`` stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.minPartitionNum", tasks)
+    session.conf.set("spark.sql.files.openCostInBytes", IMAGE_COST_BYTES)
+    # The image source would generate the code that builds its row anew for every file.
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+    return session
 
 
 def _copy_awkward_names(files: Iterator[dict]) -> Iterator[dict]:
@@ -29,7 +70,8 @@ def scan_photos(images: DataFrame, per_scan: int = IMAGES_PER_SCAN) -> tuple[Dat
 
     A scan has ``photo``, ``height``, ``width``, ``nChannels`` and ``data``; the width is negative
     if a file doesn't decode. Files that Spark would skip or misread because of their names, such
-    as ``_DSC0042.JPG``, are read from a copy in the shared folder.
+    as ``_DSC0042.JPG``, are read from a copy in the shared folder. The scans belong to a session
+    of their own, so materialize what derives from them before joining it to other rows.
     """
     spark = images.sparkSession
     copies = StoragePath(spark, scratch_folder(spark, "photos"))
@@ -40,9 +82,10 @@ def scan_photos(images: DataFrame, per_scan: int = IMAGES_PER_SCAN) -> tuple[Dat
     files = materialize(flat_map_rows(planned, _copy_awkward_names, schema))
 
     def scans() -> Iterator[DataFrame]:
+        session = _scanning_session(spark)
         uris = (uri for (uri,) in files.select("plain_uri").toLocalIterator())
         while page := list(islice(uris, per_scan)):
-            decoded = scan_files(spark, "image", page).select("image.*")
+            decoded = scan_files(session, "image", page).select("image.*")
             yield decoded.withColumn("photo", F.substring_index("origin", "/", -1))
 
     return files.withColumn("photo", F.substring_index("plain_uri", "/", -1)), scans()
