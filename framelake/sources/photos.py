@@ -6,6 +6,7 @@ from contextlib import suppress
 from itertools import islice
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ def _scanning_session(spark: SparkSession) -> SparkSession:
     inherited = session.conf.getAll
     for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Spark refuses settings that belong to the whole application, which both share.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.files.minPartitionNum", tasks)
     session.conf.set("spark.sql.files.openCostInBytes", IMAGE_COST_BYTES)

@@ -20,6 +20,14 @@ def test_small_images_share_their_tasks(spark, tmp_path):
     assert all(session.conf.get(name) == value for name, value in settings.items())
 
 
+def test_a_session_that_was_joined_with_application_settings_can_scan(spark, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    write_file(tmp_path / "images/a.png", png(np.zeros((2, 2, 3), np.uint8)))
+    _, (scan,) = photos.scan_photos(list_media(session, f"{tmp_path}/images", f"{tmp_path}/none"))
+    assert_rows(scan.select("photo", "width"), [("a.png", 2)])
+
+
 def test_thumbnails_need_no_scan_and_all_images_keep_their_pixels(spark, tmp_path, monkeypatch):
     rng, expected = np.random.default_rng(1), []
     for kind, width in {"small": 20, "wide": 300}.items():
