@@ -16,7 +16,8 @@ def earliest_copies(detections: DataFrame) -> DataFrame:
     sends one row per map task. Spark skips the counting if ``copies`` isn't used.
     """
     values = [name for name in RECORD_COLUMNS if name != "detection_id"]
-    rows = detections.where(has_class() & not_null("detection_id"))
+    records = detections.select(*RECORD_COLUMNS, "loaded_at")
+    rows = records.where(has_class() & not_null("detection_id"))
     firsts = first_per_group(rows, ["detection_id"], ["loaded_at", *map(F.asc_nulls_last, values)])
     counts = rows.groupBy("detection_id").agg(F.count("*").alias("copies"))
     counted = firsts.join(counts, "detection_id", "left")
