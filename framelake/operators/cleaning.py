@@ -76,12 +76,17 @@ def loadable_rows(staged: DataFrame) -> DataFrame:
     return clean(staged).where(is_loadable())
 
 
-def one_loadable_row_per_id(staged: DataFrame, file_order: Column) -> DataFrame:
+def one_loadable_row_per_id(
+    staged: DataFrame, file_order: Column, is_clean: bool = False
+) -> DataFrame:
     """Of each id's ``loadable_rows``, that of the first file in ``file_order``.
 
     Whole rows are shuffled once instead of by file and then by id. For that, the rows that cleaning
-    would drop in favour of one of another source type are found beforehand.
+    would drop in favour of one of another source type are found beforehand. ``is_clean`` says that
+    the rows have been through ``clean`` already, which leaves only the choice between files.
     """
+    if is_clean:
+        return first_per_group(staged.where(is_loadable()), ["detection_id"], [file_order])
     place = F.struct("record_number")
     foreign = with_defect(staged).where(~is_loadable())
     valid_place = F.when(F.col("defect").isNull(), place)

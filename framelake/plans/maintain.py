@@ -1,4 +1,8 @@
-"""Jobs that correct or reorganise what the warehouse holds. Each is safe to run again."""
+"""Jobs that correct or reorganise what the warehouse holds. Each is safe to run again.
+
+Parsing staged rows is much of a job's cost. To run several jobs on the same rows, store their
+``loadable_rows`` once and pass those with ``is_clean``.
+"""
 
 from datetime import date
 
@@ -30,32 +34,37 @@ def unseen_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     return _not_stored(first_per_group(records, ["detection_id"], ["file_path"]), stored)
 
 
-def merge_new(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
+def merge_new(staged: DataFrame, warehouse: VersionedTable, is_clean: bool = False) -> DataFrame:
     """Insert the staged detections whose id the warehouse lacks, and return them as stored."""
-    firsts = one_loadable_row_per_id(staged, F.asc("file_path"))
+    firsts = one_loadable_row_per_id(staged, F.asc("file_path"), is_clean)
     return warehouse.append(warehouse_rows(_not_stored(firsts, warehouse.read())))
 
 
-def upsert_rescored(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
+def upsert_rescored(
+    staged: DataFrame, warehouse: VersionedTable, is_clean: bool = False
+) -> DataFrame:
     """Store the newest scoring of each staged id, that of the last file, in place of any other.
 
     Returns the ``outcome`` of each staged ``detection_id``: inserted or updated.
     """
     known_ids = warehouse.read().select("detection_id", F.lit(UPDATED).alias("outcome")).distinct()
-    changes = one_loadable_row_per_id(staged, F.desc("file_path"))
+    changes = one_loadable_row_per_id(staged, F.desc("file_path"), is_clean)
     written = warehouse.replace(warehouse_rows(changes), ["detection_id"])
     outcomes = written.select("detection_id").join(known_ids, "detection_id", "left")
     return outcomes.fillna({"outcome": INSERTED})
 
 
-def republish_windows(staged: DataFrame, warehouse: VersionedTable) -> DataFrame:
+def republish_windows(
+    staged: DataFrame, warehouse: VersionedTable, is_clean: bool = False
+) -> DataFrame:
     """Replace every restaged 10-second video window as a whole, and leave all others alone.
 
     Returns each window of the table with ``rows_before``, ``rows_after`` and ``replaced``.
     """
     window = ["source_id", "window_10s"]
     before = warehouse.read()
-    restaged = with_window(clean(staged).where(is_timed_video()))
+    cleaned = staged if is_clean else clean(staged)
+    restaged = with_window(cleaned.where(is_timed_video()))
     newest = first_per_group(restaged, [*window, "detection_id"], [F.desc("file_path")])
     written = warehouse.replace(warehouse_rows(newest), window)
 

@@ -9,6 +9,7 @@ from framelake.operators.cleaning import loadable_rows, one_loadable_row_per_id
 from framelake.operators.keys import KeySet
 from framelake.operators.ranking import first_per_group
 from framelake.plans import maintain
+from framelake.scratch import materialize
 from framelake.sources.change_log import ChangeLog
 from framelake.sources.storage import StoragePath
 from framelake.sources.versioned import VersionedTable
@@ -84,6 +85,40 @@ def test_a_row_per_id_is_cleaned_and_picked_in_one_shuffle(spark, capsys, direct
     assert_rows(picked, expected)
 
 
+@pytest.mark.parametrize(
+    "job", [maintain.merge_new, maintain.upsert_rescored, maintain.republish_windows]
+)
+def test_rows_that_were_cleaned_once_make_the_same_change_without_being_parsed_again(
+    spark, tmp_path, monkeypatch, job
+):
+    # Made up for the test: repeated ids, null keys, foreign source types and corrupted cells.
+    rng = random.Random(5)
+    records = [
+        record(
+            file_path=rng.choice(["a.csv", "b.csv", "c.csv", None]),
+            detection_id=rng.choice([None, "", *(f"id{n}" for n in range(30))]),
+            source_type=rng.choice(["video", "video", "image", "radar", None]),
+            confidence=rng.choice([0.25, 0.5, 7, "high"]),
+            timestamp_sec=rng.choice([1.0, 12.0, None]),
+            frame_number=number,
+        )
+        for number in range(400)
+    ]
+    rows = staged(spark, records)
+    stored = detections(spark, [record(detection_id=name) for name in ("id1", "id1", "old", None)])
+    from_raw, from_clean = (open_warehouse(spark, f"{tmp_path}/{name}") for name in "ab")
+    for warehouse in (from_raw, from_clean):
+        warehouse.copy_in(warehouse_rows(stored))
+    expected = job(rows, from_raw)
+
+    cleaned = materialize(loadable_rows(rows))
+    monkeypatch.delattr("framelake.operators.cleaning.with_defect")
+    job(cleaned.limit(0), from_clean, is_clean=True)
+    report = job(cleaned, from_clean, is_clean=True)
+    assert_rows(report.drop("loaded_at"), expected.drop("loaded_at"))
+    assert_rows(from_clean.read().drop("loaded_at"), from_raw.read().drop("loaded_at"))
+
+
 def test_a_stream_delivery_rewrites_nothing(spark, tmp_path):
     arrivals = read_arrivals(spark, f"{tmp_path}/inbox", DETECTION_TYPES)
     job = video_window_counts(arrivals, f"{tmp_path}/table", f"{tmp_path}/state")
