reconcile_staging_with_warehouse: compare an id's copies in one shuffle

Symptom: Nearly every staged and stored row was shuffled twice to compare the two sides.
Evidence: On 0.07 GB the shuffle by id and values wrote 61 MB, and the next one by id alone still carried 1.40 million rows and 30 MB.
Fix: The copies of an id meet in one shuffle and are compared in sorted order. A map task sends at most 256 rows of an id; ids that reach 256 are read again in full and compared in two shuffles as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 418 -> 418 s, shuffle 1.44 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 277 MB; at 6 GB of input CPU 1445 -> 1293 s, shuffle 8.93 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.90 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 407 -> 310 s, shuffle 1.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 277 MB.

@@ -1,15 +1,28 @@
 """Checks of the warehouse against its own corners, the label dictionary and staging."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framelake.functions.cells import cell_text
 from framelake.functions.color import UNKNOWN, color_name
 from framelake.functions.geometry import derived_geometry
 from framelake.functions.predicates import has_class, has_frame_size, not_null
 from framelake.operators.cleaning import loadable_rows
 from framelake.operators.enrich import label_or_fallback
+from framelake.operators.ranking import top_per_group
 from framelake.schema import CHANNELS, CORNERS, RECORD_TYPES
-
+from framelake.scratch import materialize
+
+# The most rows of one id that a map task sends on. Spark applies such limits up to 1,000.
+MANY_COPIES = 256
+_IDENTITY = ["source_id", "detection_id"]
+_COMPARED = ["class_name", *CORNERS]
+_OUTCOMES = {
+    "only_staged": "NOT stored",
+    "only_stored": "NOT staged",
+    "matching": "agrees",
+    "differing": "staged AND stored AND NOT agrees",
+}
 _RELATIVE_TO_FRAME = ("bbox_area_ratio", "center_x_norm", "center_y_norm", "position_region")
 
 
@@ -84,27 +97,65 @@ def repairs(detections: DataFrame, labels: DataFrame, tolerance: float = 1e-6) -
     return repaired.where(F.col("repaired") != "").select(*detections.columns, "repaired")
 
 
-def reconcile(staged: DataFrame, detections: DataFrame) -> DataFrame:
-    """Per source, count the ids that are only staged, only stored, alike on both sides, or not.
+def _both_sides(staged: DataFrame, detections: DataFrame) -> DataFrame:
+    """Every copy of an id, with the values to compare and whether it is ``staged`` or stored."""
+    columns = [*_IDENTITY, *_COMPARED]
+    staged_side = loadable_rows(staged).select(*columns, F.lit(True).alias("staged"))
+    stored_rows = detections.where(has_class() & not_null(*_IDENTITY))
+    return staged_side.union(stored_rows.select(*columns, F.lit(False)))
 
-    An id matches if any staged copy agrees with any stored copy in class and corners. Grouping
-    the two sides together finds that without pairing the copies up.
+
+def _compare_in_order(copies: DataFrame) -> DataFrame:
+    """A row per id, in one shuffle. Of an id that ``has_many`` copies, only that fact is known.
+
+    In order of their values, a staged copy comes right after the stored ones that agree with it.
     """
-    identity, values = ["source_id", "detection_id"], ["class_name", *CORNERS]
-    staged_side = loadable_rows(staged).select(*identity, *values, F.lit(True).alias("staged"))
-    stored_rows = detections.where(has_class() & not_null(*identity))
-    both_sides = staged_side.union(stored_rows.select(*identity, *values, F.lit(False)))
-    variants = both_sides.groupBy(*identity, *values).agg(
+    is_staged, values, order = F.col("staged"), F.struct(*_COMPARED), [*_COMPARED, "staged"]
+    of_id = Window.partitionBy(*_IDENTITY)
+    stored_before = F.lag(F.when(~is_staged, values)).over(of_id.orderBy(*order))
+    firsts = top_per_group(copies, _IDENTITY, order, MANY_COPIES)
+    compared = firsts.withColumn("agrees", is_staged & stored_before.eqNullSafe(values))
+    facts = {
+        "staged": F.bool_or(is_staged).over(of_id),
+        "stored": F.bool_or(~is_staged).over(of_id),
+        "agrees": F.bool_or("agrees").over(of_id),
+        "has_many": F.count("*").over(of_id) == MANY_COPIES,
+    }
+    return compared.withColumns(facts).where("rank = 1")
+
+
+def _compare_by_variant(copies: DataFrame) -> DataFrame:
+    """A row per id, in two shuffles that spread any number of copies over the tasks."""
+    variants = copies.groupBy(*_IDENTITY, *_COMPARED).agg(
         F.expr("bool_or(staged) AS staged"), F.expr("bool_or(NOT staged) AS stored")
     )
-    ids = variants.groupBy(*identity).agg(
+    return variants.groupBy(*_IDENTITY).agg(
         F.expr("bool_or(staged) AS staged"),
         F.expr("bool_or(stored) AS stored"),
         F.expr("bool_or(staged AND stored) AS agrees"),
     )
-    return ids.groupBy("source_id").agg(
-        F.expr("count_if(NOT stored) AS only_staged"),
-        F.expr("count_if(NOT staged) AS only_stored"),
-        F.expr("count_if(agrees) AS matching"),
-        F.expr("count_if(staged AND stored AND NOT agrees) AS differing"),
-    )
+
+
+def reconcile(staged: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per source, count the ids that are only staged, only stored, alike on both sides, or not.
+
+    An id matches if any staged copy agrees with any stored copy in class and corners. Grouping
+    the two sides together finds that without pairing the copies up. Ids with ``MANY_COPIES`` are
+    set aside and read again in full, so that none of them fills a task.
+    """
+    counts = [F.count_if(F.expr(rule)).alias(name) for name, rule in _OUTCOMES.items()]
+    ids = _compare_in_order(_both_sides(staged, detections))
+    set_aside = F.when(F.col("has_many"), F.col("detection_id")).alias("detection_id")
+    tallies = materialize(ids.groupBy("source_id", set_aside).agg(*counts))
+    settled = tallies.where("detection_id IS NULL").drop("detection_id")
+    unsettled = tallies.where(not_null("detection_id")).select(*_IDENTITY)
+    if unsettled.isEmpty():
+        return settled
+
+    unsettled = materialize(unsettled)
+    # Cleaning treats each id on its own, so the rows of the others needn't be parsed again.
+    wanted = unsettled.selectExpr("detection_id AS _wanted")
+    restaged = staged.join(wanted, cell_text("detection_id") == F.col("_wanted"), "left_semi")
+    copies = materialize(_both_sides(restaged, detections).join(unsettled, _IDENTITY, "left_semi"))
+    rest = _compare_by_variant(copies).groupBy("source_id").agg(*counts)
+    return settled.union(rest).groupBy("source_id").agg(*(F.sum(n).alias(n) for n in _OUTCOMES))
